@@ -8,6 +8,9 @@ from rxrecon.functions.timestamps import (
     timestamp_instant,
     timestamp_epoch_micros,
     ntz_epoch_micros,
+    timestamp_parts,
+    parts_valid,
+    parts_canonical,
 )
 from rxrecon.functions.rounding import round_half_even_2
 

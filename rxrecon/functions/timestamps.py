@@ -11,8 +11,10 @@ time is kept as written; nothing is converted to UTC. An instant reads the text
 minus its offset, and as UTC when it has none.
 
 Spark's timestamp cast is not an ISO 8601 check (it accepts ``2024`` and padded text and
-rejects ``+02:00`` offsets), so the text is split by one pattern and only the date is handed to
-a strict date parser for the calendar check.
+rejects ``+02:00`` offsets), so the text is matched by one pattern and split into its parts in
+a single regex pass; only the date part goes to a strict date parser for the calendar check.
+Callers that need both the check and the canonical text should materialise
+``timestamp_parts`` once (a projection) and derive both from it.
 """
 
 from __future__ import annotations
@@ -28,72 +30,59 @@ TIMESTAMP_PATTERN = (
 )
 
 
-def _part(text: Column, group: int) -> Column:
-    return F.regexp_extract(text, TIMESTAMP_PATTERN, group)
+def timestamp_parts(text: Column) -> Column:
+    """Array of the six pattern groups of valid-looking text (empty strings for absent ones), else null."""
+    joined = F.regexp_replace(text, TIMESTAMP_PATTERN, "$1|$2|$3|$4|$5|$6")
+    return F.when(text.rlike(TIMESTAMP_PATTERN), F.split(joined, r"\|", -1))
 
 
-def is_valid_timestamp(text: Column) -> Column:
-    """True for valid timestamp text, false for invalid text, null for null."""
-    date_text = _part(text, 1)
+def parts_valid(parts: Column) -> Column:
+    """True when the parts name a real calendar date with a year other than 0000 (false for null parts)."""
+    date_text = parts[0]
     real_date = F.try_to_timestamp(date_text, F.lit("yyyy-MM-dd"))
-    return text.rlike(TIMESTAMP_PATTERN) & ~date_text.startswith("0000") & real_date.isNotNull()
+    return F.coalesce(~date_text.startswith("0000") & real_date.isNotNull(), F.lit(False))
 
 
-def _fraction6(text: Column) -> Column:
-    """Fraction digits truncated or padded to six; empty when absent."""
-    frac = _part(text, 5)
-    return F.when(frac == "", F.lit("")).otherwise(F.rpad(F.substring(frac, 1, 6), 6, "0"))
+def _two(col: Column) -> Column:
+    return F.when(col == "", F.lit("00")).otherwise(col)
 
 
-def _offset(text: Column) -> Column:
-    """Offset as ``+HH:mm``; empty when absent. A zero offset is always ``+00:00``."""
-    raw = _part(text, 6)
-    digits = F.regexp_replace(raw, "[^0-9]", "")
-    hh_mm = F.concat(F.substring(digits, 1, 2), F.lit(":"), F.substring(digits, 3, 2))
-    sign = F.substring(raw, 1, 1)
-    return (
-        F.when(raw == "", F.lit(""))
-        .when((raw == "Z") | (digits == "0000"), F.lit("+00:00"))
-        .otherwise(F.concat(sign, hh_mm))
+def parts_canonical(parts: Column) -> Column:
+    """Canonical text built from valid parts, else null."""
+    frac = F.rpad(F.substring(parts[4], 1, 6), 6, "0")
+    frac_text = F.when((parts[4] == "") | (frac == "000000"), F.lit("")).otherwise(F.concat(F.lit("."), frac))
+    off = parts[5]
+    digits = F.regexp_replace(off, "[^0-9]", "")
+    offset = (
+        F.when(off == "", F.lit(""))
+        .when((off == "Z") | (digits == "0000"), F.lit("+00:00"))
+        .otherwise(F.concat(F.substring(off, 1, 1), F.substring(digits, 1, 2), F.lit(":"), F.substring(digits, 3, 2)))
     )
+    canonical = F.concat(
+        parts[0], F.lit("T"), _two(parts[1]), F.lit(":"), _two(parts[2]), F.lit(":"), _two(parts[3]), frac_text, offset
+    )
+    return F.when(parts_valid(parts), canonical)
 
 
-def _two(col: Column) -> Column:
-    return F.when(col == "", F.lit("00")).otherwise(col)
+def is_valid_timestamp(text: Column) -> Column:
+    """True for valid timestamp text, false for invalid text (null for null)."""
+    return F.when(text.isNotNull(), parts_valid(timestamp_parts(text)))
 
 
 def canonical_timestamp(text: Column) -> Column:
     """Canonical text of a valid timestamp, else null."""
-    frac = _fraction6(text)
-    frac_text = F.when((frac == "") | (frac == "000000"), F.lit("")).otherwise(F.concat(F.lit("."), frac))
-    canonical = F.concat(
-        _part(text, 1),
-        F.lit("T"),
-        _two(_part(text, 2)),
-        F.lit(":"),
-        _two(_part(text, 3)),
-        F.lit(":"),
-        _two(_part(text, 4)),
-        frac_text,
-        _offset(text),
-    )
-    return F.when(is_valid_timestamp(text), canonical)
+    return parts_canonical(timestamp_parts(text))
 
 
 def timestamp_instant(canonical: Column) -> Column:
-    """The instant (``TIMESTAMP``) of canonical timestamp text; offset applied, none means UTC."""
-    date_part = F.substring(canonical, 1, 10)
-    seconds = F.concat(F.substring(canonical, 18, 2), F.regexp_extract(canonical, r"^.{19}(\.\d{6})", 1))
-    zone = F.regexp_extract(canonical, r"([+-]\d{2}:\d{2})$", 1)
-    return F.make_timestamp(
-        F.substring(date_part, 1, 4).cast("int"),
-        F.substring(date_part, 6, 2).cast("int"),
-        F.substring(date_part, 9, 2).cast("int"),
-        F.substring(canonical, 12, 2).cast("int"),
-        F.substring(canonical, 15, 2).cast("int"),
-        seconds.cast("decimal(16,6)"),
-        F.when(zone == "", F.lit("UTC")).otherwise(zone),
-    )
+    """The instant (``TIMESTAMP``) of canonical timestamp text; offset applied, none means UTC.
+
+    Text without an offset gets ``+00:00`` appended, then one pattern parses every canonical
+    form. The canonical text is referenced once, which keeps generated code small when the
+    text is itself an expression.
+    """
+    with_zone = F.regexp_replace(canonical, r"^(.{19}(?:\.\d{6})?)$", "$1+00:00")
+    return F.to_timestamp(with_zone, "yyyy-MM-dd'T'HH:mm:ss[.SSSSSS]XXX")
 
 
 def timestamp_epoch_micros(canonical: Column) -> Column:

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rxrecon.functions import canonical_timestamp, is_valid_timestamp, parse_number
+from rxrecon.functions import parse_number, parts_canonical, parts_valid, timestamp_parts
 from rxrecon.schemas import RAW_CLAIM_FIELDS, RAW_REVERT_FIELDS
 
 # Rejection reasons, in the order the checks apply.
@@ -29,17 +29,27 @@ def _any_null(names: list[str]) -> Column:
 
 
 def annotate_claims(raw: DataFrame) -> DataFrame:
-    """Raw claim rows with ``_quantity``, ``_price``, ``_timestamp`` and ``reason`` (null when valid)."""
-    quantity = parse_number(F.col("quantity"))
-    price = parse_number(F.col("price"))
-    canonical = canonical_timestamp(F.col("timestamp"))
+    """Raw claim rows with ``_quantity``, ``_price``, ``_timestamp`` and ``reason`` (null when valid).
+
+    Two narrow projections: the first parses each field once, the second derives the reason
+    and the canonical timestamp from the parsed values, so no regex runs twice per row.
+    """
+    parsed = raw.select(
+        "*",
+        parse_number(F.col("quantity")).alias("_quantity"),
+        parse_number(F.col("price")).alias("_price"),
+        timestamp_parts(F.col("timestamp")).alias("_ts_parts"),
+    )
+    quantity, price, parts = F.col("_quantity"), F.col("_price"), F.col("_ts_parts")
     reason = (
         F.when(_any_null(RAW_CLAIM_FIELDS), F.lit(MISSING_FIELD))
         .when(quantity.isNull() | price.isNull(), F.lit(BAD_NUMBER))
         .when((quantity <= 0) | (price < 0), F.lit(OUT_OF_RANGE))
-        .when(~is_valid_timestamp(F.col("timestamp")), F.lit(BAD_TIMESTAMP))
+        .when(~parts_valid(parts), F.lit(BAD_TIMESTAMP))
+    )
+    return parsed.select(
+        *[F.col(c) for c in raw.columns], "_quantity", "_price", parts_canonical(parts).alias("_timestamp"), reason.alias("reason")
     )
-    return raw.select("*", quantity.alias("_quantity"), price.alias("_price"), canonical.alias("_timestamp"), reason.alias("reason"))
 
 
 def _claim_projection() -> list[Column]:
@@ -78,11 +88,10 @@ def rejected_claims(raw: DataFrame) -> DataFrame:
 
 def annotate_reverts(raw: DataFrame) -> DataFrame:
     """Raw revert rows with ``_timestamp`` and ``reason`` (null when valid)."""
-    canonical = canonical_timestamp(F.col("timestamp"))
-    reason = F.when(_any_null(RAW_REVERT_FIELDS), F.lit(MISSING_FIELD)).when(
-        ~is_valid_timestamp(F.col("timestamp")), F.lit(BAD_TIMESTAMP)
-    )
-    return raw.select("*", canonical.alias("_timestamp"), reason.alias("reason"))
+    parsed = raw.select("*", timestamp_parts(F.col("timestamp")).alias("_ts_parts"))
+    parts = F.col("_ts_parts")
+    reason = F.when(_any_null(RAW_REVERT_FIELDS), F.lit(MISSING_FIELD)).when(~parts_valid(parts), F.lit(BAD_TIMESTAMP))
+    return parsed.select(*[F.col(c) for c in raw.columns], parts_canonical(parts).alias("_timestamp"), reason.alias("reason"))
 
 
 def valid_reverts_with(raw: DataFrame, *extra: str) -> DataFrame:

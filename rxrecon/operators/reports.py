@@ -40,6 +40,11 @@ def pharmacy_drug_metrics(flagged: DataFrame) -> DataFrame:
     return flagged.groupBy("npi", "ndc").agg(*flag_metrics()).select("npi", "ndc", *METRIC_COLUMNS)
 
 
+def metrics_without_reverts(claims_with_chain: DataFrame) -> DataFrame:
+    """The main report when no revert is supplied: every row counts as active."""
+    return pharmacy_drug_metrics(claims_with_chain.withColumn("is_reverted", F.lit(False)))
+
+
 def metrics_by(flagged: DataFrame, *keys: str) -> DataFrame:
     """The pharmacy_drug_metrics measures for any grouping of flagged rows."""
     return flagged.groupBy(*keys).agg(*flag_metrics()).select(*keys, *METRIC_COLUMNS)

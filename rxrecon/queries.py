@@ -10,22 +10,34 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from rxrecon.operators import cleaning, reconcile, reports
+from pyspark.sql import functions as F
+
+from rxrecon.operators import analytics, approximate, audits, cleaning, reconcile, reports
+from rxrecon.session import scratch_path
 from rxrecon.sources import tables
 
+# Cut-off of the as-of metrics: files delivered before this instant (UTC).
+AS_OF_CUTOFF = "2024-07-01 00:00:00"
+
 
 class Inputs:
     """The three decoded tables of one folder and the cleaned frames derived from them."""
 
-    def __init__(self, spark: SparkSession, base_dir: str):
+    def __init__(self, spark: SparkSession, base_dir: str, delivered_before: str | None = None):
         self.spark = spark
         self.base_dir = base_dir
+        self.delivered_before = delivered_before
+
+    def _delivered(self, df: DataFrame) -> DataFrame:
+        if self.delivered_before is None:
+            return df
+        return df.filter(F.col("file_time") < F.lit(self.delivered_before).cast("timestamp_ntz"))
 
     def raw_claims(self) -> DataFrame:
-        return tables.read_claim_events(self.spark, self.base_dir)
+        return self._delivered(tables.read_claim_events(self.spark, self.base_dir))
 
     def raw_reverts(self) -> DataFrame:
-        return tables.read_revert_events(self.spark, self.base_dir)
+        return self._delivered(tables.read_revert_events(self.spark, self.base_dir))
 
     def raw_pharmacies(self) -> DataFrame:
         return tables.read_pharmacy_list(self.spark, self.base_dir)
@@ -98,10 +110,7 @@ def pharmacy_drug_metrics(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def metrics_without_reverts(spark: SparkSession, base_dir: str) -> DataFrame:
     """The main report for a first run with no revert input."""
-    inputs = Inputs(spark, base_dir)
-    no_reverts = spark.createDataFrame([], "id string, claim_id string, timestamp string")
-    flagged = reconcile.flagged_claims(inputs.claims(), inputs.pharmacies(), no_reverts)
-    return reports.pharmacy_drug_metrics(flagged)
+    return reports.metrics_without_reverts(Inputs(spark, base_dir).claims_with_chain())
 
 
 def cheapest_chains(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -132,3 +141,181 @@ def chain_drug_prices(spark: SparkSession, base_dir: str) -> DataFrame:
 def quantity_counts(spark: SparkSession, base_dir: str) -> DataFrame:
     """Active claims per drug and quantity."""
     return reports.quantity_counts(Inputs(spark, base_dir).active())
+
+
+# Analytic views.
+
+def drug_metrics(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The main report's measures per drug."""
+    return analytics.drug_metrics(Inputs(spark, base_dir).flagged())
+
+
+def chain_drug_metrics(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The main report's measures per chain and drug."""
+    return analytics.chain_drug_metrics(Inputs(spark, base_dir).flagged())
+
+
+def chain_revert_rates(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Share of fills reverted per chain."""
+    return analytics.chain_revert_rates(Inputs(spark, base_dir).flagged())
+
+
+def pharmacy_totals(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per pharmacy totals over all drugs."""
+    return analytics.pharmacy_totals(Inputs(spark, base_dir).flagged())
+
+
+def daily_drug_activity(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Daily fills, reverts and active revenue per drug."""
+    return analytics.daily_drug_activity(Inputs(spark, base_dir).flagged())
+
+
+def monthly_chain_revenue(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Monthly active revenue and fills per chain with the month-over-month change."""
+    return analytics.monthly_chain_revenue(Inputs(spark, base_dir).active())
+
+
+def revert_delay_by_chain(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Delay between fill and revert per chain."""
+    inputs = Inputs(spark, base_dir)
+    return analytics.revert_delay_by_chain(inputs.reverts(), inputs.claims_with_chain())
+
+
+def reverts_before_claim(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Matched reverts dated before their claim."""
+    inputs = Inputs(spark, base_dir)
+    return analytics.reverts_before_claim(inputs.reverts(), inputs.claims_with_chain())
+
+
+def unit_price_outliers(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Active claims priced above five times their drug's median unit price."""
+    return analytics.unit_price_outliers(Inputs(spark, base_dir).active())
+
+
+def late_deliveries(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Valid claim rows delivered more than a week after the fill, per delivery day."""
+    raw = Inputs(spark, base_dir).raw_claims()
+    return analytics.late_deliveries(cleaning.valid_claims_with(raw, "file_time"))
+
+
+def top_pharmacies_per_chain(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The ten pharmacies with the highest active revenue per chain."""
+    return analytics.top_pharmacies_per_chain(Inputs(spark, base_dir).active())
+
+
+def chain_share_by_drug(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each chain's share of a drug's active fills."""
+    return analytics.chain_share_by_drug(Inputs(spark, base_dir).active())
+
+
+def metrics_rollup(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Fills and active revenue at four levels in one result."""
+    return analytics.metrics_rollup(Inputs(spark, base_dir).flagged())
+
+
+# Sketches and samples.
+
+def approx_pharmacies_per_drug(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Approximate distinct pharmacies per drug."""
+    return approximate.approx_pharmacies_per_drug(Inputs(spark, base_dir).claims_with_chain())
+
+
+def approx_unit_price_quantiles(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Approximate unit-price percentiles per drug."""
+    return approximate.approx_unit_price_quantiles(Inputs(spark, base_dir).active())
+
+
+def approx_frequent_quantities(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Quantities holding at least a tenth of a drug's active fills."""
+    return approximate.approx_frequent_quantities(Inputs(spark, base_dir).active())
+
+
+def sampled_drug_revenue(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Active revenue per drug estimated from a one percent sample."""
+    return approximate.sampled_drug_revenue(Inputs(spark, base_dir).active())
+
+
+def stratified_claim_sample(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Up to 100 active claims per drug."""
+    return approximate.stratified_claim_sample(Inputs(spark, base_dir).active())
+
+
+# Audits.
+
+def _write_quarantine(spark: SparkSession, rejected: DataFrame, name: str) -> DataFrame:
+    path = scratch_path(spark, name)
+    rejected.write.mode("error").parquet(path)
+    return spark.read.parquet(path)
+
+
+def rejected_claims(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Claim rows that validation drops, with the first rule broken, written to a quarantine table."""
+    rejected = cleaning.rejected_claims(Inputs(spark, base_dir).raw_claims())
+    return _write_quarantine(spark, rejected, "rejected-claims")
+
+
+def rejected_reverts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Revert rows that validation drops, with the rule broken, written to a quarantine table."""
+    rejected = cleaning.rejected_reverts(Inputs(spark, base_dir).raw_reverts())
+    return _write_quarantine(spark, rejected, "rejected-reverts")
+
+
+def validation_counts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Row counts at each stage of cleaning and reconciliation."""
+    inputs = Inputs(spark, base_dir)
+    return audits.validation_counts(
+        {
+            "pharmacy_rows": inputs.raw_pharmacies(),
+            "pharmacies": inputs.pharmacies(),
+            "claim_rows": inputs.raw_claims(),
+            "claims_valid": inputs.claims(),
+            "claims_joined": inputs.claims_with_chain(),
+            "claims_active": inputs.active(),
+            "revert_rows": inputs.raw_reverts(),
+            "reverts_valid": inputs.reverts(),
+            "reverts_matched": reconcile.match_reverts(inputs.reverts(), inputs.claims_with_chain()),
+        }
+    )
+
+
+def duplicate_claim_ids(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Claim ids on more than one valid row."""
+    return audits.duplicate_claim_ids(Inputs(spark, base_dir).claims())
+
+
+def multi_chain_pharmacies(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Pharmacies listed under more than one chain."""
+    return audits.multi_chain_pharmacies(Inputs(spark, base_dir).pharmacies())
+
+
+def chain_name_variants(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Chain names equal up to case, white space or Unicode form."""
+    return audits.chain_name_variants(Inputs(spark, base_dir).pharmacies())
+
+
+def ndc_format_issues(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Drug codes that are not eleven plain digits."""
+    return audits.ndc_format_issues(Inputs(spark, base_dir).claims())
+
+
+def unknown_pharmacy_claims(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Valid claims of pharmacies missing from the pharmacy list."""
+    inputs = Inputs(spark, base_dir)
+    return reconcile.unknown_pharmacy_claims(inputs.claims(), inputs.pharmacies())
+
+
+def orphan_reverts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Valid reverts that cancel no kept claim."""
+    inputs = Inputs(spark, base_dir)
+    return reconcile.orphan_reverts(inputs.reverts(), inputs.claims_with_chain())
+
+
+def pharmacy_drug_metrics_as_of(spark: SparkSession, base_dir: str, cutoff: str = AS_OF_CUTOFF) -> DataFrame:
+    """The main report from the files delivered before ``cutoff`` only."""
+    return reports.pharmacy_drug_metrics(Inputs(spark, base_dir, delivered_before=cutoff).flagged())
+
+
+def metrics_restatements(spark: SparkSession, base_dir: str, cutoff: str = AS_OF_CUTOFF) -> DataFrame:
+    """Pharmacy-drug groups whose metrics changed after ``cutoff``."""
+    then = pharmacy_drug_metrics_as_of(spark, base_dir, cutoff)
+    return audits.metrics_restatements(then, pharmacy_drug_metrics(spark, base_dir))

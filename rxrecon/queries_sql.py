@@ -171,3 +171,167 @@ COMMON_QUANTITIES_SQL = f"""
 SELECT ndc, list(quantity ORDER BY position) AS most_prescribed_quantity
 FROM ({COMMON_QUANTITIES_FLAT_SQL}) GROUP BY ndc
 """
+
+# Analytic views.
+
+DRUG_METRICS_SQL = f"SELECT ndc, {_METRICS} FROM ({FLAGGED_CLAIMS_SQL}) GROUP BY ndc"
+
+CHAIN_DRUG_METRICS_SQL = f"SELECT chain, ndc, {_METRICS} FROM ({FLAGGED_CLAIMS_SQL}) GROUP BY chain, ndc"
+
+CHAIN_REVERT_RATES_SQL = f"""
+SELECT chain, count(*)::BIGINT AS fills, count(*) FILTER (WHERE is_reverted)::BIGINT AS reverted,
+       (count(*) FILTER (WHERE is_reverted))::DOUBLE / count(*) AS revert_rate,
+       count(DISTINCT npi)::BIGINT AS pharmacies
+FROM ({FLAGGED_CLAIMS_SQL}) GROUP BY chain
+"""
+
+_REVENUE = """
+count(*)::BIGINT AS fills,
+count(*) FILTER (WHERE is_reverted)::BIGINT AS reverted,
+coalesce(sum(price) FILTER (WHERE NOT is_reverted), 0.0) AS revenue
+"""
+
+PHARMACY_TOTALS_SQL = f"""
+SELECT npi, {_REVENUE}, count(DISTINCT ndc)::BIGINT AS drugs FROM ({FLAGGED_CLAIMS_SQL}) GROUP BY npi
+"""
+
+DAILY_DRUG_ACTIVITY_SQL = f"""
+SELECT CAST(substr(timestamp, 1, 10) AS DATE) AS day, ndc, {_REVENUE}
+FROM ({FLAGGED_CLAIMS_SQL}) GROUP BY 1, 2
+"""
+
+MONTHLY_CHAIN_REVENUE_SQL = f"""
+WITH m AS (
+  SELECT chain, substr(timestamp, 1, 7) AS month, count(*)::BIGINT AS fills, sum(price) AS revenue,
+         CAST(substr(timestamp, 1, 4) AS INTEGER) * 12 + CAST(substr(timestamp, 6, 2) AS INTEGER) AS idx
+  FROM ({ACTIVE_CLAIMS_SQL}) WHERE chain IS NOT NULL GROUP BY 1, 2, 5
+)
+SELECT a.chain, a.month, a.fills, a.revenue, b.revenue AS prev_revenue, a.revenue - b.revenue AS change
+FROM m a LEFT JOIN m b ON a.chain = b.chain AND b.idx = a.idx - 1
+"""
+
+_PAIRS_SQL = f"""
+SELECT DISTINCT r.id AS revert_id, r.claim_id, {_epoch_us('r.timestamp')} AS r_us, {_epoch_us('c.timestamp')} AS c_us,
+       c.chain
+FROM ({CLEAN_REVERTS_SQL}) r JOIN ({CLAIMS_WITH_CHAIN_SQL}) c ON r.claim_id = c.claim_id
+"""
+
+REVERT_DELAY_BY_CHAIN_SQL = f"""
+SELECT chain, count(*)::BIGINT AS pairs, avg((r_us - c_us) / 3600000000.0) AS avg_delay_hours,
+       min((r_us - c_us) / 3600000000.0) AS min_delay_hours, max((r_us - c_us) / 3600000000.0) AS max_delay_hours
+FROM ({_PAIRS_SQL}) GROUP BY chain
+"""
+
+REVERTS_BEFORE_CLAIM_SQL = f"""
+SELECT revert_id, claim_id, make_timestamp(r_us) AS revert_time, make_timestamp(c_us) AS claim_time,
+       (c_us - r_us) / 3600000000.0 AS lead_hours
+FROM (SELECT DISTINCT revert_id, claim_id, r_us, c_us FROM ({_PAIRS_SQL})) WHERE r_us < c_us
+"""
+
+UNIT_PRICE_OUTLIERS_SQL = f"""
+WITH a AS ({ACTIVE_CLAIMS_SQL}),
+med AS (SELECT ndc, median(unit_price) AS m FROM a GROUP BY ndc)
+SELECT a.claim_id, a.ndc, a.npi, a.chain, a.unit_price, med.m AS median_unit_price, a.unit_price / med.m AS ratio
+FROM a JOIN med ON a.ndc = med.ndc WHERE med.m > 0 AND a.unit_price > 5 * med.m
+"""
+
+LATE_DELIVERIES_SQL = f"""
+WITH v AS (
+  SELECT file_time, epoch_us(file_time) - {_epoch_us('ts_canon')} AS lag_us, {_epoch_us('ts_canon')} AS ev_us
+  FROM ({ANNOTATED_CLAIMS_SQL}) WHERE reason IS NULL
+)
+SELECT CAST(file_time AS DATE) AS delivery_date, count(*)::BIGINT AS late_rows,
+       max(lag_us) / 86400000000.0 AS max_lag_days, CAST(make_timestamp(min(ev_us)) AS DATE) AS earliest_event
+FROM v WHERE lag_us > 7 * 86400000000 GROUP BY 1
+"""
+
+TOP_PHARMACIES_PER_CHAIN_SQL = f"""
+SELECT chain, rnk AS rank, npi, revenue, fills FROM (
+  SELECT chain, npi, revenue, fills,
+         row_number() OVER (PARTITION BY chain ORDER BY revenue DESC, npi COLLATE "C")::BIGINT AS rnk
+  FROM (SELECT chain, npi, sum(price) AS revenue, count(*)::BIGINT AS fills
+        FROM ({ACTIVE_CLAIMS_SQL}) WHERE chain IS NOT NULL GROUP BY chain, npi)
+) WHERE rnk <= 10
+"""
+
+CHAIN_SHARE_BY_DRUG_SQL = f"""
+SELECT ndc, chain, fills, fills::DOUBLE / sum(fills) OVER (PARTITION BY ndc) AS share
+FROM (SELECT ndc, chain, count(*)::BIGINT AS fills FROM ({ACTIVE_CLAIMS_SQL}) GROUP BY ndc, chain)
+"""
+
+METRICS_ROLLUP_SQL = f"""
+WITH f AS ({FLAGGED_CLAIMS_SQL})
+SELECT 'npi_ndc' AS level, NULL::VARCHAR AS chain, npi, ndc, {_REVENUE} FROM f GROUP BY npi, ndc
+UNION ALL SELECT 'npi', NULL, npi, NULL, {_REVENUE} FROM f GROUP BY npi
+UNION ALL SELECT 'chain', chain, NULL, NULL, {_REVENUE} FROM f GROUP BY chain
+UNION ALL SELECT 'total', NULL, NULL, NULL, {_REVENUE} FROM f
+"""
+
+# Audits.
+
+REJECTED_CLAIMS_SQL = f"""
+SELECT id, ndc, npi, quantity, price, timestamp, note, file_name, file_time, reason
+FROM ({ANNOTATED_CLAIMS_SQL}) WHERE reason IS NOT NULL
+"""
+
+REJECTED_REVERTS_SQL = f"""
+SELECT id, claim_id, timestamp, file_name, file_time, reason FROM ({ANNOTATED_REVERTS_SQL}) WHERE reason IS NOT NULL
+"""
+
+VALIDATION_COUNTS_SQL = f"""
+SELECT 'pharmacy_rows' AS stage, (SELECT count(*) FROM pharmacy_list)::BIGINT AS row_count
+UNION ALL SELECT 'pharmacies', (SELECT count(*) FROM ({CLEAN_PHARMACIES_SQL}))::BIGINT
+UNION ALL SELECT 'claim_rows', (SELECT count(*) FROM claim_events)::BIGINT
+UNION ALL SELECT 'claims_valid', (SELECT count(*) FROM ({CLEAN_CLAIMS_SQL}))::BIGINT
+UNION ALL SELECT 'claims_joined', (SELECT count(*) FROM ({CLAIMS_WITH_CHAIN_SQL}))::BIGINT
+UNION ALL SELECT 'claims_active', (SELECT count(*) FROM ({ACTIVE_CLAIMS_SQL}))::BIGINT
+UNION ALL SELECT 'revert_rows', (SELECT count(*) FROM revert_events)::BIGINT
+UNION ALL SELECT 'reverts_valid', (SELECT count(*) FROM ({CLEAN_REVERTS_SQL}))::BIGINT
+UNION ALL SELECT 'reverts_matched', (SELECT count(*) FROM ({MATCHED_REVERTS_SQL}))::BIGINT
+"""
+
+DUPLICATE_CLAIM_IDS_SQL = f"""
+SELECT claim_id, count(*)::BIGINT AS copies,
+       count(DISTINCT (ndc, npi, quantity, price, timestamp))::BIGINT AS variants
+FROM ({CLEAN_CLAIMS_SQL}) GROUP BY claim_id HAVING count(*) >= 2
+"""
+
+MULTI_CHAIN_PHARMACIES_SQL = f"""
+SELECT npi, count(*)::BIGINT AS chains,
+       coalesce(list_sort(list(chain) FILTER (WHERE chain IS NOT NULL)), []::VARCHAR[]) AS chain_names
+FROM ({CLEAN_PHARMACIES_SQL}) GROUP BY npi HAVING count(*) >= 2
+"""
+
+NDC_FORMAT_ISSUES_SQL = f"""
+SELECT ndc, count(*)::BIGINT AS claims,
+       CASE WHEN length(regexp_replace(ndc, '[^0-9]', '', 'g')) < 11
+            THEN lpad(regexp_replace(ndc, '[^0-9]', '', 'g'), 11, '0')
+            ELSE regexp_replace(ndc, '[^0-9]', '', 'g') END AS digits
+FROM ({CLEAN_CLAIMS_SQL}) WHERE NOT regexp_full_match(ndc, '[0-9]{{11}}') GROUP BY ndc
+"""
+
+UNKNOWN_PHARMACY_CLAIMS_SQL = f"""
+SELECT * FROM ({CLEAN_CLAIMS_SQL}) c WHERE NOT EXISTS (SELECT 1 FROM ({CLEAN_PHARMACIES_SQL}) p WHERE p.npi = c.npi)
+"""
+
+ORPHAN_REVERTS_SQL = f"""
+SELECT * FROM ({CLEAN_REVERTS_SQL}) r
+WHERE NOT EXISTS (SELECT 1 FROM ({CLAIMS_WITH_CHAIN_SQL}) c WHERE c.claim_id = r.claim_id)
+"""
+
+_AS_OF = "TIMESTAMP '2024-07-01 00:00:00'"
+PHARMACY_DRUG_METRICS_AS_OF_SQL = PHARMACY_DRUG_METRICS_SQL.replace(
+    "FROM claim_events", f"FROM (SELECT * FROM claim_events WHERE file_time < {_AS_OF})"
+).replace("FROM revert_events", f"FROM (SELECT * FROM revert_events WHERE file_time < {_AS_OF})")
+
+METRICS_RESTATEMENTS_SQL = f"""
+SELECT coalesce(t.npi, n.npi) AS npi, coalesce(t.ndc, n.ndc) AS ndc,
+       coalesce(t.fills, 0)::BIGINT AS fills_then, coalesce(n.fills, 0)::BIGINT AS fills_now,
+       coalesce(t.reverted, 0)::BIGINT AS reverted_then, coalesce(n.reverted, 0)::BIGINT AS reverted_now,
+       coalesce(t.total_price, 0.0) AS total_then, coalesce(n.total_price, 0.0) AS total_now
+FROM ({PHARMACY_DRUG_METRICS_AS_OF_SQL}) t
+FULL OUTER JOIN ({PHARMACY_DRUG_METRICS_SQL}) n ON t.npi = n.npi AND t.ndc = n.ndc
+WHERE coalesce(t.fills, 0) <> coalesce(n.fills, 0) OR coalesce(t.reverted, 0) <> coalesce(n.reverted, 0)
+   OR abs(coalesce(t.total_price, 0.0) - coalesce(n.total_price, 0.0))
+      > 1e-9 * greatest(abs(coalesce(t.total_price, 0.0)), abs(coalesce(n.total_price, 0.0)))
+"""

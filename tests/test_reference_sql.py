@@ -23,6 +23,29 @@ PAIRS = [
     ("quantity_counts", "QUANTITY_COUNTS_SQL"),
     ("common_quantities", "COMMON_QUANTITIES_SQL"),
     ("common_quantities_flat", "COMMON_QUANTITIES_FLAT_SQL"),
+    ("drug_metrics", "DRUG_METRICS_SQL"),
+    ("chain_drug_metrics", "CHAIN_DRUG_METRICS_SQL"),
+    ("chain_revert_rates", "CHAIN_REVERT_RATES_SQL"),
+    ("pharmacy_totals", "PHARMACY_TOTALS_SQL"),
+    ("daily_drug_activity", "DAILY_DRUG_ACTIVITY_SQL"),
+    ("monthly_chain_revenue", "MONTHLY_CHAIN_REVENUE_SQL"),
+    ("revert_delay_by_chain", "REVERT_DELAY_BY_CHAIN_SQL"),
+    ("reverts_before_claim", "REVERTS_BEFORE_CLAIM_SQL"),
+    ("unit_price_outliers", "UNIT_PRICE_OUTLIERS_SQL"),
+    ("late_deliveries", "LATE_DELIVERIES_SQL"),
+    ("top_pharmacies_per_chain", "TOP_PHARMACIES_PER_CHAIN_SQL"),
+    ("chain_share_by_drug", "CHAIN_SHARE_BY_DRUG_SQL"),
+    ("metrics_rollup", "METRICS_ROLLUP_SQL"),
+    ("rejected_claims", "REJECTED_CLAIMS_SQL"),
+    ("rejected_reverts", "REJECTED_REVERTS_SQL"),
+    ("validation_counts", "VALIDATION_COUNTS_SQL"),
+    ("duplicate_claim_ids", "DUPLICATE_CLAIM_IDS_SQL"),
+    ("multi_chain_pharmacies", "MULTI_CHAIN_PHARMACIES_SQL"),
+    ("ndc_format_issues", "NDC_FORMAT_ISSUES_SQL"),
+    ("unknown_pharmacy_claims", "UNKNOWN_PHARMACY_CLAIMS_SQL"),
+    ("orphan_reverts", "ORPHAN_REVERTS_SQL"),
+    ("pharmacy_drug_metrics_as_of", "PHARMACY_DRUG_METRICS_AS_OF_SQL"),
+    ("metrics_restatements", "METRICS_RESTATEMENTS_SQL"),
 ]
 
 
