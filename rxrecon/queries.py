@@ -12,9 +12,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from pyspark.sql import functions as F
 
+from rxrecon import schemas
 from rxrecon.operators import analytics, approximate, audits, cleaning, reconcile, reports
+from rxrecon.plans import report_job
 from rxrecon.session import scratch_path
-from rxrecon.sources import tables
+from rxrecon.sources import inventory, sinks, tables
 
 # Cut-off of the as-of metrics: files delivered before this instant (UTC).
 AS_OF_CUTOFF = "2024-07-01 00:00:00"
@@ -319,3 +321,25 @@ def metrics_restatements(spark: SparkSession, base_dir: str, cutoff: str = AS_OF
     """Pharmacy-drug groups whose metrics changed after ``cutoff``."""
     then = pharmacy_drug_metrics_as_of(spark, base_dir, cutoff)
     return audits.metrics_restatements(then, pharmacy_drug_metrics(spark, base_dir))
+
+
+# Deliveries and whole jobs.
+
+def skipped_feed_files(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Delivered files (from the feed's line table) that the scans do not read, with the reason."""
+    return inventory.skipped_files(inventory.files_of_lines(tables.read_table(spark, base_dir, "feed_lines")))
+
+
+def table_report_job(spark: SparkSession, base_dir: str, outdir: str | None = None) -> DataFrame:
+    """The batch run on the decoded tables; writes all three reports and returns the metrics report."""
+    inputs = Inputs(spark, base_dir)
+    outdir = outdir or scratch_path(spark, "table-reports")
+    report_job.run_on_tables(inputs.raw_claims(), inputs.raw_reverts(), inputs.raw_pharmacies(), outdir)
+    return report_job.read_report(spark, outdir, "metrics_by_npi_ndc")
+
+
+def write_report_files(spark: SparkSession, base_dir: str, path: str | None = None) -> DataFrame:
+    """Write the main report as JSON files (explicit nulls, replacing the folder) and read it back."""
+    path = path or scratch_path(spark, "metrics-report")
+    sinks.write_json_report(pharmacy_drug_metrics(spark, base_dir), path, ["npi", "ndc"])
+    return sinks.read_json_report(spark, path, schemas.METRICS)

@@ -335,3 +335,26 @@ WHERE coalesce(t.fills, 0) <> coalesce(n.fills, 0) OR coalesce(t.reverted, 0) <>
    OR abs(coalesce(t.total_price, 0.0) - coalesce(n.total_price, 0.0))
       > 1e-9 * greatest(abs(coalesce(t.total_price, 0.0)), abs(coalesce(n.total_price, 0.0)))
 """
+
+# Deliveries and whole jobs.
+
+SKIPPED_FEED_FILES_SQL = """
+WITH f AS (
+  SELECT file_name, bool_and(regexp_full_match(line, '\\s*')) AS is_blank FROM feed_lines GROUP BY file_name
+), p AS (
+  SELECT file_name, is_blank, split_part(file_name, '/', 1) AS folder,
+         substr(file_name, length(split_part(file_name, '/', 1)) + 2) AS rest
+  FROM f
+)
+SELECT file_name, reason FROM (
+  SELECT file_name,
+    CASE WHEN NOT contains(file_name, '/') OR folder NOT IN ('claims', 'reverts', 'pharmacies') THEN 'folder'
+         WHEN contains(rest, '/') THEN 'nested'
+         WHEN NOT ends_with(file_name, CASE WHEN folder = 'pharmacies' THEN '.csv' ELSE '.json' END) THEN 'extension'
+         WHEN is_blank THEN 'blank' END AS reason
+  FROM p
+) WHERE reason IS NOT NULL
+"""
+
+TABLE_REPORT_JOB_SQL = PHARMACY_DRUG_METRICS_SQL
+WRITE_REPORT_FILES_SQL = PHARMACY_DRUG_METRICS_SQL

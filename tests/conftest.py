@@ -95,6 +95,6 @@ def duckdb_rows(base_dir: str, sql: str):
 
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")
-    for name in ("pharmacy_list", "claim_events", "revert_events"):
+    for name in ("pharmacy_list", "claim_events", "revert_events", "feed_lines"):
         con.execute(f"CREATE VIEW {name} AS SELECT * FROM '{base_dir}/{name}.parquet'")
     return con.execute(sql).fetchall()
