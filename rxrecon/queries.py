@@ -10,11 +10,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from rxrecon import schemas
 from rxrecon.operators import analytics, approximate, audits, cleaning, reconcile, reports
-from rxrecon.plans import report_job
+from rxrecon.plans import incremental, report_job
 from rxrecon.session import scratch_path
 from rxrecon.sources import inventory, sinks, tables
 
@@ -343,3 +344,67 @@ def write_report_files(spark: SparkSession, base_dir: str, path: str | None = No
     path = path or scratch_path(spark, "metrics-report")
     sinks.write_json_report(pharmacy_drug_metrics(spark, base_dir), path, ["npi", "ndc"])
     return sinks.read_json_report(spark, path, schemas.METRICS)
+
+
+# Incremental maintenance, driven delivery by delivery over the tables' file times.
+
+def _monthly_cutoffs(df: DataFrame, months: int = 1) -> list[str]:
+    """Month starts every ``months`` months, from after the first delivery to after the last one."""
+    low, high = df.agg(F.min("file_time"), F.max("file_time")).collect()[0]
+    if low is None:
+        return []
+    cutoffs, year, month = [], low.year, low.month
+    while not cutoffs or cutoffs[-1] <= high.strftime("%Y-%m-%d %H:%M:%S"):
+        month += months
+        while month > 12:
+            year, month = year + 1, month - 12
+        cutoffs.append(f"{year:04d}-{month:02d}-01 00:00:00")
+    return cutoffs
+
+
+def ingest_claim_files_incremental(spark: SparkSession, base_dir: str, table_dir: str | None = None) -> DataFrame:
+    """Load claim files run by run (one run per quarter of deliveries, one run stopped before its
+    commit and rerun) and return the final cleaned table with file names."""
+    raw = tables.read_claim_events(spark, base_dir)
+    loader = incremental.ClaimFileLoader(spark, table_dir or scratch_path(spark, "claims-table"))
+    for i, cutoff in enumerate(_monthly_cutoffs(raw, months=3)):
+        delivered = raw.filter(F.col("file_time") < F.lit(cutoff).cast("timestamp_ntz"))
+        if i == 1:
+            loader.load(delivered, commit=False)
+        loader.load(delivered)
+    return loader.table()
+
+
+def merge_late_reverts(spark: SparkSession, base_dir: str, table_dir: str | None = None) -> DataFrame:
+    """Merge claims and reverts, two months of deliveries per batch, into the per-claim revert status table."""
+    inputs = Inputs(spark, base_dir)
+    raw_claims, raw_reverts, pharmacies = inputs.raw_claims(), inputs.raw_reverts(), inputs.pharmacies()
+    status = incremental.RevertStatusTable(spark, table_dir or scratch_path(spark, "revert-status"))
+    previous = None
+    times = raw_claims.select("file_time").unionByName(raw_reverts.select("file_time"))
+    for i, cutoff in enumerate(_monthly_cutoffs(times, months=2)):
+        def window(df):
+            upper = F.col("file_time") < F.lit(cutoff).cast("timestamp_ntz")
+            return df.filter(upper if previous is None else upper & (F.col("file_time") >= F.lit(previous).cast("timestamp_ntz")))
+
+        claims = incremental.kept_claim_ids(window(raw_claims), pharmacies)
+        reverts = cleaning.clean_reverts(window(raw_reverts))
+        if i == 2:
+            status.merge(claims, reverts, commit=False)
+        status.merge(claims, reverts)
+        previous = cutoff
+    return status.table()
+
+
+def refresh_pharmacy_dimension(spark: SparkSession, base_dir: str, table_dir: str | None = None, files_per_batch: int = 3) -> DataFrame:
+    """Merge pharmacy files into the dimension in file-name order, a few files per batch (one batch rerun)."""
+    raw = tables.read_pharmacy_list(spark, base_dir)
+    ranked = raw.withColumn("_batch", F.floor((F.dense_rank().over(Window.orderBy("file_name")) - 1) / files_per_batch))
+    batches = [r[0] for r in ranked.select("_batch").distinct().orderBy("_batch").collect()]
+    dimension = incremental.PharmacyDimension(spark, table_dir or scratch_path(spark, "pharmacy-dimension"))
+    for batch in batches:
+        rows = ranked.filter(F.col("_batch") == batch).drop("_batch")
+        dimension.merge(rows)
+        if batch == 0:
+            dimension.merge(rows)
+    return dimension.table()

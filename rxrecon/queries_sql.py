@@ -358,3 +358,20 @@ SELECT file_name, reason FROM (
 
 TABLE_REPORT_JOB_SQL = PHARMACY_DRUG_METRICS_SQL
 WRITE_REPORT_FILES_SQL = PHARMACY_DRUG_METRICS_SQL
+
+# Incremental maintenance: the final tables equal a one-shot computation.
+
+INGEST_CLAIM_FILES_INCREMENTAL_SQL = f"""
+SELECT id AS claim_id, ndc, npi, q_num AS quantity, p_num AS price, p_num / q_num AS unit_price,
+       ts_canon AS timestamp, file_name
+FROM ({ANNOTATED_CLAIMS_SQL}) WHERE reason IS NULL
+"""
+
+MERGE_LATE_REVERTS_SQL = f"""
+WITH k AS (SELECT DISTINCT claim_id FROM ({CLAIMS_WITH_CHAIN_SQL})),
+r AS (SELECT claim_id, min({_epoch_us('timestamp')}) AS us FROM ({CLEAN_REVERTS_SQL}) GROUP BY claim_id)
+SELECT k.claim_id, r.claim_id IS NOT NULL AS reverted, make_timestamp(r.us) AS first_revert
+FROM k LEFT JOIN r ON k.claim_id = r.claim_id
+"""
+
+REFRESH_PHARMACY_DIMENSION_SQL = CLEAN_PHARMACIES_SQL

@@ -49,6 +49,9 @@ PAIRS = [
     ("skipped_feed_files", "SKIPPED_FEED_FILES_SQL"),
     ("table_report_job", "TABLE_REPORT_JOB_SQL"),
     ("write_report_files", "WRITE_REPORT_FILES_SQL"),
+    ("ingest_claim_files_incremental", "INGEST_CLAIM_FILES_INCREMENTAL_SQL"),
+    ("merge_late_reverts", "MERGE_LATE_REVERTS_SQL"),
+    ("refresh_pharmacy_dimension", "REFRESH_PHARMACY_DIMENSION_SQL"),
 ]
 
 
