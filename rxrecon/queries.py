@@ -14,7 +14,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from rxrecon import schemas
-from rxrecon.operators import analytics, approximate, audits, cleaning, reconcile, reports
+from rxrecon.operators import analytics, approximate, audits, cleaning, models, reconcile, reports
 from rxrecon.plans import incremental, report_job
 from rxrecon.session import scratch_path
 from rxrecon.sources import inventory, sinks, tables
@@ -408,3 +408,23 @@ def refresh_pharmacy_dimension(spark: SparkSession, base_dir: str, table_dir: st
         if batch == 0:
             dimension.merge(rows)
     return dimension.table()
+
+
+# Models.
+
+def chain_price_effects(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each chain's price level net of drug mix (two-way model of log unit price)."""
+    return models.chain_price_effects(Inputs(spark, base_dir).active())
+
+
+def revert_risk_model(spark: SparkSession, base_dir: str) -> models.RiskModel:
+    """Revert classifier trained on claims delivered before November 2024, scored on the rest."""
+    inputs = Inputs(spark, base_dir)
+    claims = cleaning.valid_claims_with(inputs.raw_claims(), "file_time")
+    flagged = reconcile.flagged_claims(claims, inputs.pharmacies(), inputs.reverts())
+    return models.revert_risk_scores(flagged)
+
+
+def revert_risk_scores(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Revert risk score per distinct holdout claim (the model's holdout AUC is logged)."""
+    return revert_risk_model(spark, base_dir).scores
