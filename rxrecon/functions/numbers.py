@@ -20,9 +20,22 @@ def is_number_text(text: Column) -> Column:
     return text.rlike(NUMBER_PATTERN)
 
 
+def number_value(text: Column) -> Column:
+    """The double that accepted ``text`` denotes (possibly infinite after overflow), else null.
+
+    A single regex pass both checks the notation and strips the surrounding white space;
+    ``try_cast`` of the empty non-match gives null. The expression refers to ``text`` once, so it
+    is cheap to evaluate exactly once per row.
+    """
+    core = F.regexp_extract(text, r"^\s*([+-]?(?:\d+\.?\d*|\.\d+)(?:[eE][+-]?\d+)?)\s*$", 1)
+    return core.try_cast("double")
+
+
+def finite(value: Column) -> Column:
+    """``value`` when it is a finite number, else null."""
+    return F.when(F.abs(value) < F.lit(float("inf")), value)
+
+
 def parse_number(text: Column) -> Column:
     """The finite double that ``text`` denotes, else null."""
-    trimmed = F.regexp_replace(text, r"^\s+|\s+$", "")
-    value = trimmed.try_cast("double")
-    finite = (F.abs(value) < F.lit(float("inf")))
-    return F.when(is_number_text(text) & finite, value)
+    return finite(number_value(text))

@@ -12,9 +12,9 @@ minus its offset, and as UTC when it has none.
 
 Spark's timestamp cast is not an ISO 8601 check (it accepts ``2024`` and padded text and
 rejects ``+02:00`` offsets), so the text is matched by one pattern and split into its parts in
-a single regex pass; only the date part goes to a strict date parser for the calendar check.
-Callers that need both the check and the canonical text should materialise
-``timestamp_parts`` once (a projection) and derive both from it.
+a single regex pass; only the date part is cast, for the calendar check. Callers that need
+both the check and the canonical text should evaluate ``timestamp_split`` once per row and
+derive both from it, which also keeps the generated code small enough for the JIT.
 """
 
 from __future__ import annotations
@@ -22,56 +22,58 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Groups: 1 date, 2 hour, 3 minute, 4 second, 5 fraction digits, 6 offset (Z or +-HH[:]mm).
+# Groups: 1 date, 2 time text (HH, HH:mm or HH:mm:ss), 3 fraction digits, 4 offset (Z or +-HH[:]mm).
 TIMESTAMP_PATTERN = (
     r"^(\d{4}-\d{2}-\d{2})"
-    r"(?:[T ]([01]\d|2[0-3])(?::([0-5]\d)(?::([0-5]\d)(?:\.(\d+))?)?)?"
+    r"(?:[T ]((?:[01]\d|2[0-3])(?::[0-5]\d(?::[0-5]\d)?)?)(?:(?<=:\d\d:\d\d)\.(\d+))?"
     r"(Z|[+-](?:[01]\d|2[0-3]):?[0-5]\d)?)?\z"
 )
 
 
-def timestamp_parts(text: Column) -> Column:
-    """Array of the six pattern groups of valid-looking text (empty strings for absent ones), else null."""
-    joined = F.regexp_replace(text, TIMESTAMP_PATTERN, "$1|$2|$3|$4|$5|$6")
-    return F.when(text.rlike(TIMESTAMP_PATTERN), F.split(joined, r"\|", -1))
+def timestamp_split(text: Column) -> Column:
+    """The text rewritten as its four pattern groups and split on ``|`` (one regex pass).
+
+    Text that does not match is left as it was, so its split has as many parts as it has ``|``
+    plus one; see ``split_is_valid``.
+    """
+    return F.split(F.regexp_replace(text, TIMESTAMP_PATTERN, "$1|$2|$3|$4"), r"\|", -1)
 
 
-def parts_valid(parts: Column) -> Column:
-    """True when the parts name a real calendar date with a year other than 0000 (false for null parts)."""
-    date_text = parts[0]
-    real_date = F.try_to_timestamp(date_text, F.lit("yyyy-MM-dd"))
-    return F.coalesce(~date_text.startswith("0000") & real_date.isNotNull(), F.lit(False))
+def split_is_valid(split: Column, text: Column) -> Column:
+    """True when ``text`` matched (four parts, no ``|`` in it) and names a real calendar date.
 
+    The calendar check is a cast of the ``yyyy-MM-dd`` part to DATE, which rejects days past
+    the month's end; year 0000 is excluded explicitly. Never null.
+    """
+    date_text = split[0]
+    shaped = (F.size(split) == 4) & ~text.contains("|")
+    real = date_text.try_cast("date").isNotNull() & ~date_text.startswith("0000")
+    return F.coalesce(shaped & real, F.lit(False))
 
-def _two(col: Column) -> Column:
-    return F.when(col == "", F.lit("00")).otherwise(col)
 
+def split_canonical(split: Column) -> Column:
+    """Canonical text built from the parts of valid text (meaningless for invalid text).
 
-def parts_canonical(parts: Column) -> Column:
-    """Canonical text built from valid parts, else null."""
-    frac = F.rpad(F.substring(parts[4], 1, 6), 6, "0")
-    frac_text = F.when((parts[4] == "") | (frac == "000000"), F.lit("")).otherwise(F.concat(F.lit("."), frac))
-    off = parts[5]
-    digits = F.regexp_replace(off, "[^0-9]", "")
-    offset = (
-        F.when(off == "", F.lit(""))
-        .when((off == "Z") | (digits == "0000"), F.lit("+00:00"))
-        .otherwise(F.concat(F.substring(off, 1, 1), F.substring(digits, 1, 2), F.lit(":"), F.substring(digits, 3, 2)))
-    )
-    canonical = F.concat(
-        parts[0], F.lit("T"), _two(parts[1]), F.lit(":"), _two(parts[2]), F.lit(":"), _two(parts[3]), frac_text, offset
-    )
-    return F.when(parts_valid(parts), canonical)
+    The time is the written time text with ``:00`` appended twice and cut to eight
+    characters, which fills in missing minutes and seconds.
+    """
+    time_text = F.substring(F.concat(F.when(split[1] == "", F.lit("00")).otherwise(split[1]), F.lit(":00:00")), 1, 8)
+    frac = F.rpad(F.substring(split[2], 1, 6), 6, "0")
+    frac_text = F.when(frac.rlike("^0+$") | (split[2] == ""), F.lit("")).otherwise(F.concat(F.lit("."), frac))
+    offset = F.regexp_replace(split[3], r"^([+-]\d{2}):?(\d{2})$", "$1:$2")
+    offset = F.when(offset.isin("Z", "-00:00"), F.lit("+00:00")).otherwise(offset)
+    return F.concat(split[0], F.lit("T"), time_text, frac_text, offset)
 
 
 def is_valid_timestamp(text: Column) -> Column:
     """True for valid timestamp text, false for invalid text (null for null)."""
-    return F.when(text.isNotNull(), parts_valid(timestamp_parts(text)))
+    return F.when(text.isNotNull(), split_is_valid(timestamp_split(text), text))
 
 
 def canonical_timestamp(text: Column) -> Column:
     """Canonical text of a valid timestamp, else null."""
-    return parts_canonical(timestamp_parts(text))
+    split = timestamp_split(text)
+    return F.when(split_is_valid(split, text), split_canonical(split))
 
 
 def timestamp_instant(canonical: Column) -> Column:

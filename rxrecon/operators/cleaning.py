@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rxrecon.functions import parse_number, parts_canonical, parts_valid, timestamp_parts
+from rxrecon.functions import finite, number_value, split_canonical, split_is_valid, timestamp_split
 from rxrecon.schemas import RAW_CLAIM_FIELDS, RAW_REVERT_FIELDS
 
 # Rejection reasons, in the order the checks apply.
@@ -21,6 +21,11 @@ OUT_OF_RANGE = "out_of_range"
 BAD_TIMESTAMP = "bad_timestamp"
 
 
+def _parse_once(raw: DataFrame, *parsed: Column) -> DataFrame:
+    """``raw`` plus the ``parsed`` columns, each evaluated exactly once per row."""
+    return raw.select("*", F.inline(F.array(F.struct(*parsed))))
+
+
 def _any_null(names: list[str]) -> Column:
     cond = F.lit(False)
     for name in names:
@@ -28,46 +33,66 @@ def _any_null(names: list[str]) -> Column:
     return cond
 
 
-def annotate_claims(raw: DataFrame) -> DataFrame:
-    """Raw claim rows with ``_quantity``, ``_price``, ``_timestamp`` and ``reason`` (null when valid).
-
-    Two narrow projections: the first parses each field once, the second derives the reason
-    and the canonical timestamp from the parsed values, so no regex runs twice per row.
-    """
-    parsed = raw.select(
-        "*",
-        parse_number(F.col("quantity")).alias("_quantity"),
-        parse_number(F.col("price")).alias("_price"),
-        timestamp_parts(F.col("timestamp")).alias("_ts_parts"),
+def _parsed_claims(raw: DataFrame) -> DataFrame:
+    return _parse_once(
+        raw,
+        number_value(F.col("quantity")).alias("_q_value"),
+        number_value(F.col("price")).alias("_p_value"),
+        timestamp_split(F.col("timestamp")).alias("_ts_split"),
     )
-    quantity, price, parts = F.col("_quantity"), F.col("_price"), F.col("_ts_parts")
-    reason = (
+
+
+def _claim_fields():
+    """(quantity, price, timestamp parts, validity) over the parsed columns."""
+    quantity, price = finite(F.col("_q_value")), finite(F.col("_p_value"))
+    ts_ok = split_is_valid(F.col("_ts_split"), F.col("timestamp"))
+    valid = F.coalesce(~_any_null(RAW_CLAIM_FIELDS) & (quantity > 0) & (price >= 0) & ts_ok, F.lit(False))
+    return quantity, price, ts_ok, valid
+
+
+def _claim_reason(quantity: Column, price: Column, ts_ok: Column) -> Column:
+    return (
         F.when(_any_null(RAW_CLAIM_FIELDS), F.lit(MISSING_FIELD))
         .when(quantity.isNull() | price.isNull(), F.lit(BAD_NUMBER))
         .when((quantity <= 0) | (price < 0), F.lit(OUT_OF_RANGE))
-        .when(~parts_valid(parts), F.lit(BAD_TIMESTAMP))
+        .when(~ts_ok, F.lit(BAD_TIMESTAMP))
     )
-    return parsed.select(
-        *[F.col(c) for c in raw.columns], "_quantity", "_price", parts_canonical(parts).alias("_timestamp"), reason.alias("reason")
+
+
+def annotate_claims(raw: DataFrame) -> DataFrame:
+    """Raw claim rows with ``_quantity``, ``_price``, ``_timestamp`` and ``reason`` (null when valid).
+
+    The parsed values come out of a one-row ``inline`` generator: the optimizer cannot inline
+    a generator's output into later expressions or into a pushed-down filter, so every regex
+    runs once per row however often the checks refer to the values.
+    """
+    quantity, price, ts_ok, valid = _claim_fields()
+    return _parsed_claims(raw).select(
+        *[F.col(c) for c in raw.columns],
+        quantity.alias("_quantity"),
+        price.alias("_price"),
+        F.when(ts_ok, split_canonical(F.col("_ts_split"))).alias("_timestamp"),
+        _claim_reason(quantity, price, ts_ok).alias("reason"),
     )
 
 
-def _claim_projection() -> list[Column]:
-    return [
+def valid_claims_with(raw: DataFrame, *extra: str) -> DataFrame:
+    """Valid claims in the cleaned layout plus ``extra`` raw columns (such as file_name).
+
+    The validity filter reads the parsed columns directly and runs before the projection, so
+    the canonical timestamp is built for valid rows only and no check is evaluated twice.
+    """
+    quantity, price, _, valid = _claim_fields()
+    return _parsed_claims(raw).filter(valid).select(
         F.col("id").alias("claim_id"),
         F.col("ndc"),
         F.col("npi"),
-        F.col("_quantity").alias("quantity"),
-        F.col("_price").alias("price"),
-        (F.col("_price") / F.col("_quantity")).alias("unit_price"),
-        F.col("_timestamp").alias("timestamp"),
-    ]
-
-
-def valid_claims_with(raw: DataFrame, *extra: str) -> DataFrame:
-    """Valid claims in the cleaned layout plus ``extra`` raw columns (such as file_name)."""
-    annotated = annotate_claims(raw)
-    return annotated.filter(F.col("reason").isNull()).select(*_claim_projection(), *[F.col(c) for c in extra])
+        quantity.alias("quantity"),
+        price.alias("price"),
+        (price / quantity).alias("unit_price"),
+        split_canonical(F.col("_ts_split")).alias("timestamp"),
+        *[F.col(c) for c in extra],
+    )
 
 
 def clean_claims(raw: DataFrame) -> DataFrame:
@@ -82,23 +107,36 @@ def clean_claims(raw: DataFrame) -> DataFrame:
 
 def rejected_claims(raw: DataFrame) -> DataFrame:
     """Every claim row that validation drops, unchanged, with the first rule it breaks."""
-    annotated = annotate_claims(raw)
-    return annotated.filter(F.col("reason").isNotNull()).select(*raw.columns, "reason")
+    quantity, price, ts_ok, valid = _claim_fields()
+    return _parsed_claims(raw).filter(~valid).select(
+        *[F.col(c) for c in raw.columns], _claim_reason(quantity, price, ts_ok).alias("reason")
+    )
+
+
+def _parsed_reverts(raw: DataFrame) -> DataFrame:
+    return _parse_once(raw, timestamp_split(F.col("timestamp")).alias("_ts_split"))
+
+
+def _revert_fields():
+    ts_ok = split_is_valid(F.col("_ts_split"), F.col("timestamp"))
+    valid = F.coalesce(~_any_null(RAW_REVERT_FIELDS) & ts_ok, F.lit(False))
+    reason = F.when(_any_null(RAW_REVERT_FIELDS), F.lit(MISSING_FIELD)).when(~ts_ok, F.lit(BAD_TIMESTAMP))
+    return ts_ok, valid, reason
 
 
 def annotate_reverts(raw: DataFrame) -> DataFrame:
     """Raw revert rows with ``_timestamp`` and ``reason`` (null when valid)."""
-    parsed = raw.select("*", timestamp_parts(F.col("timestamp")).alias("_ts_parts"))
-    parts = F.col("_ts_parts")
-    reason = F.when(_any_null(RAW_REVERT_FIELDS), F.lit(MISSING_FIELD)).when(~parts_valid(parts), F.lit(BAD_TIMESTAMP))
-    return parsed.select(*[F.col(c) for c in raw.columns], parts_canonical(parts).alias("_timestamp"), reason.alias("reason"))
+    ts_ok, _, reason = _revert_fields()
+    return _parsed_reverts(raw).select(
+        *[F.col(c) for c in raw.columns], F.when(ts_ok, split_canonical(F.col("_ts_split"))).alias("_timestamp"), reason.alias("reason")
+    )
 
 
 def valid_reverts_with(raw: DataFrame, *extra: str) -> DataFrame:
     """Valid reverts (id, claim_id, canonical timestamp) plus ``extra`` raw columns."""
-    annotated = annotate_reverts(raw)
-    return annotated.filter(F.col("reason").isNull()).select(
-        F.col("id"), F.col("claim_id"), F.col("_timestamp").alias("timestamp"), *[F.col(c) for c in extra]
+    _, valid, _ = _revert_fields()
+    return _parsed_reverts(raw).filter(valid).select(
+        F.col("id"), F.col("claim_id"), split_canonical(F.col("_ts_split")).alias("timestamp"), *[F.col(c) for c in extra]
     )
 
 
@@ -109,8 +147,8 @@ def clean_reverts(raw: DataFrame) -> DataFrame:
 
 def rejected_reverts(raw: DataFrame) -> DataFrame:
     """Every revert row that validation drops, unchanged, with its reason."""
-    annotated = annotate_reverts(raw)
-    return annotated.filter(F.col("reason").isNotNull()).select(*raw.columns, "reason")
+    _, valid, reason = _revert_fields()
+    return _parsed_reverts(raw).filter(~valid).select(*[F.col(c) for c in raw.columns], reason.alias("reason"))
 
 
 def clean_pharmacies(raw: DataFrame) -> DataFrame:
