@@ -80,9 +80,12 @@ def revert_claim_pairs(reverts: DataFrame, claims_with_chain: DataFrame) -> Data
     Pairs a valid revert with each kept claim row of its claim_id; that is the same pairing
     as matching a revert's (claim_id, npi, chain) triple back to the claim rows, without
     building the triples. Times are instants (offset applied, none meaning UTC).
+
+    Both sides are reduced to their distinct join values first, so repeated claim rows (or
+    repeated reverts) of one hot claim id never multiply into pairs before the final distinct.
     """
-    r = reverts.select(F.col("id").alias("revert_id"), "claim_id", F.col("timestamp").alias("_rts"))
-    c = claims_with_chain.select("claim_id", F.col("timestamp").alias("_cts"), "chain")
+    r = reverts.select(F.col("id").alias("revert_id"), "claim_id", F.col("timestamp").alias("_rts")).distinct()
+    c = claims_with_chain.select("claim_id", F.col("timestamp").alias("_cts"), "chain").distinct()
     return (
         r.join(c, on="claim_id", how="inner")
         .select(
