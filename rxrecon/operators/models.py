@@ -12,7 +12,7 @@ from pyspark.ml.classification import GBTClassifier
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 log = logging.getLogger(__name__)
@@ -34,8 +34,8 @@ def chain_price_effects(active: DataFrame, tol: float = 1e-12, max_chains: int =
     so the claims are reduced once to those cells (a partial aggregation) and the cells are
     cached. The drug effects are eliminated, leaving the chain system M b = r, with
     (M v)_j = n_j v_j - sum_i n_ij (sum_l n_il v_l) / n_i. It is solved by conjugate
-    gradients, each step one matrix-free product: an aggregation per drug and one per chain
-    over the cells. Starting from zero, the iterates stay orthogonal to the constant vector
+    gradients, each step one matrix-free product: a per-drug window over the cells (cached and
+    partitioned by drug, so no shuffle) and a per-chain aggregation of partial sums. Starting from zero, the iterates stay orthogonal to the constant vector
     (M's null space), so the solution has chain effects summing to zero, unique when drugs
     and chains form one connected graph. Only the chain vector (one value per chain) passes
     through the driver; its size is checked against ``max_chains``.
@@ -44,7 +44,10 @@ def chain_price_effects(active: DataFrame, tol: float = 1e-12, max_chains: int =
         "ndc", "chain", F.log(F.col("unit_price")).alias("y")
     )
     cells = rows.groupBy("ndc", "chain").agg(F.count(F.lit(1)).alias("n"), F.sum("y").alias("s"))
-    cells = cells.persist(StorageLevel.MEMORY_AND_DISK)
+    # Partitioned by drug once and cached, so every product's per-drug sums are computed inside
+    # the partitions with no further shuffle; only per-chain partial sums move.
+    cells = cells.repartition("ndc").persist(StorageLevel.MEMORY_AND_DISK)
+    by_drug = Window.partitionBy("ndc")
     try:
         chain_totals = cells.groupBy("chain").agg(F.sum("n").alias("n"), F.sum("s").alias("s"))
         if chain_totals.count() > max_chains:
@@ -54,18 +57,17 @@ def chain_price_effects(active: DataFrame, tol: float = 1e-12, max_chains: int =
         if not chains:
             return active.sparkSession.createDataFrame([], "chain string, effect double, factor double, claims bigint")
 
-        def chain_sums(per_drug_value: DataFrame) -> dict[str, float]:
-            joined = cells.join(per_drug_value, "ndc")
-            return {r["chain"]: float(r["t"]) for r in joined.groupBy("chain").agg(F.sum(F.col("n") * F.col("w")).alias("t")).collect()}
+        def chain_sums(per_drug_value: Column) -> dict[str, float]:
+            """sum over drugs i of n_ij * w_i, for a per-drug value w given as a sum over the drug's cells."""
+            w = F.sum(per_drug_value).over(by_drug) / F.sum("n").over(by_drug)
+            weighted = cells.select("chain", (F.col("n") * w).alias("t"))
+            return {r["chain"]: float(r["t"]) for r in weighted.groupBy("chain").agg(F.sum("t").alias("t")).collect()}
 
         def matvec(v: dict[str, float]) -> dict[str, float]:
-            vmap = _literal_map(v)
-            w = cells.groupBy("ndc").agg((F.sum(F.col("n") * vmap[F.col("chain")]) / F.sum("n")).alias("w"))
-            t = chain_sums(w)
+            t = chain_sums(F.col("n") * _literal_map(v)[F.col("chain")])
             return {c: per_chain[c][0] * v[c] - t.get(c, 0.0) for c in chains}
 
-        drug_means = cells.groupBy("ndc").agg((F.sum("s") / F.sum("n")).alias("w"))
-        t = chain_sums(drug_means)
+        t = chain_sums(F.col("s"))
         r = {c: per_chain[c][1] - t.get(c, 0.0) for c in chains}
         x = {c: 0.0 for c in chains}
         p = dict(r)
