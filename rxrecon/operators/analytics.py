@@ -261,3 +261,17 @@ def metrics_rollup(flagged: DataFrame) -> DataFrame:
         .otherwise(F.lit("total"))
     )
     return grouped.select(level.alias("level"), "chain", "npi", "ndc", "fills", "reverted", "revenue")
+
+
+def pharmacy_price_index(active: DataFrame) -> DataFrame:
+    """Each pharmacy's price level independent of its drug mix.
+
+    For every active claim of a drug with a positive median unit price, the claim's unit price
+    over that median; per pharmacy, the mean of those ratios (``index``, 1.0 = typical), the
+    number of claims it covers and the distinct drugs.
+    """
+    medians = drug_unit_price_medians(active).filter(F.col("median_unit_price") > 0)
+    ratios = active.join(medians, "ndc").select("npi", "ndc", (F.col("unit_price") / F.col("median_unit_price")).alias("_ratio"))
+    return ratios.groupBy("npi").agg(
+        F.count(F.lit(1)).alias("claims"), F.countDistinct("ndc").alias("drugs"), F.avg("_ratio").alias("index")
+    )

@@ -428,3 +428,8 @@ def revert_risk_model(spark: SparkSession, base_dir: str) -> models.RiskModel:
 def revert_risk_scores(spark: SparkSession, base_dir: str) -> DataFrame:
     """Revert risk score per distinct holdout claim (the model's holdout AUC is logged)."""
     return revert_risk_model(spark, base_dir).scores
+
+
+def pharmacy_price_index(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each pharmacy's mean unit price relative to its drugs' medians, over active claims."""
+    return analytics.pharmacy_price_index(Inputs(spark, base_dir).active())

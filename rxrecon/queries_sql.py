@@ -375,3 +375,10 @@ FROM k LEFT JOIN r ON k.claim_id = r.claim_id
 """
 
 REFRESH_PHARMACY_DIMENSION_SQL = CLEAN_PHARMACIES_SQL
+
+PHARMACY_PRICE_INDEX_SQL = f"""
+WITH a AS ({ACTIVE_CLAIMS_SQL}),
+med AS (SELECT ndc, median(unit_price) AS m FROM a GROUP BY ndc HAVING median(unit_price) > 0)
+SELECT a.npi, count(*)::BIGINT AS claims, count(DISTINCT a.ndc)::BIGINT AS drugs, avg(a.unit_price / med.m) AS index
+FROM a JOIN med ON a.ndc = med.ndc GROUP BY a.npi
+"""

@@ -46,6 +46,7 @@ PAIRS = [
     ("orphan_reverts", "ORPHAN_REVERTS_SQL"),
     ("pharmacy_drug_metrics_as_of", "PHARMACY_DRUG_METRICS_AS_OF_SQL"),
     ("metrics_restatements", "METRICS_RESTATEMENTS_SQL"),
+    ("pharmacy_price_index", "PHARMACY_PRICE_INDEX_SQL"),
     ("skipped_feed_files", "SKIPPED_FEED_FILES_SQL"),
     ("table_report_job", "TABLE_REPORT_JOB_SQL"),
     ("write_report_files", "WRITE_REPORT_FILES_SQL"),
