@@ -24,6 +24,10 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("--outdir", default="outputs", help="folder for the three reports")
     parser.add_argument("--staging-dir", default=None, help="also write the cleaned tables here")
     parser.add_argument("--top-quantities", type=int, default=5, help="quantities listed per drug")
+    parser.add_argument(
+        "--layout", choices=["auto", "lines", "array"], default="auto",
+        help="event files: auto-detect arrays or JSON Lines per file, lines (splittable), or array",
+    )
     parser.add_argument("--master", default=None, help="Spark master when not launched by spark-submit")
     args = parser.parse_args(argv)
     spark = build_session(args.master, app_name="rxrecon-report-job")
@@ -35,6 +39,7 @@ def main(argv: list[str] | None = None) -> None:
         args.outdir,
         staging_dir=args.staging_dir,
         k=args.top_quantities,
+        layout=args.layout,
     )
     for name in report_job.REPORT_NAMES:
         print(f"{args.outdir.rstrip('/')}/{name}")

@@ -91,8 +91,11 @@ def read_report(spark: SparkSession, outdir: str, name: str) -> DataFrame:
     return sinks.read_json_report(spark, f"{outdir.rstrip('/')}/{name}", REPORT_SCHEMAS[name])
 
 
-def read_delivered_files(spark: SparkSession, pharmacies_dir: str, claims_dir: str, reverts_dir: str):
-    """Raw claims, reverts and pharmacies from delivery folders (object records only)."""
+def read_delivered_files(spark: SparkSession, pharmacies_dir: str, claims_dir: str, reverts_dir: str, layout: str = "auto"):
+    """Raw claims, reverts and pharmacies from delivery folders (object records only).
+
+    ``layout`` selects how event files are read (see ``json_files.scan_event_files``).
+    """
 
     def split(path: str) -> tuple[str, str]:
         path = path.rstrip("/")
@@ -103,10 +106,10 @@ def read_delivered_files(spark: SparkSession, pharmacies_dir: str, claims_dir: s
     r_root, r_folder = split(reverts_dir)
     p_root, p_folder = split(pharmacies_dir)
     claims = json_files.object_records(
-        json_files.scan_event_files(spark, c_root, c_folder, schemas.RAW_CLAIM_FIELDS), schemas.RAW_CLAIM_FIELDS
+        json_files.scan_event_files(spark, c_root, c_folder, schemas.RAW_CLAIM_FIELDS, layout), schemas.RAW_CLAIM_FIELDS
     )
     reverts = json_files.object_records(
-        json_files.scan_event_files(spark, r_root, r_folder, schemas.RAW_REVERT_FIELDS), schemas.RAW_REVERT_FIELDS
+        json_files.scan_event_files(spark, r_root, r_folder, schemas.RAW_REVERT_FIELDS, layout), schemas.RAW_REVERT_FIELDS
     )
     pharmacies = csv_files.scan_pharmacy_files(spark, p_root, p_folder)
     return claims, reverts, pharmacies
@@ -120,9 +123,10 @@ def run(
     outdir: str,
     staging_dir: str | None = None,
     k: int = 5,
+    layout: str = "auto",
 ) -> JobFrames:
     """The whole batch run from delivery folders to report folders; staging when ``staging_dir`` is given."""
-    claims, reverts, pharmacies = read_delivered_files(spark, pharmacies_dir, claims_dir, reverts_dir)
+    claims, reverts, pharmacies = read_delivered_files(spark, pharmacies_dir, claims_dir, reverts_dir, layout)
     frames = build(claims, reverts, pharmacies, k=k)
     try:
         if staging_dir:

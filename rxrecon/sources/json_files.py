@@ -33,9 +33,16 @@ def record_schema(fields: list[str]) -> StructType:
     )
 
 
-def _record_decoder(fields: list[str]):
+LAYOUTS = ("auto", "lines", "array")
+
+
+def _record_decoder(fields: list[str], layout: str = "auto"):
     """A mapInPandas function turning (file_name, text) rows into record rows.
 
+    ``auto``: a row is a whole file, read as one array or as JSON Lines (see the module).
+    ``lines``: a row is one line of a file and holds one JSON value.
+    ``array``: a row is a whole file that must be one JSON array.
+
     Defined in a closure so that the code travels with the task.
     """
     import json
@@ -76,6 +83,19 @@ def _record_decoder(fields: list[str]):
         stripped = text.strip()
         if not stripped:
             return []
+        if layout == "lines":
+            try:
+                return [loads(stripped)]
+            except ValueError as err:
+                raise ValueError(f"{name}: a line is not JSON ({err})") from None
+        if layout == "array":
+            try:
+                whole = loads(stripped)
+            except ValueError as err:
+                raise ValueError(f"{name}: not a JSON array ({err})") from None
+            if not isinstance(whole, list):
+                raise ValueError(f"{name}: not a JSON array")
+            return whole
         if stripped.startswith("["):
             try:
                 whole = loads(stripped)
@@ -108,19 +128,27 @@ def _record_decoder(fields: list[str]):
     return decode
 
 
-def scan_event_files(spark: SparkSession, root: str, folder: str, fields: list[str]) -> DataFrame:
-    """Raw records of the ``*.json`` files in ``root/folder``; file_name is ``folder/NAME.json``."""
+def scan_event_files(spark: SparkSession, root: str, folder: str, fields: list[str], layout: str = "auto") -> DataFrame:
+    """Raw records of the ``*.json`` files in ``root/folder``; file_name is ``folder/NAME.json``.
+
+    ``layout="auto"`` reads each file whole (one task per file) and detects arrays and JSON
+    Lines per file. ``layout="lines"`` is the splittable path for large JSON Lines feeds: files
+    are read line by line across tasks and each non-blank line is one record. ``layout="array"``
+    reads each file whole and requires one JSON array.
+    """
+    if layout not in LAYOUTS:
+        raise ValueError(f"layout must be one of {LAYOUTS}, not {layout!r}")
     base = f"{root.rstrip('/')}/{folder}"
     schema = record_schema(fields)
     try:
-        files = spark.read.text(f"{base}/*.json", wholetext=True)
+        files = spark.read.text(f"{base}/*.json", wholetext=(layout != "lines"))
     except AnalysisException:
         return spark.createDataFrame([], schema)
     named = files.select(
         F.concat(F.lit(folder + "/"), F.regexp_extract(F.col("_metadata.file_path"), r"([^/]+)$", 1)).alias("file_name"),
         F.col("value"),
     )
-    return named.mapInPandas(_record_decoder(fields), schema)
+    return named.mapInPandas(_record_decoder(fields, layout), schema)
 
 
 def object_records(scanned: DataFrame, fields: list[str]) -> DataFrame:

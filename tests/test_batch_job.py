@@ -181,3 +181,21 @@ def test_empty_claims_give_empty_reports_with_schemas(spark, tmp_path):
     for name in report_job.REPORT_NAMES:
         df = report_job.read_report(spark, out, name)
         assert df.count() == 0 and df.schema == report_job.REPORT_SCHEMAS[name]
+
+
+def test_line_layout_reads_json_lines_splittably(spark, delivery):
+    auto = json_files.scan_event_files(spark, delivery, "reverts", schemas.RAW_REVERT_FIELDS).collect()
+    lines = json_files.scan_event_files(spark, delivery, "reverts", schemas.RAW_REVERT_FIELDS, layout="lines").collect()
+    assert sorted(map(tuple, auto)) == sorted(map(tuple, lines))
+
+
+def test_line_layout_keeps_an_array_line_as_one_record(spark, tmp_path):
+    root = str(tmp_path / "feed")
+    _write(root, "claims/a.json", '[{"id": "a"}, {"id": "b"}]\n{"id": "c"}\n')
+    rows = json_files.scan_event_files(spark, root, "claims", schemas.RAW_CLAIM_FIELDS, layout="lines").collect()
+    assert sorted((r.is_object, r.id) for r in rows) == [(False, None), (True, "c")]
+
+
+def test_array_layout_rejects_json_lines(spark, delivery):
+    with pytest.raises(Exception, match="not a JSON array"):
+        json_files.scan_event_files(spark, delivery, "reverts", schemas.RAW_REVERT_FIELDS, layout="array").collect()
