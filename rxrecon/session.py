@@ -34,16 +34,14 @@ def build_session(master: str | None = None, app_name: str = "rxrecon", conf: di
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
-    On a cluster this setting names a folder every executor can reach. When it is unset, as in
-    a local test session, a fresh temporary folder is created and registered.
+    On a cluster this setting names a folder every executor can reach. When neither the setting
+    nor the context's checkpoint folder is there, as in a bare local session, a fresh temporary
+    folder is registered as the context's checkpoint folder.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None)
+    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not root:
-        root = spark.sparkContext.getCheckpointDir() if hasattr(spark.sparkContext, "getCheckpointDir") else None
-    if not root:
-        root = tempfile.mkdtemp(prefix="rxrecon-ckpt-")
-        spark.conf.set("spark.checkpoint.dir", root)
-        spark.sparkContext.setCheckpointDir(root)
+        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="rxrecon-ckpt-"))
+        root = spark.sparkContext.getCheckpointDir()
     return root
 
 
