@@ -28,6 +28,10 @@ def main(argv: list[str] | None = None) -> None:
         "--layout", choices=["auto", "lines", "array"], default="auto",
         help="event files: auto-detect arrays or JSON Lines per file, lines (splittable), or array",
     )
+    parser.add_argument(
+        "--report-layout", choices=["lines", "array"], default="lines",
+        help="reports as JSON Lines part files or as sorted JSON arrays",
+    )
     parser.add_argument("--master", default=None, help="Spark master when not launched by spark-submit")
     args = parser.parse_args(argv)
     spark = build_session(args.master, app_name="rxrecon-report-job")
@@ -40,6 +44,7 @@ def main(argv: list[str] | None = None) -> None:
         staging_dir=args.staging_dir,
         k=args.top_quantities,
         layout=args.layout,
+        report_layout=args.report_layout,
     )
     for name in report_job.REPORT_NAMES:
         print(f"{args.outdir.rstrip('/')}/{name}")

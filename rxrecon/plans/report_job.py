@@ -66,12 +66,14 @@ def build(raw_claims: DataFrame, raw_reverts: DataFrame, raw_pharmacies: DataFra
     )
 
 
-def write_reports(frames: JobFrames, outdir: str, names: tuple[str, ...] = REPORT_NAMES) -> dict[str, str]:
+def write_reports(
+    frames: JobFrames, outdir: str, names: tuple[str, ...] = REPORT_NAMES, report_layout: str = "lines"
+) -> dict[str, str]:
     """Write the named reports below ``outdir`` (each replaces its folder); returns their paths."""
     paths = {}
     for name in names:
         path = f"{outdir.rstrip('/')}/{name}"
-        sinks.write_json_report(frames.reports[name], path, REPORT_ORDER[name])
+        sinks.write_json_report(frames.reports[name], path, REPORT_ORDER[name], layout=report_layout)
         paths[name] = path
     return paths
 
@@ -86,9 +88,9 @@ def write_staging(frames: JobFrames, staging_dir: str) -> dict[str, str]:
     return paths
 
 
-def read_report(spark: SparkSession, outdir: str, name: str) -> DataFrame:
+def read_report(spark: SparkSession, outdir: str, name: str, report_layout: str = "lines") -> DataFrame:
     """Read back one written report with its declared schema."""
-    return sinks.read_json_report(spark, f"{outdir.rstrip('/')}/{name}", REPORT_SCHEMAS[name])
+    return sinks.read_json_report(spark, f"{outdir.rstrip('/')}/{name}", REPORT_SCHEMAS[name], layout=report_layout)
 
 
 def read_delivered_files(spark: SparkSession, pharmacies_dir: str, claims_dir: str, reverts_dir: str, layout: str = "auto"):
@@ -124,14 +126,19 @@ def run(
     staging_dir: str | None = None,
     k: int = 5,
     layout: str = "auto",
+    report_layout: str = "lines",
 ) -> JobFrames:
-    """The whole batch run from delivery folders to report folders; staging when ``staging_dir`` is given."""
+    """The whole batch run from delivery folders to report folders; staging when ``staging_dir`` is given.
+
+    ``layout`` chooses how event files are read, ``report_layout`` how reports are written
+    (JSON Lines or JSON arrays).
+    """
     claims, reverts, pharmacies = read_delivered_files(spark, pharmacies_dir, claims_dir, reverts_dir, layout)
     frames = build(claims, reverts, pharmacies, k=k)
     try:
         if staging_dir:
             write_staging(frames, staging_dir)
-        write_reports(frames, outdir)
+        write_reports(frames, outdir, report_layout=report_layout)
     finally:
         frames.flagged.unpersist()
     return frames

@@ -16,7 +16,6 @@ from __future__ import annotations
 import csv
 import io
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
@@ -39,10 +38,7 @@ def header_columns(path: str, header_line: str) -> tuple[int, int, int]:
 def scan_pharmacy_files(spark: SparkSession, root: str, folder: str = "pharmacies") -> DataFrame:
     """Rows of the ``*.csv`` files in ``root/folder`` as (file_name, id, chain)."""
     base = f"{root.rstrip('/')}/{folder}"
-    try:
-        texts = spark.read.text(f"{base}/*.csv", wholetext=True)
-    except AnalysisException:
-        return spark.createDataFrame([], PHARMACY_FILE_SCHEMA)
+    texts = spark.read.option("pathGlobFilter", "*.csv").text(base, wholetext=True)
     headers = (
         texts.select(F.col("_metadata.file_path").alias("path"), F.substring_index("value", "\n", 1).alias("header"))
         .filter(F.length("header") > 0)

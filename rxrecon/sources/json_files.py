@@ -22,7 +22,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, StringType, StructField, StructType
-from pyspark.errors import AnalysisException
 
 
 def record_schema(fields: list[str]) -> StructType:
@@ -36,12 +35,14 @@ def record_schema(fields: list[str]) -> StructType:
 LAYOUTS = ("auto", "lines", "array")
 
 
-def _record_decoder(fields: list[str], layout: str = "auto"):
+def _record_decoder(fields: list[str], layout: str = "auto", strict: bool = True):
     """A mapInPandas function turning (file_name, text) rows into record rows.
 
     ``auto``: a row is a whole file, read as one array or as JSON Lines (see the module).
     ``lines``: a row is one line of a file and holds one JSON value.
     ``array``: a row is a whole file that must be one JSON array.
+    With ``strict=False`` text that is not JSON is dropped (a bad line, or a whole bad array
+    file) instead of failing the job.
 
     Defined in a closure so that the code travels with the task.
     """
@@ -87,13 +88,19 @@ def _record_decoder(fields: list[str], layout: str = "auto"):
             try:
                 return [loads(stripped)]
             except ValueError as err:
+                if not strict:
+                    return []
                 raise ValueError(f"{name}: a line is not JSON ({err})") from None
         if layout == "array":
             try:
                 whole = loads(stripped)
             except ValueError as err:
+                if not strict:
+                    return []
                 raise ValueError(f"{name}: not a JSON array ({err})") from None
             if not isinstance(whole, list):
+                if not strict:
+                    return []
                 raise ValueError(f"{name}: not a JSON array")
             return whole
         if stripped.startswith("["):
@@ -111,6 +118,8 @@ def _record_decoder(fields: list[str], layout: str = "auto"):
             try:
                 out.append(loads(line))
             except ValueError as err:
+                if not strict:
+                    continue
                 raise ValueError(f"{name}: line {line_no} is not JSON ({err})") from None
         return out
 
@@ -128,27 +137,27 @@ def _record_decoder(fields: list[str], layout: str = "auto"):
     return decode
 
 
-def scan_event_files(spark: SparkSession, root: str, folder: str, fields: list[str], layout: str = "auto") -> DataFrame:
+def scan_event_files(
+    spark: SparkSession, root: str, folder: str, fields: list[str], layout: str = "auto", strict: bool = True
+) -> DataFrame:
     """Raw records of the ``*.json`` files in ``root/folder``; file_name is ``folder/NAME.json``.
 
     ``layout="auto"`` reads each file whole (one task per file) and detects arrays and JSON
     Lines per file. ``layout="lines"`` is the splittable path for large JSON Lines feeds: files
     are read line by line across tasks and each non-blank line is one record. ``layout="array"``
-    reads each file whole and requires one JSON array.
+    reads each file whole and requires one JSON array. ``strict=False`` drops text that is not
+    JSON instead of failing. A missing folder is an error; an empty folder gives no rows.
     """
     if layout not in LAYOUTS:
         raise ValueError(f"layout must be one of {LAYOUTS}, not {layout!r}")
     base = f"{root.rstrip('/')}/{folder}"
     schema = record_schema(fields)
-    try:
-        files = spark.read.text(f"{base}/*.json", wholetext=(layout != "lines"))
-    except AnalysisException:
-        return spark.createDataFrame([], schema)
+    files = spark.read.option("pathGlobFilter", "*.json").text(base, wholetext=(layout != "lines"))
     named = files.select(
         F.concat(F.lit(folder + "/"), F.regexp_extract(F.col("_metadata.file_path"), r"([^/]+)$", 1)).alias("file_name"),
         F.col("value"),
     )
-    return named.mapInPandas(_record_decoder(fields, layout), schema)
+    return named.mapInPandas(_record_decoder(fields, layout, strict), schema)
 
 
 def object_records(scanned: DataFrame, fields: list[str]) -> DataFrame:

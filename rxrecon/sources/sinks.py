@@ -8,20 +8,48 @@ report, which ``read_json_report`` insists on, so a reader never takes a half-wr
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
-
-
-def write_json_report(df: DataFrame, path: str, order_by: list[str] | None = None) -> None:
-    """Write ``df`` as JSON records with explicit nulls, replacing ``path``; rows sorted by ``order_by``."""
-    out = df.orderBy(*order_by) if order_by else df
-    out.write.mode("overwrite").option("ignoreNullFields", False).json(path)
+import math
 
-
-def read_json_report(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, StructType
+
+LAYOUTS = ("lines", "array")
+
+
+def write_json_report(
+    df: DataFrame, path: str, order_by: list[str] | None = None, layout: str = "lines", shard_rows: int = 100_000
+) -> None:
+    """Write ``df`` as JSON with explicit nulls, replacing ``path``; rows sorted by ``order_by``.
+
+    ``layout="lines"``: JSON Lines part files in global sort order (a range-partitioned sort).
+    ``layout="array"``: JSON arrays of at most about ``shard_rows`` records, each array sorted,
+    one per ``_shard=N`` folder; rows are spread over shards by a hash of the sort columns, so no
+    task ever gathers more than a shard. A report that fits one shard is one fully ordered array.
+    """
+    if layout not in LAYOUTS:
+        raise ValueError(f"layout must be one of {LAYOUTS}, not {layout!r}")
+    if layout == "lines":
+        out = df.orderBy(*order_by) if order_by else df
+        out.write.mode("overwrite").option("ignoreNullFields", False).json(path)
+        return
+    columns = df.columns
+    keys = list(order_by or columns)
+    shards = max(1, math.ceil(df.count() / shard_rows))
+    shard = F.pmod(F.xxhash64(*[F.col(k) for k in keys]), F.lit(shards)) if shards > 1 else F.lit(0)
+    ordered = F.sort_array(F.collect_list(F.struct(*[F.col(k).alias(f"_k{i}") for i, k in enumerate(keys)], F.struct(*columns).alias("_row"))))
+    arrays = df.groupBy(shard.alias("_shard")).agg(F.transform(ordered, lambda e: e["_row"]).alias("_rows"))
+    text = arrays.select("_shard", F.to_json("_rows", {"ignoreNullFields": "false"}).alias("value"))
+    text.repartition("_shard").write.mode("overwrite").partitionBy("_shard").text(path)
+
+
+def read_json_report(spark: SparkSession, path: str, schema: StructType, layout: str = "lines") -> DataFrame:
     """Read a report written by ``write_json_report``; fails unless the write completed."""
     marker = spark.read.text(f"{path.rstrip('/')}/_SUCCESS")
     marker.limit(1).collect()
+    if layout == "array":
+        arrays = spark.read.text(path).select(F.from_json("value", ArrayType(schema)).alias("_rows"))
+        return arrays.select(F.inline("_rows"))
     return spark.read.schema(schema).json(path)
 
 

@@ -199,3 +199,38 @@ def test_line_layout_keeps_an_array_line_as_one_record(spark, tmp_path):
 def test_array_layout_rejects_json_lines(spark, delivery):
     with pytest.raises(Exception, match="not a JSON array"):
         json_files.scan_event_files(spark, delivery, "reverts", schemas.RAW_REVERT_FIELDS, layout="array").collect()
+
+
+def test_lenient_scan_drops_text_that_is_not_json(spark, tmp_path):
+    root = str(tmp_path / "feed")
+    # Deliberately cut-off line, made up for the test.
+    _write(root, "claims/cut.json", '{"id": "a", "quantity": 1}\n{"id": "b", "quan\n')
+    rows = json_files.scan_event_files(spark, root, "claims", schemas.RAW_CLAIM_FIELDS, strict=False).collect()
+    assert [r.id for r in rows] == ["a"]
+
+
+def test_missing_folder_fails_and_empty_folder_gives_no_rows(spark, tmp_path):
+    root = str(tmp_path / "feed")
+    os.makedirs(os.path.join(root, "claims"))
+    os.makedirs(os.path.join(root, "pharmacies"))
+    assert json_files.scan_event_files(spark, root, "claims", schemas.RAW_CLAIM_FIELDS).count() == 0
+    assert csv_files.scan_pharmacy_files(spark, root).count() == 0
+    with pytest.raises(Exception, match="PATH_NOT_FOUND"):
+        json_files.scan_event_files(spark, root, "reverts", schemas.RAW_REVERT_FIELDS).count()
+
+
+@pytest.mark.parametrize("shard_rows", [1000, 2])
+def test_array_layout_round_trip(spark, tmp_path, shard_rows):
+    from rxrecon.sources import sinks
+
+    rows = [("b", "1", 2, 0, None, 0.0), ("a", "2", 1, 1, 1.5, 3.0), ("a", "1", 3, 0, 0.1 + 0.2, 7.25)]
+    df = spark.createDataFrame(rows, schemas.METRICS)
+    path = str(tmp_path / f"metrics-{shard_rows}")
+    sinks.write_json_report(df, path, ["npi", "ndc"], layout="array", shard_rows=shard_rows)
+    back = sinks.read_json_report(spark, path, schemas.METRICS, layout="array")
+    assert sorted(map(tuple, back.collect()), key=str) == sorted(rows, key=str)
+    if shard_rows == 1000:
+        texts = [r.value for r in spark.read.text(path).collect()]
+        assert len(texts) == 1
+        assert [(d["npi"], d["ndc"]) for d in json.loads(texts[0])] == [("a", "1"), ("a", "2"), ("b", "1")]
+        assert json.loads(texts[0])[2]["avg_price"] is None
