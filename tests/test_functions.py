@@ -114,3 +114,9 @@ def test_report_plans_stay_in_the_jvm_and_limit_before_the_shuffle(spark, sf_tin
 def test_scans_read_only_needed_columns(spark, sf_tiny):
     plan = _plan(queries.pharmacy_drug_metrics(spark, sf_tiny))
     assert "note" not in plan and "file_name" not in plan
+
+
+def test_delivery_cutoff_reaches_the_scan(spark, sf_tiny):
+    df = queries.pharmacy_drug_metrics_as_of(spark, sf_tiny)
+    plan = df._jdf.queryExecution().executedPlan().toString()
+    assert "LessThan(file_time" in plan
