@@ -10,32 +10,37 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
-STAGES = [
-    "pharmacy_rows",
-    "pharmacies",
-    "claim_rows",
-    "claims_valid",
-    "claims_joined",
-    "claims_active",
-    "revert_rows",
-    "reverts_valid",
-    "reverts_matched",
-]
-
-
-def validation_counts(stage_frames: dict[str, DataFrame]) -> DataFrame:
-    """One row per stage with its row count, in a single DataFrame (one job).
-
-    ``stage_frames`` maps each name of ``STAGES`` to the DataFrame whose rows it counts.
+from rxrecon.operators import cleaning, reconcile
+
+def stage_counts(raw_pharmacies: DataFrame, raw_claims: DataFrame, raw_reverts: DataFrame) -> DataFrame:
+    """Row counts at each cleaning and reconciliation stage, in six aggregations.
+
+    Rows and valid rows of each event input come from one pass each; joined and active claims
+    from one pass over the flagged claims; matched reverts and the two pharmacy counts from one
+    aggregation each.
     """
+    pharmacies = cleaning.clean_pharmacies(raw_pharmacies)
+    claims = cleaning.clean_claims(raw_claims)
+    reverts = cleaning.clean_reverts(raw_reverts)
+    flagged = reconcile.flagged_claims(claims, pharmacies, reverts)
+
+    def pairs(df: DataFrame, *named: tuple[str, object]) -> DataFrame:
+        counts = df.agg(*[F.count(expr).alias(name) for name, expr in named])
+        stack = ", ".join(f"'{name}', {name}" for name, _ in named)
+        return counts.selectExpr(f"stack({len(named)}, {stack}) AS (stage, row_count)")
+
     parts = [
-        stage_frames[name].agg(F.count(F.lit(1)).alias("row_count")).select(F.lit(name).alias("stage"), "row_count")
-        for name in STAGES
+        pairs(raw_pharmacies, ("pharmacy_rows", F.lit(1))),
+        pairs(pharmacies, ("pharmacies", F.lit(1))),
+        pairs(cleaning.claim_validity(raw_claims), ("claim_rows", F.lit(1)), ("claims_valid", F.when(F.col("valid"), F.lit(1)))),
+        pairs(flagged, ("claims_joined", F.lit(1)), ("claims_active", F.when(~F.col("is_reverted"), F.lit(1)))),
+        pairs(cleaning.revert_validity(raw_reverts), ("revert_rows", F.lit(1)), ("reverts_valid", F.when(F.col("valid"), F.lit(1)))),
+        pairs(reconcile.match_reverts(reverts, flagged.drop("is_reverted")), ("reverts_matched", F.lit(1))),
     ]
     out = parts[0]
     for part in parts[1:]:
         out = out.unionByName(part)
-    return out
+    return out.select("stage", F.col("row_count").cast("bigint"))
 
 
 def duplicate_claim_ids(claims: DataFrame) -> DataFrame:

@@ -266,19 +266,7 @@ def rejected_reverts(spark: SparkSession, base_dir: str) -> DataFrame:
 def validation_counts(spark: SparkSession, base_dir: str) -> DataFrame:
     """Row counts at each stage of cleaning and reconciliation."""
     inputs = Inputs(spark, base_dir)
-    return audits.validation_counts(
-        {
-            "pharmacy_rows": inputs.raw_pharmacies(),
-            "pharmacies": inputs.pharmacies(),
-            "claim_rows": inputs.raw_claims(),
-            "claims_valid": inputs.claims(),
-            "claims_joined": inputs.claims_with_chain(),
-            "claims_active": inputs.active(),
-            "revert_rows": inputs.raw_reverts(),
-            "reverts_valid": inputs.reverts(),
-            "reverts_matched": reconcile.match_reverts(inputs.reverts(), inputs.claims_with_chain()),
-        }
-    )
+    return audits.stage_counts(inputs.raw_pharmacies(), inputs.raw_claims(), inputs.raw_reverts())
 
 
 def duplicate_claim_ids(spark: SparkSession, base_dir: str) -> DataFrame:
