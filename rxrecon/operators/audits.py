@@ -12,6 +12,7 @@ from pyspark.sql.types import StringType
 
 from rxrecon.operators import cleaning, reconcile
 
+
 def stage_counts(raw_pharmacies: DataFrame, raw_claims: DataFrame, raw_reverts: DataFrame) -> DataFrame:
     """Row counts at each cleaning and reconciliation stage, in six aggregations.
 
