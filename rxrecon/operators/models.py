@@ -155,7 +155,7 @@ def revert_risk_scores(flagged_with_time: DataFrame, cutoff: str = "2024-11-01 0
     pipeline = Pipeline(
         stages=[
             VectorAssembler(inputCols=features, outputCol="features", handleInvalid="keep"),
-            GBTClassifier(featuresCol="features", labelCol="label", maxIter=40, maxDepth=4, stepSize=0.1, seed=seed),
+            GBTClassifier(featuresCol="features", labelCol="label", maxIter=80, maxDepth=3, stepSize=0.1, seed=seed),
         ]
     )
     model = pipeline.fit(featured.filter(F.col("is_train")))
