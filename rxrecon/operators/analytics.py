@@ -275,3 +275,20 @@ def pharmacy_price_index(active: DataFrame) -> DataFrame:
     return ratios.groupBy("npi").agg(
         F.count(F.lit(1)).alias("claims"), F.countDistinct("ndc").alias("drugs"), F.avg("_ratio").alias("index")
     )
+
+
+def revert_delay_quantiles(reverts: DataFrame, claims_with_chain: DataFrame, accuracy: int = 10_000) -> DataFrame:
+    """Per chain: pairs and approximate 50th, 90th and 99th percentile hours from fill to revert.
+
+    Same pairs as ``revert_delay_by_chain``; the quantiles come from a mergeable sketch with a
+    rank error of at most 1/``accuracy`` of the chain's pairs, so one aggregation serves any
+    chain size. They show how long after a fill reverts keep arriving, which is how long a
+    streaming report should wait before closing a day.
+    """
+    pairs = revert_claim_pairs(reverts, claims_with_chain).withColumn("_delay", _hours_between("revert_time", "claim_time"))
+    q = F.percentile_approx("_delay", [0.5, 0.9, 0.99], accuracy)
+    return (
+        pairs.groupBy("chain")
+        .agg(F.count(F.lit(1)).alias("pairs"), q.alias("_q"))
+        .select("chain", "pairs", F.col("_q")[0].alias("p50_hours"), F.col("_q")[1].alias("p90_hours"), F.col("_q")[2].alias("p99_hours"))
+    )

@@ -421,3 +421,9 @@ def revert_risk_scores(spark: SparkSession, base_dir: str) -> DataFrame:
 def pharmacy_price_index(spark: SparkSession, base_dir: str) -> DataFrame:
     """Each pharmacy's mean unit price relative to its drugs' medians, over active claims."""
     return analytics.pharmacy_price_index(Inputs(spark, base_dir).active())
+
+
+def revert_delay_quantiles(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Approximate median, 90th and 99th percentile hours from fill to revert per chain."""
+    inputs = Inputs(spark, base_dir)
+    return analytics.revert_delay_quantiles(inputs.reverts(), inputs.claims_with_chain())

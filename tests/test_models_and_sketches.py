@@ -136,3 +136,25 @@ def test_drug_medians_on_made_up_rows(spark):
     df = spark.createDataFrame(rows, "ndc string, unit_price double")
     got = {r.ndc: r.median_unit_price for r in analytics.drug_unit_price_medians(df, accuracy=20).collect()}
     assert got == {"a": 2.0, "b": 3.0, "c": 4.0, "d": 4.0}
+
+
+def test_revert_delay_quantiles_within_rank_error(spark, sf_small):
+    from rxrecon.operators import analytics
+
+    reverts = queries.clean_reverts(spark, sf_small)
+    kept = queries.claims_with_chain(spark, sf_small)
+    pairs = analytics.revert_claim_pairs(reverts, kept).select(
+        F.coalesce("chain", F.lit("<null>")).alias("chain"),
+        ((F.unix_micros("revert_time") - F.unix_micros("claim_time")) / 3.6e9).alias("delay"),
+    ).toPandas()
+    groups = {k: np.sort(g.delay.values) for k, g in pairs.groupby("chain")}
+    rows = analytics.revert_delay_quantiles(reverts, kept).collect()
+    assert {r.chain or "<null>" for r in rows} == set(groups)
+    for r in rows:
+        values = groups[r.chain or "<null>"]
+        assert r.pairs == len(values)
+        for q, v in ((0.5, r.p50_hours), (0.9, r.p90_hours), (0.99, r.p99_hours)):
+            assert np.isclose(values, v, rtol=0, atol=1e-9).any()
+            below = np.searchsorted(values, v - 1e-9, side="left") / len(values)
+            upto = np.searchsorted(values, v + 1e-9, side="right") / len(values)
+            assert below <= q + 0.01 and upto >= q - 0.01
