@@ -27,7 +27,7 @@ PHARMACY_FILE_SCHEMA = StructType(
 
 def header_columns(path: str, header_line: str) -> tuple[int, int, int]:
     """(id position, chain position, column count) of a header line; raises when a column is missing."""
-    names = [n.strip().lower() for n in next(csv.reader(io.StringIO(header_line)), [])]
+    names = [n.lower() for n in next(csv.reader(io.StringIO(header_line)), [])]
     id_pos = names.index("id") if "id" in names else (names.index("npi") if "npi" in names else -1)
     chain_pos = names.index("chain") if "chain" in names else -1
     if id_pos < 0 or chain_pos < 0:
