@@ -63,6 +63,18 @@ class Inputs:
     def active(self) -> DataFrame:
         return reconcile.active_claims(self.flagged())
 
+    def materialized(self, df: DataFrame, name: str = "stage") -> DataFrame:
+        """``df`` computed once and written as a Parquet table below the shared checkpoint folder.
+
+        For jobs that read the same derived rows several times (a median pass, a bracket pass
+        and a final filter): validation and joins then run once, later passes read columns from
+        Parquet, the lineage is cut, and a lost executor's work is read back instead of
+        recomputed from the raw files.
+        """
+        path = scratch_path(self.spark, name)
+        df.write.parquet(path)
+        return self.spark.read.parquet(path)
+
 
 # Cleaning.
 
@@ -192,7 +204,9 @@ def reverts_before_claim(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def unit_price_outliers(spark: SparkSession, base_dir: str) -> DataFrame:
     """Active claims priced above five times their drug's median unit price."""
-    return analytics.unit_price_outliers(Inputs(spark, base_dir).active())
+    inputs = Inputs(spark, base_dir)
+    needed = inputs.active().select("claim_id", "ndc", "npi", "chain", "unit_price")
+    return analytics.unit_price_outliers(inputs.materialized(needed, "active-prices"))
 
 
 def late_deliveries(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -410,7 +424,7 @@ def revert_risk_model(spark: SparkSession, base_dir: str) -> models.RiskModel:
     inputs = Inputs(spark, base_dir)
     claims = cleaning.valid_claims_with(inputs.raw_claims(), "file_time")
     flagged = reconcile.flagged_claims(claims, inputs.pharmacies(), inputs.reverts())
-    return models.revert_risk_scores(flagged)
+    return models.revert_risk_scores(inputs.materialized(flagged, "flagged-claims"))
 
 
 def revert_risk_scores(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -420,7 +434,9 @@ def revert_risk_scores(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def pharmacy_price_index(spark: SparkSession, base_dir: str) -> DataFrame:
     """Each pharmacy's mean unit price relative to its drugs' medians, over active claims."""
-    return analytics.pharmacy_price_index(Inputs(spark, base_dir).active())
+    inputs = Inputs(spark, base_dir)
+    needed = inputs.active().select("npi", "ndc", "unit_price")
+    return analytics.pharmacy_price_index(inputs.materialized(needed, "active-prices"))
 
 
 def revert_delay_quantiles(spark: SparkSession, base_dir: str) -> DataFrame:
