@@ -13,15 +13,18 @@ from pyspark.sql.types import StringType
 from rxrecon.operators import cleaning, reconcile
 
 
-def stage_counts(raw_pharmacies: DataFrame, raw_claims: DataFrame, raw_reverts: DataFrame) -> DataFrame:
-    """Row counts at each cleaning and reconciliation stage, in six aggregations.
-
-    Rows and valid rows of each event input come from one pass each; joined and active claims
-    from one pass over the flagged claims; matched reverts and the two pharmacy counts from one
-    aggregation each.
+def stage_counts(
+    raw_pharmacies: DataFrame, raw_claims: DataFrame, raw_reverts: DataFrame, claims: DataFrame | None = None
+) -> DataFrame:
+    """Row counts at each cleaning and reconciliation stage, in seven aggregations.
+
+    Raw row counts need no parsing; valid rows of each event input come from one pass each;
+    joined and active claims from one pass over the flagged claims; matched reverts and the two
+    pharmacy counts from one aggregation each. ``claims`` may pass the cleaned claims already
+    computed (for instance written once), so that validation is not repeated per count.
     """
     pharmacies = cleaning.clean_pharmacies(raw_pharmacies)
-    claims = cleaning.clean_claims(raw_claims)
+    claims = cleaning.clean_claims(raw_claims) if claims is None else claims
     reverts = cleaning.clean_reverts(raw_reverts)
     flagged = reconcile.flagged_claims(claims, pharmacies, reverts)
 
@@ -33,7 +36,8 @@ def stage_counts(raw_pharmacies: DataFrame, raw_claims: DataFrame, raw_reverts:
     parts = [
         pairs(raw_pharmacies, ("pharmacy_rows", F.lit(1))),
         pairs(pharmacies, ("pharmacies", F.lit(1))),
-        pairs(cleaning.claim_validity(raw_claims), ("claim_rows", F.lit(1)), ("claims_valid", F.when(F.col("valid"), F.lit(1)))),
+        pairs(raw_claims, ("claim_rows", F.lit(1))),
+        pairs(claims, ("claims_valid", F.lit(1))),
         pairs(flagged, ("claims_joined", F.lit(1)), ("claims_active", F.when(~F.col("is_reverted"), F.lit(1)))),
         pairs(cleaning.revert_validity(raw_reverts), ("revert_rows", F.lit(1)), ("reverts_valid", F.when(F.col("valid"), F.lit(1)))),
         pairs(reconcile.match_reverts(reverts, flagged.drop("is_reverted")), ("reverts_matched", F.lit(1))),

@@ -280,7 +280,8 @@ def rejected_reverts(spark: SparkSession, base_dir: str) -> DataFrame:
 def validation_counts(spark: SparkSession, base_dir: str) -> DataFrame:
     """Row counts at each stage of cleaning and reconciliation."""
     inputs = Inputs(spark, base_dir)
-    return audits.stage_counts(inputs.raw_pharmacies(), inputs.raw_claims(), inputs.raw_reverts())
+    claims = inputs.materialized(inputs.claims(), "clean-claims")
+    return audits.stage_counts(inputs.raw_pharmacies(), inputs.raw_claims(), inputs.raw_reverts(), claims=claims)
 
 
 def duplicate_claim_ids(spark: SparkSession, base_dir: str) -> DataFrame:
