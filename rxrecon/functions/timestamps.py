@@ -80,11 +80,11 @@ def timestamp_instant(canonical: Column) -> Column:
     """The instant (``TIMESTAMP``) of canonical timestamp text; offset applied, none means UTC.
 
     Text without an offset gets ``+00:00`` appended, then one pattern parses every canonical
-    form. The canonical text is referenced once, which keeps generated code small when the
+    form; text that is not canonical gives null. The canonical text is referenced once, which keeps generated code small when the
     text is itself an expression.
     """
     with_zone = F.regexp_replace(canonical, r"^(.{19}(?:\.\d{6})?)$", "$1+00:00")
-    return F.to_timestamp(with_zone, "yyyy-MM-dd'T'HH:mm:ss[.SSSSSS]XXX")
+    return F.try_to_timestamp(with_zone, F.lit("yyyy-MM-dd'T'HH:mm:ss[.SSSSSS]XXX"))
 
 
 def timestamp_epoch_micros(canonical: Column) -> Column:

@@ -13,7 +13,8 @@ Three tables, each safe to rerun after a stop:
     One row per kept claim with ``reverted`` and ``first_revert``. Each batch of claims and
     reverts is merged by ``claim_id`` with an idempotent merge (logical or, minimum, "claim
     seen"), so a revert that arrives before its claim waits in the table until the claim comes,
-    and replaying a batch after a stop changes nothing. Each merge writes a new snapshot.
+    and replaying a batch after a stop changes nothing. Batches append deltas; a periodic
+    compaction folds them into a new base.
 
 ``PharmacyDimension``
     Adds the (npi, chain) pairs of new pharmacy files that the dimension lacks (null chains
@@ -103,32 +104,60 @@ class ClaimFileLoader:
 class RevertStatusTable:
     """Per-claim revert status merged batch by batch.
 
-    Snapshots live in ``state/v=N``; a snapshot counts once its number is appended to the
-    ``commits`` table, so a stop between the two leaves the previous snapshot current.
+    Each batch writes only its own contributions, reduced to one row per claim id, as a delta
+    (``deltas/v=N``); the table is the base snapshot merged with the deltas after it. Every
+    ``compact_every`` batches the merge is written as a new base (``base/v=N``). A batch counts
+    once its row (version, base version) is appended to the ``commits`` table, so a stop before
+    that leaves the previous state current and the rerun overwrites its own delta. The merge
+    (claim seen: or; reverted: or; first revert: minimum) is idempotent, so replaying a batch
+    changes nothing either. A batch therefore costs work in proportion to the batch, not to the
+    whole table.
     """
 
-    def __init__(self, spark: SparkSession, table_dir: str):
+    def __init__(self, spark: SparkSession, table_dir: str, compact_every: int = 8):
         self.spark = spark
         self.base = table_dir.rstrip("/")
         self.commits_path = f"{self.base}/commits"
+        self.compact_every = compact_every
 
-    def _path(self, version: int) -> str:
-        return f"{self.base}/state/v={version:06d}"
+    def _delta(self, version: int) -> str:
+        return f"{self.base}/deltas/v={version:06d}"
 
-    def current_version(self) -> int:
-        """The last committed snapshot number, 0 before the first merge."""
+    def _snapshot(self, version: int) -> str:
+        return f"{self.base}/base/v={version:06d}"
+
+    def _committed(self) -> tuple[int, int]:
+        """(last committed version, its base version), (0, 0) before the first merge."""
         commits = _read_or_none(self.spark, self.commits_path)
         if commits is None:
-            return 0
-        return commits.agg(F.max("version")).collect()[0][0] or 0
+            return 0, 0
+        row = commits.orderBy(F.col("version").desc()).limit(1).collect()
+        return (row[0]["version"], row[0]["base_version"]) if row else (0, 0)
 
-    def _state(self, version: int) -> DataFrame | None:
-        return None if version == 0 else self.spark.read.parquet(self._path(version))
+    def current_version(self) -> int:
+        """The last committed batch number, 0 before the first merge."""
+        return self._committed()[0]
+
+    @staticmethod
+    def _reduce(parts: DataFrame) -> DataFrame:
+        return parts.groupBy("claim_id").agg(
+            F.max("seen").alias("seen"), F.max("reverted").alias("reverted"), F.min("first_revert").alias("first_revert")
+        )
+
+    def _state(self, version: int, base_version: int) -> DataFrame | None:
+        parts = [self.spark.read.parquet(self._snapshot(base_version))] if base_version else []
+        parts += [self.spark.read.parquet(self._delta(v)) for v in range(base_version + 1, version + 1)]
+        if not parts:
+            return None
+        merged = parts[0]
+        for part in parts[1:]:
+            merged = merged.unionByName(part)
+        return self._reduce(merged)
 
     def merge(self, kept_claims: DataFrame, valid_reverts: DataFrame, commit: bool = True) -> int:
         """Merge a batch: kept claim rows (claim_id) and valid reverts (claim_id, canonical timestamp).
 
-        Returns the new snapshot number. ``commit=False`` stops before the commit, as a crash would.
+        Returns the new batch number. ``commit=False`` stops before the commit, as a crash would.
         """
         claims = kept_claims.select(
             "claim_id", F.lit(True).alias("seen"), F.lit(False).alias("reverted"), F.lit(None).cast("timestamp").alias("first_revert")
@@ -136,22 +165,21 @@ class RevertStatusTable:
         reverts = valid_reverts.select(
             "claim_id", F.lit(False).alias("seen"), F.lit(True).alias("reverted"), timestamp_instant(F.col("timestamp")).alias("first_revert")
         )
-        parts = claims.unionByName(reverts)
-        version = self.current_version()
-        state = self._state(version)
-        if state is not None:
-            parts = parts.unionByName(state)
-        merged = parts.groupBy("claim_id").agg(
-            F.max("seen").alias("seen"), F.max("reverted").alias("reverted"), F.min("first_revert").alias("first_revert")
-        )
-        merged.write.mode("overwrite").parquet(self._path(version + 1))
+        version, base_version = self._committed()
+        new_version = version + 1
+        self._reduce(claims.unionByName(reverts)).write.mode("overwrite").parquet(self._delta(new_version))
+        new_base = base_version
+        if new_version - base_version >= self.compact_every:
+            self._state(new_version, base_version).write.mode("overwrite").parquet(self._snapshot(new_version))
+            new_base = new_version
         if commit:
-            self.spark.createDataFrame([(version + 1,)], "version int").write.mode("append").parquet(self.commits_path)
-        return version + 1
+            row = [(new_version, new_base)]
+            self.spark.createDataFrame(row, "version int, base_version int").write.mode("append").parquet(self.commits_path)
+        return new_version
 
     def table(self) -> DataFrame:
         """One row per claim seen so far: claim_id, reverted, first_revert (earliest revert instant)."""
-        state = self._state(self.current_version())
+        state = self._state(*self._committed())
         if state is None:
             return self.spark.createDataFrame([], "claim_id string, reverted boolean, first_revert timestamp")
         return state.filter(F.col("seen")).select("claim_id", "reverted", "first_revert")

@@ -117,3 +117,27 @@ def test_streamed_metrics_equal_batch_metrics(spark, tmp_path):
     expected = sorted(tuple(r) for r in reports.pharmacy_drug_metrics(flagged).collect())
     got = sorted(tuple(r) for r in jobs.latest_report(spark, state, "metrics").collect())
     assert got == expected
+
+
+def test_revert_status_compaction_keeps_the_same_table(spark, tmp_path):
+    batches = [
+        ([("c1",), ("c2",)], [("c3", "2024-01-02T00:00:00")]),
+        ([("c3",)], [("c1", "2024-01-05T00:00:00"), ("c1", "2024-01-04T12:00:00+02:00")]),
+        ([("c4",), ("c1",)], []),
+        ([], [("c2", "2024-01-07T00:00:00"), ("c4", "2024-01-01T00:00:00")]),
+        ([("c5",)], [("c9", "2024-01-01T00:00:00")]),
+    ]
+    tables = []
+    for every in (2, 100):
+        status = incremental.RevertStatusTable(spark, str(tmp_path / f"status-{every}"), compact_every=every)
+        for claims, reverts in batches:
+            status.merge(
+                spark.createDataFrame(claims, "claim_id string"),
+                spark.createDataFrame(reverts, "claim_id string, timestamp string"),
+            )
+        tables.append(sorted(tuple(r) for r in status.table().collect()))
+    assert tables[0] == tables[1]
+    got = {r[0]: (r[1], r[2]) for r in tables[0]}
+    assert set(got) == {"c1", "c2", "c3", "c4", "c5"}
+    assert got["c1"][1].replace(tzinfo=None) == dt.datetime(2024, 1, 4, 10, 0)
+    assert got["c5"] == (False, None) and got["c4"][0] and got["c3"][0]
