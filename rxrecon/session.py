@@ -11,20 +11,23 @@ from pyspark.sql import SparkSession
 # Settings every job in this library relies on. Adaptive execution re-plans joins and shuffle
 # partition counts from runtime sizes, splits skewed partitions and broadcasts a side only when
 # its measured size is under the threshold, so no join here forces a broadcast by hint.
-# Aggregations after a join often reuse the join's partitioning (claims joined on npi, then
-# grouped by npi and ndc); forcing the skew split keeps a hot pharmacy's rows spread over many
-# tasks even when that costs the aggregation its own shuffle.
 DEFAULT_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
-    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
 }
 
 
+# For clusters where the pharmacy dimension is too large to broadcast: aggregations after the
+# pharmacy join reuse its partitioning on npi (claims grouped by npi and ndc), and adaptive
+# execution then leaves a hot pharmacy's join partition unsplit unless forced. Pass these in
+# ``conf`` there; locally they only add re-planning time.
+LARGE_DIMENSION_CONF = {"spark.sql.adaptive.forceOptimizeSkewedJoin": "true"}
+
+
 def build_session(master: str | None = None, app_name: str = "rxrecon", conf: dict | None = None) -> SparkSession:
     """Create or fetch a session with the library's defaults; ``conf`` overrides them."""
     builder = SparkSession.builder.appName(app_name)

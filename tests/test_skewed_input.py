@@ -63,4 +63,3 @@ def test_hot_groups_are_combined_map_side(spark, skewed):
     flagged, _ = skewed
     plan = reports.pharmacy_drug_metrics(flagged)._jdf.queryExecution().executedPlan().toString()
     assert "partial_count" in plan and "partial_sum" in plan
-    assert spark.conf.get("spark.sql.adaptive.forceOptimizeSkewedJoin") == "true"
