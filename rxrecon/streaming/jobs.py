@@ -161,8 +161,12 @@ def revert_matching_stream(
     return _start(matched, out_path, checkpoint_dir, available_now)
 
 
+STORED_CLAIM_COLUMNS = ["claim_id", "ndc", "npi", "chain", "price", "unit_price"]
+
+
 class _BatchStore:
-    """Claims and revert ids stored per micro-batch id, plus committed report snapshots."""
+    """Claims (the columns the reports read) and revert ids stored per micro-batch id, plus
+    committed report snapshots."""
 
     def __init__(self, spark: SparkSession, base: str):
         self.spark = spark
@@ -185,14 +189,14 @@ class _BatchStore:
         return df.filter(F.col("batch_id") <= batch_id).drop("batch_id")
 
     def add(self, batch_id: int, claims: DataFrame, revert_ids: DataFrame) -> None:
-        self._write(claims, "claims", batch_id)
+        self._write(claims.select(*STORED_CLAIM_COLUMNS), "claims", batch_id)
         self._write(revert_ids, "revert_ids", batch_id)
 
     def claims(self, batch_id: int) -> DataFrame:
         return self._read(
             "claims",
             batch_id,
-            "claim_id string, ndc string, npi string, quantity double, price double, unit_price double, timestamp string, chain string",
+            "claim_id string, ndc string, npi string, chain string, price double, unit_price double",
         )
 
     def revert_ids(self, batch_id: int) -> DataFrame:
