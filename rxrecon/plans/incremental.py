@@ -41,17 +41,21 @@ def _read_or_none(spark: SparkSession, path: str) -> DataFrame | None:
 
 
 class ClaimFileLoader:
-    """A cleaned claims table fed file by file, with a quarantine and a load log."""
+    """A cleaned claims table fed file by file, with a quarantine and a load log.
+
+    Each load validates its rows once and writes them, annotated with the rule each invalid row
+    breaks, under a fresh ``load_id``; the cleaned table and the quarantine are the valid and the
+    rejected rows of committed loads.
+    """
 
     def __init__(self, spark: SparkSession, table_dir: str):
         self.spark = spark
         base = table_dir.rstrip("/")
-        self.data_path = f"{base}/claims"
-        self.quarantine_path = f"{base}/rejected"
+        self.rows_path = f"{base}/rows"
         self.log_path = f"{base}/loaded_files"
 
     def loaded_files(self) -> DataFrame | None:
-        """(file_name, load_id) of committed loads, or None before the first commit."""
+        """(file_name, file_time, load_id) of committed loads, or None before the first commit."""
         return _read_or_none(self.spark, self.log_path)
 
     def load(self, deliveries: DataFrame, commit: bool = True) -> str | None:
@@ -66,39 +70,42 @@ class ClaimFileLoader:
         if new_files.limit(1).count() == 0:
             return None
         load_id = uuid.uuid4().hex
-        annotated = cleaning.annotate_claims(new_rows).withColumn("load_id", F.lit(load_id))
-        valid = annotated.filter(F.col("reason").isNull()).select(
-            F.col("id").alias("claim_id"),
-            "ndc",
-            "npi",
-            F.col("_quantity").alias("quantity"),
-            F.col("_price").alias("price"),
-            (F.col("_price") / F.col("_quantity")).alias("unit_price"),
-            F.col("_timestamp").alias("timestamp"),
-            "file_name",
-            "load_id",
-        )
-        rejected = annotated.filter(F.col("reason").isNotNull()).select(*deliveries.columns, "reason", "load_id")
-        valid.write.mode("append").partitionBy("load_id").parquet(self.data_path)
-        rejected.write.mode("append").partitionBy("load_id").parquet(self.quarantine_path)
+        annotated = cleaning.annotate_claims(new_rows.select(*deliveries.columns)).withColumn("load_id", F.lit(load_id))
+        annotated.write.mode("append").partitionBy("load_id").parquet(self.rows_path)
         if commit:
             new_files.withColumn("load_id", F.lit(load_id)).write.mode("append").parquet(self.log_path)
         return load_id
 
-    def _committed(self, path: str) -> DataFrame | None:
+    def _committed_rows(self) -> DataFrame | None:
         log = self.loaded_files()
-        rows = _read_or_none(self.spark, path)
+        rows = _read_or_none(self.spark, self.rows_path)
         if log is None or rows is None:
             return None
         return rows.join(log.select("load_id").distinct(), "load_id", "left_semi").drop("load_id")
 
     def table(self) -> DataFrame | None:
         """The committed cleaned claims with their file_name."""
-        return self._committed(self.data_path)
+        rows = self._committed_rows()
+        if rows is None:
+            return None
+        return rows.filter(F.col("reason").isNull()).select(
+            F.col("id").alias("claim_id"),
+            "ndc",
+            "npi",
+            F.col("_quantity").alias("quantity"),
+            F.col("_price").alias("price"),
+            (F.col("_price") / F.col("_quantity")).alias("unit_price"),
+            F.col("_timestamp").alias("timestamp"),
+            "file_name",
+        )
 
     def quarantine(self) -> DataFrame | None:
-        """The committed rejected rows with their reason."""
-        return self._committed(self.quarantine_path)
+        """The committed rejected rows, unchanged, with their reason."""
+        rows = self._committed_rows()
+        if rows is None:
+            return None
+        raw = [c for c in rows.columns if not c.startswith("_") and c != "reason"]
+        return rows.filter(F.col("reason").isNotNull()).select(*raw, "reason")
 
 
 class RevertStatusTable:
