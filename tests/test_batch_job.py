@@ -234,3 +234,22 @@ def test_array_layout_round_trip(spark, tmp_path, shard_rows):
         assert len(texts) == 1
         assert [(d["npi"], d["ndc"]) for d in json.loads(texts[0])] == [("a", "1"), ("a", "2"), ("b", "1")]
         assert json.loads(texts[0])[2]["avg_price"] is None
+
+
+def test_command_line_runs_the_job(spark, delivery, tmp_path, capsys):
+    from rxrecon import cli
+
+    out = str(tmp_path / "cli-out")
+    cli.main(
+        [
+            "--pharmacies-dir", f"{delivery}/pharmacies",
+            "--claims-dir", f"{delivery}/claims",
+            "--reverts-dir", f"{delivery}/reverts",
+            "--outdir", out,
+            "--report-layout", "array",
+        ]
+    )
+    printed = capsys.readouterr().out.split()
+    assert printed == [f"{out}/{name}" for name in report_job.REPORT_NAMES]
+    metrics = report_job.read_report(spark, out, "metrics_by_npi_ndc", report_layout="array")
+    assert _metrics_rows(metrics) == sorted(EXPECTED_METRICS)
