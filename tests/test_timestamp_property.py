@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 
 from rxrecon.functions import canonical_timestamp
 
-TIME = re.compile(r"^(\d{2})(?::(\d{2})(?::(\d{2})(?:\.(\d+))?)?)?$")
-OFFSET = re.compile(r"^([+-])(\d{2}):?(\d{2})$")
+TIME = re.compile(r"(\d{2})(?::(\d{2})(?::(\d{2})(?:\.(\d+))?)?)?")
+OFFSET = re.compile(r"([+-])(\d{2}):?(\d{2})")
 
 
 def expected(text: str | None) -> str | None:
@@ -36,7 +36,7 @@ def expected(text: str | None) -> str | None:
         rest, zone = rest[:-1], "+00:00"
     else:
         for cut in (6, 5):
-            m = OFFSET.match(rest[-cut:]) if len(rest) > cut else None
+            m = OFFSET.fullmatch(rest[-cut:]) if len(rest) > cut else None
             if m and (cut == 6) == (":" in rest[-cut:]):
                 sign, hh, mm = m.groups()
                 if int(hh) > 23 or int(mm) > 59:
@@ -44,7 +44,7 @@ def expected(text: str | None) -> str | None:
                 rest = rest[:-cut]
                 zone = "+00:00" if hh == mm == "00" else f"{sign}{hh}:{mm}"
                 break
-    m = TIME.match(rest)
+    m = TIME.fullmatch(rest)
     if not m:
         return None
     hh, mi, ss, frac = m.groups()
