@@ -11,7 +11,7 @@ from collections import Counter
 from dataclasses import dataclass, field
 
 import numpy as np
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, IntegerType, LongType, StructField
 
@@ -89,13 +89,14 @@ class ClassModels:
 
 
 def _labelled(docs: DataFrame, labels: DataFrame, id_col: str, text_col: str, label_id_col: str, label_col: str) -> tuple[DataFrame, dict]:
-    """Up to SAMPLE_ROWS documents of each class as (id, text, toxic, fold), and how many there are of each."""
+    """Up to SAMPLE_ROWS documents of each class as (text, toxic, fold), and how many there are of each."""
     known = labels.select(labels[label_id_col].alias("id"), labels[label_col].alias("toxic")).where("toxic in (0, 1) and id is not null")
     counts = {int(r.toxic): r["count"] for r in known.groupBy("toxic").count().collect()}
-    order = Window.partitionBy("toxic").orderBy(F.xxhash64(F.col("id").cast("string")), "id")
-    picked = known.withColumn("at", F.row_number().over(order)).where(F.col("at") <= SAMPLE_ROWS)
+    order = F.xxhash64(F.col("id").cast("string"))
+    picked = [known.where(F.col("toxic") == k).orderBy(order, "id").limit(SAMPLE_ROWS) for k in (0, 1)]
+    fold = F.pmod(F.xxhash64(F.lit("fold"), F.col("id").cast("string")), F.lit(2)).cast("int")
     texts = docs.select(docs[id_col].alias("id"), docs[text_col].alias("text"))
-    sample = texts.join(picked, "id").select("id", "text", F.col("toxic").cast("int").alias("toxic"), (F.col("at") % 2).cast("int").alias("fold"))
+    sample = texts.join(F.broadcast(picked[0].unionByName(picked[1])), "id").select("text", F.col("toxic").cast("int").alias("toxic"), fold.alias("fold"))
     return checkpointed(sample), counts
 
 
