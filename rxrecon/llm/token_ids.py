@@ -40,11 +40,12 @@ class Codec:
     """
 
     def __init__(self, file: str):
-        self.tokenizer = Tokenizer.from_str(file)
-        self.tokenizer.no_truncation()
-        self.tokenizer.no_padding()
         ranks, special = self._ranks(json.loads(file))
-        self.fast = ranks and tiktoken.Encoding("own", pat_str=WORDS, mergeable_ranks=ranks, special_tokens=special)
+        self.fast = tiktoken.Encoding("own", pat_str=WORDS, mergeable_ranks=ranks, special_tokens=special) if ranks else None
+        if not ranks:
+            self.tokenizer = Tokenizer.from_str(file)
+            self.tokenizer.no_truncation()
+            self.tokenizer.no_padding()
 
     @staticmethod
     def _ranks(spec: dict) -> tuple[dict[bytes, int], dict[str, int]]:
@@ -101,6 +102,15 @@ def chunks(text: bytes) -> list[tuple[int, int]]:
     return [*found, (start, len(text))]
 
 
+def packed(ids: list[int]) -> bytes:
+    """Token ids in two bytes each, or in four after a zero byte if one does not fit."""
+    return np.array(ids, np.uint16).tobytes() if max(ids, default=0) < 2**16 else b"\0" + np.array(ids, np.int32).tobytes()
+
+
+def unpacked(data: bytes) -> list[int]:
+    return np.frombuffer(data[1:], np.int32).tolist() if len(data) % 2 else np.frombuffer(data, np.uint16).tolist()
+
+
 def digest(chunk: bytes) -> bytes:
     return hashlib.blake2b(chunk, digest_size=16).digest()
 
@@ -151,8 +161,7 @@ def encode_documents(docs: DataFrame, tokenizer_file: str, id_col: str = "doc_id
     """Return (id, ids) for every row of ``docs``: the token ids of its whole text.
 
     ``tokenizer_file`` is the path of a ``tokenizers`` JSON file, read here and sent to the tasks. Null texts
-    count as empty and have no ids. Rows are encoded one by one, also those that share an id or have none. Text is shuffled
-    once, to meet the shared chunks it holds.
+    count as empty and have no ids. Rows are encoded one by one, also those that share an id or have none.
     """
     with open(tokenizer_file, encoding="utf-8") as opened:
         file = opened.read()
@@ -167,22 +176,28 @@ def encode_documents(docs: DataFrame, tokenizer_file: str, id_col: str = "doc_id
 
     def encode_chunks(digests, parts):
         encode = codec(file).encode
-        return {"id": digests, "ids": [np.array(encode(p.decode()), np.uint32).tobytes() for p in parts]}
+        return {"id": digests, "ids": [packed(encode(p.decode())) for p in parts]}
 
     def encode_rest(ids, texts, shared):
         encode = codec(file).encode
         known = [{bytes(s["digest"]): s["ids"] for s in row or []} for row in shared]
-        return {"id": ids, "ids": [encode_with(t or b"", {d: np.frombuffer(x, np.uint32).tolist() for d, x in k.items()}, encode) for t, k in zip(texts, known)]}
+        return {"id": ids, "ids": [encode_with(t or b"", {d: unpacked(x) for d, x in k.items()}, encode) for t, k in zip(texts, known)]}
 
     places = cut(with_text=False)
     repeated = broadcast_if_small(checkpointed(places.groupBy("digest").count().where("count > 1").select("digest")))
+    shared = checkpointed(places.join(repeated, "digest").where("id is not null").distinct())
     once = cut(with_text=True).join(repeated, "digest").groupBy("digest").agg(F.min("chunk").alias("chunk"))
     encoded = map_texts(once, "digest", "chunk", encode_chunks, [StructField("ids", BinaryType())])
-    shared = places.join(encoded.withColumnRenamed("id", "digest"), "digest").groupBy(F.col("id").alias("_shared_id")).agg(
-        F.collect_set(F.struct("digest", "ids")).alias("_shared")
+    pieces = shared.join(encoded.withColumnRenamed("id", "digest"), "digest").groupBy(F.col("id").alias("_id")).agg(
+        F.collect_list(F.struct("digest", "ids")).alias("_shared")
     )
-    joined_docs = docs.join(shared, docs[id_col].eqNullSafe(F.col("_shared_id")), "left")
-    return map_texts(joined_docs, id_col, text_col, encode_rest, [StructField("ids", ArrayType(IntegerType()))], extra=["_shared"])
+    # Only documents that share a chunk have to travel to its ids.
+    holders = broadcast_if_small(checkpointed(shared.select(F.col("id").alias("_holder")).distinct()))
+    texts = docs.select(docs[id_col].alias("id"), docs[text_col].alias("text"))
+    sharing = texts.join(holders, F.col("id") == F.col("_holder"), "left_semi").join(pieces, F.col("id") == F.col("_id"), "left")
+    alone = texts.join(holders, F.col("id") == F.col("_holder"), "left_anti").withColumn("_shared", F.lit(None).cast(pieces.schema["_shared"].dataType))
+    both = sharing.select("id", "text", "_shared").unionByName(alone)
+    return map_texts(both, "id", "text", encode_rest, [StructField("ids", ArrayType(IntegerType()))], extra=["_shared"])
 
 
 def decode_documents(encoded: DataFrame, tokenizer_file: str, ids_col: str = "ids") -> DataFrame:
