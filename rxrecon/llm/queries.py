@@ -15,6 +15,7 @@ from rxrecon.llm.benchmark_overlap import benchmark_overlap, is_contaminated
 from rxrecon.llm.domain_scores import cross_entropy_difference
 from rxrecon.llm.license_notices import license_notices
 from rxrecon.llm.quality_rules import quality_verdicts
+from rxrecon.llm.repeated_bytes import remove_repeated_bytes
 from rxrecon.llm.repeated_text import remove_repeats
 from rxrecon.llm.simhash import near_duplicates
 from rxrecon.llm.token_ids import decode_documents, encode_documents
@@ -118,3 +119,15 @@ def page_archive(spark: SparkSession, base_dir: str) -> DataFrame:
         "record_type",
         page_of(F.col("refers_to")).cast(number).alias("refers_to"),
     )
+
+
+def documents_without_repeated_bytes(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How much of each document remains without the strings that an earlier document already has."""
+    cut = remove_repeated_bytes(read_table(spark, base_dir, "documents"))
+    return cut.select(
+        F.col("id").alias("doc_id"),
+        "n_bytes",
+        (F.col("n_bytes") - F.octet_length("kept")).alias("n_removed"),
+        F.size("removed").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
