@@ -4,7 +4,9 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterator
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -15,6 +17,16 @@ from rxrecon.session import checkpoint_root
 # A table of at most this many rows and bytes is sent to every executor; larger ones are shuffled.
 BROADCAST_ROWS = 1_000_000
 BROADCAST_BYTES = 64 << 20
+# Python works on at most so many bytes of text at a time, or on one longer text.
+SLICE_BYTES = 6 << 20
+
+
+def _slices(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+    """``batch`` in parts of about SLICE_BYTES of the binary column ``text``; at least one, even if it has no rows."""
+    sizes = pc.fill_null(pc.binary_length(batch.column(1)), 0).to_numpy().cumsum() // SLICE_BYTES
+    cuts = [0, *(np.flatnonzero(np.diff(sizes)) + 1).tolist(), len(sizes)]
+    for start, end in zip(cuts, cuts[1:]):
+        yield batch.slice(start, end - start)
 
 
 def map_texts(
@@ -43,7 +55,7 @@ def map_texts(
     schema = StructType([frame.schema["id"], *fields, *([frame.schema["row"]] if carry else [])])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in (part for whole in batches for part in _slices(whole)):
             made = rows(*(batch.column(i).to_pylist() for i in range(2 + len(extra))))
             arrow = to_arrow_schema(schema)
             columns = [pa.array(made[f.name], f.type) for f in list(arrow)[: 1 + len(fields)]]

@@ -26,7 +26,7 @@ BEFORE = LENGTH - ANCHOR
 AROUND = BEFORE + LENGTH
 PLACE_BITS = 24
 # A group of anchors that one task sorts comes from about so many bytes of text.
-GROUP_BYTES = 24 << 20
+GROUP_BYTES = 8 << 20
 NO_ID = -(2**63)
 
 
@@ -57,7 +57,7 @@ def _packed(groups: np.ndarray, *columns: np.ndarray) -> Iterator[tuple[int, byt
     """(group, compressed rows) of each group; ``unpacked`` gives the columns back."""
     order = np.argsort(groups, kind="stable")
     at = np.flatnonzero(np.diff(groups[order], prepend=-(2**62)))
-    press = zstandard.ZstdCompressor(level=1)
+    press = zstandard.ZstdCompressor(level=3)
     for part in np.split(order, at[1:]) if len(order) else []:
         yield int(groups[part[0]]), press.compress(b"".join(np.ascontiguousarray(c[part]).tobytes() for c in columns))
 

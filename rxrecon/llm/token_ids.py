@@ -208,6 +208,6 @@ def decode_documents(encoded: DataFrame, tokenizer_file: str, ids_col: str = "id
     @F.arrow_udf(StringType())
     def decode(ids: pa.Array) -> pa.Array:
         decode_one = codec(file).decode
-        return pa.array([decode_one(x or []) for x in ids.to_pylist()], pa.string())
+        return pa.array([decode_one(x.values.to_numpy().tolist()) if x.is_valid else "" for x in ids], pa.string())
 
     return encoded.withColumn("text", decode(F.col(ids_col)))
