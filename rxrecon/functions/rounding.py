@@ -12,5 +12,6 @@ from pyspark.sql import functions as F
 
 
 def round_half_even_2(value: Column) -> Column:
-    """``value`` rounded to two decimals from its exact binary value."""
-    return F.call_function("format_number", value, F.lit("0.00")).cast("double")
+    """``value`` rounded to two decimals from its exact binary value; infinite values and NaN stay as they are."""
+    text = F.call_function("format_number", value, F.lit("0.00"))
+    return F.coalesce(text.try_cast("double"), value)

@@ -79,12 +79,20 @@ def canonical_timestamp(text: Column) -> Column:
 def timestamp_instant(canonical: Column) -> Column:
     """The instant (``TIMESTAMP``) of canonical timestamp text; offset applied, none means UTC.
 
-    Text without an offset gets ``+00:00`` appended, then one pattern parses every canonical
-    form; text that is not canonical gives null. The canonical text is referenced once, which keeps generated code small when the
-    text is itself an expression.
+    Text without an offset gets ``+00:00`` appended, then one pattern parses the local time as UTC and the
+    offset is subtracted, as Spark's own zones end at 18 hours; text that is not canonical gives null. The lambda
+    refers to the canonical text once, which keeps generated code small when it is itself an expression.
     """
     with_zone = F.regexp_replace(canonical, r"^(.{19}(?:\.\d{6})?)$", "$1+00:00")
-    return F.try_to_timestamp(with_zone, F.lit("yyyy-MM-dd'T'HH:mm:ss[.SSSSSS]XXX"))
+
+    def instant(text: Column) -> Column:
+        size = F.length(text)
+        local = F.try_to_timestamp(F.concat(F.substring(text, F.lit(1), size - 6), F.lit("Z")), F.lit("yyyy-MM-dd'T'HH:mm:ss[.SSSSSS]X"))
+        minutes = F.substring(text, size - 4, F.lit(2)).try_cast("int") * 60 + F.substring(text, size - 1, F.lit(2)).try_cast("int")
+        signed = F.when(F.substring(text, size - 5, F.lit(1)) == "-", -minutes).otherwise(minutes)
+        return local - F.make_dt_interval(mins=signed)
+
+    return F.transform(F.array(with_zone), instant)[0]
 
 
 def timestamp_epoch_micros(canonical: Column) -> Column:

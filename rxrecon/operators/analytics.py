@@ -247,12 +247,18 @@ def chain_share_by_drug(active: DataFrame) -> DataFrame:
 def metrics_rollup(flagged: DataFrame) -> DataFrame:
     """Fills, reverted fills and active revenue per (npi, ndc), per npi, per chain and in total.
 
-    One scan and one aggregation with grouping sets; ``grouping_id`` names the level, so a
-    null chain group is never confused with the rolled-up rows.
+    Rows are first combined per chain, pharmacy and drug, and only those sums are expanded into the four
+    levels. ``grouping_id`` names the level, so a null chain is never confused with the rolled-up rows. A row of
+    zeros joins the sums so that there is a total even without any claim.
     """
-    measures = flag_metrics(revenue_name="revenue", with_avg=False)
-    grouped = flagged.groupingSets([["npi", "ndc"], ["npi"], ["chain"], []], "chain", "npi", "ndc").agg(
-        F.grouping_id("chain", "npi", "ndc").alias("_gid"), *measures
+    keys = ["chain", "npi", "ndc"]
+    sums = flagged.groupBy(*keys).agg(*flag_metrics(revenue_name="revenue", with_avg=False))
+    zeros = flagged.sparkSession.range(1).select(
+        *(F.lit(None).cast(sums.schema[k].dataType).alias(k) for k in keys),
+        *(F.lit(0).cast(sums.schema[c].dataType).alias(c) for c in ("fills", "reverted", "revenue")),
+    )
+    grouped = sums.unionByName(zeros).groupingSets([["npi", "ndc"], ["npi"], ["chain"], []], *keys).agg(
+        F.grouping_id(*keys).alias("_gid"), *(F.sum(c).alias(c) for c in ("fills", "reverted", "revenue"))
     )
     level = (
         F.when(F.col("_gid") == 4, F.lit("npi_ndc"))
@@ -260,7 +266,7 @@ def metrics_rollup(flagged: DataFrame) -> DataFrame:
         .when(F.col("_gid") == 3, F.lit("chain"))
         .otherwise(F.lit("total"))
     )
-    return grouped.select(level.alias("level"), "chain", "npi", "ndc", "fills", "reverted", "revenue")
+    return grouped.where("fills > 0 or _gid = 7").select(level.alias("level"), *keys, "fills", "reverted", "revenue")
 
 
 def pharmacy_price_index(active: DataFrame) -> DataFrame:

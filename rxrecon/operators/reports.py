@@ -40,9 +40,21 @@ def pharmacy_drug_metrics(flagged: DataFrame) -> DataFrame:
     return flagged.groupBy("npi", "ndc").agg(*flag_metrics()).select("npi", "ndc", *METRIC_COLUMNS)
 
 
-def metrics_without_reverts(claims_with_chain: DataFrame) -> DataFrame:
+def pharmacy_drug_metrics_of(claims: DataFrame, pharmacies: DataFrame) -> DataFrame:
+    """The same report from flagged claims of any pharmacy, before chains are attached.
+
+    Claims are combined per (npi, ndc) first, so that a busy pharmacy's rows never meet in one task; the sums of
+    known pharmacies are then multiplied by their number of chains, as each claim counts once per chain.
+    """
+    chains = pharmacies.groupBy("npi").agg(F.count(F.lit(1)).alias("_chains"))
+    metrics = pharmacy_drug_metrics(claims).join(chains, "npi")
+    times = {c: (F.col(c) * F.col("_chains")).alias(c) for c in ("fills", "reverted", "total_price")}
+    return metrics.select("npi", "ndc", *(times.get(c, F.col(c)) for c in METRIC_COLUMNS))
+
+
+def metrics_without_reverts(claims: DataFrame, pharmacies: DataFrame) -> DataFrame:
     """The main report when no revert is supplied: every row counts as active."""
-    return pharmacy_drug_metrics(claims_with_chain.withColumn("is_reverted", F.lit(False)))
+    return pharmacy_drug_metrics_of(claims.withColumn("is_reverted", F.lit(False)), pharmacies)
 
 
 def metrics_by(flagged: DataFrame, *keys: str) -> DataFrame:

@@ -61,11 +61,13 @@ class ClaimFileLoader:
     def load(self, deliveries: DataFrame, commit: bool = True) -> str | None:
         """Load the files of ``deliveries`` (raw claim rows) that no committed run has loaded.
 
+        A delivery is a file name with its landing time, so a file that is sent again is loaded again.
+
         Returns the run's load id, or None when there was nothing new. ``commit=False`` stops
         after writing the rows, as a crash before the log write would.
         """
         log = self.loaded_files()
-        new_rows = deliveries if log is None else deliveries.join(log.select("file_name").distinct(), "file_name", "left_anti")
+        new_rows = deliveries if log is None else deliveries.join(log.select("file_name", "file_time").distinct(), ["file_name", "file_time"], "left_anti")
         new_files = new_rows.select("file_name", "file_time").distinct()
         if new_files.limit(1).count() == 0:
             return None

@@ -60,6 +60,9 @@ class Inputs:
     def flagged(self) -> DataFrame:
         return reconcile.flagged_claims(self.claims(), self.pharmacies(), self.reverts())
 
+    def pharmacy_drug_metrics(self) -> DataFrame:
+        return reports.pharmacy_drug_metrics_of(reconcile.flag_reverted(self.claims(), self.reverts()), self.pharmacies())
+
     def active(self) -> DataFrame:
         return reconcile.active_claims(self.flagged())
 
@@ -120,12 +123,13 @@ def active_claims(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def pharmacy_drug_metrics(spark: SparkSession, base_dir: str) -> DataFrame:
     """The main report: fills, reverts, mean unit price and total price per pharmacy and drug."""
-    return reports.pharmacy_drug_metrics(Inputs(spark, base_dir).flagged())
+    return Inputs(spark, base_dir).pharmacy_drug_metrics()
 
 
 def metrics_without_reverts(spark: SparkSession, base_dir: str) -> DataFrame:
     """The main report for a first run with no revert input."""
-    return reports.metrics_without_reverts(Inputs(spark, base_dir).claims_with_chain())
+    inputs = Inputs(spark, base_dir)
+    return reports.metrics_without_reverts(inputs.claims(), inputs.pharmacies())
 
 
 def cheapest_chains(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -318,7 +322,7 @@ def orphan_reverts(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def pharmacy_drug_metrics_as_of(spark: SparkSession, base_dir: str, cutoff: str = AS_OF_CUTOFF) -> DataFrame:
     """The main report from the files delivered before ``cutoff`` only."""
-    return reports.pharmacy_drug_metrics(Inputs(spark, base_dir, delivered_before=cutoff).flagged())
+    return Inputs(spark, base_dir, delivered_before=cutoff).pharmacy_drug_metrics()
 
 
 def metrics_restatements(spark: SparkSession, base_dir: str, cutoff: str = AS_OF_CUTOFF) -> DataFrame:
@@ -370,8 +374,11 @@ def ingest_claim_files_incremental(spark: SparkSession, base_dir: str, table_dir
     commit and rerun) and return the final cleaned table with file names."""
     raw = tables.read_claim_events(spark, base_dir)
     loader = incremental.ClaimFileLoader(spark, table_dir or scratch_path(spark, "claims-table"))
+    previous = "0001-01-01 00:00:00"
     for i, cutoff in enumerate(_monthly_cutoffs(raw, months=3)):
-        delivered = raw.filter(F.col("file_time") < F.lit(cutoff).cast("timestamp_ntz"))
+        since, until = (F.lit(t).cast("timestamp_ntz") for t in (previous, cutoff))
+        delivered = raw.filter((F.col("file_time") >= since) & (F.col("file_time") < until))
+        previous = cutoff
         if i == 1:
             loader.load(delivered, commit=False)
         loader.load(delivered)

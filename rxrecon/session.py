@@ -42,11 +42,13 @@ def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
     On a cluster this setting names a folder every executor can reach. When neither the setting
-    nor the context's checkpoint folder is there, as in a bare local session, a fresh temporary
-    folder is registered as the context's checkpoint folder.
+    nor the context's checkpoint folder is there, a local session registers a fresh temporary
+    folder, and a cluster raises an error.
     """
     root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not root:
+        if not spark.sparkContext.master.startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
         spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="rxrecon-ckpt-"))
         root = spark.sparkContext.getCheckpointDir()
     return root

@@ -8,7 +8,8 @@ are combined with a union. Only the small (file, header) list reaches the driver
 
 Header names compare case-insensitively; the id column is ``id``, else ``npi``; the chain column
 is ``chain``; other columns are ignored. A file without them fails the job, naming it. Empty
-fields give null and values are not trimmed. Zero-byte files are skipped.
+fields give null and values are not trimmed. A byte-order mark and empty lines before the header are
+ignored; files without any text are skipped.
 """
 
 from __future__ import annotations
@@ -20,6 +21,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
+from rxrecon.sources.paths import file_name, readable
+
+# The first line with any text, after a byte-order mark and empty lines.
+FIRST_LINE = r"^\x{FEFF}?\s*([^\r\n]*)"
+
 PHARMACY_FILE_SCHEMA = StructType(
     [StructField("file_name", StringType(), True), StructField("id", StringType(), True), StructField("chain", StringType(), True)]
 )
@@ -40,21 +46,21 @@ def scan_pharmacy_files(spark: SparkSession, root: str, folder: str = "pharmacie
     base = f"{root.rstrip('/')}/{folder}"
     texts = spark.read.option("pathGlobFilter", "*.csv").text(base, wholetext=True)
     headers = (
-        texts.select(F.col("_metadata.file_path").alias("path"), F.substring_index("value", "\n", 1).alias("header"))
+        texts.select(F.col("_metadata.file_path").alias("path"), F.regexp_extract("value", FIRST_LINE, 1).alias("header"))
         .filter(F.length("header") > 0)
         .collect()
     )
     groups: dict[tuple[int, int, int], list[str]] = {}
     for row in headers:
         header = row["header"].rstrip("\r")
-        groups.setdefault(header_columns(row["path"], header), []).append(row["path"])
+        groups.setdefault(header_columns(row["path"], header), []).append(readable(row["path"]))
     parts = []
     for (id_pos, chain_pos, width), paths in groups.items():
         schema = StructType([StructField(f"c{i}", StringType(), True) for i in range(width)])
         frame = spark.read.csv(paths, schema=schema, header=True, multiLine=True, quote='"', escape='"', mode="PERMISSIVE")
         parts.append(
             frame.select(
-                F.concat(F.lit(folder + "/"), F.regexp_extract(F.col("_metadata.file_path"), r"([^/]+)$", 1)).alias("file_name"),
+                file_name(folder).alias("file_name"),
                 F.when(F.col(f"c{id_pos}") != "", F.col(f"c{id_pos}")).alias("id"),
                 F.when(F.col(f"c{chain_pos}") != "", F.col(f"c{chain_pos}")).alias("chain"),
             )

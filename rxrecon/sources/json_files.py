@@ -23,6 +23,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, StringType, StructField, StructType
 
+from rxrecon.sources.paths import file_name
+
 
 def record_schema(fields: list[str]) -> StructType:
     """Schema of scanned records: file_name, is_object, then each field as text."""
@@ -111,7 +113,7 @@ def _record_decoder(fields: list[str], layout: str = "auto", strict: bool = True
             if isinstance(whole, list):
                 return whole
         out = []
-        for line_no, line in enumerate(stripped.splitlines(), start=1):
+        for line_no, line in enumerate(stripped.split("\n"), start=1):
             line = line.strip()
             if not line:
                 continue
@@ -124,15 +126,19 @@ def _record_decoder(fields: list[str], layout: str = "auto", strict: bool = True
         return out
 
     def decode(batches):
+        names = ["file_name", "is_object"] + fields
         for batch in batches:
             rows = []
             for name, text in zip(batch["file_name"], batch["value"]):
+                if len(rows) > 50_000:
+                    yield pd.DataFrame(rows, columns=names)
+                    rows = []
                 for rec in records(name, text or ""):
                     if isinstance(rec, dict):
                         rows.append([name, True] + [to_text(rec.get(f)) for f in fields])
                     else:
                         rows.append([name, False] + [None] * len(fields))
-            yield pd.DataFrame(rows, columns=["file_name", "is_object"] + fields)
+            yield pd.DataFrame(rows, columns=names)
 
     return decode
 
@@ -154,7 +160,7 @@ def scan_event_files(
     schema = record_schema(fields)
     files = spark.read.option("pathGlobFilter", "*.json").text(base, wholetext=(layout != "lines"))
     named = files.select(
-        F.concat(F.lit(folder + "/"), F.regexp_extract(F.col("_metadata.file_path"), r"([^/]+)$", 1)).alias("file_name"),
+        file_name(folder).alias("file_name"),
         F.col("value"),
     )
     return named.mapInPandas(_record_decoder(fields, layout, strict), schema)

@@ -1,14 +1,16 @@
 """Report and snapshot sinks.
 
 Reports are JSON Lines part files with every field present (nulls written as ``null``), floats
-at full precision, in a folder per report. A write replaces the folder as a whole through
-Spark's commit protocol: files become visible at job commit and ``_SUCCESS`` marks a complete
-report, which ``read_json_report`` insists on, so a reader never takes a half-written report.
+at full precision, in a folder per report. Each write makes a new version beside the old ones and then adds
+it to the report's list of commits. Readers take the newest committed version, so they see the old report or
+the new one, and a failed write changes nothing.
 """
 
 from __future__ import annotations
 
 import math
+import time
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,7 +22,7 @@ LAYOUTS = ("lines", "array")
 def write_json_report(
     df: DataFrame, path: str, order_by: list[str] | None = None, layout: str = "lines", shard_rows: int = 100_000
 ) -> None:
-    """Write ``df`` as JSON with explicit nulls, replacing ``path``; rows sorted by ``order_by``.
+    """Write ``df`` as JSON with explicit nulls, as the new version of the report ``path``; rows sorted by ``order_by``.
 
     ``layout="lines"``: JSON Lines part files in global sort order (a range-partitioned sort).
     ``layout="array"``: JSON arrays of at most about ``shard_rows`` records, each array sorted,
@@ -29,9 +31,11 @@ def write_json_report(
     """
     if layout not in LAYOUTS:
         raise ValueError(f"layout must be one of {LAYOUTS}, not {layout!r}")
+    path, version = path.rstrip("/"), f"version-{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
     if layout == "lines":
         out = df.orderBy(*order_by) if order_by else df
-        out.write.mode("overwrite").option("ignoreNullFields", False).json(path)
+        out.write.option("ignoreNullFields", False).json(f"{path}/{version}")
+        _commit(df.sparkSession, path, version)
         return
     columns = df.columns
     keys = list(order_by or columns)
@@ -40,13 +44,23 @@ def write_json_report(
     ordered = F.sort_array(F.collect_list(F.struct(*[F.col(k).alias(f"_k{i}") for i, k in enumerate(keys)], F.struct(*columns).alias("_row"))))
     arrays = df.groupBy(shard.alias("_shard")).agg(F.transform(ordered, lambda e: e["_row"]).alias("_rows"))
     text = arrays.select("_shard", F.to_json("_rows", {"ignoreNullFields": "false"}).alias("value"))
-    text.repartition("_shard").write.mode("overwrite").partitionBy("_shard").text(path)
+    text.repartition("_shard").write.partitionBy("_shard").text(f"{path}/{version}")
+    _commit(df.sparkSession, path, version)
+
+
+def _commit(spark: SparkSession, path: str, version: str) -> None:
+    spark.createDataFrame([(version,)], "value string").coalesce(1).write.mode("append").text(f"{path}/commits")
+
+
+def current_version(spark: SparkSession, path: str) -> str:
+    """The folder of the report's newest committed version; an error if there is none."""
+    path = path.rstrip("/")
+    return f"{path}/{spark.read.text(f'{path}/commits').agg(F.max('value')).first()[0]}"
 
 
 def read_json_report(spark: SparkSession, path: str, schema: StructType, layout: str = "lines") -> DataFrame:
-    """Read a report written by ``write_json_report``; fails unless the write completed."""
-    marker = spark.read.text(f"{path.rstrip('/')}/_SUCCESS")
-    marker.limit(1).collect()
+    """Read the newest complete version of a report written by ``write_json_report``."""
+    path = current_version(spark, path)
     if layout == "array":
         arrays = spark.read.text(path).select(F.from_json("value", ArrayType(schema)).alias("_rows"))
         return arrays.select(F.inline("_rows"))
@@ -54,8 +68,9 @@ def read_json_report(spark: SparkSession, path: str, schema: StructType, layout:
 
 
 def write_csv_snapshot(df: DataFrame, path: str) -> None:
-    """Write ``df`` as CSV with a header, replacing ``path``."""
-    df.write.mode("overwrite").option("header", True).csv(path)
+    """Write ``df`` as CSV with a header, replacing ``path``; text keeps its outer spaces, quotes are doubled."""
+    options = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+    df.write.mode("overwrite").options(**options).csv(path)
 
 
 def write_json_snapshot(df: DataFrame, path: str) -> None:

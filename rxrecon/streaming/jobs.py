@@ -14,15 +14,14 @@ instead of being adjusted by retractions, which would leave float residue.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupStateTimeout
-from pyspark.sql.types import DateType, DoubleType, LongType, StringType, StructField, StructType
 
 from rxrecon.operators import cleaning, reconcile, reports
-from rxrecon.streaming.sources import landing_instant
 
 
 def _start(df: DataFrame, path: str, checkpoint: str, available_now: bool, mode: str = "append") -> StreamingQuery:
@@ -49,60 +48,32 @@ def clean_claims_stream(
     ]
 
 
+def _sums_stream(rows: DataFrame, keys: list[str], sums: list[Column], path: str, checkpoint: str, available_now: bool) -> StreamingQuery:
+    """Store each micro-batch's ``sums`` by ``keys``; a batch that is replayed overwrites its own."""
+
+    def store(batch: DataFrame, batch_id: int) -> None:
+        made = batch.groupBy(*keys).agg(*sums).withColumn("batch_id", F.lit(batch_id))
+        made.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("batch_id").parquet(path)
+
+    writer = rows.writeStream.foreachBatch(store).option("checkpointLocation", checkpoint)
+    return (writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")).start()
+
+
 def file_quality_stream(claims: DataFrame, out_path: str, checkpoint_dir: str, available_now: bool = True) -> StreamingQuery:
-    """Per delivered claim file: rows read, valid and rejected, emitted once the file has landed.
+    """Count the rows of each delivered claim file as they land; ``file_quality`` reads the counts.
 
-    Grouping by file and landing time under a zero-delay watermark on the landing time emits
-    each file's row once a later file has landed (or the input is drained) and then drops its
-    state.
+    A file's rows may land in several parts and micro-batches, so counts are stored per batch and
+    added up when read. No row is ever too late.
     """
-    annotated = landing_instant(cleaning.annotate_claims(claims))
-    counts = (
-        annotated.withWatermark("landed_at", "0 seconds")
-        .groupBy("file_name", "landed_at")
-        .agg(F.count(F.lit(1)).alias("rows"), F.count(F.when(F.col("reason").isNull(), F.lit(1))).alias("valid"))
-        .select(
-            "file_name",
-            F.col("landed_at").alias("file_time"),
-            "rows",
-            "valid",
-            (F.col("rows") - F.col("valid")).alias("rejected"),
-        )
-    )
-    return _start(counts, out_path, checkpoint_dir, available_now)
-
-
-def _day_closer():
-    """The applyInPandasWithState function that accumulates a (day, ndc) group and emits it at close."""
-    import pandas as pd
-
-    def close_day(key, batches, state):
-        if state.hasTimedOut:
-            fills, revenue = state.get
-            state.remove()
-            yield pd.DataFrame({"day": [key[0]], "ndc": [key[1]], "fills": [int(fills)], "revenue": [float(revenue)]})
-            return
-        fills, revenue = state.get if state.exists else (0, 0.0)
-        close_ms = None
-        for batch in batches:
-            fills += len(batch)
-            revenue += float(batch["price"].sum())
-            close_ms = int(batch["close_ms"].iloc[0])
-        state.update((fills, revenue))
-        if close_ms is not None:
-            state.setTimeoutTimestamp(close_ms)
-
-    return close_day
-
-
-DAILY_FILLS_SCHEMA = StructType(
-    [
-        StructField("day", DateType(), True),
-        StructField("ndc", StringType(), True),
-        StructField("fills", LongType(), True),
-        StructField("revenue", DoubleType(), True),
-    ]
-)
+    valid = F.count(F.when(F.col("reason").isNull(), F.lit(1)))
+    sums = [F.count(F.lit(1)).alias("rows"), valid.alias("valid")]
+    return _sums_stream(cleaning.annotate_claims(claims), ["file_name", "file_time"], sums, out_path, checkpoint_dir, available_now)
+
+
+def file_quality(spark: SparkSession, path: str) -> DataFrame:
+    """Per delivery (file_name, file_time): rows read, valid and rejected, of all batches so far."""
+    counts = spark.read.parquet(path).groupBy("file_name", "file_time").agg(F.sum("rows").alias("rows"), F.sum("valid").alias("valid"))
+    return counts.withColumn("rejected", F.col("rows") - F.col("valid"))
 
 
 def daily_fills_on_time_stream(
@@ -113,33 +84,24 @@ def daily_fills_on_time_stream(
     close_after_days: int = 3,
     available_now: bool = True,
 ) -> StreamingQuery:
-    """Daily fills and revenue per drug, each day closed ``close_after_days`` days after it ends.
+    """Add up fills and revenue per day and drug from files that landed before the day closed.
 
-    A row counts only when it landed before the day's close (day + close_after_days + 1 at
-    00:00 UTC); later rows are dropped. The state per (day, ndc) is emitted once and removed
-    when the landing-time watermark passes the close.
+    A day closes ``close_after_days`` days after it ends. Whether a row is on time depends on its file's landing
+    time alone, not on the order in which parts are read. ``daily_fills`` reads the sums.
     """
-    # The watermark follows every landed row, late or invalid ones included, so days keep
-    # closing as deliveries arrive even when nothing on time lands any more. The on-time test
-    # reads the watermarked column itself, which keeps the optimizer from pushing it below the
-    # watermark.
-    landed = landing_instant(claims).withWatermark("landed_at", "0 seconds")
-    kept = reconcile.attach_chain(cleaning.valid_claims_with(landed, "file_time", "landed_at"), pharmacies)
-    day = F.to_date(F.substring("timestamp", 1, 10))
-    close_us = F.unix_date(F.date_add(day, close_after_days + 1)).cast("long") * F.lit(86_400_000_000)
-    rows = (
-        kept.select(day.alias("day"), "ndc", "price", "file_time", "landed_at", close_us.alias("_close_us"))
-        .filter(F.unix_micros(F.col("landed_at")) < F.col("_close_us"))
-        .withColumn("close_ms", (F.col("_close_us") / 1000).cast("long"))
-    )
-    closed = rows.groupBy("day", "ndc").applyInPandasWithState(
-        _day_closer(),
-        DAILY_FILLS_SCHEMA,
-        "fills long, revenue double",
-        "append",
-        GroupStateTimeout.EventTimeTimeout,
-    )
-    return _start(closed, out_path, checkpoint_dir, available_now)
+    kept = reconcile.attach_chain(cleaning.valid_claims_with(claims, "file_time"), pharmacies)
+    closes = F.date_add(F.to_date(F.substring("timestamp", 1, 10)), close_after_days + 1)
+    rows = kept.select(F.date_add(closes, -close_after_days - 1).alias("day"), "ndc", "price", "file_time", closes.alias("closes"))
+    on_time = rows.filter(F.col("file_time") < F.col("closes").cast("timestamp_ntz"))
+    sums = [F.count(F.lit(1)).alias("fills"), F.sum("price").alias("revenue")]
+    return _sums_stream(on_time, ["day", "ndc", "closes"], sums, out_path, checkpoint_dir, available_now)
+
+
+def daily_fills(spark: SparkSession, path: str, closed_by: dt.date | None = None) -> DataFrame:
+    """(day, ndc, fills, revenue) of the days closed by a date, or of all days once the stream has ended."""
+    sums = spark.read.parquet(path)
+    sums = sums if closed_by is None else sums.where(F.col("closes") <= F.lit(closed_by))
+    return sums.groupBy("day", "ndc").agg(F.sum("fills").alias("fills"), F.sum("revenue").alias("revenue"))
 
 
 def revert_matching_stream(

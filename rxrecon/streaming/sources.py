@@ -7,10 +7,8 @@ folder filled delivery by delivery is processed in delivery order.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from rxrecon import schemas
-from rxrecon.functions import ntz_epoch_micros
 
 
 def claim_stream(spark: SparkSession, path: str, max_files_per_trigger: int = 1) -> DataFrame:
@@ -21,8 +19,3 @@ def claim_stream(spark: SparkSession, path: str, max_files_per_trigger: int = 1)
 def revert_stream(spark: SparkSession, path: str, max_files_per_trigger: int = 1) -> DataFrame:
     """Raw revert rows as a stream."""
     return spark.readStream.schema(schemas.RAW_REVERTS).option("maxFilesPerTrigger", max_files_per_trigger).parquet(path)
-
-
-def landing_instant(df: DataFrame, column: str = "file_time", alias: str = "landed_at") -> DataFrame:
-    """Add the landing time as a ``TIMESTAMP`` instant (the stored value is UTC without zone)."""
-    return df.withColumn(alias, F.timestamp_micros(ntz_epoch_micros(F.col(column))))

@@ -8,6 +8,7 @@ import os
 import pytest
 
 from rxrecon.plans import report_job
+from rxrecon.sources import sinks
 from rxrecon.sources import csv_files, json_files
 from rxrecon import schemas
 
@@ -99,7 +100,7 @@ def test_golden_reports(spark, delivery, tmp_path):
 def test_reports_are_sorted_and_write_explicit_nulls(spark, delivery, tmp_path):
     _, out = _run(spark, delivery, tmp_path)
     lines = []
-    folder = os.path.join(out, "metrics_by_npi_ndc")
+    folder = sinks.current_version(spark, os.path.join(out, "metrics_by_npi_ndc"))
     for name in sorted(os.listdir(folder)):
         if name.startswith("part-"):
             with open(os.path.join(folder, name), encoding="utf-8") as handle:
@@ -230,7 +231,7 @@ def test_array_layout_round_trip(spark, tmp_path, shard_rows):
     back = sinks.read_json_report(spark, path, schemas.METRICS, layout="array")
     assert sorted(map(tuple, back.collect()), key=str) == sorted(rows, key=str)
     if shard_rows == 1000:
-        texts = [r.value for r in spark.read.text(path).collect()]
+        texts = [r.value for r in spark.read.text(sinks.current_version(spark, path)).collect()]
         assert len(texts) == 1
         assert [(d["npi"], d["ndc"]) for d in json.loads(texts[0])] == [("a", "1"), ("a", "2"), ("b", "1")]
         assert json.loads(texts[0])[2]["avg_price"] is None
