@@ -17,7 +17,7 @@ from rxrecon.llm.frames import broadcast_if_small, checkpointed
 from rxrecon.llm.queries import held_out
 from rxrecon.llm.repeated_text import remove_repeats
 from rxrecon.llm.simhash import near_duplicates
-from rxrecon.llm.token_ids import decode_documents, encode_documents
+from rxrecon.llm.token_ids import encode_documents
 from rxrecon.llm.toxicity import toxicity_scores
 from rxrecon.session import scratch_path
 from rxrecon.sources.tables import read_table
@@ -56,8 +56,8 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Each document's token ids, and the text they decode to. The tokenizer is in the folder TOKENIZER_DIR names."""
     file = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
-    tokens = decode_documents(encode_documents(docs, file), file)
-    return tokens.select(F.col("id").alias("doc_id"), F.size("ids").alias("n_tokens"), "ids", "text")
+    tokens = encode_documents(docs, file, decode=True)
+    return tokens.select(F.col("id").alias("doc_id"), F.size("ids").alias("n_tokens"), "ids", F.col("decoded").alias("text"))
 
 
 STAGES = [

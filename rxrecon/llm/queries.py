@@ -18,7 +18,7 @@ from rxrecon.llm.quality_rules import quality_verdicts
 from rxrecon.llm.repeated_bytes import remove_repeated_bytes
 from rxrecon.llm.repeated_text import remove_repeats
 from rxrecon.llm.simhash import near_duplicates
-from rxrecon.llm.token_ids import decode_documents, encode_documents
+from rxrecon.llm.token_ids import encode_documents
 from rxrecon.llm.toxicity import toxicity_scores
 from rxrecon.llm.warc import page_of, read_warc, sha1_base32, write_pages
 from rxrecon.session import scratch_path
@@ -71,12 +71,12 @@ def document_tokens(spark: SparkSession, base_dir: str, tokenizer_file: str | No
     ``tokenizer_file`` defaults to the byte-level BPE in the folder that TOKENIZER_DIR names.
     """
     file = tokenizer_file or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
-    tokens = decode_documents(encode_documents(read_table(spark, base_dir, "documents"), file), file)
+    tokens = encode_documents(read_table(spark, base_dir, "documents"), file, decode=True)
     return tokens.select(
         F.col("id").alias("doc_id"),
         F.size("ids").cast("long").alias("n_tokens"),
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), ",").cast("binary"), 256).alias("ids_sha256"),
-        F.sha2(F.col("text").cast("binary"), 256).alias("decoded_sha256"),
+        F.sha2(F.col("decoded").cast("binary"), 256).alias("decoded_sha256"),
     )
 
 

@@ -157,9 +157,11 @@ def encode_with(text: bytes, known: dict[bytes, list[int]], encode: Callable[[st
     return done
 
 
-def encode_documents(docs: DataFrame, tokenizer_file: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+def encode_documents(docs: DataFrame, tokenizer_file: str, id_col: str = "doc_id", text_col: str = "text", decode: bool = False) -> DataFrame:
     """Return (id, ids) for every row of ``docs``: the token ids of its whole text.
 
+    With ``decode``, ``decoded`` holds the text that the ids decode to, as from ``decode_documents`` but without a second pass.
+
     ``tokenizer_file`` is the path of a ``tokenizers`` JSON file, read here and sent to the tasks. Null texts
     count as empty and have no ids. Rows are encoded one by one, also those that share an id or have none.
     """
@@ -180,8 +182,8 @@ def encode_documents(docs: DataFrame, tokenizer_file: str, id_col: str = "doc_id
 
     def encode_rest(ids, texts, shared):
         encode = codec(file).encode
-        known = [{bytes(s["digest"]): s["ids"] for s in row or []} for row in shared]
-        return {"id": ids, "ids": [encode_with(t or b"", {d: unpacked(x) for d, x in k.items()}, encode) for t, k in zip(texts, known)]}
+        made = [encode_with(t or b"", {bytes(s["digest"]): unpacked(s["ids"]) for s in row or []}, encode) for t, row in zip(texts, shared)]
+        return {"id": ids, "ids": made, "decoded": map(codec(file).decode, made) if decode else None}
 
     places = cut(with_text=False)
     repeated = broadcast_if_small(checkpointed(places.groupBy("digest").count().where("count > 1").select("digest")))
@@ -197,7 +199,8 @@ def encode_documents(docs: DataFrame, tokenizer_file: str, id_col: str = "doc_id
     sharing = texts.join(holders, F.col("id") == F.col("_holder"), "left_semi").join(pieces, F.col("id") == F.col("_id"), "left")
     alone = texts.join(holders, F.col("id") == F.col("_holder"), "left_anti").withColumn("_shared", F.lit(None).cast(pieces.schema["_shared"].dataType))
     both = sharing.select("id", "text", "_shared").unionByName(alone)
-    return map_texts(both, "id", "text", encode_rest, [StructField("ids", ArrayType(IntegerType()))], extra=["_shared"])
+    fields = [StructField("ids", ArrayType(IntegerType())), *([StructField("decoded", StringType())] if decode else [])]
+    return map_texts(both, "id", "text", encode_rest, fields, extra=["_shared"])
 
 
 def decode_documents(encoded: DataFrame, tokenizer_file: str, ids_col: str = "ids") -> DataFrame:
