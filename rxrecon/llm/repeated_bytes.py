@@ -147,6 +147,13 @@ def remove_repeated_bytes(docs: DataFrame, id_col: str = "doc_id", text_col: str
     each other's text, but lose what a smaller id has at the same places. Null texts count as empty.
     """
     texts = docs.select(F.coalesce(docs[id_col].cast("long"), F.lit(NO_ID)).alias("id"), F.coalesce(docs[text_col], F.lit("")).alias("text"))
+    # A later copy of a whole text has nothing to keep and nothing to add, so it goes no further.
+    keyed = texts.select("id", F.sha2(F.col("text").cast("binary"), 256).alias("digest"))
+    several = keyed.groupBy("digest").agg(F.min("id").alias("first"), F.max("id").alias("last")).where("first < last")
+    copies = keyed.join(several, "digest").where("id > first").select(F.col("id").alias("_copy"), F.col("digest").alias("_digest")).distinct()
+    copies = broadcast_if_small(checkpointed(copies))
+    is_copy = (F.col("id") == F.col("_copy")) & (F.sha2(F.col("text").cast("binary"), 256) == F.col("_digest"))
+    whole, texts = texts.join(copies, is_copy, "left_semi"), texts.join(copies, is_copy, "left_anti")
     total = texts.agg(F.sum(F.octet_length("text").cast("long"))).first()[0] or 0
     groups = total // GROUP_BYTES + 1
     listed = checkpointed(_shared_anchors(texts, groups))
@@ -192,6 +199,10 @@ def remove_repeated_bytes(docs: DataFrame, id_col: str = "doc_id", text_col: str
     changed = texts.join(cut_ids, F.col("id") == F.col("_id"), "left_semi").join(cuts, F.col("id") == F.col("_id")).select("id", "text", "_spans")
     same = texts.join(cut_ids, F.col("id") == F.col("_id"), "left_anti").withColumn("_spans", F.lit(None).cast(cuts.schema["_spans"].dataType))
 
+    size = F.octet_length("text").cast("long")
+    all_of_it = F.when(size >= LENGTH, F.array(F.struct(F.lit(0).cast("long").alias("start"), size.alias("end"))))
+    whole = whole.withColumn("_spans", all_of_it.cast(cuts.schema["_spans"].dataType))
+
     def remove(ids, texts, found):
         kept, removed = [], []
         for text, spans in zip(texts, found):
@@ -208,5 +219,5 @@ def remove_repeated_bytes(docs: DataFrame, id_col: str = "doc_id", text_col: str
 
     span = StructType([StructField("start", IntegerType()), StructField("end", IntegerType())])
     fields = [StructField("n_bytes", LongType()), StructField("kept", BinaryType()), StructField("removed", ArrayType(span))]
-    result = map_texts(changed.unionByName(same), "id", "text", remove, fields, extra=["_spans"])
+    result = map_texts(changed.unionByName(same).unionByName(whole), "id", "text", remove, fields, extra=["_spans"])
     return result.withColumn("id", F.when(F.col("id") != NO_ID, F.col("id")).cast(docs.schema[id_col].dataType))
