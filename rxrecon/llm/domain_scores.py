@@ -1,94 +1,127 @@
 """Cross-entropy difference between a target and a background language model.
 
 A document that a model of wanted text predicts better than a model of all text is likely to be wanted too.
-Both models predict each character byte from the ORDER - 1 before it, over one vocabulary: the most frequent bytes of
-the corpus, and one symbol for all others. That bounds a model by the vocabulary, not by the corpus.
+Both models predict each word from the one before it. Single words and word pairs are counted over the whole corpus;
+those that make up at least LEAST_SHARE of it form the shared vocabulary, and all other words are one unknown word. So
+the models have at most 2 / LEAST_SHARE entries, however large the corpus is, and can be sent to every task.
 """
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 import numpy as np
+import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, IntegerType, LongType, StructField
+from pyspark.sql.types import DoubleType, LongType, StructField
 
 from rxrecon.llm.frames import broadcast_if_small, checkpointed, map_texts
+from rxrecon.llm.toxicity import words_of
 
-ORDER = 4
-SYMBOLS = 40
-# How many observations the next shorter context's prediction is worth.
+LEAST_SHARE = 4e-6
+# How many observations the prediction without the word before is worth.
 PRIOR = 5.0
+# Word hashes have 32 bits; these two stand for "no word before" in counts of single words, and for a text's start.
+ALONE, START = 0, 1
+
+
+def word_pairs(texts: list[bytes | None]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """(before, word, row) of every word of ``texts``: its hash, that of the word before it, and its text's place."""
+    found = [words_of(t) for t in texts]
+    sizes = np.array([len(f) for f in found], int)
+    word = np.fromiter((xxhash.xxh32_intdigest(w) for f in found for w in f), np.int64, sizes.sum())
+    word = np.maximum(word, START + 1)
+    before = np.concatenate([[START], word[:-1]])[: len(word)]
+    before[(sizes.cumsum() - sizes)[sizes > 0]] = START
+    return before, word, np.repeat(np.arange(len(texts)), sizes)
+
+
+def _key(before: np.ndarray | int, word: np.ndarray) -> np.ndarray:
+    """One signed number for a word and the one before it."""
+    return (np.asarray(before, np.int64) << 32) | word
+
 
+def _find(keys: np.ndarray, sorted_keys: np.ndarray) -> np.ndarray:
+    """The place of each key in ``sorted_keys``, or their number if it isn't there."""
+    if not len(sorted_keys):
+        return np.zeros(len(keys), int)
+    at = np.searchsorted(sorted_keys, keys)
+    return np.where(sorted_keys[np.minimum(at, len(sorted_keys) - 1)] == keys, at, len(sorted_keys))
 
-def _vocabulary(docs: DataFrame, id_col: str, text_col: str) -> bytes:
-    """A table that gives each byte's symbol: 1, 2, ... by frequency, 0 for all rarer ones. Letters A-Z count as a-z."""
 
-    def rows(ids, texts):
-        counts = sum((np.bincount(np.frombuffer(t.lower(), np.uint8), minlength=256) for t in texts if t), np.zeros(256, int))
-        return {"id": [None] * 256, "byte": np.arange(256, dtype=np.int32), "n": counts}
+@dataclass
+class PairModel:
+    """Losses in nats, by place in the shared vocabulary; the last entry of ``alone`` and ``backoff`` is the unknown word's.
 
-    made = map_texts(docs, id_col, text_col, rows, [StructField("byte", IntegerType()), StructField("n", LongType())])
-    ranked = made.groupBy("byte").agg(F.sum("n").alias("n")).where("n > 0").orderBy(F.desc("n"), "byte").limit(SYMBOLS - 1).collect()
-    table = bytearray(256)
-    for symbol, row in enumerate(ranked, 1):
-        table[row.byte] = symbol
-        if 97 <= row.byte <= 122:
-            table[row.byte - 32] = symbol
-    return bytes(table)
+    With c for counts, K for PRIOR and r(h) for how often h stands before words whose pair with it is not in the vocabulary,
+    p(w|h) = (c(hw) + (K + r(h)) p(w)) / (c(h) + K), which adds up to 1 over the vocabulary.
+    """
+
+    alone: np.ndarray
+    backoff: np.ndarray
+    pair: np.ndarray
+
+    @classmethod
+    def fit(cls, total: int, words: np.ndarray, pairs: np.ndarray, first: np.ndarray, second: np.ndarray) -> PairModel:
+        """Fit to counts of ``words`` and ``pairs``; ``first`` and ``second`` are the places of each pair's words."""
+        chance = np.append(words, total - words.sum()) + 1.0
+        chance /= chance.sum()
+        seen = np.append(words, 0).astype(float)
+        rest = np.maximum(seen - np.bincount(first, pairs, len(seen)), 0)
+        rest[-1] = seen[-1] = 0  # nothing is known after an unknown word
+        share = (PRIOR + rest) / (seen + PRIOR)
+        return cls(-np.log(chance), -np.log(share), -np.log(pairs / (seen[first] + PRIOR) + share[first] * chance[second]))
 
 
-def windows(text: bytes | None, table: bytes) -> np.ndarray:
-    """Each byte's window as one number: its symbol is the last digit, the ORDER - 1 before it come first."""
-    symbols = np.frombuffer(bytes(ORDER - 1) + (text or b"").translate(table), np.uint8).astype(np.int64)
-    value = symbols[: len(symbols) - ORDER + 1]
-    for i in range(1, ORDER):
-        value = value * SYMBOLS + symbols[i : len(symbols) - ORDER + 1 + i]
-    return value
+def _counts(marked: DataFrame) -> DataFrame:
+    """(key, n, wanted): how often each word and word pair occurs in all documents and in the wanted ones."""
 
+    def count(marks, texts):
+        before, word, row = word_pairs(texts)
+        wanted = np.array(marks, bool)[row]
+        paired = before != START  # a text's first word is predicted alone
+        found = [np.unique(np.concatenate([_key(ALONE, word[own]), _key(before, word)[own & paired]]), return_counts=True) for own in (~wanted, wanted)]
+        return {"id": np.repeat([False, True], [len(k) for k, _ in found]), "key": np.concatenate([k for k, _ in found]), "n": np.concatenate([n for _, n in found])}
 
-def losses(counts: np.ndarray) -> np.ndarray:
-    """The loss in nats of every window, from the counts of all; each context is smoothed by the next shorter one."""
-    chance = np.full(SYMBOLS, 1 / SYMBOLS)
-    for length in range(1, ORDER + 1):
-        seen = counts.reshape(-1, SYMBOLS**length).sum(axis=0).reshape(-1, SYMBOLS)
-        shorter = np.tile(chance.reshape(-1, SYMBOLS), (len(seen) // max(1, chance.size // SYMBOLS), 1))
-        chance = ((seen + PRIOR * shorter) / (seen.sum(axis=1, keepdims=True) + PRIOR)).ravel()
-    return -np.log(chance).astype(np.float32)
+    made = map_texts(marked, "wanted", "text", count, [StructField("key", LongType()), StructField("n", LongType())])
+    return made.groupBy("key").agg(F.sum("n").alias("n"), F.sum(F.when(F.col("id"), F.col("n")).otherwise(0)).alias("wanted"))
 
 
 def cross_entropy_difference(docs: DataFrame, wanted: DataFrame, id_col: str = "doc_id", text_col: str = "text", wanted_id_col: str = "doc_id") -> DataFrame:
     """Score every row of ``docs`` by how much better a model of the ``wanted`` ones predicts it.
 
     The target model counts the documents whose ids ``wanted`` lists, the background model all of them. Returns (id,
-    n_tokens, target_loss, background_loss, difference), the losses in nats per byte; a negative difference
-    speaks for the document. Null and empty texts have no tokens and score 0. Without wanted documents the target model
-    knows nothing, and its loss is the same for every byte. Repeated ids in ``wanted`` count once, null ones never.
+    n_tokens, target_loss, background_loss, difference), the losses in nats per word; a negative difference
+    speaks for the document. Null and empty texts have no words and score 0. Without wanted documents the target model
+    knows nothing, and its loss is the same for every word. Repeated ids in ``wanted`` count once, null ones never.
     """
-    table = _vocabulary(docs, id_col, text_col)
     chosen = broadcast_if_small(checkpointed(wanted.select(wanted[wanted_id_col].alias("_id")).where("_id is not null").distinct()))
     marked = docs.select(docs[id_col].alias("id"), docs[text_col].alias("text")).join(chosen, F.col("id") == F.col("_id"), "left")
-
-    def count(marks, texts):
-        groups = [np.concatenate([np.empty(0, np.int64), *(windows(t, table) for m, t in zip(marks, texts) if t and m == k)]) for k in (False, True)]
-        found = [np.unique(g, return_counts=True) for g in groups]
-        return {"id": np.repeat([False, True], [len(w) for w, _ in found]), "window": np.concatenate([w for w, _ in found]), "n": np.concatenate([n for _, n in found])}
-
-    fields = [StructField("window", LongType()), StructField("n", LongType())]
-    grams = map_texts(marked.select(F.col("_id").isNotNull().alias("wanted"), "text"), "wanted", "text", count, fields)
-    totals = np.zeros((2, SYMBOLS**ORDER))
-    summed = grams.groupBy("window").agg(F.sum("n").alias("n"), F.sum(F.when(F.col("id"), F.col("n")).otherwise(0)).alias("wanted"))
-    rows = summed.toPandas()  # at most SYMBOLS ** ORDER rows
-    totals[0, rows.window], totals[1, rows.window] = rows.n, rows.wanted
-    models = docs.sparkSession.sparkContext.broadcast(np.stack([losses(t) for t in totals]))
+    counts = checkpointed(_counts(marked.select(F.col("_id").isNotNull().alias("wanted"), "text")))
+    is_word = F.shiftrightunsigned("key", 32) == ALONE
+    totals = [n or 0 for n in counts.where(is_word).agg(F.sum("n"), F.sum("wanted")).first()]
+    kept = counts.where(F.col("n") >= LEAST_SHARE * totals[0]).toArrow()  # at most 2 / LEAST_SHARE rows
+    key, *both = (kept[name].to_numpy() for name in ("key", "n", "wanted"))
+    order = np.argsort(key)
+    key, both = key[order], [n[order] for n in both]
+    single = (key >> 32) == ALONE
+    words, pairs = key[single], key[~single]
+    first, second = _find((pairs >> 32) & 0xFFFFFFFF, words), _find(pairs & 0xFFFFFFFF, words)
+    fitted = [PairModel.fit(total, n[single], n[~single], first, second) for total, n in zip(totals, both)]
+    models = docs.sparkSession.sparkContext.broadcast((words, pairs, fitted))
 
     def score(ids, texts):
-        background, target = models.value
-        made = np.zeros((len(texts), 3))
-        for i, text in enumerate(texts):
-            if text:
-                at = windows(text, table)
-                made[i] = len(at), target[at].mean(dtype=float), background[at].mean(dtype=float)
-        return {"id": ids, "n_tokens": made[:, 0].astype(int), "target_loss": made[:, 1], "background_loss": made[:, 2], "difference": made[:, 1] - made[:, 2]}
+        words, pairs, fitted = models.value
+        before, word, row = word_pairs(texts)
+        at, pair = _find(word, words), _find(_key(before, word), pairs)
+        after = np.where(before == START, len(words), np.concatenate([[len(words)], at[:-1]])[: len(at)])
+        n = np.bincount(row, minlength=len(texts))
+        background, target = (
+            np.bincount(row, np.where(pair < len(pairs), np.append(m.pair, 0)[pair], m.backoff[after] + m.alone[at]), len(texts)) / np.maximum(n, 1)
+            for m in fitted
+        )
+        return {"id": ids, "n_tokens": n, "target_loss": target, "background_loss": background, "difference": target - background}
 
     names = ("target_loss", "background_loss", "difference")
     return map_texts(docs, id_col, text_col, score, [StructField("n_tokens", LongType()), *(StructField(n, DoubleType()) for n in names)])
