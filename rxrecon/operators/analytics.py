@@ -8,7 +8,7 @@ per map task rather than one oversized task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rxrecon.functions import ntz_epoch_micros, timestamp_epoch_micros, timestamp_instant
@@ -124,66 +124,33 @@ def revert_delay_by_chain(reverts: DataFrame, claims_with_chain: DataFrame) -> D
     )
 
 
-def _middle_values(counts: DataFrame, offsets: DataFrame) -> DataFrame:
-    """Exact middle values per drug from (ndc, unit_price, _n) counts sorted within each drug.
+def drug_unit_price_medians(active: DataFrame, steps: int = 1000) -> DataFrame:
+    """Exact median unit price per drug (mean of the two middle values for an even count).
 
-    ``offsets`` gives per drug the rows below the counted values (``_below``) and the middle
-    positions ``_low_pos``/``_high_pos`` (1-based, over all the drug's rows).
+    Rows are counted per drug and price. The prices are grouped into narrow bands, ``steps`` for each
+    factor of e, and running sums over a drug's bands show which ones hold the middle positions. Only the
+    prices in those are ranked, so a drug with a third of all claims ranks a thin slice of its prices.
     """
-    running = Window.partitionBy("ndc").orderBy("unit_price").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    positioned = counts.join(offsets, "ndc").select(
+    size = F.floor(F.log1p(F.abs("unit_price") * 1e6) * steps)
+    counts = active.groupBy("ndc", "unit_price").agg(F.count(F.lit(1)).alias("_n")).withColumn("_band", F.signum("unit_price") * size)
+    by_drug = Window.partitionBy("ndc")
+    upto, total = F.sum("_n").over(by_drug.orderBy("_band")), F.sum("_n").over(by_drug)
+    bands = counts.groupBy("ndc", "_band").agg(F.sum("_n").alias("_n")).select(
         "ndc",
-        "unit_price",
-        "_low_pos",
-        "_high_pos",
-        (F.col("_below") + F.sum("_n").over(running)).alias("_upto"),
-        (F.col("_below") + F.sum("_n").over(running) - F.col("_n")).alias("_before"),
-    )
-
-    def covers(pos: str):
-        return (F.col("_before") < F.col(pos)) & (F.col(pos) <= F.col("_upto"))
-
-    return positioned.groupBy("ndc").agg(
-        F.max(F.when(covers("_low_pos"), F.col("unit_price"))).alias("_low"),
-        F.max(F.when(covers("_high_pos"), F.col("unit_price"))).alias("_high"),
+        "_band",
+        (upto - F.col("_n")).alias("_below"),
+        upto.alias("_upto"),
+        F.floor((total + 1) / 2).alias("_low"),
+        (F.floor(total / 2) + 1).alias("_high"),
     )
+    middle = bands.where("_below < _high and _low <= _upto").drop("_upto")
+    running = F.col("_below") + F.sum("_n").over(Window.partitionBy("ndc", "_band").orderBy("unit_price"))
+    ranked = counts.join(middle, ["ndc", "_band"]).select("ndc", "unit_price", "_low", "_high", "_n", running.alias("_upto"))
 
+    def at(position: str) -> Column:
+        return F.max(F.when((F.col("_upto") - F.col("_n") < F.col(position)) & (F.col(position) <= F.col("_upto")), F.col("unit_price")))
 
-def drug_unit_price_medians(active: DataFrame, band: float = 0.002, accuracy: int = 100_000) -> DataFrame:
-    """Exact median unit price per drug (mean of the two middle values for an even count).
-
-    Rows are first counted per (ndc, unit_price) with partial aggregation. A mergeable quantile
-    sketch then brackets each drug's median between the approximate ``0.5 - band`` and
-    ``0.5 + band`` quantiles, and only the counted values inside that bracket are ranked by a
-    window, offset by the exact number of rows below it. A drug holding a third of all claims
-    therefore ranks a thin slice of its prices, not all of them. When the sketch's bracket
-    misses a middle position (possible only through its bounded rank error on small drugs), that
-    drug is ranked over all its values instead, so the result is always exact.
-    """
-    counts = active.groupBy("ndc", "unit_price").agg(F.count(F.lit(1)).alias("_n"))
-    stats = active.groupBy("ndc").agg(
-        F.count(F.lit(1)).alias("_total"),
-        F.percentile_approx("unit_price", [0.5 - band, 0.5 + band], accuracy).alias("_bracket"),
-    ).select(
-        "ndc",
-        F.col("_bracket")[0].alias("_lo"),
-        F.col("_bracket")[1].alias("_hi"),
-        F.floor((F.col("_total") + 1) / 2).alias("_low_pos"),
-        (F.floor(F.col("_total") / 2) + 1).alias("_high_pos"),
-    )
-    with_bracket = counts.join(stats, "ndc")
-    sides = with_bracket.groupBy("ndc").agg(
-        F.coalesce(F.sum(F.when(F.col("unit_price") < F.col("_lo"), F.col("_n"))), F.lit(0)).alias("_below"),
-        F.coalesce(F.sum(F.when(F.col("unit_price") <= F.col("_hi"), F.col("_n"))), F.lit(0)).alias("_upto_hi"),
-        F.first("_low_pos").alias("_low_pos"),
-        F.first("_high_pos").alias("_high_pos"),
-    )
-    inside = (F.col("_below") < F.col("_low_pos")) & (F.col("_high_pos") <= F.col("_upto_hi"))
-    narrow = sides.filter(inside).select("ndc", "_below", "_low_pos", "_high_pos")
-    wide = sides.filter(~inside).select("ndc", F.lit(0).cast("bigint").alias("_below"), "_low_pos", "_high_pos")
-    in_band = with_bracket.filter(F.col("unit_price").between(F.col("_lo"), F.col("_hi"))).select("ndc", "unit_price", "_n")
-    middles = _middle_values(in_band, narrow).unionByName(_middle_values(counts, wide))
-    return middles.select("ndc", ((F.col("_low") + F.col("_high")) / 2).alias("median_unit_price"))
+    return ranked.groupBy("ndc").agg(((at("_low") + at("_high")) / 2).alias("median_unit_price"))
 
 
 def unit_price_outliers(active: DataFrame, factor: float = 5.0) -> DataFrame:

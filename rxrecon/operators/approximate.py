@@ -42,9 +42,13 @@ def approx_frequent_quantities(active: DataFrame, min_share: float = 0.10) -> Da
     return counts.select("ndc", "quantity", share.alias("est_share")).filter(F.col("est_share") >= min_share)
 
 
-def sampled_drug_revenue(active: DataFrame, fraction: float = 0.01, seed: int = 7) -> DataFrame:
-    """Revenue per drug estimated from an independent Bernoulli sample of rows (Horvitz-Thompson)."""
-    sample = active.sample(withReplacement=False, fraction=fraction, seed=seed)
+def sampled_drug_revenue(claims_with_chain: DataFrame, reverts: DataFrame, fraction: float = 0.01, seed: int = 7) -> DataFrame:
+    """Active revenue per drug estimated from an independent Bernoulli sample of rows (Horvitz-Thompson).
+
+    Only the sampled claims are compared with the reverts.
+    """
+    sample = claims_with_chain.sample(withReplacement=False, fraction=fraction, seed=seed)
+    sample = sample.join(reverts.select("claim_id"), "claim_id", "left_anti")
     return sample.groupBy("ndc").agg(
         F.count(F.lit(1)).alias("sampled_rows"), (F.sum("price") / F.lit(fraction)).alias("est_revenue")
     )

@@ -20,13 +20,13 @@ def stage_counts(
 
     Raw row counts need no parsing; valid rows of each event input come from one pass each;
     joined and active claims from one pass over the flagged claims; matched reverts and the two
-    pharmacy counts from one aggregation each. ``claims`` may pass the cleaned claims already
-    computed (for instance written once), so that validation is not repeated per count.
+    pharmacy counts from one aggregation each. ``claims`` may pass the claim_id and npi
+    of the cleaned claims already computed, so that validation is not repeated per count.
     """
     pharmacies = cleaning.clean_pharmacies(raw_pharmacies)
-    claims = cleaning.clean_claims(raw_claims) if claims is None else claims
+    claims = (cleaning.clean_claims(raw_claims) if claims is None else claims).select("claim_id", "npi")
     reverts = cleaning.clean_reverts(raw_reverts)
-    flagged = reconcile.flagged_claims(claims, pharmacies, reverts)
+    flagged = reconcile.flag_reverted(claims, reverts).join(pharmacies, "npi")
 
     def pairs(df: DataFrame, *named: tuple[str, object]) -> DataFrame:
         counts = df.agg(*[F.count(expr).alias(name) for name, expr in named])

@@ -3,10 +3,8 @@
 from __future__ import annotations
 
 import logging
-import math
 from dataclasses import dataclass
 
-from pyspark import StorageLevel
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import GBTClassifier
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
@@ -15,82 +13,64 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from rxrecon.session import stored
+
 log = logging.getLogger(__name__)
 
 
-# Chain price effects.
+# A table of at most so many rows, each a name and a few numbers, is sent to every executor.
+BROADCAST_ROWS = 100_000
+
+
+def _lookup(df: DataFrame, rows: int | None = None) -> DataFrame:
+    """``df`` marked for broadcasting if its (counted) ``rows`` are few; otherwise joins shuffle it."""
+    return F.broadcast(df) if (df.count() if rows is None else rows) <= BROADCAST_ROWS else df
 
-def _literal_map(values: dict[str, float]) -> Column:
-    pairs = []
-    for key, value in values.items():
-        pairs.extend([F.lit(key), F.lit(float(value))])
-    return F.create_map(*pairs) if pairs else F.create_map().cast("map<string,double>")
 
+# Chain price effects.
 
-def chain_price_effects(active: DataFrame, tol: float = 1e-12, max_chains: int = 100_000) -> DataFrame:
+def chain_price_effects(active: DataFrame, tol: float = 1e-12, max_steps: int = 1000) -> DataFrame:
     """Each chain's price level net of drug mix: log(unit_price) = a[ndc] + b[chain], sum of b = 0.
 
-    The least-squares fit needs only per-(ndc, chain) row counts and sums of log unit price,
-    so the claims are reduced once to those cells (a partial aggregation) and the cells are
-    cached. The drug effects are eliminated, leaving the chain system M b = r, with
-    (M v)_j = n_j v_j - sum_i n_ij (sum_l n_il v_l) / n_i. It is solved by conjugate
-    gradients, each step one matrix-free product: a per-drug window over the cells (cached and
-    partitioned by drug, so no shuffle) and a per-chain aggregation of partial sums. Starting from zero, the iterates stay orthogonal to the constant vector
-    (M's null space), so the solution has chain effects summing to zero, unique when drugs
-    and chains form one connected graph. Only the chain vector (one value per chain) passes
-    through the driver; its size is checked against ``max_chains``.
+    The least-squares fit needs only per-(ndc, chain) row counts and sums of log unit price, so the claims
+    are reduced once to those cells. The drug effects are eliminated, leaving the chain system M b = r, with
+    (M v)_j = n_j v_j - sum_i n_ij (sum_l n_il v_l) / n_i. It is solved by conjugate gradients. The vectors are
+    columns of a table with one row per chain, stored after each step; only their products reach the driver.
+    Starting from zero, the iterates stay orthogonal to the constant vector (M's null space), so the chain
+    effects sum to zero, unique when drugs and chains form one connected graph. A fit that does not
+    reach ``tol`` within ``max_steps`` is an error.
     """
-    rows = active.filter(F.col("chain").isNotNull() & (F.col("unit_price") > 0)).select(
-        "ndc", "chain", F.log(F.col("unit_price")).alias("y")
-    )
-    cells = rows.groupBy("ndc", "chain").agg(F.count(F.lit(1)).alias("n"), F.sum("y").alias("s"))
-    # Partitioned by drug once and cached, so every product's per-drug sums are computed inside
-    # the partitions with no further shuffle; only per-chain partial sums move.
-    cells = cells.repartition("ndc").persist(StorageLevel.MEMORY_AND_DISK)
+    rows = active.where(F.col("chain").isNotNull() & (F.col("unit_price") > 0)).select("ndc", "chain", F.log("unit_price").alias("y"))
+    # Stored by drug, so that sums per drug need no further shuffle.
+    cells = stored(rows.groupBy("ndc", "chain").agg(F.count(F.lit(1)).alias("n"), F.sum("y").alias("s")).repartition("ndc"))
     by_drug = Window.partitionBy("ndc")
-    try:
-        chain_totals = cells.groupBy("chain").agg(F.sum("n").alias("n"), F.sum("s").alias("s"))
-        if chain_totals.count() > max_chains:
-            raise ValueError(f"more than {max_chains} chains; the chain effect vector is not meant to be that large")
-        per_chain = {r["chain"]: (int(r["n"]), float(r["s"])) for r in chain_totals.collect()}
-        chains = sorted(per_chain)
-        if not chains:
-            return active.sparkSession.createDataFrame([], "chain string, effect double, factor double, claims bigint")
-
-        def chain_sums(per_drug_value: Column) -> dict[str, float]:
-            """sum over drugs i of n_ij * w_i, for a per-drug value w given as a sum over the drug's cells."""
-            w = F.sum(per_drug_value).over(by_drug) / F.sum("n").over(by_drug)
-            weighted = cells.select("chain", (F.col("n") * w).alias("t"))
-            return {r["chain"]: float(r["t"]) for r in weighted.groupBy("chain").agg(F.sum("t").alias("t")).collect()}
-
-        def matvec(v: dict[str, float]) -> dict[str, float]:
-            t = chain_sums(F.col("n") * _literal_map(v)[F.col("chain")])
-            return {c: per_chain[c][0] * v[c] - t.get(c, 0.0) for c in chains}
-
-        t = chain_sums(F.col("s"))
-        r = {c: per_chain[c][1] - t.get(c, 0.0) for c in chains}
-        x = {c: 0.0 for c in chains}
-        p = dict(r)
-        rr = sum(v * v for v in r.values())
-        r0 = math.sqrt(rr) or 1.0
-        for _ in range(10 * len(chains) + 20):
-            if math.sqrt(rr) <= tol * r0:
-                break
-            mp = matvec(p)
-            pmp = sum(p[c] * mp[c] for c in chains)
-            if pmp <= 0:
-                break
-            alpha = rr / pmp
-            x = {c: x[c] + alpha * p[c] for c in chains}
-            r = {c: r[c] - alpha * mp[c] for c in chains}
-            rr_new = sum(v * v for v in r.values())
-            p = {c: r[c] + (rr_new / rr) * p[c] for c in chains}
-            rr = rr_new
-        mean = sum(x.values()) / len(chains)
-        effects = [(c, x[c] - mean, math.exp(x[c] - mean), per_chain[c][0]) for c in chains]
-        return active.sparkSession.createDataFrame(effects, "chain string, effect double, factor double, claims bigint")
-    finally:
-        cells.unpersist()
+
+    def explained(cells: DataFrame, value: Column) -> DataFrame:
+        """Per chain, the part of the drugs' sums of ``value`` that falls to its claims."""
+        part = F.col("n") * F.sum(value).over(by_drug) / F.sum("n").over(by_drug)
+        return cells.select("chain", part.alias("part")).groupBy("chain").agg(F.sum("part").alias("part"))
+
+    def total(df: DataFrame, value: str) -> float:
+        return df.agg(F.sum(F.expr(value))).first()[0] or 0.0
+
+    totals = cells.groupBy("chain").agg(F.sum("n").alias("claims"), F.sum("s").alias("s"))
+    fit = totals.join(explained(cells, F.col("s")), "chain").selectExpr("chain", "claims", "0D AS x", "s - part AS r", "s - part AS p")
+    fit = stored(fit)
+    chains, rest = fit.count(), total(fit, "r * r")
+    goal = tol * tol * rest
+    for _ in range(max_steps):
+        if rest <= goal:
+            break
+        applied = explained(cells.join(_lookup(fit.select("chain", "p"), chains), "chain"), F.col("n") * F.col("p"))
+        fit = stored(fit.join(applied, "chain").selectExpr("chain", "claims", "x", "r", "p", "claims * p - part AS mp"))
+        step = rest / total(fit, "p * mp")
+        fit = fit.selectExpr("chain", "claims", f"x + {step!r}D * p AS x", f"r - {step!r}D * mp AS r", "p")
+        before, rest = rest, total(fit, "r * r")
+        fit = fit.withColumn("p", F.col("r") + F.lit(rest / before) * F.col("p"))
+    else:
+        raise RuntimeError(f"chain price effects did not converge in {max_steps} steps")
+    effect = F.col("x") - F.lit(total(fit, "x") / max(chains, 1))
+    return fit.select("chain", effect.alias("effect"), F.exp(effect).alias("factor"), "claims")
 
 
 # Revert risk scores.
@@ -133,16 +113,20 @@ def revert_risk_scores(flagged_with_time: DataFrame, cutoff: str = "2024-11-01 0
         F.col("is_reverted").cast("double").alias("label"),
         before.alias("is_train"),
     )
+    base = stored(base)
     train = base.filter(F.col("is_train"))
     prior = train.agg(F.avg("label")).collect()[0][0] or 0.0
-    medians = train.groupBy("ndc").agg(
-        F.percentile_approx("unit_price", 0.5, 1000).alias("median_price"),
-        F.percentile_approx("quantity", 0.5, 1000).alias("median_quantity"),
+    medians = stored(
+        train.groupBy("ndc").agg(
+            F.percentile_approx("unit_price", 0.5, 1000).alias("median_price"),
+            F.percentile_approx("quantity", 0.5, 1000).alias("median_quantity"),
+        )
     )
+    rates = {key: stored(_rate_encoding(train, key, prior)) for key in ("chain_key", "hour")}
     featured = (
-        base.join(_rate_encoding(train, "chain_key", prior), "chain_key", "left")
-        .join(_rate_encoding(train, "hour", prior), "hour", "left")
-        .join(medians, "ndc", "left")
+        base.join(_lookup(rates["chain_key"]), "chain_key", "left")
+        .join(_lookup(rates["hour"]), "hour", "left")
+        .join(_lookup(medians), "ndc", "left")
         .select(
             "*",
             F.log1p("quantity").alias("log_quantity"),

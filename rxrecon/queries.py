@@ -9,14 +9,12 @@ result here is exactly what the corresponding report or audit holds.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-
-from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from rxrecon import schemas
 from rxrecon.operators import analytics, approximate, audits, cleaning, models, reconcile, reports
 from rxrecon.plans import incremental, report_job
-from rxrecon.session import scratch_path
+from rxrecon.session import checkpoint_root, scratch_path, stored
 from rxrecon.sources import inventory, sinks, tables
 
 # Cut-off of the as-of metrics: files delivered before this instant (UTC).
@@ -66,18 +64,6 @@ class Inputs:
     def active(self) -> DataFrame:
         return reconcile.active_claims(self.flagged())
 
-    def materialized(self, df: DataFrame, name: str = "stage") -> DataFrame:
-        """``df`` computed once and written as a Parquet table below the shared checkpoint folder.
-
-        For jobs that read the same derived rows several times (a median pass, a bracket pass
-        and a final filter): validation and joins then run once, later passes read columns from
-        Parquet, the lineage is cut, and a lost executor's work is read back instead of
-        recomputed from the raw files.
-        """
-        path = scratch_path(self.spark, name)
-        df.write.parquet(path)
-        return self.spark.read.parquet(path)
-
 
 # Cleaning.
 
@@ -208,9 +194,8 @@ def reverts_before_claim(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def unit_price_outliers(spark: SparkSession, base_dir: str) -> DataFrame:
     """Active claims priced above five times their drug's median unit price."""
-    inputs = Inputs(spark, base_dir)
-    needed = inputs.active().select("claim_id", "ndc", "npi", "chain", "unit_price")
-    return analytics.unit_price_outliers(inputs.materialized(needed, "active-prices"))
+    needed = Inputs(spark, base_dir).active().select("claim_id", "ndc", "npi", "chain", "unit_price")
+    return analytics.unit_price_outliers(stored(needed))
 
 
 def late_deliveries(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -253,7 +238,8 @@ def approx_frequent_quantities(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def sampled_drug_revenue(spark: SparkSession, base_dir: str) -> DataFrame:
     """Active revenue per drug estimated from a one percent sample."""
-    return approximate.sampled_drug_revenue(Inputs(spark, base_dir).active())
+    inputs = Inputs(spark, base_dir)
+    return approximate.sampled_drug_revenue(inputs.claims_with_chain(), inputs.reverts())
 
 
 def stratified_claim_sample(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -284,7 +270,7 @@ def rejected_reverts(spark: SparkSession, base_dir: str) -> DataFrame:
 def validation_counts(spark: SparkSession, base_dir: str) -> DataFrame:
     """Row counts at each stage of cleaning and reconciliation."""
     inputs = Inputs(spark, base_dir)
-    claims = inputs.materialized(inputs.claims(), "clean-claims")
+    claims = stored(inputs.claims().select("claim_id", "npi"))
     return audits.stage_counts(inputs.raw_pharmacies(), inputs.raw_claims(), inputs.raw_reverts(), claims=claims)
 
 
@@ -406,17 +392,19 @@ def merge_late_reverts(spark: SparkSession, base_dir: str, table_dir: str | None
     return status.table()
 
 
-def refresh_pharmacy_dimension(spark: SparkSession, base_dir: str, table_dir: str | None = None, files_per_batch: int = 3) -> DataFrame:
-    """Merge pharmacy files into the dimension in file-name order, a few files per batch (one batch rerun)."""
+def refresh_pharmacy_dimension(spark: SparkSession, base_dir: str, table_dir: str | None = None, batches: int = 4) -> DataFrame:
+    """Merge pharmacy files into the dimension in file-name order, in ``batches`` ranges of names (the first one rerun)."""
     raw = tables.read_pharmacy_list(spark, base_dir)
-    ranked = raw.withColumn("_batch", F.floor((F.dense_rank().over(Window.orderBy("file_name")) - 1) / files_per_batch))
-    batches = [r[0] for r in ranked.select("_batch").distinct().orderBy("_batch").collect()]
+    name = F.coalesce("file_name", F.lit(""))
+    ranges = raw.select(name.alias("name")).distinct().repartitionByRange(batches, "name").groupBy(F.spark_partition_id()).agg(F.max("name"))
     dimension = incremental.PharmacyDimension(spark, table_dir or scratch_path(spark, "pharmacy-dimension"))
-    for batch in batches:
-        rows = ranked.filter(F.col("_batch") == batch).drop("_batch")
+    previous = None
+    for last in sorted(r[1] for r in ranges.collect()):
+        rows = raw.where(name <= last if previous is None else (name > previous) & (name <= last))
         dimension.merge(rows)
-        if batch == 0:
+        if previous is None:
             dimension.merge(rows)
+        previous = last
     return dimension.table()
 
 
@@ -432,19 +420,24 @@ def revert_risk_model(spark: SparkSession, base_dir: str) -> models.RiskModel:
     inputs = Inputs(spark, base_dir)
     claims = cleaning.valid_claims_with(inputs.raw_claims(), "file_time")
     flagged = reconcile.flagged_claims(claims, inputs.pharmacies(), inputs.reverts())
-    return models.revert_risk_scores(inputs.materialized(flagged, "flagged-claims"))
+    return models.revert_risk_scores(flagged)
 
 
-def revert_risk_scores(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Revert risk score per distinct holdout claim (the model's holdout AUC is logged)."""
-    return revert_risk_model(spark, base_dir).scores
+def revert_risk_scores(spark: SparkSession, base_dir: str, metrics_dir: str | None = None) -> DataFrame:
+    """Revert risk score per distinct holdout claim.
+
+    The holdout AUC and the time of the run are added to the JSON table ``metrics_dir``, by default
+    ``rxrecon-revert-risk-metrics`` in the checkpoint folder.
+    """
+    model = revert_risk_model(spark, base_dir)
+    metrics = spark.range(1).select(F.current_timestamp().alias("run_at"), F.lit(model.holdout_auc).alias("holdout_auc"))
+    metrics.write.mode("append").json(metrics_dir or f"{checkpoint_root(spark).rstrip('/')}/rxrecon-revert-risk-metrics")
+    return model.scores
 
 
 def pharmacy_price_index(spark: SparkSession, base_dir: str) -> DataFrame:
     """Each pharmacy's mean unit price relative to its drugs' medians, over active claims."""
-    inputs = Inputs(spark, base_dir)
-    needed = inputs.active().select("npi", "ndc", "unit_price")
-    return analytics.pharmacy_price_index(inputs.materialized(needed, "active-prices"))
+    return analytics.pharmacy_price_index(stored(Inputs(spark, base_dir).active().select("npi", "ndc", "unit_price")))
 
 
 def revert_delay_quantiles(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -6,7 +6,7 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job in this library relies on. Adaptive execution re-plans joins and shuffle
 # partition counts from runtime sizes, splits skewed partitions and broadcasts a side only when
@@ -17,6 +17,8 @@ DEFAULT_CONF = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",
+    # Stored intermediate results are deleted once nothing refers to them.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.ui.showConsoleProgress": "false",
 }
 
@@ -61,6 +63,16 @@ def scratch_path(spark: SparkSession, name: str) -> str:
     return f"{root}{sep}rxrecon-{name}-{uuid.uuid4().hex[:12]}"
 
 
+def stored(df: DataFrame) -> DataFrame:
+    """``df`` computed once into the shared checkpoint folder.
+
+    For rows that a job reads several times: later passes and lost executors read them back
+    instead of parsing and joining the raw files again.
+    """
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint()
+
+
 def local_path(path: str) -> str:
     """Strip a ``file:`` scheme so that a local path can be used by Python file APIs."""
     if path.startswith("file://"):

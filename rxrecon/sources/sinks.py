@@ -26,8 +26,8 @@ def write_json_report(
 
     ``layout="lines"``: JSON Lines part files in global sort order (a range-partitioned sort).
     ``layout="array"``: JSON arrays of at most about ``shard_rows`` records, each array sorted,
-    one per ``_shard=N`` folder; rows are spread over shards by a hash of the sort columns, so no
-    task ever gathers more than a shard. A report that fits one shard is one fully ordered array.
+    one per ``_shard=N`` folder; the shards are ranges of the sort columns, so their arrays in the order
+    of N are in sort order too, and no task gathers more than about a shard.
     """
     if layout not in LAYOUTS:
         raise ValueError(f"layout must be one of {LAYOUTS}, not {layout!r}")
@@ -40,9 +40,9 @@ def write_json_report(
     columns = df.columns
     keys = list(order_by or columns)
     shards = max(1, math.ceil(df.count() / shard_rows))
-    shard = F.pmod(F.xxhash64(*[F.col(k) for k in keys]), F.lit(shards)) if shards > 1 else F.lit(0)
+    ranges = df.repartitionByRange(shards, *keys).withColumn("_shard", F.spark_partition_id())
     ordered = F.sort_array(F.collect_list(F.struct(*[F.col(k).alias(f"_k{i}") for i, k in enumerate(keys)], F.struct(*columns).alias("_row"))))
-    arrays = df.groupBy(shard.alias("_shard")).agg(F.transform(ordered, lambda e: e["_row"]).alias("_rows"))
+    arrays = ranges.groupBy("_shard").agg(F.transform(ordered, lambda e: e["_row"]).alias("_rows"))
     text = arrays.select("_shard", F.to_json("_rows", {"ignoreNullFields": "false"}).alias("value"))
     text.repartition("_shard").write.partitionBy("_shard").text(f"{path}/{version}")
     _commit(df.sparkSession, path, version)

@@ -230,6 +230,8 @@ def test_array_layout_round_trip(spark, tmp_path, shard_rows):
     sinks.write_json_report(df, path, ["npi", "ndc"], layout="array", shard_rows=shard_rows)
     back = sinks.read_json_report(spark, path, schemas.METRICS, layout="array")
     assert sorted(map(tuple, back.collect()), key=str) == sorted(rows, key=str)
+    shards = spark.read.text(sinks.current_version(spark, path)).orderBy("_shard").collect()
+    assert [(d["npi"], d["ndc"]) for s in shards for d in json.loads(s.value)] == [("a", "1"), ("a", "2"), ("b", "1")]
     if shard_rows == 1000:
         texts = [r.value for r in spark.read.text(sinks.current_version(spark, path)).collect()]
         assert len(texts) == 1

@@ -116,13 +116,13 @@ def test_fold_name_rules():
     assert audits.fold_name("ＡBC") == "abc"
 
 
-@pytest.mark.parametrize("band", [0.002, 0.0, 0.3])
-def test_drug_medians_are_exact(spark, sf_small, active_pdf, band):
+@pytest.mark.parametrize("steps", [1000, 20, 1])
+def test_drug_medians_are_exact(spark, sf_small, active_pdf, steps):
     from rxrecon.operators import analytics
 
     expected = active_pdf.groupby("ndc").unit_price.median().to_dict()
     active = queries.active_claims(spark, sf_small)
-    got = {r.ndc: r.median_unit_price for r in analytics.drug_unit_price_medians(active, band=band, accuracy=50).collect()}
+    got = {r.ndc: r.median_unit_price for r in analytics.drug_unit_price_medians(active, steps).collect()}
     assert set(got) == set(expected)
     for ndc, median in expected.items():
         assert got[ndc] == pytest.approx(median, rel=1e-12, abs=1e-12)
@@ -133,9 +133,10 @@ def test_drug_medians_on_made_up_rows(spark):
 
     rows = [("a", 1.0), ("a", 3.0), ("a", 2.0), ("b", 5.0), ("b", 1.0), ("b", 1.0), ("b", 7.0), ("c", 4.0)]
     rows += [("d", float(i % 10)) for i in range(1001)]
+    rows += [("e", -4.0), ("e", -2.0), ("e", 0.0), ("f", 1e-9), ("f", 1e300), ("f", float("inf"))]
     df = spark.createDataFrame(rows, "ndc string, unit_price double")
-    got = {r.ndc: r.median_unit_price for r in analytics.drug_unit_price_medians(df, accuracy=20).collect()}
-    assert got == {"a": 2.0, "b": 3.0, "c": 4.0, "d": 4.0}
+    got = {r.ndc: r.median_unit_price for r in analytics.drug_unit_price_medians(df).collect()}
+    assert got == {"a": 2.0, "b": 3.0, "c": 4.0, "d": 4.0, "e": -2.0, "f": 1e300}
 
 
 def test_revert_delay_quantiles_within_rank_error(spark, sf_small):
