@@ -67,10 +67,11 @@ def ball(distance: int) -> list[tuple[int, int]]:
 
 def _links(keys: np.ndarray, prints: np.ndarray, distance: int) -> tuple[np.ndarray, np.ndarray]:
     """A spanning set of the links between fingerprints that share a key; ``keys`` is sorted."""
+    bits = prints.view(np.uint64)  # of a negative number, bitwise_count would count the bits of its absolute value
     near = np.flatnonzero(keys[1:] == keys[:-1])
     left, right, step = [], [], 1
     while len(near):
-        close = near[np.bitwise_count(prints[near] ^ prints[near + step]) <= distance]
+        close = near[np.bitwise_count(bits[near] ^ bits[near + step]) <= distance]
         left.append(prints[close])
         right.append(prints[close + step])
         step += 1

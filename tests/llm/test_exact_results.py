@@ -37,8 +37,8 @@ def docs(spark, rows):
 
 
 def test_near_duplicates_are_all_linked_within_three_bits(docs, rows):
-    prints = np.array([fingerprint(t and t.encode(), 3) for _, t, _, _ in rows])
-    close = np.bitwise_count(prints[:, None] ^ prints) <= 3
+    prints = [fingerprint(t and t.encode(), 3) for _, t, _, _ in rows]
+    close = np.array([[((a ^ b) & (2**64 - 1)).bit_count() <= 3 for b in prints] for a in prints])
     group = np.arange(len(rows))
     for _ in rows:
         group = np.array([group[c].min() for c in close])
@@ -51,12 +51,21 @@ def test_fingerprints_of_random_neighbours_meet(spark):
 
     random = np.random.default_rng(3)
     base = random.integers(-(2**63), 2**63 - 1, 40)
-    far = [int(b) ^ sum(1 << int(k) for k in random.choice(63, n, replace=False)) for b, n in zip(base, [1, 2, 3, 4] * 10)]
+    flips = [sum(1 << int(k) for k in random.choice(64, n, replace=False)) for n in [1, 2, 3, 4] * 10]
+    far = np.array([int(b) % 2**64 ^ f for b, f in zip(base, flips)], np.uint64).view(np.int64).tolist()
     both = spark.createDataFrame([(int(x),) for x in [*base, *far]], "f long")
     linked = {frozenset(r) for r in close_fingerprints(both, 3).collect()}
     assert linked == {frozenset((int(a), b)) for a, b, n in zip(base, far, [1, 2, 3, 4] * 10) if n < 4}
 
 
+def test_the_top_bit_counts_as_one_difference(spark):
+    from rxrecon.llm.simhash import close_fingerprints
+
+    top = -(2**63)
+    prints = spark.createDataFrame([(0,), (top + 1,), (top + (2**62 + 2**61 + 2**60 + 2**59),)], "f long")
+    assert {frozenset(r) for r in close_fingerprints(prints, 3).collect()} == {frozenset((0, top + 1))}
+
+
 def test_repeated_bytes_equal_brute_force(docs, rows):
     seen, want = set(), {}
     for i, text, _, _ in rows:
