@@ -91,6 +91,20 @@ def test_repeated_sentences_stay_once_and_spans_fit(docs, rows):
     assert got[0].removed == [] and got[30].kept == "" and got[31].kept == ""
 
 
+def test_repeats_of_short_lines_and_of_unspaced_scripts_are_removed(spark):
+    menu = "Soup\nBread\nGreen salad\nApple pie\nTea"
+    chinese = "今天的天气非常好我们去公园散步"
+    texts = [
+        f"Monday\n{menu}\nOpen until nine", f"Our guests liked this:\n{menu}\nSee you", f"{chinese}。\n谢谢", f"他说了别的话。{chinese}。再见",
+        'She said "we will all be there by noon." Then he left.', 'Nobody knew. She said "we will all be there by noon." It rained.',
+        "Thank you.", "Thank you.", "la\n" * 12,
+    ]
+    got = remove_repeats(spark.createDataFrame(list(enumerate(texts)), "doc_id int, text string")).collect()
+    assert [r.kept for r in sorted(got, key=lambda r: r.id)] == [
+        texts[0], "Our guests liked this:\nSee you", texts[2], "他说了别的话。再见", texts[4], "Nobody knew. It rained.", "Thank you.", "Thank you.", "la\n" * 5 + "\n",
+    ]
+
+
 def test_benchmark_overlap_equals_brute_force(spark, docs, rows):
     items = [(1, PASSAGE), (2, None), (3, "..."), (4, "Short"), (5, PASSAGE), (6, "word3 no such words")]
     found = re.compile(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+")
