@@ -17,6 +17,8 @@ from rxrecon.session import checkpoint_root
 # A table of at most this many rows and bytes is sent to every executor; larger ones are shuffled.
 BROADCAST_ROWS = 1_000_000
 BROADCAST_BYTES = 64 << 20
+# A key with more than this share of all rows is joined by broadcast; there are at most HEAVY_KEYS such keys.
+HEAVY_KEYS = 10_000
 # Python works on at most so many bytes of text at a time, or on one longer text.
 SLICE_BYTES = 6 << 20
 
@@ -79,3 +81,19 @@ def broadcast_if_small(df: DataFrame) -> DataFrame:
     width = sum((F.coalesce(F.octet_length(F.col(f"`{c}`").cast("string")), F.lit(0)) for c in df.columns), F.lit(0))
     rows, size = df.agg(F.count(F.lit(1)), F.coalesce(F.sum(width), F.lit(0))).first()
     return F.broadcast(df) if rows <= BROADCAST_ROWS and size <= BROADCAST_BYTES else df
+
+
+def join_totals(rows: DataFrame, totals: DataFrame, key: str, size: str, n_rows: int) -> DataFrame:
+    """``rows`` with the columns of ``totals``, which has one row per ``key``; null where it has none. Nulls equal each other.
+
+    ``size`` names the column of ``totals`` that counts the key's rows, and ``n_rows`` is their sum or more. Keys with at least
+    one in HEAVY_KEYS of these rows are so few that their totals are sent to every executor, and their rows stay where they are. Only the
+    other keys are shuffled, so no task gets a large part of all rows. ``totals`` and ``rows`` are read twice and should be stored.
+    """
+    found = [c for c in totals.columns if c != key]
+    heavy = F.col(size) * HEAVY_KEYS >= n_rows
+    few = F.broadcast(totals.where(heavy).select(F.col(key).alias("_key"), F.struct(*found).alias("_found")))
+    tried = rows.join(few, F.col(key).eqNullSafe(F.col("_key")), "left").drop("_key")
+    rest = totals.where(~heavy).select(F.col(key).alias("_key"), F.struct(*found).alias("_found"))
+    joined = tried.where("_found is null").drop("_found").join(rest, F.col(key).eqNullSafe(F.col("_key")), "left").drop("_key")
+    return tried.where("_found is not null").unionByName(joined).select(*rows.columns, "_found.*")

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from rxrecon.llm.benchmark_overlap import benchmark_overlap, is_contaminated
 from rxrecon.llm.domain_scores import cross_entropy_difference
+from rxrecon.llm.exact_copies import exact_duplicates
 from rxrecon.llm.license_notices import license_notices
 from rxrecon.llm.quality_rules import quality_verdicts
 from rxrecon.llm.repeated_bytes import remove_repeated_bytes
@@ -131,3 +132,19 @@ def documents_without_repeated_bytes(spark: SparkSession, base_dir: str) -> Data
         F.size("removed").cast("long").alias("n_spans"),
         F.sha2("kept", 256).alias("kept_sha256"),
     )
+
+
+def document_copies(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Which of the documents with equal text stays, and how many they are."""
+    found = exact_duplicates(read_table(spark, base_dir, "documents"))
+    return found.select(F.col("id").alias("doc_id"), "keep_id", "group_size", "kept", F.lower(F.hex("digest")).alias("text_sha256"))
+
+
+DOCUMENT_COPIES_SQL = """
+WITH texts AS (
+    SELECT doc_id, translate(coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz') AS text FROM documents
+)
+SELECT doc_id, max(doc_id) OVER same AS keep_id, count(*) OVER same AS group_size,
+       doc_id IS NOT DISTINCT FROM max(doc_id) OVER same AS kept, sha256(text) AS text_sha256
+FROM texts WINDOW same AS (PARTITION BY text)
+"""
