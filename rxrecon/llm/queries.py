@@ -6,6 +6,7 @@ Each function takes a SparkSession and the folder that holds ``documents``, ``la
 
 from __future__ import annotations
 
+import hashlib
 import os
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,6 +15,7 @@ from pyspark.sql import functions as F
 from rxrecon.llm.benchmark_overlap import benchmark_overlap, is_contaminated
 from rxrecon.llm.domain_scores import cross_entropy_difference
 from rxrecon.llm.exact_copies import exact_duplicates
+from rxrecon.llm.frames import checkpointed, join_totals
 from rxrecon.llm.license_notices import license_notices
 from rxrecon.llm.quality_rules import quality_verdicts
 from rxrecon.llm.repeated_bytes import remove_repeated_bytes
@@ -21,6 +23,7 @@ from rxrecon.llm.repeated_text import remove_repeats
 from rxrecon.llm.simhash import near_duplicates
 from rxrecon.llm.token_ids import encode_documents
 from rxrecon.llm.toxicity import toxicity_scores
+from rxrecon.llm.vector_codes import compress_vectors
 from rxrecon.llm.warc import page_of, read_warc, sha1_base32, write_pages
 from rxrecon.session import scratch_path
 from rxrecon.sources.tables import read_table
@@ -148,3 +151,13 @@ SELECT doc_id, max(doc_id) OVER same AS keep_id, count(*) OVER same AS group_siz
        doc_id IS NOT DISTINCT FROM max(doc_id) OVER same AS kept, sha256(text) AS text_sha256
 FROM texts WINDOW same AS (PARTITION BY text)
 """
+
+
+def vector_codes(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each embedding as 16 codebook numbers, with its error and that of all embeddings with its label."""
+    found, books = compress_vectors(read_table(spark, base_dir, "embeddings"), parts=16, entries=64, rounds=2, keep=["label"])
+    coded = checkpointed(found.select(F.col("id").alias("vec_id"), F.lower(F.hex("code")).alias("code"), "error", "row.label"))
+    totals = checkpointed(coded.groupBy("label").agg(F.sum("error").alias("label_error"), F.count(F.lit(1)).alias("n")))
+    books_digest = hashlib.sha256(",".join(map(str, books.ravel().tolist())).encode()).hexdigest()
+    both = join_totals(coded, totals, "label", "n", coded.count())
+    return both.select("vec_id", "code", "error", "label_error", F.lit(books_digest).alias("codebooks_sha256"))
