@@ -9,8 +9,9 @@ from __future__ import annotations
 
 import hashlib
 import json
+import re
 from collections.abc import Callable
-from functools import lru_cache
+from functools import cached_property, lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -31,6 +32,9 @@ MULTIPLIER = 0x9E3779B1
 # How byte-level tokenizers split text into words before they merge bytes.
 WORDS = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
+# The pattern matching of tiktoken gives up on about a million white-space characters in a row.
+LONG_SPACE = re.compile(r"\s{100000}")
+
 
 class Codec:
     """Encodes and decodes as a tokenizer file of the ``tokenizers`` library does, without adding special tokens.
@@ -40,12 +44,16 @@ class Codec:
     """
 
     def __init__(self, file: str):
+        self.file = file
         ranks, special = self._ranks(json.loads(file))
         self.fast = tiktoken.Encoding("own", pat_str=WORDS, mergeable_ranks=ranks, special_tokens=special) if ranks else None
-        if not ranks:
-            self.tokenizer = Tokenizer.from_str(file)
-            self.tokenizer.no_truncation()
-            self.tokenizer.no_padding()
+
+    @cached_property
+    def tokenizer(self) -> Tokenizer:
+        made = Tokenizer.from_str(self.file)
+        made.no_truncation()
+        made.no_padding()
+        return made
 
     @staticmethod
     def _ranks(spec: dict) -> tuple[dict[bytes, int], dict[str, int]]:
@@ -67,11 +75,19 @@ class Codec:
         special = {t["content"]: t["id"] for t in added}
         return {bytes(byte[c] for c in t): i for t, i in model["vocab"].items() if t not in special}, special
 
-    def encode(self, text: str) -> list[int]:
-        if self.fast:
-            return self.fast.encode(text, allowed_special="all")
+    def encode(self, text: str, special: bool = True) -> list[int]:
+        """The ids of ``text``. Strings of special tokens stand for them, or without ``special`` are ordinary text."""
+        if self.fast and not LONG_SPACE.search(text):
+            return self.fast.encode(text, allowed_special="all") if special else self.fast.encode_ordinary(text)
+        self.tokenizer.encode_special_tokens = not special
         return self.tokenizer.encode(text, add_special_tokens=False).ids
 
+    def token_bytes(self) -> list[bytes]:
+        """What each id of a plain byte-level BPE stands for."""
+        if not self.fast:
+            raise ValueError("the tokenizer is no plain byte-level BPE")
+        return [self.fast.decode_single_token_bytes(i) for i in range(self.fast.n_vocab)]
+
     def decode(self, ids: list[int]) -> str:
         if self.fast:
             return self.fast.decode(ids)
@@ -163,10 +179,11 @@ def encode_documents(docs: DataFrame, tokenizer_file: str, id_col: str = "doc_id
     With ``decode``, ``decoded`` holds the text that the ids decode to, as from ``decode_documents`` but without a second pass.
 
     ``tokenizer_file`` is the path of a ``tokenizers`` JSON file, read here and sent to the tasks. Null texts
-    count as empty and have no ids. Rows are encoded one by one, also those that share an id or have none.
+    count as empty and have no ids; bytes that are no UTF-8 count as U+FFFD. Rows are encoded one by one, also those that share an id or have none.
     """
     with open(tokenizer_file, encoding="utf-8") as opened:
         file = opened.read()
+    docs = docs.select(docs[id_col].alias("id"), F.make_valid_utf8(docs[text_col].cast("string")).alias("text"))
 
     def cut(with_text: bool):
         def rows(ids, texts):
@@ -174,7 +191,7 @@ def encode_documents(docs: DataFrame, tokenizer_file: str, id_col: str = "doc_id
             names = ("id", "digest", "chunk") if with_text else ("id", "digest")
             return dict(zip(names, zip(*found))) if found else {n: [] for n in names}
 
-        return map_texts(docs, id_col, text_col, rows, [StructField(n, BinaryType()) for n in (("digest", "chunk") if with_text else ("digest",))])
+        return map_texts(docs, "id", "text", rows, [StructField(n, BinaryType()) for n in (("digest", "chunk") if with_text else ("digest",))])
 
     def encode_chunks(digests, parts):
         encode = codec(file).encode
@@ -195,9 +212,8 @@ def encode_documents(docs: DataFrame, tokenizer_file: str, id_col: str = "doc_id
     )
     # Only documents that share a chunk have to travel to its ids.
     holders = broadcast_if_small(checkpointed(shared.select(F.col("id").alias("_holder")).distinct()))
-    texts = docs.select(docs[id_col].alias("id"), docs[text_col].alias("text"))
-    sharing = texts.join(holders, F.col("id") == F.col("_holder"), "left_semi").join(pieces, F.col("id") == F.col("_id"), "left")
-    alone = texts.join(holders, F.col("id") == F.col("_holder"), "left_anti").withColumn("_shared", F.lit(None).cast(pieces.schema["_shared"].dataType))
+    sharing = docs.join(holders, F.col("id") == F.col("_holder"), "left_semi").join(pieces, F.col("id") == F.col("_id"), "left")
+    alone = docs.join(holders, F.col("id") == F.col("_holder"), "left_anti").withColumn("_shared", F.lit(None).cast(pieces.schema["_shared"].dataType))
     both = sharing.select("id", "text", "_shared").unionByName(alone)
     fields = [StructField("ids", ArrayType(IntegerType())), *([StructField("decoded", StringType())] if decode else [])]
     return map_texts(both, "id", "text", encode_rest, fields, extra=["_shared"])
