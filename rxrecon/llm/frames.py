@@ -23,7 +23,7 @@ HEAVY_KEYS = 10_000
 SLICE_BYTES = 6 << 20
 
 
-def _slices(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+def slices(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
     """``batch`` in parts of about SLICE_BYTES of the binary column ``text``; at least one, even if it has no rows."""
     sizes = pc.fill_null(pc.binary_length(batch.column(1)), 0).to_numpy().cumsum() // SLICE_BYTES
     cuts = [0, *(np.flatnonzero(np.diff(sizes)) + 1).tolist(), len(sizes)]
@@ -57,7 +57,7 @@ def map_texts(
     schema = StructType([frame.schema["id"], *fields, *([frame.schema["row"]] if carry else [])])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in (part for whole in batches for part in _slices(whole)):
+        for batch in (part for whole in batches for part in slices(whole)):
             made = rows(*(batch.column(i).to_pylist() for i in range(2 + len(extra))))
             arrow = to_arrow_schema(schema)
             columns = [pa.array(made[f.name], f.type) for f in list(arrow)[: 1 + len(fields)]]

@@ -21,6 +21,7 @@ from rxrecon.llm.quality_rules import quality_verdicts
 from rxrecon.llm.repeated_bytes import remove_repeated_bytes
 from rxrecon.llm.repeated_text import remove_repeats
 from rxrecon.llm.simhash import near_duplicates
+from rxrecon.llm.token_alignment import align_tokenizers
 from rxrecon.llm.token_ids import encode_documents
 from rxrecon.llm.toxicity import toxicity_scores
 from rxrecon.llm.vector_codes import compress_vectors
@@ -161,3 +162,14 @@ def vector_codes(spark: SparkSession, base_dir: str) -> DataFrame:
     books_digest = hashlib.sha256(",".join(map(str, books.ravel().tolist())).encode()).hexdigest()
     both = join_totals(coded, totals, "label", "n", coded.count())
     return both.select("vec_id", "code", "error", "label_error", F.lit(books_digest).alias("codebooks_sha256"))
+
+
+def tokenizer_alignment(spark: SparkSession, base_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """How the tokens of a byte-level and of a piece-based tokenizer line up in each document.
+
+    ``tokenizer_dir`` holds both tokenizers and defaults to the folder that TOKENIZER_DIR names.
+    """
+    folder = tokenizer_dir or os.environ["TOKENIZER_DIR"]
+    files = (os.path.join(folder, name) for name in ("byte_bpe_50k.json", "piece_bpe_32k.model"))
+    documents, _ = align_tokenizers(read_table(spark, base_dir, "documents"), *files)
+    return documents.withColumnRenamed("id", "doc_id")
