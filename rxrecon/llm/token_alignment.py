@@ -55,7 +55,7 @@ class Pieces:
 
     def encode(self, text: str) -> list[int]:
         """The ids of ``text``, before which the model puts a space. The model takes SPACE for a space, too."""
-        if not self.by_word:
+        if not self.by_word or not text:
             return self.model.encode(text)
         ids: list[int] = []
         for word in WORDS.findall(" " + text.replace(SPACE, " ")):
