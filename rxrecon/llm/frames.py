@@ -20,12 +20,12 @@ BROADCAST_BYTES = 64 << 20
 # A key with more than this share of all rows is joined by broadcast; there are at most HEAVY_KEYS such keys.
 HEAVY_KEYS = 10_000
 # Python works on at most so many bytes of text at a time, or on one longer text.
-SLICE_BYTES = 6 << 20
+SLICE_BYTES = 2 << 20
 
 
-def slices(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
-    """``batch`` in parts of about SLICE_BYTES of the binary column ``text``; at least one, even if it has no rows."""
-    sizes = pc.fill_null(pc.binary_length(batch.column(1)), 0).to_numpy().cumsum() // SLICE_BYTES
+def slices(batch: pa.RecordBatch, size: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
+    """``batch`` in parts of about ``size`` bytes of the binary column ``text``; at least one, even if it has no rows."""
+    sizes = pc.fill_null(pc.binary_length(batch.column(1)), 0).to_numpy().cumsum() // size
     cuts = [0, *(np.flatnonzero(np.diff(sizes)) + 1).tolist(), len(sizes)]
     for start, end in zip(cuts, cuts[1:]):
         yield batch.slice(start, end - start)
@@ -48,22 +48,32 @@ def map_texts(
     columns of ``docs`` stay with it as the struct ``row``, where their names cannot clash.
     """
     extra = extra or []
+    carried = [c for c in docs.columns if c not in extra] if carry else []
     frame = docs.select(
         docs[id_col].alias("id"),
         docs[text_col].cast("string").cast("binary").alias("text"),
         *(docs[c].alias(f"extra_{i}") for i, c in enumerate(extra)),
-        *([F.struct(*(docs[c] for c in docs.columns if c not in extra)).alias("row")] if carry else []),
+        # The text travels once, and joins the other columns again afterwards.
+        *([F.struct(F.lit(0).alias(""), *(docs[c] for c in carried if c != text_col)).alias("row")] if carry else []),
     )
-    schema = StructType([frame.schema["id"], *fields, *([frame.schema["row"]] if carry else [])])
+    schema = StructType([frame.schema["id"], *fields, *([frame.schema["text"], frame.schema["row"]] if carry else [])])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in (part for whole in batches for part in slices(whole)):
             made = rows(*(batch.column(i).to_pylist() for i in range(2 + len(extra))))
             arrow = to_arrow_schema(schema)
             columns = [pa.array(made[f.name], f.type) for f in list(arrow)[: 1 + len(fields)]]
-            yield pa.RecordBatch.from_arrays(columns + ([batch.column(batch.num_columns - 1)] if carry else []), [f.name for f in arrow])
-
-    return frame.mapInArrow(run, schema)
+            del made
+            yield pa.RecordBatch.from_arrays(columns + ([batch.column(1), batch.column(batch.num_columns - 1)] if carry else []), [f.name for f in arrow])
+            del columns
+            pa.default_memory_pool().release_unused()
+
+    made = frame.mapInArrow(run, schema)
+    if not carry:
+        return made
+    text = F.col("text").cast("string").cast(docs.schema[text_col].dataType)
+    row = F.struct(*((text if c == text_col else F.col("row")[c]).alias(c) for c in carried))
+    return made.select("id", *(f.name for f in fields), row.alias("row"))
 
 
 def checkpointed(df: DataFrame) -> DataFrame:

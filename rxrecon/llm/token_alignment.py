@@ -36,6 +36,8 @@ WORDS_KEPT = 100_000
 LONG_WORD = 64
 # Documents in a block at most, as two bytes number them.
 PLACES = 1 << 16
+# Bytes of text in a block, or one longer text.
+BLOCK_BYTES = 6 << 20
 
 COUNTS = ("n_a", "n_b", "n_groups", "n_links")
 
@@ -166,7 +168,7 @@ def _index(docs: DataFrame, id_col: str, text_col: str, file: str, model: bytes)
         arrow, align = to_arrow_schema(schema), aligner(file, model).align
         numbers = count(TaskContext.get().partitionId() << 32)
         cut = (whole.slice(at, PLACES) for whole in batches for at in range(0, whole.num_rows, PLACES))
-        for part in (part for whole in cut for part in slices(whole)):
+        for part in (part for whole in cut for part in slices(whole, BLOCK_BYTES)):
             links, rows = [], {c: [] for c in (*COUNTS, "groups_sha256")}
             for place, text in enumerate(part.column(1)):
                 a, b, n_a, n_b, groups = align(text.as_py())

@@ -198,9 +198,14 @@ def encode_documents(docs: DataFrame, tokenizer_file: str, id_col: str = "doc_id
         return {"id": digests, "ids": [packed(encode(p.decode())) for p in parts]}
 
     def encode_rest(ids, texts, shared):
-        encode = codec(file).encode
-        made = [encode_with(t or b"", {bytes(s["digest"]): unpacked(s["ids"]) for s in row or []}, encode) for t, row in zip(texts, shared)]
-        return {"id": ids, "ids": made, "decoded": map(codec(file).decode, made) if decode else None}
+        own = codec(file)
+        made, decoded = [], []
+        for text, row in zip(texts, shared):
+            found = encode_with(text or b"", {bytes(s["digest"]): unpacked(s["ids"]) for s in row or []}, own.encode)
+            made.append(np.array(found, np.int32))  # a list takes ten times the memory
+            if decode:
+                decoded.append(own.decode(found))
+        return {"id": ids, "ids": made, "decoded": decoded}
 
     places = cut(with_text=False)
     repeated = broadcast_if_small(checkpointed(places.groupBy("digest").count().where("count > 1").select("digest")))

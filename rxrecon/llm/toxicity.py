@@ -22,7 +22,7 @@ DISCOUNT = 0.75
 # At most this many labelled documents of each class train the models; a hash picks them.
 SAMPLE_ROWS = 3000
 # Scores of this many words are remembered per task.
-REMEMBERED = 500_000
+REMEMBERED = 100_000
 # Letters A-Z become a-z; ASCII characters other than letters and digits become spaces.
 LETTERS = bytes(
     i + 32 if 65 <= i <= 90 else i if i > 127 or 48 <= i <= 57 or 97 <= i <= 122 else 32 for i in range(256)
