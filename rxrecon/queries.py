@@ -12,14 +12,22 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rxrecon import schemas
-from rxrecon.operators import analytics, approximate, audits, cleaning, models, reconcile, reports
-from rxrecon.plans import incremental, report_job
+from rxrecon.operators import analytics, approximate, audits, cleaning, models, monthly, reconcile, reports
+from rxrecon.plans import incremental, report_diff, report_job
+from rxrecon.plans.maintained_reports import MaintainedReports
 from rxrecon.session import checkpoint_root, scratch_path, stored
 from rxrecon.sources import inventory, sinks, tables
 
 # Cut-off of the as-of metrics: files delivered before this instant (UTC).
 AS_OF_CUTOFF = "2024-07-01 00:00:00"
 
+# The day whose deliveries are withdrawn from the stored claims.
+WITHDRAWN_DAY = "2024-06-14"
+
+# The compared reports: an earlier run on files delivered before the one instant, a later run on those from the other on (UTC).
+EARLIER_UNTIL = "2024-10-01 00:00:00"
+LATER_FROM = "2024-04-01 00:00:00"
+
 
 class Inputs:
     """The three decoded tables of one folder and the cleaned frames derived from them."""
@@ -408,6 +416,67 @@ def refresh_pharmacy_dimension(spark: SparkSession, base_dir: str, table_dir: st
     return dimension.table()
 
 
+def withdraw_claim_files(spark: SparkSession, base_dir: str, day: str = WITHDRAWN_DAY, table_dir: str | None = None) -> DataFrame:
+    """Store all claims with their reports, take out what was delivered on ``day``, and return the corrected metrics report."""
+    inputs = Inputs(spark, base_dir)
+    table_dir = (table_dir or scratch_path(spark, "withdrawals")).rstrip("/")
+    loader = incremental.ClaimFileLoader(spark, f"{table_dir}/claims")
+    kept = MaintainedReports(spark, loader, f"{table_dir}/reports")
+    loader.load(inputs.raw_claims())
+    kept.refresh(inputs.pharmacies(), inputs.reverts())
+    loader.withdraw(F.to_date("file_time") == F.lit(day).cast("date"))
+    kept.refresh(inputs.pharmacies(), inputs.reverts())
+    return kept.read("metrics_by_npi_ndc")
+
+
+def claim_history(spark: SparkSession, base_dir: str, table_dir: str | None = None) -> DataFrame:
+    """Merge each quarter's deliveries into the stored claim history (the second one twice) and return all versions."""
+    raw = tables.read_claim_events(spark, base_dir)
+    history = incremental.ClaimHistory(spark, table_dir or scratch_path(spark, "claim-history"))
+    previous = "0001-01-01 00:00:00"
+    for i, cutoff in enumerate(_monthly_cutoffs(raw, months=3)):
+        since, until = (F.lit(t).cast("timestamp_ntz") for t in (previous, cutoff))
+        delivered = raw.filter((F.col("file_time") >= since) & (F.col("file_time") < until))
+        for _ in range(2 if i == 1 else 1):
+            history.merge(delivered)
+        previous = cutoff
+    return history.table()
+
+
+def report_file_diff(spark: SparkSession, base_dir: str, outdir: str | None = None) -> DataFrame:
+    """Write the reports of an earlier and a later run to two folders and list the groups in which they differ."""
+    inputs = Inputs(spark, base_dir)
+    outdir = (outdir or scratch_path(spark, "compared-reports")).rstrip("/")
+    time = F.col("file_time")
+    runs = {
+        "earlier": time < F.lit(EARLIER_UNTIL).cast("timestamp_ntz"),
+        "later": time >= F.lit(LATER_FROM).cast("timestamp_ntz"),
+    }
+    for name, delivered in runs.items():
+        report_job.run_on_tables(
+            inputs.raw_claims().where(delivered), inputs.raw_reverts().where(delivered), inputs.raw_pharmacies(), f"{outdir}/{name}"
+        )
+    return report_diff.diff_reports(spark, f"{outdir}/earlier", f"{outdir}/later")
+
+
+# Monthly accounts.
+
+def fill_month_development(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How each fill month's fills, reverts and revenue developed from one delivery month to the next."""
+    inputs = Inputs(spark, base_dir)
+    raw_claims, raw_reverts = inputs.raw_claims(), inputs.raw_reverts()
+    times = raw_claims.select("file_time").unionByName(raw_reverts.select("file_time"))
+    months = sorted(r[0] for r in times.select(monthly.delivery_month(F.col("file_time"))).distinct().collect())
+    claims = cleaning.valid_claims_with(raw_claims, "file_time")
+    return monthly.fill_month_development(claims, cleaning.valid_reverts_with(raw_reverts, "file_time"), inputs.pharmacies(), months)
+
+
+def pharmacy_statements(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each pharmacy's monthly charges, credits and running balance."""
+    inputs = Inputs(spark, base_dir)
+    return monthly.pharmacy_statements(inputs.claims(), inputs.reverts(), inputs.pharmacies())
+
+
 # Models.
 
 def chain_price_effects(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -382,3 +382,90 @@ med AS (SELECT ndc, median(unit_price) AS m FROM a GROUP BY ndc HAVING median(un
 SELECT a.npi, count(*)::BIGINT AS claims, count(DISTINCT a.ndc)::BIGINT AS drugs, avg(a.unit_price / med.m) AS index
 FROM a JOIN med ON a.ndc = med.ndc GROUP BY a.npi
 """
+
+# Stored claims and monthly accounts.
+
+WITHDRAW_CLAIM_FILES_SQL = PHARMACY_DRUG_METRICS_SQL.replace(
+    "FROM claim_events", "FROM (SELECT * FROM claim_events WHERE CAST(file_time AS DATE) <> DATE '2024-06-14')"
+)
+
+CLAIM_HISTORY_SQL = f"""
+WITH contents AS (
+  SELECT id AS claim_id, file_time,
+         max({{'ndc': ndc, 'npi': npi, 'quantity': q_num, 'price': p_num, 'timestamp': ts_canon}}) AS content
+  FROM ({ANNOTATED_CLAIMS_SQL}) WHERE reason IS NULL GROUP BY id, file_time
+), starts AS (
+  SELECT * FROM contents
+  QUALIFY lag(content) OVER (PARTITION BY claim_id ORDER BY file_time) IS DISTINCT FROM content
+)
+SELECT claim_id, row_number() OVER in_time AS version, content.ndc, content.npi, content.quantity, content.price,
+       content.timestamp, file_time AS valid_from, lead(file_time) OVER in_time AS valid_to
+FROM starts WINDOW in_time AS (PARTITION BY claim_id ORDER BY file_time)
+"""
+
+FILL_MONTH_DEVELOPMENT_SQL = f"""
+WITH claims AS (
+  SELECT substr(ts_canon, 1, 7) AS fill_month, strftime(c.file_time, '%Y-%m') AS delivered, c.p_num AS price,
+         (SELECT min(strftime(r.file_time, '%Y-%m')) FROM ({ANNOTATED_REVERTS_SQL}) r WHERE r.reason IS NULL AND r.claim_id = c.id) AS reverted
+  FROM ({ANNOTATED_CLAIMS_SQL}) c JOIN ({CLEAN_PHARMACIES_SQL}) p ON c.npi = p.npi WHERE c.reason IS NULL
+), months AS (
+  SELECT DISTINCT strftime(file_time, '%Y-%m') AS known_month
+  FROM (SELECT file_time FROM claim_events UNION ALL SELECT file_time FROM revert_events)
+)
+SELECT fill_month, known_month, count(*) AS fills, count(*) FILTER (WHERE reverted <= known_month) AS reverted,
+       coalesce(sum(price) FILTER (WHERE reverted IS NULL OR reverted > known_month), 0.0) AS revenue
+FROM claims JOIN months ON delivered <= known_month GROUP BY fill_month, known_month
+"""
+
+PHARMACY_STATEMENTS_SQL = f"""
+WITH reverts AS (
+  SELECT claim_id, min({_epoch_us('timestamp')}) AS moment FROM ({CLEAN_REVERTS_SQL}) GROUP BY claim_id
+), entries AS (
+  SELECT npi, {_epoch_us('timestamp')} AS moment, price AS charge, NULL AS credit FROM ({CLAIMS_WITH_CHAIN_SQL})
+  UNION ALL
+  SELECT npi, moment, NULL, price FROM ({CLAIMS_WITH_CHAIN_SQL}) JOIN reverts USING (claim_id)
+), months AS (
+  SELECT npi, strftime(make_timestamp(moment), '%Y-%m') AS month, count(charge) AS fills, count(credit) AS reversals,
+         coalesce(sum(charge), 0.0) AS charged, coalesce(sum(credit), 0.0) AS credited
+  FROM entries GROUP BY ALL
+)
+SELECT *, round(sum(charged - credited) OVER (PARTITION BY npi ORDER BY month), 2) + 0.0 AS balance FROM months
+"""
+
+
+def _delivered(statement: str, condition: str) -> str:
+    """``statement`` over the claims and reverts whose file_time meets ``condition``."""
+    for table in ("claim_events", "revert_events"):
+        statement = statement.replace(f"FROM {table}", f"FROM (SELECT * FROM {table} WHERE file_time {condition})")
+    return statement
+
+
+def _report_diff(report: str, statement: str, npi: str, fields: dict[str, str]) -> str:
+    """Groups of one report that differ; ``fields`` gives each column's condition for being different."""
+    earlier, later = _delivered(statement, "< TIMESTAMP '2024-10-01'"), _delivered(statement, ">= TIMESTAMP '2024-04-01'")
+    keys = "o.ndc = n.ndc" + (" AND o.npi = n.npi" if npi != "NULL" else "")
+    changed = ", ".join(f"CASE WHEN {condition} THEN '{name}' END" for name, condition in fields.items())
+    return f"""
+SELECT '{report}' AS report, {npi} AS npi, coalesce(o.ndc, n.ndc) AS ndc,
+       CASE WHEN n.ndc IS NULL THEN 'removed' WHEN o.ndc IS NULL THEN 'added' ELSE 'changed' END AS change,
+       CASE WHEN n.ndc IS NULL OR o.ndc IS NULL THEN []::VARCHAR[]
+            ELSE list_filter([{changed}], lambda x: x IS NOT NULL) END AS fields
+FROM ({earlier}) o FULL OUTER JOIN ({later}) n ON {keys}
+"""
+
+
+def _other_number(name: str) -> str:
+    far = f"abs(o.{name} - n.{name}) > 1e-9 * greatest(abs(o.{name}), abs(n.{name}))"
+    return f"coalesce({far}, o.{name} IS DISTINCT FROM n.{name})"
+
+
+REPORT_FILE_DIFF_SQL = f"""
+SELECT * FROM (
+{_report_diff("metrics_by_npi_ndc", PHARMACY_DRUG_METRICS_SQL, "coalesce(o.npi, n.npi)", {
+    "fills": "o.fills <> n.fills", "reverted": "o.reverted <> n.reverted",
+    "avg_price": _other_number("avg_price"), "total_price": _other_number("total_price")})}
+UNION ALL {_report_diff("top2_chains_by_ndc", CHEAPEST_CHAINS_SQL, "NULL", {"chain": "o.chain IS DISTINCT FROM n.chain"})}
+UNION ALL {_report_diff("most_common_quantities_by_ndc", COMMON_QUANTITIES_SQL, "NULL", {
+    "most_prescribed_quantity": "o.most_prescribed_quantity IS DISTINCT FROM n.most_prescribed_quantity"})}
+) WHERE change <> 'changed' OR len(fields) > 0
+"""

@@ -53,6 +53,11 @@ PAIRS = [
     ("ingest_claim_files_incremental", "INGEST_CLAIM_FILES_INCREMENTAL_SQL"),
     ("merge_late_reverts", "MERGE_LATE_REVERTS_SQL"),
     ("refresh_pharmacy_dimension", "REFRESH_PHARMACY_DIMENSION_SQL"),
+    ("withdraw_claim_files", "WITHDRAW_CLAIM_FILES_SQL"),
+    ("claim_history", "CLAIM_HISTORY_SQL"),
+    ("report_file_diff", "REPORT_FILE_DIFF_SQL"),
+    ("fill_month_development", "FILL_MONTH_DEVELOPMENT_SQL"),
+    ("pharmacy_statements", "PHARMACY_STATEMENTS_SQL"),
 ]
 
 
