@@ -83,19 +83,10 @@ def fold_name(name: str | None) -> str | None:
 
 
 def _fold_names_udf():
-    """A pandas UDF folding an Arrow batch of names.
-
-    Built in a closure so that its code travels with the task and executors need nothing but
-    the Python standard library.
-    """
+    """A pandas UDF that applies ``fold_name`` to an Arrow batch of names."""
 
     def fold_batch(names: pd.Series) -> pd.Series:
-        def fold(name):
-            if name is None:
-                return None
-            return re.sub(r"\s+", " ", unicodedata.normalize("NFKC", name).casefold()).strip()
-
-        return names.map(fold)
+        return names.map(fold_name)
 
     return F.pandas_udf(fold_batch, StringType())
 

@@ -59,12 +59,6 @@ def _claim_reason(quantity: Column, price: Column, ts_ok: Column) -> Column:
     )
 
 
-def claim_validity(raw: DataFrame) -> DataFrame:
-    """Raw claim rows with one boolean column ``valid`` (the clean_claims rule)."""
-    _, _, _, valid = _claim_fields()
-    return _parsed_claims(raw).select(*[F.col(c) for c in raw.columns], valid.alias("valid"))
-
-
 def revert_validity(raw: DataFrame) -> DataFrame:
     """Raw revert rows with one boolean column ``valid`` (the clean_reverts rule)."""
     _, valid, _ = _revert_fields()
@@ -183,7 +177,6 @@ __all__ = [
     "BAD_TIMESTAMP",
     "annotate_claims",
     "annotate_reverts",
-    "claim_validity",
     "revert_validity",
     "clean_claims",
     "clean_reverts",

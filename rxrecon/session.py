@@ -71,12 +71,3 @@ def stored(df: DataFrame) -> DataFrame:
     """
     checkpoint_root(df.sparkSession)
     return df.checkpoint()
-
-
-def local_path(path: str) -> str:
-    """Strip a ``file:`` scheme so that a local path can be used by Python file APIs."""
-    if path.startswith("file://"):
-        return path[len("file://"):]
-    if path.startswith("file:"):
-        return path[len("file:"):]
-    return os.fspath(path)

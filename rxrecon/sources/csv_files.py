@@ -8,8 +8,8 @@ are combined with a union. Only the small (file, header) list reaches the driver
 
 Header names compare case-insensitively; the id column is ``id``, else ``npi``; the chain column
 is ``chain``; other columns are ignored. A file without them fails the job, naming it. Empty
-fields give null and values are not trimmed. A byte-order mark and empty lines before the header are
-ignored; files without any text are skipped.
+fields give null and values are not trimmed; nor are names, so a header of blanks or `` id`` fails as well. A byte-order
+mark and empty lines before the header are ignored; files without any text are skipped.
 """
 
 from __future__ import annotations
@@ -23,9 +23,6 @@ from pyspark.sql.types import StringType, StructField, StructType
 
 from rxrecon.sources.paths import file_name, readable
 
-# The first line with any text, after a byte-order mark and empty lines.
-FIRST_LINE = r"^\x{FEFF}?\s*([^\r\n]*)"
-
 PHARMACY_FILE_SCHEMA = StructType(
     [StructField("file_name", StringType(), True), StructField("id", StringType(), True), StructField("chain", StringType(), True)]
 )
@@ -44,16 +41,22 @@ def header_columns(path: str, header_line: str) -> tuple[int, int, int]:
 def scan_pharmacy_files(spark: SparkSession, root: str, folder: str = "pharmacies") -> DataFrame:
     """Rows of the ``*.csv`` files in ``root/folder`` as (file_name, id, chain)."""
     base = f"{root.rstrip('/')}/{folder}"
-    texts = spark.read.option("pathGlobFilter", "*.csv").text(base, wholetext=True)
+    # Each file's first line that is not empty. Lines are combined where they are read, so no file is held whole.
+    lines = spark.read.option("pathGlobFilter", "*.csv").text(base).select(
+        F.col("_metadata.file_path").alias("path"),
+        F.regexp_replace("value", r"^\x{FEFF}", "").alias("line"),
+        F.struct(F.col("_metadata.file_block_start"), F.monotonically_increasing_id()).alias("place"),
+    )
     headers = (
-        texts.select(F.col("_metadata.file_path").alias("path"), F.regexp_extract("value", FIRST_LINE, 1).alias("header"))
-        .filter(F.length("header") > 0)
+        lines.where("line <> ''")
+        .groupBy("path")
+        .agg(F.min_by("line", "place").alias("header"), F.bool_or(F.col("line").rlike(r"\S")).alias("has_text"))
+        .where("has_text")
         .collect()
     )
     groups: dict[tuple[int, int, int], list[str]] = {}
     for row in headers:
-        header = row["header"].rstrip("\r")
-        groups.setdefault(header_columns(row["path"], header), []).append(readable(row["path"]))
+        groups.setdefault(header_columns(row["path"], row["header"]), []).append(readable(row["path"]))
     parts = []
     for (id_pos, chain_pos, width), paths in groups.items():
         schema = StructType([StructField(f"c{i}", StringType(), True) for i in range(width)])

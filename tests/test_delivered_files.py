@@ -14,7 +14,7 @@ from rxrecon.operators.reports import pharmacy_drug_metrics, pharmacy_drug_metri
 from rxrecon.plans.incremental import ClaimFileLoader
 from rxrecon.sources import sinks
 from rxrecon.sources.csv_files import scan_pharmacy_files
-from rxrecon.sources.json_files import scan_event_files
+from rxrecon.sources.json_files import load_damaged_lines, scan_damaged_lines, scan_event_files
 from rxrecon.streaming import jobs, sources
 
 
@@ -28,6 +28,73 @@ def test_csv_files_with_empty_first_line_mark_and_spaces(spark, tmp_path):
     assert rows == {("pharmacies/late line.csv", "1", "a"), ("pharmacies/mark+1.csv", "2", "b")}
 
 
+@pytest.mark.parametrize("text", ["  \nid,chain\n1,a\n", " id,chain\n1,a\n"])
+def test_a_header_is_taken_as_it_is(spark, tmp_path, text):
+    (tmp_path / "pharmacies").mkdir()
+    (tmp_path / "pharmacies" / "spaced.csv").write_text(text, encoding="utf-8")
+    with pytest.raises(ValueError, match="spaced.csv"):
+        scan_pharmacy_files(spark, str(tmp_path))
+
+
+# Lines made up to be easy to misread: (line, id and q as text), None if it is no JSON object.
+LINES = [
+    ('{"id":"a","q":3.0e1}', ("a", "3.0e1")),
+    (' {"q": NaN, "id":1E5, "note":{"id":"no"}} \r', ("1E5", "NaN")),
+    ('{"id":"\\ud800x","q":-Infinity}', ("?x", "-Infinity")),
+    ('{"id":"a\u2028b\u0085","q":""}', ("a\u2028b\u0085", "")),
+    ('{"ID":"a","q":null}', (None, None)),
+    ('{"id":true,"id":"last","q":1.10}', ("last", "1.10")),
+    ("{}", (None, None)),
+    ('{"id":{"b": [1, 2.50 ,"z"]},"q":[1 , 2]}', ('{"b":[1,2.50,"z"]}', "[1,2]")),
+    ('{"id":"[text","q":"INF"}', ("[text", "INF")),
+    ('{"id":"x"}{"id":"y"}', None),
+    ('{"id":"x"} more', None),
+    ('{"id":"x"}] more', None),
+    ('{"id":"x"},{"id":"y"}', None),
+    ("{'id':'x'}", None),
+    ('{"id":+INF}', None),
+    ('{"id":007}', None),
+    ('{"id": "0', None),
+    ("7", None),
+    ('[{"id":"x"}]', None),
+]
+
+
+def test_each_line_reads_the_same_alone_and_among_others(spark, tmp_path):
+    """Alone, a line decides which decoder reads its file; among others, the array line sends all to the same one."""
+    (tmp_path / "claims").mkdir()
+    for i, (line, _) in enumerate(LINES):
+        (tmp_path / "claims" / f"{i:02}.json").write_bytes(f"\n{line}\n  \n".encode())
+    (tmp_path / "claims" / "all.json").write_bytes("\n".join(line for line, _ in LINES).encode())
+    scanned = scan_damaged_lines(spark, str(tmp_path), "claims", ["id", "q"])
+    records, quarantine = load_damaged_lines(scanned, str(tmp_path / "table"))
+    good = [(f"{i:02}", values) for i, (_, values) in enumerate(LINES) if values]
+    found = [(r.file_name[7:-5], (r.id, r.q)) for r in records.collect()]
+    assert len(found) == 2 * len(good) and set(found) == {*good, *(("all", v) for _, v in good)}
+    bad = [(f"{i:02}", line) for i, (line, values) in enumerate(LINES) if not values]
+    assert {(r.file_name[7:-5], r.line) for r in quarantine.collect()} == {*bad, *(("all", line) for _, line in bad)}
+
+
+@pytest.mark.parametrize("i", [i for i, (_, values) in enumerate(LINES) if not values and i < len(LINES) - 2])
+def test_text_that_is_no_json_fails_the_scan_by_name(spark, tmp_path, i):
+    (tmp_path / "claims").mkdir()
+    (tmp_path / "claims" / "cut off.json").write_text('{"id":"a"}\n' + LINES[i][0], encoding="utf-8")
+    with pytest.raises(Exception, match="cut off.json"):
+        scan_event_files(spark, str(tmp_path), "claims", ["id"]).collect()
+
+
+def test_plain_lines_are_split_across_tasks(spark, tmp_path):
+    (tmp_path / "claims").mkdir()
+    (tmp_path / "claims" / "large.json").write_text("".join(f'{{"id":{i}.0}}\n' for i in range(60_000)), encoding="utf-8")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "200k")
+    try:
+        scanned = scan_event_files(spark, str(tmp_path), "claims", ["id"])
+        assert scanned.rdd.getNumPartitions() > 3
+        assert {r.id for r in scanned.collect()} == {f"{i}.0" for i in range(60_000)}
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+
+
 def test_json_text_with_line_separators_and_file_names_with_spaces(spark, tmp_path):
     folder = tmp_path / "claims"
     folder.mkdir()
