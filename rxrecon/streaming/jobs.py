@@ -8,13 +8,16 @@ after a restart overwrites its own output instead of adding to it.
 
 Exactness. The running metrics and cheapest-chain reports are recomputed per micro-batch
 for the groups the batch touches only (new claims, and claims a new revert cancels), from the
-stored claims and revert ids. Sums are therefore taken over exactly the current active rows
-instead of being adjusted by retractions, which would leave float residue.
+stored claims. Sums are therefore taken over exactly the current active rows
+instead of being adjusted by retractions, which would leave float residue. Claims and reports are stored in
+buckets by drug, and a batch reads and rewrites only those of its own drugs.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -30,6 +33,36 @@ def _start(df: DataFrame, path: str, checkpoint: str, available_now: bool, mode:
     return writer.start()
 
 
+@contextmanager
+def _state_on_disk(spark: SparkSession) -> Iterator[None]:
+    """Streams started in this context keep their state in RocksDB, so it may outgrow the executors' memory."""
+    key = "spark.sql.streaming.stateStore.providerClass"
+    before = spark.conf.get(key)
+    spark.conf.set(key, "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider")
+    try:
+        yield
+    finally:
+        spark.conf.set(key, before)
+
+
+def _start_batches(rows: DataFrame, store: Callable[[DataFrame, int], None], checkpoint: str, available_now: bool) -> StreamingQuery:
+    writer = rows.writeStream.foreachBatch(store).option("checkpointLocation", checkpoint)
+    return (writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")).start()
+
+
+def _write_batch(df: DataFrame, path: str, batch_id: int, *buckets: str) -> None:
+    """Store ``df`` as the batch's part of a table; a batch that is replayed overwrites its own."""
+    made = df.withColumn("batch_id", F.lit(batch_id))
+    made.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*buckets, "batch_id").parquet(path)
+
+
+def _read_table(spark: SparkSession, path: str) -> DataFrame | None:
+    try:
+        return spark.read.parquet(path)
+    except AnalysisException:
+        return None
+
+
 def await_all(queries: list[StreamingQuery]) -> None:
     """Wait until every query has stopped (available-now queries stop when the input is drained)."""
     for query in queries:
@@ -48,17 +81,6 @@ def clean_claims_stream(
     ]
 
 
-def _sums_stream(rows: DataFrame, keys: list[str], sums: list[Column], path: str, checkpoint: str, available_now: bool) -> StreamingQuery:
-    """Store each micro-batch's ``sums`` by ``keys``; a batch that is replayed overwrites its own."""
-
-    def store(batch: DataFrame, batch_id: int) -> None:
-        made = batch.groupBy(*keys).agg(*sums).withColumn("batch_id", F.lit(batch_id))
-        made.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("batch_id").parquet(path)
-
-    writer = rows.writeStream.foreachBatch(store).option("checkpointLocation", checkpoint)
-    return (writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")).start()
-
-
 def file_quality_stream(claims: DataFrame, out_path: str, checkpoint_dir: str, available_now: bool = True) -> StreamingQuery:
     """Count the rows of each delivered claim file as they land; ``file_quality`` reads the counts.
 
@@ -66,8 +88,12 @@ def file_quality_stream(claims: DataFrame, out_path: str, checkpoint_dir: str, a
     added up when read. No row is ever too late.
     """
     valid = F.count(F.when(F.col("reason").isNull(), F.lit(1)))
-    sums = [F.count(F.lit(1)).alias("rows"), valid.alias("valid")]
-    return _sums_stream(cleaning.annotate_claims(claims), ["file_name", "file_time"], sums, out_path, checkpoint_dir, available_now)
+
+    def store(batch: DataFrame, batch_id: int) -> None:
+        counts = batch.groupBy("file_name", "file_time").agg(F.count(F.lit(1)).alias("rows"), valid.alias("valid"))
+        _write_batch(counts, out_path, batch_id)
+
+    return _start_batches(cleaning.annotate_claims(claims), store, checkpoint_dir, available_now)
 
 
 def file_quality(spark: SparkSession, path: str) -> DataFrame:
@@ -84,26 +110,62 @@ def daily_fills_on_time_stream(
     close_after_days: int = 3,
     available_now: bool = True,
 ) -> StreamingQuery:
-    """Add up fills and revenue per day and drug from files that landed before the day closed.
+    """Emit each day's fills and revenue per drug once the day closes, from files that landed before.
 
-    A day closes ``close_after_days`` days after it ends. Whether a row is on time depends on its file's landing
-    time alone, not on the order in which parts are read. ``daily_fills`` reads the sums.
+    A day closes ``close_after_days`` days after it ends, as told by the landing times of the files read so far. Whether a row is on time
+    depends on its own file's landing time alone: if such a file is read after the day was emitted, the day is emitted again.
+    Call ``close_open_days`` at the end of the stream; ``daily_fills`` reads what was emitted.
     """
+    spark, path = claims.sparkSession, out_path.rstrip("/")
     kept = reconcile.attach_chain(cleaning.valid_claims_with(claims, "file_time"), pharmacies)
-    closes = F.date_add(F.to_date(F.substring("timestamp", 1, 10)), close_after_days + 1)
-    rows = kept.select(F.date_add(closes, -close_after_days - 1).alias("day"), "ndc", "price", "file_time", closes.alias("closes"))
-    on_time = rows.filter(F.col("file_time") < F.col("closes").cast("timestamp_ntz"))
-    sums = [F.count(F.lit(1)).alias("fills"), F.sum("price").alias("revenue")]
-    return _sums_stream(on_time, ["day", "ndc", "closes"], sums, out_path, checkpoint_dir, available_now)
+    day = F.to_date(F.substring("timestamp", 1, 10))
+    rows = kept.select(day.alias("day"), "ndc", "price", "file_time", F.date_add(day, close_after_days + 1).alias("closes"))
 
+    def store(batch: DataFrame, batch_id: int) -> None:
+        batch = batch.persist()
+        on_time = batch.where(F.col("file_time") < F.col("closes").cast("timestamp_ntz"))
+        sums = on_time.groupBy("day", "ndc", "closes").agg(F.count(F.lit(1)).alias("fills"), F.sum("price").alias("revenue"))
+        _write_batch(sums, f"{path}/sums", batch_id)
+        before = _read_table(spark, f"{path}/clock")
+        then = None if before is None else before.where(F.col("batch_id") < batch_id).agg(F.max("time")).first()[0]
+        now = max((t for t in (then, batch.agg(F.max("file_time")).first()[0]) if t), default=None)
+        _write_batch(spark.createDataFrame([(now,)], "time timestamp_ntz"), f"{path}/clock", batch_id)
+        if now:
+            closed = F.col("closes").cast("timestamp_ntz") <= F.lit(now).cast("timestamp_ntz")
+            newly = closed if then is None else closed & (F.col("closes").cast("timestamp_ntz") > F.lit(then).cast("timestamp_ntz"))
+            touched = on_time.where(closed).select("day", "ndc").distinct().withColumn("_touched", F.lit(True))
+            stored = _read_table(spark, f"{path}/sums")
+            if stored is not None:
+                due = stored.where(F.col("batch_id") <= batch_id).join(touched, ["day", "ndc"], "left").where(newly | F.col("_touched"))
+                _write_batch(_day_totals(due), f"{path}/emitted", 2 * batch_id)
+        batch.unpersist()
+
+    return _start_batches(rows, store, checkpoint_dir, available_now)
 
-def daily_fills(spark: SparkSession, path: str, closed_by: dt.date | None = None) -> DataFrame:
-    """(day, ndc, fills, revenue) of the days closed by a date, or of all days once the stream has ended."""
-    sums = spark.read.parquet(path)
-    sums = sums if closed_by is None else sums.where(F.col("closes") <= F.lit(closed_by))
+
+def _day_totals(sums: DataFrame) -> DataFrame:
     return sums.groupBy("day", "ndc").agg(F.sum("fills").alias("fills"), F.sum("revenue").alias("revenue"))
 
 
+def close_open_days(spark: SparkSession, path: str) -> None:
+    """Emit the days that are still open once the stream has ended. If it goes on later, they are emitted again when they close."""
+    sums, clock = (_read_table(spark, f"{path.rstrip('/')}/{name}") for name in ("sums", "clock"))
+    if sums is None:
+        return
+    now, last = clock.agg(F.max("time"), F.max("batch_id")).first()
+    still_open = sums.where(F.col("closes").cast("timestamp_ntz") > F.lit(now).cast("timestamp_ntz"))
+    _write_batch(_day_totals(still_open), f"{path.rstrip('/')}/emitted", 2 * last + 1)
+
+
+def daily_fills(spark: SparkSession, path: str) -> DataFrame:
+    """(day, ndc, fills, revenue) of the days emitted so far, as last emitted."""
+    emitted = _read_table(spark, f"{path.rstrip('/')}/emitted")
+    if emitted is None:
+        return spark.createDataFrame([], "day date, ndc string, fills long, revenue double")
+    latest = emitted.groupBy("day", "ndc").agg(F.max_by(F.struct("fills", "revenue"), "batch_id").alias("_last"))
+    return latest.select("day", "ndc", "_last.*")
+
+
 def revert_matching_stream(
     claims: DataFrame, reverts: DataFrame, pharmacies: DataFrame, out_path: str, checkpoint_dir: str, available_now: bool = True
 ) -> StreamingQuery:
@@ -111,7 +173,7 @@ def revert_matching_stream(
 
     A stream-stream inner join with no watermark: both sides stay in state, so a revert
     waits for its claim and a claim for its reverts, and each pair is emitted exactly once.
-    Claims are reduced to distinct (claim_id, npi, chain) triples by streaming deduplication.
+    Claims are reduced to distinct (claim_id, npi, chain) triples by streaming deduplication. The state is kept on disk.
     """
     triples = (
         reconcile.attach_chain(cleaning.clean_claims(claims), pharmacies)
@@ -120,65 +182,64 @@ def revert_matching_stream(
     )
     valid = cleaning.clean_reverts(reverts)
     matched = valid.join(triples, "claim_id", "inner").select("id", "claim_id", "timestamp", "npi", "chain")
-    return _start(matched, out_path, checkpoint_dir, available_now)
+    with _state_on_disk(claims.sparkSession):
+        return _start(matched, out_path, checkpoint_dir, available_now)
 
 
 STORED_CLAIM_COLUMNS = ["claim_id", "ndc", "npi", "chain", "price", "unit_price"]
+BUCKETS = 64
+
+
+def _bucket(column: str) -> Column:
+    return F.pmod(F.xxhash64(column), F.lit(BUCKETS)).cast("int")
 
 
-class _BatchStore:
-    """Claims (the columns the reports read) and revert ids stored per micro-batch id, plus
-    committed report snapshots."""
+def _buckets_of(df: DataFrame, column: str) -> list[int]:
+    """The buckets of the values in ``column``; at most BUCKETS numbers."""
+    return [r[0] for r in df.select(_bucket(column)).distinct().collect()]
+
+
+class _BucketStore:
+    """What a running report is made from, and the report itself, in buckets.
+
+    Claims, the ids of those that are reverted and the report lie in buckets by drug. To find each other, whichever comes first, claim
+    and revert ids also lie in buckets by id. A report's bucket has a version per batch that changed it; the
+    list of commits names the current one.
+    """
 
     def __init__(self, spark: SparkSession, base: str):
         self.spark = spark
         self.base = base.rstrip("/")
 
-    def _write(self, df: DataFrame, name: str, batch_id: int) -> None:
-        (
-            df.withColumn("batch_id", F.lit(batch_id))
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("batch_id")
-            .parquet(f"{self.base}/{name}")
-        )
-
-    def _read(self, name: str, batch_id: int, schema: str) -> DataFrame:
-        try:
-            df = self.spark.read.parquet(f"{self.base}/{name}")
-        except AnalysisException:
-            return self.spark.createDataFrame([], schema)
-        return df.filter(F.col("batch_id") <= batch_id).drop("batch_id")
-
-    def add(self, batch_id: int, claims: DataFrame, revert_ids: DataFrame) -> None:
-        self._write(claims.select(*STORED_CLAIM_COLUMNS), "claims", batch_id)
-        self._write(revert_ids, "revert_ids", batch_id)
-
-    def claims(self, batch_id: int) -> DataFrame:
-        return self._read(
-            "claims",
-            batch_id,
-            "claim_id string, ndc string, npi string, chain string, price double, unit_price double",
-        )
-
-    def revert_ids(self, batch_id: int) -> DataFrame:
-        return self._read("revert_ids", batch_id, "claim_id string")
-
-    def snapshot(self, name: str, before: int) -> DataFrame | None:
-        """The latest committed snapshot of report ``name`` from a batch before ``before``."""
-        try:
-            commits = self.spark.read.parquet(f"{self.base}/{name}_commits")
-        except AnalysisException:
+    def add(self, name: str, rows: DataFrame, key: str, batch_id: int) -> None:
+        _write_batch(rows.withColumn("bucket", _bucket(key)).repartition("bucket"), f"{self.base}/{name}", batch_id, "bucket")
+
+    def read(self, name: str, buckets: list[int], batch_id: int, like: DataFrame) -> DataFrame:
+        """The rows that batches up to ``batch_id`` stored in these buckets; other buckets' files are not opened."""
+        found = _read_table(self.spark, f"{self.base}/{name}")
+        if found is None:
+            return self.spark.createDataFrame([], like.schema)
+        return found.where(F.col("bucket").isin(buckets) & (F.col("batch_id") <= batch_id)).select(*like.columns)
+
+    def publish(self, name: str, batch_id: int, buckets: list[int], report: DataFrame) -> None:
+        """Make ``report`` the new version of these buckets."""
+        path = f"{self.base}/{name}/v={batch_id}"
+        report.withColumn("bucket", _bucket("ndc")).repartition("bucket").write.mode("overwrite").partitionBy("bucket").parquet(path)
+        filled = {r[0] for r in self.spark.read.schema(f"bucket int, {report.schema.toDDL()}").parquet(path).select("bucket").distinct().collect()}
+        commits = [(batch_id, b, b in filled) for b in buckets]
+        done = self.spark.createDataFrame(commits, "batch_id long, bucket int, filled boolean").coalesce(1)
+        done.write.mode("append").parquet(f"{self.base}/{name}_commits")
+
+    def report(self, name: str, before: int = 1 << 62, buckets: list[int] | None = None) -> DataFrame | None:
+        """The report (of these buckets) as committed by batches before ``before``; None if there is nothing yet."""
+        commits = _read_table(self.spark, f"{self.base}/{name}_commits")
+        if commits is None:
             return None
-        last = commits.filter(F.col("batch_id") < before).agg(F.max("batch_id")).collect()[0][0]
-        return None if last is None else self.spark.read.parquet(f"{self.base}/{name}/v={last}")
-
-    def publish(self, name: str, batch_id: int, report: DataFrame) -> None:
-        report.write.mode("overwrite").parquet(f"{self.base}/{name}/v={batch_id}")
-        self.spark.createDataFrame([(batch_id,)], "batch_id long").write.mode("append").parquet(f"{self.base}/{name}_commits")
-
-    def latest(self, name: str) -> DataFrame | None:
-        return self.snapshot(name, before=1 << 62)
+        wanted = commits.where(F.col("batch_id") < before)
+        wanted = wanted if buckets is None else wanted.where(F.col("bucket").isin(buckets))
+        current = wanted.groupBy("bucket").agg(F.max_by(F.struct("batch_id", "filled"), "batch_id").alias("last")).select("bucket", "last.*").collect()
+        paths = [f"{self.base}/{name}/v={r.batch_id}/bucket={r.bucket}" for r in current if r.filled]
+        return self.spark.read.parquet(*paths) if paths else None
 
 
 def _tagged_union(claims: DataFrame, reverts: DataFrame) -> DataFrame:
@@ -211,8 +272,7 @@ def _affected_report_stream(
     build_report,
     available_now: bool,
 ) -> StreamingQuery:
-    spark = claims.sparkSession
-    store = _BatchStore(spark, state_dir)
+    store = _BucketStore(claims.sparkSession, state_dir)
     raw_claim_cols = [c for c in claims.columns]
     raw_revert_cols = ["id", "claim_id", "timestamp", "file_name", "file_time"]
 
@@ -220,25 +280,33 @@ def _affected_report_stream(
         batch = batch.persist()
         new_claims = reconcile.attach_chain(
             cleaning.clean_claims(batch.filter(F.col("_kind") == "claim").select(*raw_claim_cols)), pharmacies
-        )
-        new_revert_ids = reconcile.revert_ids(
+        ).select(*STORED_CLAIM_COLUMNS).persist()
+        new_reverts = reconcile.revert_ids(
             cleaning.clean_reverts(batch.filter(F.col("_kind") == "revert").select(*raw_revert_cols))
-        )
-        store.add(batch_id, new_claims, new_revert_ids)
-        all_claims = store.claims(batch_id)
-        hit = all_claims.join(new_revert_ids, "claim_id", "left_semi")
-        affected = new_claims.select(*keys).unionByName(hit.select(*keys)).distinct()
-        touched = all_claims.join(affected, keys, "left_semi")
-        fresh = build_report(reconcile.flag_reverted(touched, store.revert_ids(batch_id)))
-        previous = store.snapshot(report_name, before=batch_id)
-        report = fresh if previous is None else previous.join(affected, keys, "left_anti").unionByName(fresh)
-        store.publish(report_name, batch_id, report)
-        batch.unpersist()
-
-    union = _tagged_union(claims, reverts)
-    writer = union.writeStream.foreachBatch(process).option("checkpointLocation", checkpoint_dir)
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
-    return writer.start()
+        ).persist()
+        places = new_claims.select("claim_id", "npi", "ndc").distinct()
+        store.add("claims", new_claims, "ndc", batch_id)
+        store.add("claim_ids", places, "claim_id", batch_id)
+        store.add("revert_ids", new_reverts, "claim_id", batch_id)
+
+        # Claims that this batch's reverts cancel, and claims of this batch that are cancelled already.
+        known = store.read("claim_ids", _buckets_of(new_reverts, "claim_id"), batch_id, places)
+        waiting = store.read("revert_ids", _buckets_of(new_claims, "claim_id"), batch_id, new_reverts)
+        hit = known.join(new_reverts, "claim_id", "left_semi").unionByName(places.join(waiting, "claim_id", "left_semi")).distinct().persist()
+        store.add("reverted", hit, "ndc", batch_id)
+
+        affected = new_claims.select(*keys).unionByName(hit.select(*keys)).distinct().persist()
+        buckets = _buckets_of(affected, "ndc")
+        if buckets:
+            touched = store.read("claims", buckets, batch_id, new_claims).join(affected, keys, "left_semi")
+            fresh = build_report(reconcile.flag_reverted(touched, store.read("reverted", buckets, batch_id, hit)))
+            previous = store.report(report_name, before=batch_id, buckets=buckets)
+            report = fresh if previous is None else previous.join(affected, keys, "left_anti").unionByName(fresh)
+            store.publish(report_name, batch_id, buckets, report)
+        for stored in (batch, new_claims, new_reverts, hit, affected):
+            stored.unpersist()
+
+    return _start_batches(_tagged_union(claims, reverts), process, checkpoint_dir, available_now)
 
 
 def pharmacy_drug_metrics_stream(
@@ -262,5 +330,5 @@ def cheapest_chains_stream(
 
 
 def latest_report(spark: SparkSession, state_dir: str, name: str) -> DataFrame | None:
-    """The last published snapshot of a report kept by a ``foreachBatch`` job."""
-    return _BatchStore(spark, state_dir).latest(name)
+    """A report kept by a ``foreachBatch`` job, as last published; None if no batch had a row for it."""
+    return _BucketStore(spark, state_dir).report(name)

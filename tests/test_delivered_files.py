@@ -171,5 +171,6 @@ def test_streams_count_a_delivery_in_several_parts(spark, tmp_path):
         jobs.daily_fills_on_time_stream(sources.claim_stream(spark, landing), pharmacies, fills, str(tmp_path / "c2")),
     ])
     assert [(r.rows, r.valid, r.rejected) for r in jobs.file_quality(spark, quality).collect()] == [(4, 4, 0)]
+    assert jobs.daily_fills(spark, fills).count() == 0  # the day is still open
+    jobs.close_open_days(spark, fills)
     assert [tuple(r) for r in jobs.daily_fills(spark, fills).collect()] == [(dt.date(2024, 1, 1), "1", 4, 12.0)]
-    assert jobs.daily_fills(spark, fills, closed_by=dt.date(2024, 1, 4)).count() == 0
