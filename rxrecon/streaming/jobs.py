@@ -187,32 +187,32 @@ def revert_matching_stream(
 
 
 STORED_CLAIM_COLUMNS = ["claim_id", "ndc", "npi", "chain", "price", "unit_price"]
+# Buckets of a running report's store. Each batch writes a file per bucket it touches, so small tables want fewer.
 BUCKETS = 64
 
 
-def _bucket(column: str) -> Column:
-    return F.pmod(F.xxhash64(column), F.lit(BUCKETS)).cast("int")
-
-
-def _buckets_of(df: DataFrame, column: str) -> list[int]:
-    """The buckets of the values in ``column``; at most BUCKETS numbers."""
-    return [r[0] for r in df.select(_bucket(column)).distinct().collect()]
-
-
 class _BucketStore:
     """What a running report is made from, and the report itself, in buckets.
 
     Claims, the ids of those that are reverted and the report lie in buckets by drug. To find each other, whichever comes first, claim
     and revert ids also lie in buckets by id. A report's bucket has a version per batch that changed it; the
-    list of commits names the current one.
+    list of commits names the current one. The number of buckets must stay the same for as long as the store lives.
     """
 
-    def __init__(self, spark: SparkSession, base: str):
+    def __init__(self, spark: SparkSession, base: str, buckets: int = BUCKETS):
         self.spark = spark
         self.base = base.rstrip("/")
+        self.buckets = buckets
+
+    def _bucket(self, column: str) -> Column:
+        return F.pmod(F.xxhash64(column), F.lit(self.buckets)).cast("int")
+
+    def buckets_of(self, df: DataFrame, column: str) -> list[int]:
+        """The buckets of the values in ``column``."""
+        return [r[0] for r in df.select(self._bucket(column)).distinct().collect()]
 
     def add(self, name: str, rows: DataFrame, key: str, batch_id: int) -> None:
-        _write_batch(rows.withColumn("bucket", _bucket(key)).repartition("bucket"), f"{self.base}/{name}", batch_id, "bucket")
+        _write_batch(rows.withColumn("bucket", self._bucket(key)).repartition("bucket"), f"{self.base}/{name}", batch_id, "bucket")
 
     def read(self, name: str, buckets: list[int], batch_id: int, like: DataFrame) -> DataFrame:
         """The rows that batches up to ``batch_id`` stored in these buckets; other buckets' files are not opened."""
@@ -224,7 +224,7 @@ class _BucketStore:
     def publish(self, name: str, batch_id: int, buckets: list[int], report: DataFrame) -> None:
         """Make ``report`` the new version of these buckets."""
         path = f"{self.base}/{name}/v={batch_id}"
-        report.withColumn("bucket", _bucket("ndc")).repartition("bucket").write.mode("overwrite").partitionBy("bucket").parquet(path)
+        report.withColumn("bucket", self._bucket("ndc")).repartition("bucket").write.mode("overwrite").partitionBy("bucket").parquet(path)
         filled = {r[0] for r in self.spark.read.schema(f"bucket int, {report.schema.toDDL()}").parquet(path).select("bucket").distinct().collect()}
         commits = [(batch_id, b, b in filled) for b in buckets]
         done = self.spark.createDataFrame(commits, "batch_id long, bucket int, filled boolean").coalesce(1)
@@ -271,8 +271,9 @@ def _affected_report_stream(
     keys: list[str],
     build_report,
     available_now: bool,
+    buckets: int,
 ) -> StreamingQuery:
-    store = _BucketStore(claims.sparkSession, state_dir)
+    store = _BucketStore(claims.sparkSession, state_dir, buckets)
     raw_claim_cols = [c for c in claims.columns]
     raw_revert_cols = ["id", "claim_id", "timestamp", "file_name", "file_time"]
 
@@ -290,19 +291,19 @@ def _affected_report_stream(
         store.add("revert_ids", new_reverts, "claim_id", batch_id)
 
         # Claims that this batch's reverts cancel, and claims of this batch that are cancelled already.
-        known = store.read("claim_ids", _buckets_of(new_reverts, "claim_id"), batch_id, places)
-        waiting = store.read("revert_ids", _buckets_of(new_claims, "claim_id"), batch_id, new_reverts)
+        known = store.read("claim_ids", store.buckets_of(new_reverts, "claim_id"), batch_id, places)
+        waiting = store.read("revert_ids", store.buckets_of(new_claims, "claim_id"), batch_id, new_reverts)
         hit = known.join(new_reverts, "claim_id", "left_semi").unionByName(places.join(waiting, "claim_id", "left_semi")).distinct().persist()
         store.add("reverted", hit, "ndc", batch_id)
 
         affected = new_claims.select(*keys).unionByName(hit.select(*keys)).distinct().persist()
-        buckets = _buckets_of(affected, "ndc")
-        if buckets:
-            touched = store.read("claims", buckets, batch_id, new_claims).join(affected, keys, "left_semi")
-            fresh = build_report(reconcile.flag_reverted(touched, store.read("reverted", buckets, batch_id, hit)))
-            previous = store.report(report_name, before=batch_id, buckets=buckets)
+        changed = store.buckets_of(affected, "ndc")
+        if changed:
+            touched = store.read("claims", changed, batch_id, new_claims).join(affected, keys, "left_semi")
+            fresh = build_report(reconcile.flag_reverted(touched, store.read("reverted", changed, batch_id, hit)))
+            previous = store.report(report_name, before=batch_id, buckets=changed)
             report = fresh if previous is None else previous.join(affected, keys, "left_anti").unionByName(fresh)
-            store.publish(report_name, batch_id, buckets, report)
+            store.publish(report_name, batch_id, changed, report)
         for stored in (batch, new_claims, new_reverts, hit, affected):
             stored.unpersist()
 
@@ -310,23 +311,37 @@ def _affected_report_stream(
 
 
 def pharmacy_drug_metrics_stream(
-    claims: DataFrame, reverts: DataFrame, pharmacies: DataFrame, state_dir: str, checkpoint_dir: str, available_now: bool = True
+    claims: DataFrame,
+    reverts: DataFrame,
+    pharmacies: DataFrame,
+    state_dir: str,
+    checkpoint_dir: str,
+    available_now: bool = True,
+    buckets: int = BUCKETS,
 ) -> StreamingQuery:
     """Keep the pharmacy and drug metrics current; a revert counts whenever its claim arrives."""
     return _affected_report_stream(
-        claims, reverts, pharmacies, state_dir, checkpoint_dir, "metrics", ["npi", "ndc"], reports.pharmacy_drug_metrics, available_now
+        claims, reverts, pharmacies, state_dir, checkpoint_dir, "metrics", ["npi", "ndc"], reports.pharmacy_drug_metrics, available_now, buckets
     )
 
 
 def cheapest_chains_stream(
-    claims: DataFrame, reverts: DataFrame, pharmacies: DataFrame, state_dir: str, checkpoint_dir: str, available_now: bool = True
+    claims: DataFrame,
+    reverts: DataFrame,
+    pharmacies: DataFrame,
+    state_dir: str,
+    checkpoint_dir: str,
+    available_now: bool = True,
+    buckets: int = BUCKETS,
 ) -> StreamingQuery:
     """Keep the two cheapest chains per drug current; a later revert removes its claim from the means."""
 
     def build(flagged: DataFrame) -> DataFrame:
         return reports.cheapest_chains(reconcile.active_claims(flagged))
 
-    return _affected_report_stream(claims, reverts, pharmacies, state_dir, checkpoint_dir, "cheapest_chains", ["ndc"], build, available_now)
+    return _affected_report_stream(
+        claims, reverts, pharmacies, state_dir, checkpoint_dir, "cheapest_chains", ["ndc"], build, available_now, buckets
+    )
 
 
 def latest_report(spark: SparkSession, state_dir: str, name: str) -> DataFrame | None:
