@@ -2,103 +2,158 @@
 
 A block that may hold a notice is compressed on its own and then once after each template, given to the
 compressor as a raw dictionary. The template that saves most is the likeliest license; it is
-confirmed by comparing the words that name the license.
+confirmed by comparing the two wordings word by word.
+
+Blocks are of two kinds: passages of license texts and file headers, which start with known words and may be wrapped
+over many lines and comment marks, and single sentences that mention a license.
 """
 
 from __future__ import annotations
 
 import re
+from bisect import bisect_left
 from difflib import SequenceMatcher
 from functools import lru_cache
+from itertools import islice
 
 import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql.types import ArrayType, DoubleType, IntegerType, StringType, StructField, StructType
 
 from rxrecon.llm.frames import map_texts
+from rxrecon.llm.license_texts import NOTICES, OPENINGS, PASSAGES, TELLING, Template
 
-# SPDX name: the words that a notice of the license must hold, and wordings in common use.
-TEMPLATES = {
-    "Apache-2.0": ("apache 2.0", "Licensed under the Apache License, Version 2.0 (the License); you may not use this file except in compliance with the License. Apache License 2.0"),
-    "MIT": ("mit", "Released under the MIT License. Licensed under the MIT License. This project is licensed under the terms of the MIT license."),
-    "BSD-2-Clause": ("bsd 2", "Released under the BSD 2-Clause License. Licensed under the Simplified BSD 2-Clause License."),
-    "BSD-3-Clause": ("bsd 3", "Released under the BSD 3-Clause License. Licensed under the New BSD 3-Clause License."),
-    "GPL-2.0": ("gnu general public 2", "This work is licensed under the GNU General Public License, version 2. This program is free software; you can redistribute it under the terms of the GNU General Public License version 2."),
-    "GPL-3.0": ("gnu general public 3", "This work is licensed under the GNU General Public License, version 3. This program is free software: you can redistribute it under the terms of the GNU General Public License version 3."),
-    "LGPL-3.0": ("gnu lesser general public 3", "This library is licensed under the GNU Lesser General Public License, version 3."),
-    "AGPL-3.0": ("gnu affero general public 3", "This program is licensed under the GNU Affero General Public License, version 3."),
-    "MPL-2.0": ("mozilla public 2.0", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. Licensed under the Mozilla Public License 2.0."),
-    "CC-BY-4.0": ("cc by 4.0", "Licensed under CC BY 4.0. This work is licensed under a Creative Commons Attribution 4.0 International License (CC BY 4.0)."),
-    "CC-BY-SA-4.0": ("cc by sa 4.0", "Licensed under CC BY-SA 4.0. This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License (CC BY-SA 4.0)."),
-    "CC-BY-NC-4.0": ("cc by nc 4.0", "Licensed under CC BY-NC 4.0. This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License (CC BY-NC 4.0)."),
-    "CC-BY-ND-4.0": ("cc by nd 4.0", "Licensed under CC BY-ND 4.0. This work is licensed under a Creative Commons Attribution-NoDerivatives 4.0 International License (CC BY-ND 4.0)."),
-}
-# Every template has this word, so a block without it cannot be a notice of one.
-TRIGGER = re.compile(r"licen[cs]e", re.IGNORECASE)
+# A text without any of these has neither kind of block.
+HINTS = (b"licen", b"permission", b"redistribut", b"source code form", b"unencumbered")
+MENTION = re.compile(r"licen[cs]e", re.IGNORECASE)
+OPENING = re.compile("|".join(r"\b" + r"[\W_]+".join(o.split()) + r"\b" for o in OPENINGS), re.IGNORECASE)
 WORD = re.compile(r"\d+(?:\.\d+)*|[^\W\d_]+")
-# Words that tell licenses apart; one that is missing from the template speaks against it.
-NAMING = {w for name, _ in TEMPLATES.values() for w in name.split()}
 LINE = re.compile(r"[^\n]+")
-SENTENCE = re.compile(r"\S.*?(?:[.!?](?=\s|$)|$)")
-# A template must save this share of the block's compressed size.
+SENTENCE = re.compile(r"\S.*?(?:[.!?](?=\s|$)|$)", re.DOTALL)
+# What may stand before the words of a wrapped line: comment marks and white space.
+MARGIN = " \t\r#*/;%-"
+# A template must save this share of a sentence's compressed size, or of the passage's own.
 LEAST_SAVED = 0.2
+# A passage may lack this share of its template's words, and add as many.
+MOST_CHANGED = 0.2
+
+
+def words_of(text: str, start: int = 0, most: int | None = None) -> list[tuple[str, int, int]]:
+    """(word, start, end) of the words from ``start`` on, at most so many, in lower case; version 3.0 is written as 3."""
+    found = islice(WORD.finditer(text, start), most)
+    return [(re.sub(r"(\.0)+$", "", m[0].lower()), m.start(), m.end()) for m in found]
+
+
+@lru_cache(maxsize=None)
+def _template_words(text: str) -> list[str]:
+    return [w for w, _, _ in words_of(text)]
+
+
+LONGEST = max(len(_template_words(t.text)) for t in PASSAGES)
 
 
 @lru_cache(maxsize=1)
-def _compressors() -> tuple[zstandard.ZstdCompressor, dict[str, zstandard.ZstdCompressor]]:
+def _compressors() -> tuple[zstandard.ZstdCompressor, dict[Template, zstandard.ZstdCompressor]]:
     plain = dict(level=3, write_content_size=False, write_checksum=False, write_dict_id=False)
     raw = zstandard.DICT_TYPE_RAWCONTENT
     return zstandard.ZstdCompressor(**plain), {
-        name: zstandard.ZstdCompressor(dict_data=zstandard.ZstdCompressionDict(text.encode(), dict_type=raw), **plain)
-        for name, (_, text) in TEMPLATES.items()
+        t: zstandard.ZstdCompressor(dict_data=zstandard.ZstdCompressionDict(" ".join(_template_words(t.text)).encode(), dict_type=raw), **plain)
+        for t in NOTICES + PASSAGES
     }
 
 
-def savings(block: str) -> list[tuple[float, str]]:
-    """(share of the compressed size saved, license) of every template, the most first."""
+def savings(words: list[str], templates: list[Template]) -> list[tuple[int, float, Template]]:
+    """(bytes saved, share of the compressed size saved, template), the most first; ties stay in the order of ``templates``."""
     alone, after = _compressors()
-    data = block.encode("utf-8", "replace")
+    data = " ".join(words).encode("utf-8", "replace")
     size = len(alone.compress(data))
-    return sorted(((1 - len(c.compress(data)) / size, name) for name, c in after.items()), key=lambda x: (-x[0], x[1]))
+    saved = ((size - len(after[t].compress(data)), t) for t in templates)
+    return sorted(((n, n / size, t) for n, t in saved), key=lambda x: -x[0])
 
 
-def wording(block: str, name: str) -> tuple[list[str], list[str]]:
-    """Words of the block that its template lacks, and words the license's name needs that the block lacks."""
-    own, template = ([w.lower() for w in WORD.findall(t)] for t in (block, TEMPLATES[name][1]))
-    steps = SequenceMatcher(None, own, template, autojunk=False).get_opcodes()
-    added = [w for kind, start, end, _, _ in steps if kind in ("replace", "delete") for w in own[start:end]]
-    return [w for w in added if w not in template], [w for w in TEMPLATES[name][0].split() if w not in own]
+def sentence_notice(sentence: str) -> dict | None:
+    """The license that a sentence gives notice of: the best saving template that its wording confirms."""
+    own = [w for w, _, _ in words_of(sentence)]
+    for _, share, template in savings(own, NOTICES):
+        if share < LEAST_SAVED:
+            return None
+        known = _template_words(template.text)
+        added = [w for w in own if w not in known]
+        if set(_template_words(template.needs)) <= set(own) and not TELLING.intersection(added):
+            return {"license": template.license, "saved": share, "added": added}
+    return None
 
 
-def notice(block: str) -> dict | None:
-    """The license that ``block`` gives notice of: the best saving template that its wording confirms."""
-    for saved, name in savings(block):
-        if saved < LEAST_SAVED:
+def passage_notice(words: list[tuple[str, int, int]]) -> dict | None:
+    """The license whose passage ``words`` begin with, and where it ends; more text may follow."""
+    own = [w for w, _, _ in words]
+    for saved, share, template in savings(own, PASSAGES):
+        known = _template_words(template.text)
+        if saved < LEAST_SAVED * len(_compressors()[0].compress(" ".join(known).encode())):
             return None
-        added, missing = wording(block, name)
-        if not missing and not NAMING.intersection(added):
-            return {"license": name, "saved": saved, "added": added}
+        near = own[: round((1 + MOST_CHANGED) * len(known)) + 1]
+        same = [m for m in SequenceMatcher(None, near, known, autojunk=False).get_matching_blocks() if m.size]
+        while same and same[-1].size < 3 and same[-1].b + same[-1].size < len(known):
+            same.pop()  # a chance match after the passage's end
+        if not same:
+            continue
+        kept = {i for m in same for i in range(m.a, m.a + m.size)}
+        end = max(kept) + 1
+        added = [w for i, w in enumerate(near[:end]) if i not in kept]
+        shared = {near[i] for i in kept}
+        if (
+            max(len(known) - len(kept), len(added)) <= MOST_CHANGED * len(known)
+            and set(_template_words(template.needs)) <= shared
+            and not TELLING.intersection(added)
+        ):
+            return {"end": words[end - 1][2], "license": template.license, "saved": share, "added": added}
     return None
 
 
+def _sentences(text: str, line: re.Match) -> list[tuple[int, int]]:
+    """Sentences of one line that mention a license; then those that begin on the line before or end on the next."""
+    start, end = line.span()
+    before = text.rfind("\n", 0, max(start - 1, 0)) + 1
+    after = text.find("\n", end + 1)
+    spans = [(start, end), (start, len(text) if after < 0 else after), (before, end)]
+    found = [(a + m.start(), a + m.end()) for a, b in dict.fromkeys(spans) for m in SENTENCE.finditer(text[a:b]) if MENTION.search(m[0])]
+    return [(a, b) for a, b in dict.fromkeys(found) if a < end and b > start]
+
+
+def notices(text: str) -> list[dict]:
+    """All notices of one text in order, none inside another."""
+    found: list[dict] = []
+    end = 0
+    for opening in OPENING.finditer(text):
+        if opening.start() < end:
+            continue
+        if known := passage_notice(words_of(text, opening.start(), round((1 + MOST_CHANGED) * LONGEST) + 1)):
+            end = known["end"]
+            found.append({"start": opening.start(), **known})
+    starts, ends = [n["start"] for n in found], [n["end"] for n in found]
+    end = 0
+    for line in LINE.finditer(text):
+        for a, b in _sentences(text, line) if MENTION.search(line[0]) else ():
+            earlier = bisect_left(starts, b)
+            if a >= end and not (earlier and ends[earlier - 1] > a) and (known := sentence_notice(text[a:b])):
+                end = b
+                found.append({"start": b - len(text[a:b].lstrip(MARGIN)), "end": b, **known})
+    return sorted(found, key=lambda n: n["start"])
+
+
 def license_notices(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Return (id, notices) for every row of ``docs``: all license notices in its whole text, in order.
 
-    A notice has its sentence's ``start`` and ``end`` in characters, the ``license``, the share of its compressed size that
-    the template ``saved``, and the words it ``added`` to the template. Null and empty texts have none.
+    A notice has its ``start`` and ``end`` in characters, the ``license``, the share of its block's compressed size that
+    the template ``saved``, and the words it ``added`` to the template. Of a license text, the notice is the passage that grants the
+    license, without the disclaimer that follows. Null and empty texts have none.
     """
 
     def rows(ids, texts):
         found = []
         for text in texts:
-            here = []
-            if text and b"icen" in text.lower():
-                whole = text.decode("utf-8", "replace")
-                for line in LINE.finditer(whole):
-                    for part in SENTENCE.finditer(line[0]) if TRIGGER.search(line[0]) else ():
-                        if TRIGGER.search(part[0]) and (known := notice(part[0])):
-                            here.append({"start": line.start() + part.start(), "end": line.start() + part.end(), **known})
-            found.append(here)
+            lower = (text or b"").lower()
+            found.append(notices(text.decode("utf-8", "replace")) if any(h in lower for h in HINTS) else [])
         return {"id": ids, "notices": found}
 
     fields = [StructField("start", IntegerType()), StructField("end", IntegerType()), StructField("license", StringType()), StructField("saved", DoubleType()), StructField("added", ArrayType(StringType()))]
