@@ -101,14 +101,14 @@ class IsolationForest:
     usual: float
 
     @classmethod
-    def fit(cls, rows: np.ndarray, trees: int = TREES, tree_rows: int = TREE_ROWS, seed: int = 0) -> IsolationForest:
-        """Grow each tree on ``tree_rows`` rows; a node splits a random feature at a random value in its range."""
+    def fit(cls, samples: list[np.ndarray], seed: int = 0) -> IsolationForest:
+        """Grow one tree on each sample of rows; a node splits a random feature at a random value in its range."""
         random = np.random.default_rng(seed)
-        levels = max(1, math.ceil(math.log2(max(2, min(tree_rows, len(rows))))))
-        size = 2 ** (levels + 1) - 1
+        most = max(map(len, samples))
+        levels = max(1, math.ceil(math.log2(max(2, most))))
+        size, trees = 2 ** (levels + 1) - 1, len(samples)
         feature, cut, depth = np.full((trees, size), -1), np.zeros((trees, size)), np.zeros((trees, size))
-        for tree in range(trees):
-            own = rows[random.permutation(len(rows))[:tree_rows]]
+        for tree, own in enumerate(samples):
             todo = [(0, 0, own)]
             while todo:
                 node, level, here = todo.pop()
@@ -121,7 +121,7 @@ class IsolationForest:
                 feature[tree, node], cut[tree, node] = chosen, value
                 left = here[:, chosen] <= value
                 todo += [(2 * node + 1, level + 1, here[left]), (2 * node + 2, level + 1, here[~left])]
-        return cls(feature, cut, depth, expected_depth(min(tree_rows, len(rows))))
+        return cls(feature, cut, depth, float(np.mean([expected_depth(len(own)) for own in samples])))
 
     def scores(self, rows: np.ndarray) -> np.ndarray:
         """How odd each row is, from 0 to 1: 2 to the minus (its mean path length over the usual one)."""
@@ -140,14 +140,27 @@ def expected_depth(rows: int) -> float:
     return 0.0 if rows < 2 else 2 * (math.log(rows - 1) + np.euler_gamma) - 2 * (rows - 1) / rows if rows > 2 else 1.0
 
 
-def fit_forest(statistics: DataFrame, sample_rows: int = 10_000, seed: int = 0) -> IsolationForest:
-    """A forest over ``sample_rows`` rows that a hash of id and statistics picks, so that reruns agree.
+def draw_samples(statistics: DataFrame, trees: int = TREES, tree_rows: int = TREE_ROWS, seed: int = 0) -> list[np.ndarray]:
+    """For each tree, about ``tree_rows`` rows of STATISTICS drawn from all of ``statistics``, so that reruns agree.
 
-    Each tree sees only TREE_ROWS rows by its nature, so a larger sample would not change it.
+    A hash gives every row a place on a circle, and each tree takes the rows on an arc of its own. The arcs overlap only if there
+    are fewer than ``trees * tree_rows`` rows, so about so many rows reach the driver at most, however large the table is.
+    Rows that are equal in id and statistics share a place; they arrive as one row and a count, and a tree takes at most ``tree_rows`` of them.
     """
-    order = F.xxhash64(F.lit(seed), F.col("id").cast("string"), *STATISTICS)
-    rows = statistics.orderBy(order, "id").select(*STATISTICS).limit(sample_rows).collect()
-    return IsolationForest.fit(features(np.array(rows, float).reshape(-1, len(STATISTICS))), seed=seed)
+    arc = tree_rows / max(statistics.count(), 1)
+    place = F.pmod(F.xxhash64(F.lit(seed), F.col("id").cast("string"), *STATISTICS), F.lit(1 << 40)) / float(1 << 40)
+    placed = statistics.select(place.alias("place"), *STATISTICS).where(F.pmod(F.col("place") * trees, F.lit(1.0)) < arc * trees)
+    drawn = np.array(placed.groupBy("place", *STATISTICS).count().orderBy("place", *STATISTICS).collect(), float).reshape(-1, len(STATISTICS) + 2)
+    samples = []
+    for tree in range(trees):
+        own = drawn[(drawn[:, 0] - tree / trees) % 1 < arc]
+        samples.append(np.repeat(own[:, 1:-1], np.minimum(own[:, -1], tree_rows).astype(int), axis=0))
+    return samples
+
+
+def fit_forest(statistics: DataFrame, seed: int = 0) -> IsolationForest:
+    """A forest of TREES trees, each grown on rows drawn from all of ``statistics``."""
+    return IsolationForest.fit([features(rows) for rows in draw_samples(statistics, seed=seed)], seed=seed)
 
 
 def with_scores(statistics: DataFrame, forest: IsolationForest) -> DataFrame:
