@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from rxrecon.functions import ntz_epoch_micros, timestamp_epoch_micros, timestamp_instant
 from rxrecon.operators.reports import flag_metrics, metrics_by
+from rxrecon.session import stored
 
 MICROS_PER_HOUR = 3_600_000_000
 MICROS_PER_DAY = 86_400_000_000
@@ -265,3 +266,73 @@ def revert_delay_quantiles(reverts: DataFrame, claims_with_chain: DataFrame, acc
         .agg(F.count(F.lit(1)).alias("pairs"), q.alias("_q"))
         .select("chain", "pairs", F.col("_q")[0].alias("p50_hours"), F.col("_q")[1].alias("p90_hours"), F.col("_q")[2].alias("p99_hours"))
     )
+
+
+def chain_revenue_drivers(active: DataFrame, before: tuple[str, str], after: tuple[str, str]) -> DataFrame:
+    """Why each chain's active revenue differs between two spans of months (first and last yyyy-MM).
+
+    For drugs that a chain sold in both spans, the change is split into what other quantities would have brought at the old price per unit,
+    and what the new price adds on the new quantity. Revenue of drugs sold in one span only is gained or lost. The parts add up to the
+    change. Effects below half a cent are rounding noise and become 0.
+    """
+    month = F.substring("timestamp", 1, 7)
+    spans = {1: month.between(*before), 2: month.between(*after)}
+    sums = [F.sum(F.when(F.col("_span") == k, F.col(c))).alias(f"{c}{k}") for k in spans for c in ("price", "quantity")]
+    span = F.when(spans[1], 1).when(spans[2], 2)
+    drugs = active.where("chain is not null").withColumn("_span", span).where("_span is not null").groupBy("chain", "ndc").agg(*sums)
+    old, new = F.col("price1") / F.col("quantity1"), F.col("price2") / F.col("quantity2")
+
+    def total(amount: Column) -> Column:
+        return F.coalesce(F.sum(amount), F.lit(0.0))
+
+    def effect(amount: Column) -> Column:
+        return F.when(F.abs(total(amount)) < 0.005, 0.0).otherwise(total(amount))
+
+    return drugs.groupBy("chain").agg(
+        total(F.col("price1")).alias("revenue_before"),
+        total(F.col("price2")).alias("revenue_after"),
+        effect((F.col("quantity2") - F.col("quantity1")) * old).alias("volume_effect"),
+        effect((new - old) * F.col("quantity2")).alias("price_effect"),
+        total(F.when(F.col("price1").isNull(), F.col("price2"))).alias("gained"),
+        total(F.when(F.col("price2").isNull(), F.col("price1"))).alias("lost"),
+    )
+
+
+def cheapest_chain_savings(active: DataFrame) -> DataFrame:
+    """Per drug, what its active claims cost and what they would have cost at the cheapest chain's mean unit price.
+
+    The cheapest chain is the one that ``reports.cheapest_chains`` lists first. Claims without a chain count as spending, but drugs with no other
+    claims are left out.
+    """
+    chains = active.groupBy("ndc", "chain").agg(
+        F.avg("unit_price").alias("unit_price"), F.count(F.lit(1)).alias("claims"), F.sum("price").alias("spend"), F.sum("quantity").alias("quantity")
+    )
+    cheapest = F.min(F.when(F.col("chain").isNotNull(), F.struct("unit_price", "chain"))).alias("_cheapest")
+    drugs = chains.groupBy("ndc").agg(cheapest, F.sum("claims").alias("claims"), F.sum("spend").alias("spend"), F.sum("quantity").alias("quantity"))
+    return drugs.where("_cheapest is not null").select(
+        "ndc", "_cheapest.chain", "_cheapest.unit_price", "claims", "spend", (F.col("quantity") * F.col("_cheapest.unit_price")).alias("cheapest_spend")
+    )
+
+
+def pharmacy_silences(claims: DataFrame, pharmacies: DataFrame) -> DataFrame:
+    """Each listed pharmacy's longest run of days without a fill, between the first and the last day of any claim.
+
+    The earliest of equally long runs counts. A pharmacy that fills every day has 0 silent days and no dates. Without claims there are no rows.
+    """
+    day = F.unix_date(F.substring("timestamp", 1, 10).cast("date"))
+    days = stored(claims.select("npi", day.alias("day")).distinct())
+    first, last = days.agg(F.min("day"), F.max("day")).first()
+    listed = pharmacies.select("npi").distinct()
+    # The days around the period close the first and the last run.
+    edges = F.array(*(F.lit(d) for d in ([first - 1, last + 1] if first is not None else []))).cast("array<int>")
+    marks = days.join(listed, "npi", "left_semi").unionByName(listed.select("npi", F.explode(edges).alias("day")))
+    following = F.lead("day").over(Window.partitionBy("npi").orderBy("day"))
+    runs = marks.withColumn("silent_days", following - F.col("day") - 1).where("silent_days is not null")
+    longest = runs.groupBy("npi").agg(F.max(F.struct("silent_days", (-F.col("day")).alias("before"))).alias("run"))
+    length, start = F.col("run.silent_days"), 1 - F.col("run.before")
+    return longest.select(
+        "npi",
+        F.when(length > 0, F.date_from_unix_date(start)).alias("silent_from"),
+        F.when(length > 0, F.date_from_unix_date(start + length - 1)).alias("silent_to"),
+        length.cast("bigint").alias("silent_days"),
+    )

@@ -28,6 +28,10 @@ WITHDRAWN_DAY = "2024-06-14"
 EARLIER_UNTIL = "2024-10-01 00:00:00"
 LATER_FROM = "2024-04-01 00:00:00"
 
+# The two half-years whose revenue is compared, as first and last month.
+FIRST_HALF = ("2024-01", "2024-06")
+SECOND_HALF = ("2024-07", "2024-12")
+
 
 class Inputs:
     """The three decoded tables of one folder and the cleaned frames derived from them."""
@@ -222,6 +226,22 @@ def chain_share_by_drug(spark: SparkSession, base_dir: str) -> DataFrame:
     return analytics.chain_share_by_drug(Inputs(spark, base_dir).active())
 
 
+def chain_revenue_drivers(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each chain's change in active revenue from one half-year to the next, split into volume, price, and drugs gained or lost."""
+    return analytics.chain_revenue_drivers(Inputs(spark, base_dir).active(), FIRST_HALF, SECOND_HALF)
+
+
+def cheapest_chain_savings(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per drug, spending on active claims and what it would have been at the cheapest chain's mean price."""
+    return analytics.cheapest_chain_savings(Inputs(spark, base_dir).active())
+
+
+def pharmacy_silences(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each listed pharmacy's longest run of days without a fill."""
+    inputs = Inputs(spark, base_dir)
+    return analytics.pharmacy_silences(inputs.claims(), inputs.pharmacies())
+
+
 def metrics_rollup(spark: SparkSession, base_dir: str) -> DataFrame:
     """Fills and active revenue at four levels in one result."""
     return analytics.metrics_rollup(Inputs(spark, base_dir).flagged())

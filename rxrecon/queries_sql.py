@@ -432,6 +432,51 @@ WITH reverts AS (
 SELECT *, round(sum(charged - credited) OVER (PARTITION BY npi ORDER BY month), 2) + 0.0 AS balance FROM months
 """
 
+CHAIN_REVENUE_DRIVERS_SQL = f"""
+WITH spans AS (
+  SELECT chain, ndc, substr(timestamp, 1, 7) >= '2024-07' AS later, sum(price) AS r, sum(quantity) AS u
+  FROM ({ACTIVE_CLAIMS_SQL}) WHERE chain IS NOT NULL AND substr(timestamp, 1, 4) = '2024' GROUP BY ALL
+), drugs AS (
+  SELECT chain, o.r AS r1, o.u AS u1, n.r AS r2, n.u AS u2
+  FROM (SELECT * FROM spans WHERE NOT later) o FULL OUTER JOIN (SELECT * FROM spans WHERE later) n USING (chain, ndc)
+), chains AS (
+  SELECT chain, coalesce(sum(r1), 0.0) AS revenue_before, coalesce(sum(r2), 0.0) AS revenue_after,
+         coalesce(sum((u2 - u1) * r1 / u1), 0.0) AS volume, coalesce(sum((r2 / u2 - r1 / u1) * u2), 0.0) AS price,
+         coalesce(sum(r2) FILTER (WHERE r1 IS NULL), 0.0) AS gained, coalesce(sum(r1) FILTER (WHERE r2 IS NULL), 0.0) AS lost
+  FROM drugs GROUP BY chain
+)
+SELECT chain, revenue_before, revenue_after, CASE WHEN abs(volume) < 0.005 THEN 0.0 ELSE volume END AS volume_effect,
+       CASE WHEN abs(price) < 0.005 THEN 0.0 ELSE price END AS price_effect, gained, lost
+FROM chains
+"""
+
+CHEAPEST_CHAIN_SAVINGS_SQL = f"""
+WITH active AS ({ACTIVE_CLAIMS_SQL}), cheapest AS (
+  SELECT ndc, chain, avg(unit_price) AS unit_price FROM active WHERE chain IS NOT NULL GROUP BY ndc, chain
+  QUALIFY row_number() OVER (PARTITION BY ndc ORDER BY avg(unit_price), chain) = 1
+)
+SELECT a.ndc, c.chain, c.unit_price, count(*) AS claims, sum(a.price) AS spend, sum(a.quantity * c.unit_price) AS cheapest_spend
+FROM active a JOIN cheapest c ON a.ndc = c.ndc GROUP BY a.ndc, c.chain, c.unit_price
+"""
+
+PHARMACY_SILENCES_SQL = f"""
+WITH fills AS (
+  SELECT DISTINCT npi, CAST(substr(timestamp, 1, 10) AS DATE) AS day FROM ({CLEAN_CLAIMS_SQL})
+), calendar AS (
+  SELECT CAST(unnest(generate_series((SELECT min(day) FROM fills), (SELECT max(day) FROM fills), INTERVAL 1 DAY)) AS DATE) AS day
+), listed AS (
+  SELECT DISTINCT npi FROM ({CLEAN_PHARMACIES_SQL})
+), silent AS (
+  SELECT npi, day, day - CAST(row_number() OVER (PARTITION BY npi ORDER BY day) AS INTEGER) AS run
+  FROM (SELECT npi, day FROM listed, calendar EXCEPT SELECT npi, day FROM fills)
+), longest AS (
+  SELECT npi, min(day) AS silent_from, max(day) AS silent_to, count(*) AS silent_days FROM silent GROUP BY npi, run
+  QUALIFY row_number() OVER (PARTITION BY npi ORDER BY count(*) DESC, min(day)) = 1
+)
+SELECT npi, silent_from, silent_to, coalesce(silent_days, 0) AS silent_days
+FROM listed LEFT JOIN longest USING (npi) WHERE EXISTS (FROM fills)
+"""
+
 
 def _delivered(statement: str, condition: str) -> str:
     """``statement`` over the claims and reverts whose file_time meets ``condition``."""

@@ -58,6 +58,9 @@ PAIRS = [
     ("report_file_diff", "REPORT_FILE_DIFF_SQL"),
     ("fill_month_development", "FILL_MONTH_DEVELOPMENT_SQL"),
     ("pharmacy_statements", "PHARMACY_STATEMENTS_SQL"),
+    ("chain_revenue_drivers", "CHAIN_REVENUE_DRIVERS_SQL"),
+    ("cheapest_chain_savings", "CHEAPEST_CHAIN_SAVINGS_SQL"),
+    ("pharmacy_silences", "PHARMACY_SILENCES_SQL"),
 ]
 
 
