@@ -6,7 +6,7 @@ import re
 import unicodedata
 
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
@@ -143,3 +143,25 @@ def metrics_restatements(then: DataFrame, now: DataFrame, rel_tol: float = 1e-9)
     totals_differ = F.abs(F.col("total_then") - F.col("total_now")) > F.lit(rel_tol) * scale
     changed = (F.col("fills_then") != F.col("fills_now")) | (F.col("reverted_then") != F.col("reverted_now")) | totals_differ
     return joined.filter(changed)
+
+
+def pharmacy_id_suggestions(unknown: DataFrame, pharmacies: DataFrame) -> DataFrame:
+    """For each pharmacy id of the ``unknown`` claims, the nearest listed ids within two typing errors (inserted, deleted or replaced characters).
+
+    A listed id is cut into three parts. Two errors leave one part whole, moved by two places at most, so only ids that share such a part are
+    compared. Keys grow with an id's length, not with the number of ids, and ids of any length are found.
+    """
+    part = "substring(npi, {0} + 1, (i + 1) * m div 3 - i * m div 3)"
+    listed = pharmacies.select("npi").distinct().withColumn("m", F.length("npi"))
+    parts = F.expr(f"transform(sequence(0, 2), i -> struct(m, i, {part.format('i * m div 3')} AS part))")
+    moved = F.expr(
+        "array_distinct(flatten(transform(sequence(greatest(length(npi) - 2, 0), length(npi) + 2), m -> flatten(transform(sequence(0, 2), i -> "
+        "transform(filter(sequence(i * m div 3 - 2, i * m div 3 + 2), at -> at >= 0 AND at + (i + 1) * m div 3 - i * m div 3 <= length(npi)), "
+        f"at -> struct(m, i, {part.format('at')} AS part)))))))"
+    )
+    wanted = unknown.groupBy("npi").agg(F.count(F.lit(1)).alias("claims")).select("npi", "claims", F.inline(moved).alias("m", "i", "part"))
+    near = wanted.join(listed.select(F.col("npi").alias("suggested_npi"), F.inline(parts).alias("m", "i", "part")), ["m", "i", "part"])
+    distance = F.levenshtein("npi", "suggested_npi", 2)
+    found = near.select("npi", "suggested_npi", distance.alias("distance"), "claims").where("distance >= 0").distinct()
+    nearest = F.min("distance").over(Window.partitionBy("npi"))
+    return found.withColumn("_nearest", nearest).where("distance = _nearest").drop("_nearest")

@@ -328,6 +328,11 @@ def unknown_pharmacy_claims(spark: SparkSession, base_dir: str) -> DataFrame:
     return reconcile.unknown_pharmacy_claims(inputs.claims(), inputs.pharmacies())
 
 
+def pharmacy_id_suggestions(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Listed pharmacies that the unknown pharmacy ids on claims are most likely misspellings of."""
+    return audits.pharmacy_id_suggestions(unknown_pharmacy_claims(spark, base_dir), Inputs(spark, base_dir).pharmacies())
+
+
 def orphan_reverts(spark: SparkSession, base_dir: str) -> DataFrame:
     """Valid reverts that cancel no kept claim."""
     inputs = Inputs(spark, base_dir)

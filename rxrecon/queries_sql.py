@@ -477,6 +477,17 @@ SELECT npi, silent_from, silent_to, coalesce(silent_days, 0) AS silent_days
 FROM listed LEFT JOIN longest USING (npi) WHERE EXISTS (FROM fills)
 """
 
+PHARMACY_ID_SUGGESTIONS_SQL = f"""
+WITH unknown AS (
+  SELECT npi, count(*) AS claims FROM ({UNKNOWN_PHARMACY_CLAIMS_SQL}) GROUP BY npi
+), listed AS (
+  SELECT DISTINCT npi AS suggested_npi FROM ({CLEAN_PHARMACIES_SQL})
+)
+SELECT npi, suggested_npi, levenshtein(npi, suggested_npi) AS distance, claims FROM unknown, listed
+WHERE abs(length(npi) - length(suggested_npi)) <= 2 AND levenshtein(npi, suggested_npi) <= 2
+QUALIFY levenshtein(npi, suggested_npi) = min(levenshtein(npi, suggested_npi)) OVER (PARTITION BY npi)
+"""
+
 
 def _delivered(statement: str, condition: str) -> str:
     """``statement`` over the claims and reverts whose file_time meets ``condition``."""

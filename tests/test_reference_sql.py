@@ -61,6 +61,7 @@ PAIRS = [
     ("chain_revenue_drivers", "CHAIN_REVENUE_DRIVERS_SQL"),
     ("cheapest_chain_savings", "CHEAPEST_CHAIN_SAVINGS_SQL"),
     ("pharmacy_silences", "PHARMACY_SILENCES_SQL"),
+    ("pharmacy_id_suggestions", "PHARMACY_ID_SUGGESTIONS_SQL"),
 ]
 
 
