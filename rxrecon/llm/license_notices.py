@@ -50,6 +50,8 @@ def _template_words(text: str) -> list[str]:
 
 
 LONGEST = max(len(_template_words(t.text)) for t in PASSAGES)
+# A template cannot save its share of a sentence with more words than this.
+LONGEST_SENTENCE = round(max(len(_template_words(t.text)) for t in NOTICES) / LEAST_SAVED)
 
 
 @lru_cache(maxsize=1)
@@ -73,8 +75,8 @@ def savings(words: list[str], templates: list[Template]) -> list[tuple[int, floa
 
 def sentence_notice(sentence: str) -> dict | None:
     """The license that a sentence gives notice of: the best saving template that its wording confirms."""
-    own = [w for w, _, _ in words_of(sentence)]
-    for _, share, template in savings(own, NOTICES):
+    own = [w for w, _, _ in words_of(sentence, most=LONGEST_SENTENCE + 1)]
+    for _, share, template in savings(own, NOTICES) if len(own) <= LONGEST_SENTENCE else ():
         if share < LEAST_SAVED:
             return None
         known = _template_words(template.text)

@@ -66,6 +66,11 @@ def test_near_misses(text):
     assert licenses(f"{PROSE}.\n{text}\n{PROSE}.") == []
 
 
+def test_a_sentence_without_end():
+    assert licenses(f"{PROSE} license " * 50_000) == []
+    assert licenses(f"{PROSE} " * 50_000 + "\nReleased under the MIT License.") == ["MIT"]
+
+
 def test_odd_rows(spark):
     long = f"{PROSE} " * 20_000
     rows = [(1, None, "x"), (2, "", None), (3, f"{long}.\n{GPL}\n{long}", ""), (3, f"{long}.\n{GPL}\n{long}", ""), (None, GPL, "")]
