@@ -1,127 +1,192 @@
 """Cross-entropy difference between a target and a background language model.
 
 A document that a model of wanted text predicts better than a model of all text is likely to be wanted too.
-Both models predict each word from the one before it. Single words and word pairs are counted over the whole corpus;
-those that make up at least LEAST_SHARE of it form the shared vocabulary, and all other words are one unknown word. So
-the models have at most 2 / LEAST_SHARE entries, however large the corpus is, and can be sent to every task.
+Both models predict each word from the one before it, over one vocabulary: every word of the corpus. No word or pair is
+left out for being rare, so the counts grow with the corpus and fit in no task. They stay spread over
+groups of keys. A chunk of documents sends the words and pairs it holds to their groups, which add up what all
+chunks sent and answer each one with the totals of its own keys.
 """
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from collections.abc import Iterator
 
 import numpy as np
+import pyarrow as pa
 import xxhash
+import zstandard
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, LongType, StructField
+from pyspark.sql.pandas.types import to_arrow_type
+from pyspark.sql.types import DoubleType, LongType, StructField, StructType
 
-from rxrecon.llm.frames import broadcast_if_small, checkpointed, map_texts
+from rxrecon.llm.frames import broadcast_if_small, checkpointed, slices
 from rxrecon.llm.toxicity import words_of
 
-LEAST_SHARE = 4e-6
 # How many observations the prediction without the word before is worth.
 PRIOR = 5.0
-# Word hashes have 32 bits; these two stand for "no word before" in counts of single words, and for a text's start.
-ALONE, START = 0, 1
+# Documents are counted and scored in chunks of about so many bytes, or one longer text. A frequent word reaches its group once
+# per chunk: 12 million times, or 200 MB, in a corpus of 100 TB.
+CHUNK_BYTES = 8 << 20
+# One group of keys comes from about so many bytes of text.
+GROUP_BYTES = 8 << 20
+# Makes one number of a word's hash and that of the word before it.
+FACTOR = np.uint64(0x9E3779B97F4A7C15)
 
 
-def word_pairs(texts: list[bytes | None]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """(before, word, row) of every word of ``texts``: its hash, that of the word before it, and its text's place."""
-    found = [words_of(t) for t in texts]
-    sizes = np.array([len(f) for f in found], int)
-    word = np.fromiter((xxhash.xxh32_intdigest(w) for f in found for w in f), np.int64, sizes.sum())
-    word = np.maximum(word, START + 1)
-    before = np.concatenate([[START], word[:-1]])[: len(word)]
-    before[(sizes.cumsum() - sizes)[sizes > 0]] = START
-    return before, word, np.repeat(np.arange(len(texts)), sizes)
+def pack(*columns: np.ndarray) -> bytes:
+    return zstandard.compress(b"".join(np.ascontiguousarray(c).tobytes() for c in columns), 1)
 
 
-def _key(before: np.ndarray | int, word: np.ndarray) -> np.ndarray:
-    """One signed number for a word and the one before it."""
-    return (np.asarray(before, np.int64) << 32) | word
+def unpack(payload: bytes, *kinds: type) -> list[np.ndarray]:
+    """The equally long columns that ``pack`` was given, by their types."""
+    data, found, at = zstandard.decompress(payload), [], 0
+    rows = len(data) // sum(np.dtype(kind).itemsize for kind in kinds)
+    for kind in kinds:
+        found.append(np.frombuffer(data, kind, rows, at))
+        at += found[-1].nbytes
+    return found
 
 
-def _find(keys: np.ndarray, sorted_keys: np.ndarray) -> np.ndarray:
-    """The place of each key in ``sorted_keys``, or their number if it isn't there."""
-    if not len(sorted_keys):
-        return np.zeros(len(keys), int)
-    at = np.searchsorted(sorted_keys, keys)
-    return np.where(sorted_keys[np.minimum(at, len(sorted_keys) - 1)] == keys, at, len(sorted_keys))
+def keys_of(words: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """(keys, word, pair): the sorted distinct keys of texts of ``sizes`` words, and each word's and pair's place in them.
 
+    Keys of words are even, those of pairs odd. A text's first word has no pair; its own key stands in.
+    """
+    pairs = words.copy()
+    pairs[1:] = (words[:-1] * FACTOR + words[1:]) | np.uint64(1)
+    first = (sizes.cumsum() - sizes)[sizes > 0]
+    pairs[first] = words[first]
+    keys, at = np.unique(np.concatenate([words, pairs]), return_inverse=True)
+    return keys, at[: len(words)], at[len(words) :]
 
-@dataclass
-class PairModel:
-    """Losses in nats, by place in the shared vocabulary; the last entry of ``alone`` and ``backoff`` is the unknown word's.
 
-    With c for counts, K for PRIOR and r(h) for how often h stands before words whose pair with it is not in the vocabulary,
-    p(w|h) = (c(hw) + (K + r(h)) p(w)) / (c(h) + K), which adds up to 1 over the vocabulary.
-    """
+def is_first(sizes: np.ndarray) -> np.ndarray:
+    """Whether each word of texts of ``sizes`` words is its text's first."""
+    found = np.zeros(sizes.sum(), bool)
+    found[(sizes.cumsum() - sizes)[sizes > 0]] = True
+    return found
 
-    alone: np.ndarray
-    backoff: np.ndarray
-    pair: np.ndarray
 
-    @classmethod
-    def fit(cls, total: int, words: np.ndarray, pairs: np.ndarray, first: np.ndarray, second: np.ndarray) -> PairModel:
-        """Fit to counts of ``words`` and ``pairs``; ``first`` and ``second`` are the places of each pair's words."""
-        chance = np.append(words, total - words.sum()) + 1.0
-        chance /= chance.sum()
-        seen = np.append(words, 0).astype(float)
-        rest = np.maximum(seen - np.bincount(first, pairs, len(seen)), 0)
-        rest[-1] = seen[-1] = 0  # nothing is known after an unknown word
-        share = (PRIOR + rest) / (seen + PRIOR)
-        return cls(-np.log(chance), -np.log(share), -np.log(pairs / (seen[first] + PRIOR) + share[first] * chance[second]))
+def losses(counts: np.ndarray, total: int, kinds: int, own: tuple[np.ndarray, np.ndarray], rest: np.ndarray, places: tuple[np.ndarray, np.ndarray], first: np.ndarray) -> np.ndarray:
+    """The loss in nats of each word under a model of all counted documents but the word's own.
 
+    ``counts`` are the model's, by key, ``total`` its number of words and ``kinds`` the size of the vocabulary. ``own`` says how
+    often the word's document adds to the counts of the word and the pair, and ``rest`` how many words it adds in all. With c for
+    counts and K for PRIOR, p(w) = (c(w) + 1) / (total + kinds) and p(w|h) = (c(hw) + K p(w)) / (c(h) + K). This adds up to 1
+    over the vocabulary and the end of the text, which is not scored.
+    """
+    word, pair = (counts[at] - mine for at, mine in zip(places, own))
+    alone = (word + 1) / (total - rest + kinds)
+    before = np.concatenate([word[:1], word[:-1]])
+    return -np.log(np.where(first, alone, (pair + PRIOR * alone) / (before + PRIOR)))
 
-def _counts(marked: DataFrame) -> DataFrame:
-    """(key, n, wanted): how often each word and word pair occurs in all documents and in the wanted ones."""
 
-    def count(marks, texts):
-        before, word, row = word_pairs(texts)
-        wanted = np.array(marks, bool)[row]
-        paired = before != START  # a text's first word is predicted alone
-        found = [np.unique(np.concatenate([_key(ALONE, word[own]), _key(before, word)[own & paired]]), return_counts=True) for own in (~wanted, wanted)]
-        return {"id": np.repeat([False, True], [len(k) for k, _ in found]), "key": np.concatenate([k for k, _ in found]), "n": np.concatenate([n for _, n in found])}
+def _chunks(marked: DataFrame, groups: int) -> DataFrame:
+    """For each chunk one row with its documents and their words, and one row for each group of keys that it has.
 
-    made = map_texts(marked, "wanted", "text", count, [StructField("key", LongType()), StructField("n", LongType())])
-    return made.groupBy("key").agg(F.sum("n").alias("n"), F.sum(F.when(F.col("id"), F.col("n")).otherwise(0)).alias("wanted"))
+    The former has a null ``group``; its payload lists the distinct words' hashes and ``places`` the words in order of the texts.
+    """
+    listed = StructType([StructField("id", marked.schema["id"].dataType), StructField("wanted", marked.schema["wanted"].dataType), StructField("size", LongType())])
+    schema = f"chunk long, group long, documents array<{listed.simpleString()}>, payload binary, places binary"
+    kind = pa.list_(to_arrow_type(listed))
+
+    def emit(chunk: int, ids: list, marks: list, sizes: list, words: list) -> pa.RecordBatch:
+        sizes, words, wanted = np.concatenate(sizes), np.concatenate(words), np.concatenate(marks)
+        names, at = np.unique(words, return_inverse=True)
+        keys, word, pair = keys_of(words, sizes)
+        first, chosen = is_first(sizes), np.repeat(wanted, sizes)
+        n, good = (
+            np.bincount(word[use], minlength=len(keys)) + np.bincount(pair[use & ~first], minlength=len(keys)) for use in (np.ones(len(words), bool), chosen)
+        )
+        group = ((keys >> np.uint64(32)) * np.uint64(groups) >> np.uint64(32)).astype(np.int64)
+        cuts = [*np.flatnonzero(np.diff(group, prepend=-1)), len(keys)]
+        sent = [pack(keys[a:b], n[a:b].astype(np.uint32), good[a:b].astype(np.uint32)) for a, b in zip(cuts, cuts[1:])]
+        rows = pa.StructArray.from_arrays([pa.concat_arrays(ids), pa.array(wanted), pa.array(sizes)], fields=list(kind.value_type))
+        documents = pa.ListArray.from_arrays(pa.array([0, len(rows)] + [len(rows)] * len(sent), pa.int32()), rows, type=kind)
+        columns = {
+            "chunk": pa.array([chunk] * (1 + len(sent)), pa.int64()),
+            "group": pa.array([None, *group[cuts[:-1]].tolist()], pa.int64()),
+            "documents": documents,
+            "payload": pa.array([pack(names), *sent], pa.binary()),
+            "places": pa.array([pack(at.astype(np.uint32))] + [None] * len(sent), pa.binary()),
+        }
+        return pa.RecordBatch.from_pydict(columns)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        chunk, held, parts = TaskContext.get().partitionId() << 32, 0, []
+        for part in (part for batch in batches for part in slices(batch)):
+            texts = part.column(1).to_pylist()
+            found = [words_of(t) for t in texts]
+            sizes = np.array([len(f) for f in found], np.int64)
+            words = np.fromiter((xxhash.xxh64_intdigest(w) for f in found for w in f), np.uint64, sizes.sum())
+            parts.append((part.column(0), part.column(2).to_numpy(zero_copy_only=False), sizes, words & ~np.uint64(1)))
+            held += sum(len(t or b"") for t in texts)
+            if held >= CHUNK_BYTES:
+                yield emit(chunk, *zip(*parts))
+                chunk, held, parts = chunk + 1, 0, []
+        if sum(len(p[0]) for p in parts):
+            yield emit(chunk, *zip(*parts))
+
+    return marked.select("id", "text", "wanted").mapInArrow(run, schema)
+
+
+def _totals(table: pa.Table) -> pa.Table:
+    """Add up a group's keys over all chunks and answer each chunk in the order of its keys.
+
+    A last row without a chunk counts the group's distinct words, all its words and those of wanted documents.
+    """
+    parts = [unpack(p.as_py(), np.uint64, np.uint32, np.uint32) for p in table["payload"]]
+    keys, at = np.unique(np.concatenate([p[0] for p in parts]), return_inverse=True)
+    n, wanted = (np.bincount(at, np.concatenate([p[i] for p in parts])).astype(np.int64) for i in (1, 2))
+    answers = [pack(n[own], wanted[own]) for own in np.split(at, np.cumsum([len(p[0]) for p in parts])[:-1])]
+    word = keys % np.uint64(2) == 0
+    sums = {"kinds": word.sum(), "n": n[word].sum(), "wanted": wanted[word].sum()}
+    columns = {name: [*table[name].to_pylist(), None] for name in ("chunk", "group")} | {"payload": [*answers, None]}
+    return pa.table(columns | {name: [None] * len(parts) + [int(value)] for name, value in sums.items()})
 
 
 def cross_entropy_difference(docs: DataFrame, wanted: DataFrame, id_col: str = "doc_id", text_col: str = "text", wanted_id_col: str = "doc_id") -> DataFrame:
     """Score every row of ``docs`` by how much better a model of the ``wanted`` ones predicts it.
 
-    The target model counts the documents whose ids ``wanted`` lists, the background model all of them. Returns (id,
+    The target model counts the documents whose ids ``wanted`` lists, the background model all of them; a document is
+    scored without its own counts, so that a wanted one isn't judged by what it taught the models. Returns (id,
     n_tokens, target_loss, background_loss, difference), the losses in nats per word; a negative difference
     speaks for the document. Null and empty texts have no words and score 0. Without wanted documents the target model
     knows nothing, and its loss is the same for every word. Repeated ids in ``wanted`` count once, null ones never.
     """
     chosen = broadcast_if_small(checkpointed(wanted.select(wanted[wanted_id_col].alias("_id")).where("_id is not null").distinct()))
-    marked = docs.select(docs[id_col].alias("id"), docs[text_col].alias("text")).join(chosen, F.col("id") == F.col("_id"), "left")
-    counts = checkpointed(_counts(marked.select(F.col("_id").isNotNull().alias("wanted"), "text")))
-    is_word = F.shiftrightunsigned("key", 32) == ALONE
-    totals = [n or 0 for n in counts.where(is_word).agg(F.sum("n"), F.sum("wanted")).first()]
-    kept = counts.where(F.col("n") >= LEAST_SHARE * totals[0]).toArrow()  # at most 2 / LEAST_SHARE rows
-    key, *both = (kept[name].to_numpy() for name in ("key", "n", "wanted"))
-    order = np.argsort(key)
-    key, both = key[order], [n[order] for n in both]
-    single = (key >> 32) == ALONE
-    words, pairs = key[single], key[~single]
-    first, second = _find((pairs >> 32) & 0xFFFFFFFF, words), _find(pairs & 0xFFFFFFFF, words)
-    fitted = [PairModel.fit(total, n[single], n[~single], first, second) for total, n in zip(totals, both)]
-    models = docs.sparkSession.sparkContext.broadcast((words, pairs, fitted))
-
-    def score(ids, texts):
-        words, pairs, fitted = models.value
-        before, word, row = word_pairs(texts)
-        at, pair = _find(word, words), _find(_key(before, word), pairs)
-        after = np.where(before == START, len(words), np.concatenate([[len(words)], at[:-1]])[: len(at)])
-        n = np.bincount(row, minlength=len(texts))
-        background, target = (
-            np.bincount(row, np.where(pair < len(pairs), np.append(m.pair, 0)[pair], m.backoff[after] + m.alone[at]), len(texts)) / np.maximum(n, 1)
-            for m in fitted
-        )
-        return {"id": ids, "n_tokens": n, "target_loss": target, "background_loss": background, "difference": target - background}
-
-    names = ("target_loss", "background_loss", "difference")
-    return map_texts(docs, id_col, text_col, score, [StructField("n_tokens", LongType()), *(StructField(n, DoubleType()) for n in names)])
+    texts = docs.select(docs[id_col].alias("id"), docs[text_col].cast("string").cast("binary").alias("text"))
+    marked = texts.join(chosen, F.col("id") == F.col("_id"), "left").select("id", "text", F.col("_id").isNotNull().alias("wanted"))
+    size = texts.agg(F.sum(F.octet_length("text").cast("long"))).first()[0] or 0
+    chunks = checkpointed(_chunks(marked, size // GROUP_BYTES + 1))
+    sent = chunks.where("group is not null").select("chunk", "group", "payload")
+    answers = checkpointed(sent.groupBy("group").applyInArrow(_totals, "chunk long, group long, payload binary, kinds long, n long, wanted long"))
+    kinds, *totals = (x or 0 for x in answers.agg(F.sum("kinds"), F.sum("n"), F.sum("wanted")).first())
+
+    def score(table: pa.Table) -> pa.Table:
+        rows = sorted(table.select(["group", "payload", "places"]).to_pylist(), key=lambda r: -1 if r["group"] is None else r["group"])
+        documents = pa.concat_arrays(table["documents"].chunks).flatten()
+        sizes, good = (documents.field(i).to_numpy(zero_copy_only=False) for i in (2, 1))
+        (names,), (at,) = unpack(rows[0]["payload"], np.uint64), unpack(rows[0]["places"], np.uint32)
+        keys, *places = keys_of(names[at], sizes)
+        both = [np.concatenate(c) for c in zip(*(unpack(r["payload"], np.int64, np.int64) for r in rows[1:]))] or [np.zeros(0, np.int64)] * 2
+        row, first = np.repeat(np.arange(len(sizes)), sizes), is_first(sizes)
+        own = []
+        for place in places:
+            _, same, times = np.unique(row * len(keys) + place, return_inverse=True, return_counts=True)
+            own.append(times[same])
+        made = []
+        for counts, total, part in zip(both, totals, (np.ones(len(sizes), bool), good)):
+            inside = part[row]
+            loss = losses(counts, total, kinds, [mine * inside for mine in own], (sizes * part)[row], places, first)
+            made.append(np.bincount(row, loss, len(sizes)) / np.maximum(sizes, 1))
+        background, target = made
+        return pa.table([documents.field(0), sizes, target, background, target - background], names=names_out)
+
+    names_out = ["id", "n_tokens", "target_loss", "background_loss", "difference"]
+    fields = [StructField("n_tokens", LongType()), *(StructField(n, DoubleType()) for n in names_out[2:])]
+    answered = answers.where("chunk is not null").select("chunk", "group", "payload")
+    to_score = chunks.where("group is null").unionByName(answered, allowMissingColumns=True)
+    return to_score.groupBy("chunk").applyInArrow(score, StructType([marked.schema["id"], *fields]))

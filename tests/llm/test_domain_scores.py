@@ -5,6 +5,7 @@ from collections import Counter
 
 import pytest
 
+from rxrecon.llm import domain_scores
 from rxrecon.llm.domain_scores import PRIOR, cross_entropy_difference
 
 DOCS = "doc_id long, text string, id string"
@@ -12,40 +13,36 @@ DOCS = "doc_id long, text string, id string"
 TEXTS = ["the cat sat on the mat", "The dog sat. The dog ran", "stock prices fell on monday", "", None, "the the the", " ?! ", "stock of the cat"]
 
 
-def models(texts, vocabulary):
-    """A function that gives the chance of a word after another, counted over ``texts``."""
+def chance(texts, vocabulary, before, word):
+    """The chance of a word after another (None: at a text's start), counted over ``texts``."""
     words, pairs = Counter(), Counter()
     for text in texts:
         words.update(text)
         pairs.update(zip(text, text[1:]))
-    total = sum(words.values()) + len(vocabulary) + 1
+    alone = (words[word] + 1) / (words.total() + len(vocabulary))
+    return alone if before is None else (pairs[before, word] + PRIOR * alone) / (words[before] + PRIOR)
 
-    def chance(before, word):
-        alone = (words[word] + 1) / total
-        seen = words[before]
-        kept = sum(n for (b, _), n in pairs.items() if b == before)
-        share = (PRIOR + max(seen - kept, 0)) / (seen + PRIOR)
-        return pairs[before, word] / (seen + PRIOR) + share * alone
 
-    return chance
-
-
-def test_losses_equal_those_worked_out_word_by_word(spark):
-    rows = [(i, t, "clash") for i, t in enumerate(TEXTS)] + [(None, TEXTS[0], None)]
-    wanted = spark.createDataFrame([(0,), (1,), (1,), (None,), (99,)], "doc_id long")
-    got = {r.id: r for r in cross_entropy_difference(spark.createDataFrame(rows, DOCS).repartition(3), wanted).collect()}
+@pytest.mark.parametrize("size", [1, domain_scores.CHUNK_BYTES])
+def test_losses_equal_those_worked_out_word_by_word(spark, monkeypatch, size):
+    monkeypatch.setattr(domain_scores, "CHUNK_BYTES", size)
+    monkeypatch.setattr(domain_scores, "GROUP_BYTES", min(10 * size, domain_scores.GROUP_BYTES))
+    rows = [(i, t, "clash") for i, t in enumerate(TEXTS)] + [(None, TEXTS[0], None), (0, "a cat", None)]
+    good = spark.createDataFrame([(0,), (1,), (1,), (None,), (99,)], "doc_id long")
+    found = cross_entropy_difference(spark.createDataFrame(rows, DOCS).repartition(3), good).collect()
     split = ["".join(c if c.isalnum() else " " for c in (t or "").lower()).split() for _, t, _ in rows]
     vocabulary = {w for t in split for w in t}
-    unknown = "never seen"
-    target, background = models(split[:2], vocabulary), models(split, vocabulary)
-    for chance in (target, background):
-        assert all(sum(chance(b, w) for w in [*vocabulary, unknown]) == pytest.approx(1) for b in [None, *vocabulary])
-    for (i, _, _), words in zip(rows, split):
-        assert got[i].n_tokens == len(words)
-        for column, chance in (("target_loss", target), ("background_loss", background)):
-            losses = [-math.log(chance(b, w)) for b, w in zip([None, *words], words)]
-            assert got[i][column] == pytest.approx(sum(losses) / max(len(words), 1))
-    assert got[0].difference < got[2].difference
+    expected = []
+    for at, ((i, _, _), words) in enumerate(zip(rows, split)):
+        others = [(rows[j][0], t) for j, t in enumerate(split) if j != at]
+        losses = [
+            sum(-math.log(chance(texts, vocabulary, b, w)) for b, w in zip([None, *words], words)) / max(len(words), 1)
+            for texts in ([t for j, t in others if j in (0, 1)], [t for _, t in others])
+        ]
+        expected.append((-1 if i is None else i, len(words), *losses))
+    got = [(-1 if r.id is None else r.id, r.n_tokens, r.target_loss, r.background_loss) for r in found]
+    assert all(g == pytest.approx(e) for g, e in zip(sorted(got), sorted(expected), strict=True))
+    assert all(r.difference == pytest.approx(r.target_loss - r.background_loss) for r in found)
 
 
 def test_no_rows_and_no_wanted_documents(spark):
