@@ -13,6 +13,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 import zstandard
 from pyspark import TaskContext
@@ -36,16 +37,18 @@ FACTOR = np.uint64(0x9E3779B97F4A7C15)
 
 
 def pack(*columns: np.ndarray) -> bytes:
-    return zstandard.compress(b"".join(np.ascontiguousarray(c).tobytes() for c in columns), 1)
+    """Compress equally long columns. All first bytes of a column's numbers go first, then all second ones, and so on."""
+    return zstandard.compress(b"".join(np.ascontiguousarray(c).view(np.uint8).reshape(-1, c.itemsize).T.tobytes() for c in columns), 3)
 
 
 def unpack(payload: bytes, *kinds: type) -> list[np.ndarray]:
-    """The equally long columns that ``pack`` was given, by their types."""
-    data, found, at = zstandard.decompress(payload), [], 0
-    rows = len(data) // sum(np.dtype(kind).itemsize for kind in kinds)
-    for kind in kinds:
-        found.append(np.frombuffer(data, kind, rows, at))
-        at += found[-1].nbytes
+    """The columns that ``pack`` was given, by their types."""
+    data, found, at = np.frombuffer(zstandard.decompress(payload), np.uint8), [], 0
+    widths = [np.dtype(kind).itemsize for kind in kinds]
+    rows = len(data) // sum(widths)
+    for kind, width in zip(kinds, widths):
+        found.append(np.ascontiguousarray(data[at : at + rows * width].reshape(width, rows).T).view(kind).ravel())
+        at += rows * width
     return found
 
 
@@ -83,36 +86,17 @@ def losses(counts: np.ndarray, total: int, kinds: int, own: tuple[np.ndarray, np
     return -np.log(np.where(first, alone, (pair + PRIOR * alone) / (before + PRIOR)))
 
 
-def _chunks(marked: DataFrame, groups: int) -> DataFrame:
-    """For each chunk one row with its documents and their words, and one row for each group of keys that it has.
-
-    The former has a null ``group``; its payload lists the distinct words' hashes and ``places`` the words in order of the texts.
-    """
-    listed = StructType([StructField("id", marked.schema["id"].dataType), StructField("wanted", marked.schema["wanted"].dataType), StructField("size", LongType())])
-    schema = f"chunk long, group long, documents array<{listed.simpleString()}>, payload binary, places binary"
-    kind = pa.list_(to_arrow_type(listed))
+def _chunks(marked: DataFrame) -> DataFrame:
+    """One row per chunk: its documents, the hashes of its distinct words, and the place there of each word of the texts."""
+    listed = StructType([marked.schema["id"], marked.schema["wanted"], StructField("size", LongType())])
+    kind = to_arrow_type(listed)
 
     def emit(chunk: int, ids: list, marks: list, sizes: list, words: list) -> pa.RecordBatch:
-        sizes, words, wanted = np.concatenate(sizes), np.concatenate(words), np.concatenate(marks)
-        names, at = np.unique(words, return_inverse=True)
-        keys, word, pair = keys_of(words, sizes)
-        first, chosen = is_first(sizes), np.repeat(wanted, sizes)
-        n, good = (
-            np.bincount(word[use], minlength=len(keys)) + np.bincount(pair[use & ~first], minlength=len(keys)) for use in (np.ones(len(words), bool), chosen)
-        )
-        group = ((keys >> np.uint64(32)) * np.uint64(groups) >> np.uint64(32)).astype(np.int64)
-        cuts = [*np.flatnonzero(np.diff(group, prepend=-1)), len(keys)]
-        sent = [pack(keys[a:b], n[a:b].astype(np.uint32), good[a:b].astype(np.uint32)) for a, b in zip(cuts, cuts[1:])]
-        rows = pa.StructArray.from_arrays([pa.concat_arrays(ids), pa.array(wanted), pa.array(sizes)], fields=list(kind.value_type))
-        documents = pa.ListArray.from_arrays(pa.array([0, len(rows)] + [len(rows)] * len(sent), pa.int32()), rows, type=kind)
-        columns = {
-            "chunk": pa.array([chunk] * (1 + len(sent)), pa.int64()),
-            "group": pa.array([None, *group[cuts[:-1]].tolist()], pa.int64()),
-            "documents": documents,
-            "payload": pa.array([pack(names), *sent], pa.binary()),
-            "places": pa.array([pack(at.astype(np.uint32))] + [None] * len(sent), pa.binary()),
-        }
-        return pa.RecordBatch.from_pydict(columns)
+        names, places = np.unique(np.concatenate(words), return_inverse=True)
+        rows = pa.StructArray.from_arrays([pa.concat_arrays(ids), pa.concat_arrays(marks), pa.array(np.concatenate(sizes))], fields=list(kind))
+        documents = pa.ListArray.from_arrays(pa.array([0, len(rows)], pa.int32()), rows, type=pa.list_(kind))
+        packed = (pa.array([pack(column)], pa.binary()) for column in (names, places.astype(np.uint32)))
+        return pa.RecordBatch.from_arrays([pa.array([chunk]), documents, *packed], names=["chunk", "documents", "names", "places"])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         chunk, held, parts = TaskContext.get().partitionId() << 32, 0, []
@@ -121,7 +105,7 @@ def _chunks(marked: DataFrame, groups: int) -> DataFrame:
             found = [words_of(t) for t in texts]
             sizes = np.array([len(f) for f in found], np.int64)
             words = np.fromiter((xxhash.xxh64_intdigest(w) for f in found for w in f), np.uint64, sizes.sum())
-            parts.append((part.column(0), part.column(2).to_numpy(zero_copy_only=False), sizes, words & ~np.uint64(1)))
+            parts.append((part.column(0), part.column(2), sizes, words & ~np.uint64(1)))
             held += sum(len(t or b"") for t in texts)
             if held >= CHUNK_BYTES:
                 yield emit(chunk, *zip(*parts))
@@ -129,7 +113,34 @@ def _chunks(marked: DataFrame, groups: int) -> DataFrame:
         if sum(len(p[0]) for p in parts):
             yield emit(chunk, *zip(*parts))
 
-    return marked.select("id", "text", "wanted").mapInArrow(run, schema)
+    return marked.select("id", "text", "wanted").mapInArrow(run, f"chunk long, documents array<{listed.simpleString()}>, names binary, places binary")
+
+
+def _opened(documents: pa.Array, names: bytes, places: bytes) -> tuple[pa.Array, np.ndarray, np.ndarray, np.ndarray]:
+    """(ids, wanted, sizes, words) of one chunk."""
+    ids, wanted, sizes = documents.flatten().flatten()
+    return ids, wanted.to_numpy(zero_copy_only=False), sizes.to_numpy(), unpack(names, np.uint64)[0][unpack(places, np.uint32)[0]]
+
+
+def _sent(chunks: DataFrame, groups: int) -> DataFrame:
+    """One row per chunk and group of keys: how often the chunk holds each of these keys, in all and in wanted documents."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for chunk, documents, names, places in ([c.slice(i, 1) for c in batch.columns] for batch in batches for i in range(len(batch))):
+            _, wanted, sizes, words = _opened(documents, names[0].as_py(), places[0].as_py())
+            keys, word, pair = keys_of(words, sizes)
+            paired, good = ~is_first(sizes), np.repeat(wanted, sizes)
+            counts = [
+                (np.bincount(word[use], minlength=len(keys)) + np.bincount(pair[use & paired], minlength=len(keys))).astype(np.uint32)
+                for use in (np.ones(len(words), bool), good)
+            ]
+            group = ((keys >> np.uint64(32)) * np.uint64(groups) >> np.uint64(32)).astype(np.int64)
+            cuts = [*np.flatnonzero(np.diff(group, prepend=-1)).tolist(), len(keys)]
+            made = [pack(np.diff(keys[a:b], prepend=np.uint64(0)), *(c[a:b] for c in counts)) for a, b in zip(cuts, cuts[1:])]
+            columns = [pa.array(chunk.to_pylist() * len(made), pa.int64()), pa.array(group[cuts[:-1]] if made else [], pa.int64()), pa.array(made, pa.binary())]
+            yield pa.RecordBatch.from_arrays(columns, names=["chunk", "group", "payload"])
+
+    return chunks.mapInArrow(run, "chunk long, group long, payload binary")
 
 
 def _totals(table: pa.Table) -> pa.Table:
@@ -138,7 +149,7 @@ def _totals(table: pa.Table) -> pa.Table:
     A last row without a chunk counts the group's distinct words, all its words and those of wanted documents.
     """
     parts = [unpack(p.as_py(), np.uint64, np.uint32, np.uint32) for p in table["payload"]]
-    keys, at = np.unique(np.concatenate([p[0] for p in parts]), return_inverse=True)
+    keys, at = np.unique(np.concatenate([p[0].cumsum(dtype=np.uint64) for p in parts]), return_inverse=True)
     n, wanted = (np.bincount(at, np.concatenate([p[i] for p in parts])).astype(np.int64) for i in (1, 2))
     answers = [pack(n[own], wanted[own]) for own in np.split(at, np.cumsum([len(p[0]) for p in parts])[:-1])]
     word = keys % np.uint64(2) == 0
@@ -160,18 +171,17 @@ def cross_entropy_difference(docs: DataFrame, wanted: DataFrame, id_col: str = "
     texts = docs.select(docs[id_col].alias("id"), docs[text_col].cast("string").cast("binary").alias("text"))
     marked = texts.join(chosen, F.col("id") == F.col("_id"), "left").select("id", "text", F.col("_id").isNotNull().alias("wanted"))
     size = texts.agg(F.sum(F.octet_length("text").cast("long"))).first()[0] or 0
-    chunks = checkpointed(_chunks(marked, size // GROUP_BYTES + 1))
-    sent = chunks.where("group is not null").select("chunk", "group", "payload")
-    answers = checkpointed(sent.groupBy("group").applyInArrow(_totals, "chunk long, group long, payload binary, kinds long, n long, wanted long"))
+    chunks = checkpointed(_chunks(marked))
+    answers = checkpointed(_sent(chunks, size // GROUP_BYTES + 1).groupBy("group").applyInArrow(_totals, "chunk long, group long, payload binary, kinds long, n long, wanted long"))
     kinds, *totals = (x or 0 for x in answers.agg(F.sum("kinds"), F.sum("n"), F.sum("wanted")).first())
 
     def score(table: pa.Table) -> pa.Table:
-        rows = sorted(table.select(["group", "payload", "places"]).to_pylist(), key=lambda r: -1 if r["group"] is None else r["group"])
-        documents = pa.concat_arrays(table["documents"].chunks).flatten()
-        sizes, good = (documents.field(i).to_numpy(zero_copy_only=False) for i in (2, 1))
-        (names,), (at,) = unpack(rows[0]["payload"], np.uint64), unpack(rows[0]["places"], np.uint32)
-        keys, *places = keys_of(names[at], sizes)
-        both = [np.concatenate(c) for c in zip(*(unpack(r["payload"], np.int64, np.int64) for r in rows[1:]))] or [np.zeros(0, np.int64)] * 2
+        listed = table.filter(pc.is_valid(table["names"]))
+        ids, good, sizes, words = _opened(listed["documents"].combine_chunks(), listed["names"][0].as_py(), listed["places"][0].as_py())
+        keys, *places = keys_of(words, sizes)
+        answered = table.filter(pc.is_valid(table["payload"])).sort_by("group")["payload"]
+        parts = [unpack(p.as_py(), np.int64, np.int64) for p in answered]
+        both = [np.concatenate([np.zeros(0, np.int64), *(p[i] for p in parts)]) for i in (0, 1)]
         row, first = np.repeat(np.arange(len(sizes)), sizes), is_first(sizes)
         own = []
         for place in places:
@@ -183,10 +193,10 @@ def cross_entropy_difference(docs: DataFrame, wanted: DataFrame, id_col: str = "
             loss = losses(counts, total, kinds, [mine * inside for mine in own], (sizes * part)[row], places, first)
             made.append(np.bincount(row, loss, len(sizes)) / np.maximum(sizes, 1))
         background, target = made
-        return pa.table([documents.field(0), sizes, target, background, target - background], names=names_out)
+        return pa.table([ids, sizes, target, background, target - background], names=names_out)
 
     names_out = ["id", "n_tokens", "target_loss", "background_loss", "difference"]
     fields = [StructField("n_tokens", LongType()), *(StructField(n, DoubleType()) for n in names_out[2:])]
     answered = answers.where("chunk is not null").select("chunk", "group", "payload")
-    to_score = chunks.where("group is null").unionByName(answered, allowMissingColumns=True)
+    to_score = chunks.unionByName(answered, allowMissingColumns=True)
     return to_score.groupBy("chunk").applyInArrow(score, StructType([marked.schema["id"], *fields]))
