@@ -1,19 +1,21 @@
-"""Toxicity scores from class-conditional Kneser-Ney models of how words are spelled.
+"""Toxicity scores from class-conditional Kneser-Ney models of words, pairs of words, and spelling.
 
-One model is trained on toxic documents and one on ordinary ones. Both predict each byte of a word from the
-bytes before it, and both back off to one table of continuation counts over all training texts, so
-an expression that is rare or new is judged by its shared spelling and not by chance counts.
+One model is trained on toxic documents and one on ordinary ones. Both discount what they counted and back off to one
+table of counts over all training texts, so an expression that is rare is not judged by chance counts. A word that
+neither has seen is judged by its spelling: there, both predict each byte of a word from the bytes before it.
 """
 
 from __future__ import annotations
 
 from collections import Counter
+from collections.abc import Callable
 from dataclasses import dataclass, field
 
 import numpy as np
+import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, IntegerType, LongType, StructField
+from pyspark.sql.types import BooleanType, DoubleType, IntegerType, LongType, StructField
 
 from rxrecon.llm.frames import checkpointed, map_texts
 
@@ -21,6 +23,10 @@ ORDER = 4
 DISCOUNT = 0.75
 # At most this many labelled documents of each class train the models; a hash picks them.
 SAMPLE_ROWS = 3000
+# An unseen word's spelling tells less than a known word: its difference is multiplied by UNSEEN, and is within LIMIT.
+UNSEEN, LIMIT = 0.1, 3.0
+# Makes one number of two words' hashes.
+FACTOR = np.uint64(0x9E3779B97F4A7C15)
 # Scores of this many words are remembered per task.
 REMEMBERED = 100_000
 # Letters A-Z become a-z; ASCII characters other than letters and digits become spaces.
@@ -81,11 +87,52 @@ class ClassModels:
         self._words[word] = value
         return value
 
-    def differences(self, text: bytes | None) -> tuple[float, float]:
-        """The mean per word over the whole text, and its most toxic word's; 0 and 0 without words."""
-        words, known = words_of(text), self._words
-        values = [known[w] if w in known else self.word(w) for w in words]
-        return (sum(values) / len(values), max(values)) if values else (0.0, 0.0)
+
+def expressions_of(words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+    """The hashes of the words of a text and of its pairs of adjoining words."""
+    single = np.fromiter(map(xxhash.xxh64_intdigest, words), np.uint64, len(words))
+    return single, single[:-1] * FACTOR + single[1:]
+
+
+@dataclass
+class ExpressionModels:
+    """Log-likelihood differences, toxic less ordinary, of words and pairs of words by their sorted hashes."""
+
+    hashes: np.ndarray
+    values: np.ndarray
+    spelling: ClassModels
+
+    @classmethod
+    def fit(cls, hashes: np.ndarray, documents: np.ndarray, kinds: np.ndarray, total: np.ndarray, spelling: ClassModels) -> ExpressionModels:
+        """``documents[k]`` counts the documents of class k with each expression; one that stands in a single document is left to the backoff.
+
+        ``kinds[k]`` is how many different expressions of its length class k has, and ``total`` how many both classes counted. With
+        a discount of 1, a class gives p(x) = (max(c(x) - 1, 0) + kinds p'(x)) / c, where p' is the share of x in both classes. The
+        share of backoff, kinds / c, tells nothing about x and is left out of the difference.
+        """
+        shared = documents.sum(axis=0) / np.maximum(total, 1)
+        ordinary, toxic = np.maximum(documents - 1, 0) / np.maximum(kinds, 1) + shared
+        known = documents.sum(axis=0) > 1
+        order = np.argsort(hashes[known])
+        return cls(hashes[known][order], np.log(toxic[known] / ordinary[known])[order], spelling)
+
+    def _find(self, hashes: np.ndarray) -> np.ndarray:
+        """Their differences; NaN for unseen expressions."""
+        if not len(self.hashes):
+            return np.full(len(hashes), np.nan)
+        at = np.minimum(np.searchsorted(self.hashes, hashes), len(self.hashes) - 1)
+        return np.where(self.hashes[at] == hashes, self.values[at], np.nan)
+
+    def differences(self, text: bytes | None) -> tuple[float, float, float]:
+        """The mean per word over the whole text, its most toxic word's and its most toxic pair's; all 0 without words."""
+        words, known = words_of(text), self.spelling._words
+        if not words:
+            return 0.0, 0.0, 0.0
+        single, pairs = map(self._find, expressions_of(words))
+        for i in np.flatnonzero(np.isnan(single)).tolist():
+            word = words[i]
+            single[i] = min(max(UNSEEN * (known[word] if word in known else self.spelling.word(word)), -LIMIT), LIMIT)
+        return float(single.mean()), float(single.max()), float(np.nan_to_num(pairs).max(initial=0.0))
 
 
 def _labelled(docs: DataFrame, labels: DataFrame, id_col: str, text_col: str, label_id_col: str, label_col: str) -> tuple[DataFrame, dict]:
@@ -122,6 +169,41 @@ def _gram_counts(sample: DataFrame) -> dict[tuple[int, int], Counter]:
     return counts
 
 
+def _expression_counts(sample: DataFrame) -> Callable[[list[int], ClassModels], ExpressionModels]:
+    """A function that fits models to the given folds' documents. Expressions of one document never leave the cluster."""
+
+    def rows(keys, texts):
+        found = [[np.unique(e).view(np.int64) for e in expressions_of(words_of(t))] for t in texts]
+        sizes = np.array([[len(e) for e in f] for f in found], int).reshape(-1, 2)
+        return {
+            "id": np.repeat(np.array(keys, np.int32), sizes.sum(axis=1)),
+            "pair": np.repeat(np.tile([False, True], len(texts)), sizes.ravel()),
+            "expression": np.concatenate([np.empty(0, np.int64), *(e for f in found for e in f)]),
+        }
+
+    keyed = sample.select((2 * F.col("fold") + F.col("toxic")).alias("key"), "text")
+    made = map_texts(keyed, "key", "text", rows, [StructField("pair", BooleanType()), StructField("expression", LongType())])
+    cells = [F.count_if(F.col("id") == i).alias(f"n{i}") for i in range(4)]  # by fold and class
+    counts = made.groupBy("pair", "expression").agg(*cells)
+    groups = {"0": ("n0", "n1"), "1": ("n2", "n3"), "01": ("n0 + n2", "n1 + n3")}
+    sums = [F.expr(f"{what}({n}{more})").alias(f"{what}{folds}{k}") for folds, both in groups.items() for k, n in enumerate(both) for what, more in (("sum", ""), ("count_if", " > 0"))]
+    totals = {r.pair: r for r in counts.groupBy("pair").agg(*sums).collect()}
+    kept = counts.where("n0 + n1 + n2 + n3 > 1").toArrow()
+    pair, hashes = kept["pair"].to_numpy(), kept["expression"].to_numpy().view(np.uint64)
+    by_cell = np.array([kept[f"n{i}"].to_numpy() for i in range(4)]).reshape(2, 2, -1)
+
+    def fit(folds: list[int], spelling: ClassModels) -> ExpressionModels:
+        name = "".join(map(str, folds))
+
+        def total(what: str, k: int) -> np.ndarray:
+            return np.where(pair, *(totals[p][f"{what}{name}{k}"] if p in totals else 0 for p in (True, False)))
+
+        kinds = np.array([total("count_if", k) for k in (0, 1)])
+        return ExpressionModels.fit(hashes, by_cell[folds].sum(axis=0), kinds, total("sum", 0) + total("sum", 1), spelling)
+
+    return fit
+
+
 def logistic(rows: np.ndarray, positive: np.ndarray, weights: np.ndarray, steps: int = 50) -> np.ndarray:
     """Coefficients (first the intercept) of a lightly regularised logistic regression, by Newton steps."""
     x = np.column_stack([np.ones(len(rows)), rows])
@@ -137,12 +219,12 @@ def logistic(rows: np.ndarray, positive: np.ndarray, weights: np.ndarray, steps:
     return beta
 
 
-def _differences(docs: DataFrame, id_col: str, text_col: str, models: ClassModels) -> DataFrame:
+def _differences(docs: DataFrame, id_col: str, text_col: str, models: ExpressionModels) -> DataFrame:
     def rows(ids, texts):
         values = [models.differences(t) for t in texts]
-        return {"id": ids, "mean": [v[0] for v in values], "top": [v[1] for v in values]}
+        return {"id": ids, "mean": [v[0] for v in values], "word": [v[1] for v in values], "pair": [v[2] for v in values]}
 
-    return map_texts(docs, id_col, text_col, rows, [StructField("mean", DoubleType()), StructField("top", DoubleType())])
+    return map_texts(docs, id_col, text_col, rows, [StructField(name, DoubleType()) for name in ("mean", "word", "pair")])
 
 
 def toxicity_scores(
@@ -159,8 +241,8 @@ def toxicity_scores(
     With ``carry``, all columns of ``docs`` stay with it as the struct ``row``.
 
     A document's toxic and ordinary log-likelihoods are compared per word: their mean difference, so that
-    length does not count, and that of its most toxic word, so that one insult in a long text does.
-    A logistic curve turns both into a score. It is fitted to differences under models trained on the other half of
+    length does not count, and those of its most toxic word and pair of words, so that one insult in a long text does.
+    A logistic curve turns them into a score. It is fitted to differences under models trained on the other half of
     the sample. ``labels`` gives 1 (toxic) or 0 by id; other values, null ids and ids without a document are
     ignored. If one class has no labels, every score is that class's absence: 0 without toxic
     labels, 1 without ordinary ones, 0 without any. Rows are scored one by one, also repeated and null ids;
@@ -172,19 +254,19 @@ def toxicity_scores(
         score = float(1 in drawn)
         row = [F.struct(*(docs[c] for c in docs.columns)).alias("row")] if carry else []
         return docs.select(docs[id_col].alias("id"), F.lit(score).alias("score"), F.lit(int(score)).alias("predicted"), *row)
-    counts = _gram_counts(sample)
+    counts, fit = _gram_counts(sample), _expression_counts(sample)
     halves = []
     for fold in (0, 1):
-        other = ClassModels.fit({k: counts[1 - fold, k] for k in (0, 1)})
+        other = fit([1 - fold], ClassModels.fit({k: counts[1 - fold, k] for k in (0, 1)}))
         keyed = sample.where(F.col("fold") == fold).select("toxic", "text")
         halves += _differences(keyed, "toxic", "text", other).collect()
     known = np.array(halves, float)
     weights = np.array([population[int(k)] / drawn[int(k)] for k in known[:, 0]])
     beta = logistic(known[:, 1:], known[:, 0], weights / weights.mean())
-    models = ClassModels.fit({k: counts[0, k] + counts[1, k] for k in (0, 1)})
+    models = fit([0, 1], ClassModels.fit({k: counts[0, k] + counts[1, k] for k in (0, 1)}))
 
     def rows(ids, texts):
-        values = np.array([models.differences(t) for t in texts]).reshape(-1, 2)
+        values = np.array([models.differences(t) for t in texts]).reshape(-1, 3)
         score = 1 / (1 + np.exp(-np.clip(beta[0] + values @ beta[1:], -700, 700)))
         return {"id": ids, "score": score, "predicted": (score >= 0.5).astype(np.int32)}
 

@@ -95,6 +95,21 @@ def test_toxic_documents_not_seen_in_training_are_found(spark):
     assert toxicity_scores(docs.limit(0), labels).count() == 0
 
 
+def test_an_expression_of_ordinary_words_is_toxic_only_in_its_order(spark):
+    rng = random.Random(9)
+    rows, toxic = [], {}
+    for i in range(600):
+        words = rng.choices(WORDS, k=60)
+        toxic[i] = int(i % 3 == 0)
+        # Two harmless words stand for an insult in one order; the other order is ordinary.
+        expression = ["rotten", "egg"] if toxic[i] else ["egg", "rotten"]
+        words[20:20] = expression
+        rows.append((i, " ".join(words), "", ""))
+    labels = spark.createDataFrame([(i, t) for i, t in toxic.items() if i % 5], "doc_id long, toxic int")
+    found = toxicity_scores(spark.createDataFrame(rows, DOCS), labels).collect()
+    assert np.mean([toxic[r.id] == r.predicted for r in found if r.id % 5 == 0]) > 0.95
+
+
 @pytest.mark.parametrize(("label", "score"), [(0, 0.0), (1, 1.0)])
 def test_one_class_alone_gives_constant_scores(spark, label, score):
     docs = spark.createDataFrame([(1, "some text", "", ""), (2, None, "", "")], DOCS)
