@@ -1,8 +1,9 @@
 """Toxicity scores from class-conditional Kneser-Ney models of words, pairs of words, and spelling.
 
-One model is trained on toxic documents and one on ordinary ones. Both discount what they counted and back off to one
-table of counts over all training texts, so an expression that is rare is not judged by chance counts. A word that
-neither has seen is judged by its spelling: there, both predict each byte of a word from the bytes before it.
+One model is trained on toxic documents and one on ordinary ones. Both count after how many different words an expression
+stands, not how often: an insult follows many words, while the words of one text and its copies always follow the same. So
+neither copies nor chance make an expression toxic. A word that neither model knows is judged by its spelling: there, both
+predict each byte of a word from the bytes before it.
 """
 
 from __future__ import annotations
@@ -94,6 +95,13 @@ def expressions_of(words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
     return single, single[:-1] * FACTOR + single[1:]
 
 
+def contexts_of(words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+    """The different rows (expression, word before it) of a text's words and of its pairs; 0 stands before the first."""
+    single, pairs = expressions_of(words)
+    before = np.concatenate([np.zeros(1, np.uint64), single])
+    return tuple(np.unique(np.column_stack([e, before[: len(e)]]), axis=0) for e in (single, pairs))
+
+
 @dataclass
 class ExpressionModels:
     """Log-likelihood differences, toxic less ordinary, of words and pairs of words by their sorted hashes."""
@@ -103,18 +111,18 @@ class ExpressionModels:
     spelling: ClassModels
 
     @classmethod
-    def fit(cls, hashes: np.ndarray, documents: np.ndarray, kinds: np.ndarray, total: np.ndarray, spelling: ClassModels) -> ExpressionModels:
-        """``documents[k]`` counts the documents of class k with each expression; one that stands in a single document is left to the backoff.
+    def fit(cls, hashes: np.ndarray, contexts: np.ndarray, total: np.ndarray, spelling: ClassModels) -> ExpressionModels:
+        """``contexts[k]`` counts the different words before each expression in class k; one with a single context is left to the spelling.
 
-        ``kinds[k]`` is how many different expressions of its length class k has, and ``total`` how many both classes counted. With
-        a discount of 1, a class gives p(x) = (max(c(x) - 1, 0) + kinds p'(x)) / c, where p' is the share of x in both classes. The
-        share of backoff, kinds / c, tells nothing about x and is left out of the difference.
+        ``total[k]`` is the sum of these counts over all expressions of its length. With c(x) and c for both, a class gives
+        p(x) = (c(x) + share) / c, where one context that nobody saw is shared between the classes in proportion to c.
+        So the difference is 0 without evidence and grows with it.
         """
-        shared = documents.sum(axis=0) / np.maximum(total, 1)
-        ordinary, toxic = np.maximum(documents - 1, 0) / np.maximum(kinds, 1) + shared
-        known = documents.sum(axis=0) > 1
+        share = (total + 1) / (total.sum(axis=0) + 2)
+        ordinary, toxic = np.log1p(contexts / share)
+        known = contexts.sum(axis=0) > 1
         order = np.argsort(hashes[known])
-        return cls(hashes[known][order], np.log(toxic[known] / ordinary[known])[order], spelling)
+        return cls(hashes[known][order], (toxic - ordinary)[known][order], spelling)
 
     def _find(self, hashes: np.ndarray) -> np.ndarray:
         """Their differences; NaN for unseen expressions."""
@@ -169,37 +177,37 @@ def _gram_counts(sample: DataFrame) -> dict[tuple[int, int], Counter]:
     return counts
 
 
-def _expression_counts(sample: DataFrame) -> Callable[[list[int], ClassModels], ExpressionModels]:
-    """A function that fits models to the given folds' documents. Expressions of one document never leave the cluster."""
+def _expression_counts(sample: DataFrame) -> Callable[[str, ClassModels], ExpressionModels]:
+    """A function that fits models to the documents of fold "0", "1" or "both". Expressions with one context never leave the cluster."""
 
     def rows(keys, texts):
-        found = [[np.unique(e).view(np.int64) for e in expressions_of(words_of(t))] for t in texts]
-        sizes = np.array([[len(e) for e in f] for f in found], int).reshape(-1, 2)
+        found = [[c.view(np.int64) for c in contexts_of(words_of(t))] for t in texts]
+        sizes = np.array([[len(c) for c in f] for f in found], int).reshape(-1, 2)
+        flat = np.concatenate([np.empty((0, 2), np.int64), *(c for f in found for c in f)])
         return {
             "id": np.repeat(np.array(keys, np.int32), sizes.sum(axis=1)),
             "pair": np.repeat(np.tile([False, True], len(texts)), sizes.ravel()),
-            "expression": np.concatenate([np.empty(0, np.int64), *(e for f in found for e in f)]),
+            "expression": flat[:, 0],
+            "before": flat[:, 1],
         }
 
     keyed = sample.select((2 * F.col("fold") + F.col("toxic")).alias("key"), "text")
-    made = map_texts(keyed, "key", "text", rows, [StructField("pair", BooleanType()), StructField("expression", LongType())])
-    cells = [F.count_if(F.col("id") == i).alias(f"n{i}") for i in range(4)]  # by fold and class
-    counts = made.groupBy("pair", "expression").agg(*cells)
-    groups = {"0": ("n0", "n1"), "1": ("n2", "n3"), "01": ("n0 + n2", "n1 + n3")}
-    sums = [F.expr(f"{what}({n}{more})").alias(f"{what}{folds}{k}") for folds, both in groups.items() for k, n in enumerate(both) for what, more in (("sum", ""), ("count_if", " > 0"))]
-    totals = {r.pair: r for r in counts.groupBy("pair").agg(*sums).collect()}
-    kept = counts.where("n0 + n1 + n2 + n3 > 1").toArrow()
+    fields = [StructField("pair", BooleanType()), StructField("expression", LongType()), StructField("before", LongType())]
+    made = map_texts(keyed, "key", "text", rows, fields).repartition("pair", "expression")
+    # In which folds and classes each context stands; the key is 2 * fold + class.
+    contexts = made.groupBy("pair", "expression", "before").agg(*(F.expr(f"bool_or(id = {i})").alias(f"in{i}") for i in range(4)))
+    cells = {"0": ("in0", "in1"), "1": ("in2", "in3"), "both": ("in0 or in2", "in1 or in3")}
+    names = [f"{folds}_{k}" for folds in cells for k in (0, 1)]
+    counted = [F.expr(f"count_if({where})").alias(f"{folds}_{k}") for folds, both in cells.items() for k, where in enumerate(both)]
+    counts = checkpointed(contexts.groupBy("pair", "expression").agg(*counted))
+    totals = {r.pair: r for r in counts.groupBy("pair").agg(*(F.sum(n).alias(n) for n in names)).collect()}
+    kept = counts.where("both_0 + both_1 > 1").toArrow()
     pair, hashes = kept["pair"].to_numpy(), kept["expression"].to_numpy().view(np.uint64)
-    by_cell = np.array([kept[f"n{i}"].to_numpy() for i in range(4)]).reshape(2, 2, -1)
-
-    def fit(folds: list[int], spelling: ClassModels) -> ExpressionModels:
-        name = "".join(map(str, folds))
-
-        def total(what: str, k: int) -> np.ndarray:
-            return np.where(pair, *(totals[p][f"{what}{name}{k}"] if p in totals else 0 for p in (True, False)))
 
-        kinds = np.array([total("count_if", k) for k in (0, 1)])
-        return ExpressionModels.fit(hashes, by_cell[folds].sum(axis=0), kinds, total("sum", 0) + total("sum", 1), spelling)
+    def fit(folds: str, spelling: ClassModels) -> ExpressionModels:
+        columns = [f"{folds}_{k}" for k in (0, 1)]
+        total = np.array([np.where(pair, *(totals[p][c] if p in totals else 0 for p in (True, False))) for c in columns])
+        return ExpressionModels.fit(hashes, np.array([kept[c].to_numpy() for c in columns]), total, spelling)
 
     return fit
 
@@ -257,13 +265,13 @@ def toxicity_scores(
     counts, fit = _gram_counts(sample), _expression_counts(sample)
     halves = []
     for fold in (0, 1):
-        other = fit([1 - fold], ClassModels.fit({k: counts[1 - fold, k] for k in (0, 1)}))
+        other = fit(str(1 - fold), ClassModels.fit({k: counts[1 - fold, k] for k in (0, 1)}))
         keyed = sample.where(F.col("fold") == fold).select("toxic", "text")
         halves += _differences(keyed, "toxic", "text", other).collect()
     known = np.array(halves, float)
     weights = np.array([population[int(k)] / drawn[int(k)] for k in known[:, 0]])
     beta = logistic(known[:, 1:], known[:, 0], weights / weights.mean())
-    models = fit([0, 1], ClassModels.fit({k: counts[0, k] + counts[1, k] for k in (0, 1)}))
+    models = fit("both", ClassModels.fit({k: counts[0, k] + counts[1, k] for k in (0, 1)}))
 
     def rows(ids, texts):
         values = np.array([models.differences(t) for t in texts]).reshape(-1, 3)

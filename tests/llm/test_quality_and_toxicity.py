@@ -95,6 +95,26 @@ def test_toxic_documents_not_seen_in_training_are_found(spark):
     assert toxicity_scores(docs.limit(0), labels).count() == 0
 
 
+def test_words_of_copied_documents_are_not_mistaken_for_insults(spark):
+    """Every labelled text has five copies, so the rare words of a toxic one are in toxic documents only, as insults are."""
+    rng = random.Random(11)
+    rows, toxic = [], {}
+    for text in range(300):
+        # Made-up words that hardly any other text has.
+        words = ["".join(rng.choices("aeioulnrst", k=5)) for _ in range(60)]
+        for copy in range(5 if text < 200 else 1):
+            key = 10 * text + copy
+            toxic[key] = int(text % 4 == 0)
+            made = list(words)
+            for _ in range(2 * toxic[key]):
+                made.insert(rng.randrange(len(made)), rng.choice(INSULTS))
+            rows.append((key, " ".join(made), "", ""))
+    labels = spark.createDataFrame([(i, t) for i, t in toxic.items() if i < 2000], "doc_id long, toxic int")
+    found = [r for r in toxicity_scores(spark.createDataFrame(rows, DOCS), labels).collect() if r.id >= 2000]
+    assert min(r.score for r in found if toxic[r.id]) > max(r.score for r in found if not toxic[r.id])
+    assert all(r.predicted == toxic[r.id] for r in found)
+
+
 def test_an_expression_of_ordinary_words_is_toxic_only_in_its_order(spark):
     rng = random.Random(9)
     rows, toxic = [], {}
