@@ -6,11 +6,12 @@ import re
 import unicodedata
 
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
 from rxrecon.operators import cleaning, reconcile
+from rxrecon.session import stored
 
 
 def stage_counts(
@@ -145,23 +146,47 @@ def metrics_restatements(then: DataFrame, now: DataFrame, rel_tol: float = 1e-9)
     return joined.filter(changed)
 
 
-def pharmacy_id_suggestions(unknown: DataFrame, pharmacies: DataFrame) -> DataFrame:
-    """For each pharmacy id of the ``unknown`` claims, the nearest listed ids within two typing errors (inserted, deleted or replaced characters).
+# Listed ids of at most this many characters are found by leaving characters out, longer ones by their parts.
+SHORT_ID = 20
+
+
+def _without_up_to_two(column: str) -> Column:
+    """All different texts that remain when none, one or two characters of ``column`` are left out."""
+    once = "transform(sequence(1, greatest(length({0}), 1)), {1} -> concat(substring({0}, 1, {1} - 1), substring({0}, {1} + 1)))"
+    shorter = once.format(column, "i")
+    return F.expr(f"array_distinct(concat(array({column}), {shorter}, flatten(transform({shorter}, t -> {once.format('t', 'j')}))))")
+
+
+def similar_ids(wanted: DataFrame, listed: DataFrame) -> DataFrame:
+    """Pairs (npi, suggested_npi) to compare, among them all within two typing errors; a pair may repeat.
 
-    A listed id is cut into three parts. Two errors leave one part whole, moved by two places at most, so only ids that share such a part are
-    compared. Keys grow with an id's length, not with the number of ids, and ids of any length are found.
+    Two ids within two errors become equal when up to two characters of each are left out. Few other ids do, however many there are, but the
+    number of such texts grows with the square of an id's length. So a listed id of more than SHORT_ID characters is cut into three parts instead:
+    two errors leave one part whole, moved by two places at most, and parts of that length are rarely shared.
     """
+    rest = wanted.where(F.length("npi") <= SHORT_ID + 2).select("npi", F.explode(_without_up_to_two("npi")).alias("rest"))
+    short = listed.where(F.length("npi") <= SHORT_ID).select(F.col("npi").alias("suggested_npi"), F.explode(_without_up_to_two("npi")).alias("rest"))
     part = "substring(npi, {0} + 1, (i + 1) * m div 3 - i * m div 3)"
-    listed = pharmacies.select("npi").distinct().withColumn("m", F.length("npi"))
     parts = F.expr(f"transform(sequence(0, 2), i -> struct(m, i, {part.format('i * m div 3')} AS part))")
     moved = F.expr(
         "array_distinct(flatten(transform(sequence(greatest(length(npi) - 2, 0), length(npi) + 2), m -> flatten(transform(sequence(0, 2), i -> "
         "transform(filter(sequence(i * m div 3 - 2, i * m div 3 + 2), at -> at >= 0 AND at + (i + 1) * m div 3 - i * m div 3 <= length(npi)), "
         f"at -> struct(m, i, {part.format('at')} AS part)))))))"
     )
-    wanted = unknown.groupBy("npi").agg(F.count(F.lit(1)).alias("claims")).select("npi", "claims", F.inline(moved).alias("m", "i", "part"))
-    near = wanted.join(listed.select(F.col("npi").alias("suggested_npi"), F.inline(parts).alias("m", "i", "part")), ["m", "i", "part"])
-    distance = F.levenshtein("npi", "suggested_npi", 2)
-    found = near.select("npi", "suggested_npi", distance.alias("distance"), "claims").where("distance >= 0").distinct()
+    long = listed.where(F.length("npi") > SHORT_ID).withColumn("m", F.length("npi"))
+    long = long.select(F.col("npi").alias("suggested_npi"), F.inline(parts).alias("m", "i", "part"))
+    places = wanted.where(F.length("npi") > SHORT_ID - 2).select("npi", F.inline(moved).alias("m", "i", "part"))
+    return rest.join(short, "rest").drop("rest").unionByName(places.join(long, ["m", "i", "part"]).drop("m", "i", "part"))
+
+
+def pharmacy_id_suggestions(unknown: DataFrame, pharmacies: DataFrame) -> DataFrame:
+    """For each pharmacy id of the ``unknown`` claims, the nearest listed ids within two typing errors (inserted, deleted or replaced characters).
+
+    Ids of any length are found. The unknown ids are counted once and stored, as they are read several times.
+    """
+    wanted = stored(unknown.groupBy("npi").agg(F.count(F.lit(1)).alias("claims")))
+    near = similar_ids(wanted.select("npi"), pharmacies.select("npi").distinct())
+    found = near.select("npi", "suggested_npi", F.levenshtein("npi", "suggested_npi", 2).alias("distance")).where("distance >= 0").distinct()
     nearest = F.min("distance").over(Window.partitionBy("npi"))
-    return found.withColumn("_nearest", nearest).where("distance = _nearest").drop("_nearest")
+    best = found.withColumn("_nearest", nearest).where("distance = _nearest").drop("_nearest")
+    return best.join(wanted, "npi").select("npi", "suggested_npi", "distance", "claims")

@@ -2,7 +2,7 @@
 
 import random
 
-from rxrecon.operators.audits import pharmacy_id_suggestions
+from rxrecon.operators.audits import pharmacy_id_suggestions, similar_ids
 
 
 def distance(a, b):
@@ -31,3 +31,14 @@ def test_all_ids_within_two_errors_are_found(spark):
         expected |= {(u, n, d, 1 + i % 3) for n, d in near.items() if d == least <= 2}
     rows = [tuple(r) for r in found.collect()]
     assert len(rows) == len(expected) and set(rows) == expected
+
+
+def test_few_other_ids_are_compared_and_ids_around_the_longest_short_one_are_found(spark):
+    rng = random.Random(4)
+    # Made-up ids of ten digits, and longer ones with up to two errors.
+    listed = ["".join(rng.choices("0123456789", k=10)) for _ in range(4000)] + ["".join(rng.choices("0123456789", k=n)) for n in range(17, 26)]
+    unknown = [i[:4] + i[5:] for i in listed[:1000]] + [i[:3] + "xy" + i[3:] for i in listed[4000:]] + [i[:5] + i[7:] for i in listed[4000:]]
+    ids = [spark.createDataFrame([(i,) for i in side], "npi string") for side in (unknown, listed)]
+    assert similar_ids(*ids).distinct().count() < 2 * len(unknown)
+    found = {(r.npi, r.suggested_npi) for r in pharmacy_id_suggestions(*ids).collect()}
+    assert found >= set(zip(unknown, listed[:1000] + 2 * listed[4000:]))
