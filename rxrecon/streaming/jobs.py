@@ -10,7 +10,7 @@ Exactness. The running metrics and cheapest-chain reports are recomputed per mic
 for the groups the batch touches only (new claims, and claims a new revert cancels), from the
 stored claims. Sums are therefore taken over exactly the current active rows
 instead of being adjusted by retractions, which would leave float residue. Claims and reports are stored in
-buckets by drug, and a batch reads and rewrites only those of its own drugs.
+buckets by drug, and a batch reads and writes only those of its own drugs.
 """
 
 from __future__ import annotations
@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from rxrecon.operators import cleaning, reconcile, reports
+from rxrecon.operators.key_filters import mark_possible, possible_matches
 
 
 def _start(df: DataFrame, path: str, checkpoint: str, available_now: bool, mode: str = "append") -> StreamingQuery:
@@ -189,14 +190,16 @@ def revert_matching_stream(
 STORED_CLAIM_COLUMNS = ["claim_id", "ndc", "npi", "chain", "price", "unit_price"]
 # Buckets of a running report's store. Each batch writes a file per bucket it touches, so small tables want fewer.
 BUCKETS = 64
+# The groups of each running report.
+REPORT_KEYS = {"metrics": ["npi", "ndc"], "cheapest_chains": ["ndc"]}
 
 
 class _BucketStore:
     """What a running report is made from, and the report itself, in buckets.
 
     Claims, the ids of those that are reverted and the report lie in buckets by drug. To find each other, whichever comes first, claim
-    and revert ids also lie in buckets by id. A report's bucket has a version per batch that changed it; the
-    list of commits names the current one. The number of buckets must stay the same for as long as the store lives.
+    and revert ids also lie in buckets by id. A batch adds the new rows of the groups that it changed to the report; readers take each
+    group's last committed ones. The number of buckets must stay the same for as long as the store lives.
     """
 
     def __init__(self, spark: SparkSession, base: str, buckets: int = BUCKETS):
@@ -212,7 +215,7 @@ class _BucketStore:
         return [r[0] for r in df.select(self._bucket(column)).distinct().collect()]
 
     def add(self, name: str, rows: DataFrame, key: str, batch_id: int) -> None:
-        _write_batch(rows.withColumn("bucket", self._bucket(key)).repartition("bucket"), f"{self.base}/{name}", batch_id, "bucket")
+        _write_batch(rows.withColumn("bucket", self._bucket(key)), f"{self.base}/{name}", batch_id, "bucket")
 
     def read(self, name: str, buckets: list[int], batch_id: int, like: DataFrame) -> DataFrame:
         """The rows that batches up to ``batch_id`` stored in these buckets; other buckets' files are not opened."""
@@ -221,25 +224,23 @@ class _BucketStore:
             return self.spark.createDataFrame([], like.schema)
         return found.where(F.col("bucket").isin(buckets) & (F.col("batch_id") <= batch_id)).select(*like.columns)
 
-    def publish(self, name: str, batch_id: int, buckets: list[int], report: DataFrame) -> None:
-        """Make ``report`` the new version of these buckets."""
-        path = f"{self.base}/{name}/v={batch_id}"
-        report.withColumn("bucket", self._bucket("ndc")).repartition("bucket").write.mode("overwrite").partitionBy("bucket").parquet(path)
-        filled = {r[0] for r in self.spark.read.schema(f"bucket int, {report.schema.toDDL()}").parquet(path).select("bucket").distinct().collect()}
-        commits = [(batch_id, b, b in filled) for b in buckets]
-        done = self.spark.createDataFrame(commits, "batch_id long, bucket int, filled boolean").coalesce(1)
+    def publish(self, name: str, batch_id: int, fresh: DataFrame, emptied: DataFrame) -> None:
+        """Make ``fresh`` the current rows of its groups; groups of ``emptied`` that it lacks leave the report."""
+        rows = fresh.withColumn("_kept", F.lit(True)).unionByName(emptied.withColumn("_kept", F.lit(False)), allowMissingColumns=True)
+        rows.withColumn("bucket", self._bucket("ndc")).write.mode("overwrite").partitionBy("bucket").parquet(f"{self.base}/{name}/v={batch_id}")
+        done = self.spark.createDataFrame([(batch_id,)], "v long").coalesce(1)
         done.write.mode("append").parquet(f"{self.base}/{name}_commits")
 
-    def report(self, name: str, before: int = 1 << 62, buckets: list[int] | None = None) -> DataFrame | None:
-        """The report (of these buckets) as committed by batches before ``before``; None if there is nothing yet."""
-        commits = _read_table(self.spark, f"{self.base}/{name}_commits")
-        if commits is None:
+    def report(self, name: str) -> DataFrame | None:
+        """The report as last committed; None if there is nothing yet."""
+        commits, rows = _read_table(self.spark, f"{self.base}/{name}_commits"), _read_table(self.spark, f"{self.base}/{name}")
+        if commits is None or rows is None:
             return None
-        wanted = commits.where(F.col("batch_id") < before)
-        wanted = wanted if buckets is None else wanted.where(F.col("bucket").isin(buckets))
-        current = wanted.groupBy("bucket").agg(F.max_by(F.struct("batch_id", "filled"), "batch_id").alias("last")).select("bucket", "last.*").collect()
-        paths = [f"{self.base}/{name}/v={r.batch_id}/bucket={r.bucket}" for r in current if r.filled]
-        return self.spark.read.parquet(*paths) if paths else None
+        keys, columns = REPORT_KEYS[name], [c for c in rows.columns if c not in ("_kept", "v", "bucket")]
+        committed = rows.where(F.col("v").isin([r.v for r in commits.distinct().collect()]))
+        values = F.struct("_kept", *(c for c in columns if c not in keys))
+        last = committed.groupBy(*keys).agg(F.max_by(values, F.struct("v", "_kept")).alias("_last"))
+        return last.select(*keys, "_last.*").where("_kept").select(*columns)
 
 
 def _tagged_union(claims: DataFrame, reverts: DataFrame) -> DataFrame:
@@ -261,6 +262,13 @@ def _tagged_union(claims: DataFrame, reverts: DataFrame) -> DataFrame:
     return c.withColumn("claim_id", F.lit(None).cast("string")).unionByName(r)
 
 
+def _flag_few(claims: DataFrame, reverted: DataFrame) -> DataFrame:
+    """``reconcile.flag_reverted`` where few claims are reverted: only claims that may be are shuffled to find out."""
+    marked = mark_possible(claims, reverted, ["claim_id"])
+    active = marked.where("not _possible").select(*claims.columns, F.lit(False).alias("is_reverted"))
+    return active.unionByName(reconcile.flag_reverted(marked.where("_possible").drop("_possible"), reverted))
+
+
 def _affected_report_stream(
     claims: DataFrame,
     reverts: DataFrame,
@@ -268,12 +276,11 @@ def _affected_report_stream(
     state_dir: str,
     checkpoint_dir: str,
     report_name: str,
-    keys: list[str],
     build_report,
     available_now: bool,
     buckets: int,
 ) -> StreamingQuery:
-    store = _BucketStore(claims.sparkSession, state_dir, buckets)
+    store, keys = _BucketStore(claims.sparkSession, state_dir, buckets), REPORT_KEYS[report_name]
     raw_claim_cols = [c for c in claims.columns]
     raw_revert_cols = ["id", "claim_id", "timestamp", "file_name", "file_time"]
 
@@ -285,25 +292,25 @@ def _affected_report_stream(
         new_reverts = reconcile.revert_ids(
             cleaning.clean_reverts(batch.filter(F.col("_kind") == "revert").select(*raw_revert_cols))
         ).persist()
-        places = new_claims.select("claim_id", "npi", "ndc").distinct()
+        places = new_claims.select("claim_id", "npi", "ndc")
         store.add("claims", new_claims, "ndc", batch_id)
         store.add("claim_ids", places, "claim_id", batch_id)
         store.add("revert_ids", new_reverts, "claim_id", batch_id)
 
         # Claims that this batch's reverts cancel, and claims of this batch that are cancelled already.
-        known = store.read("claim_ids", store.buckets_of(new_reverts, "claim_id"), batch_id, places)
+        known = possible_matches(store.read("claim_ids", store.buckets_of(new_reverts, "claim_id"), batch_id, places), new_reverts, ["claim_id"])
         waiting = store.read("revert_ids", store.buckets_of(new_claims, "claim_id"), batch_id, new_reverts)
-        hit = known.join(new_reverts, "claim_id", "left_semi").unionByName(places.join(waiting, "claim_id", "left_semi")).distinct().persist()
+        arrived = possible_matches(places, waiting, ["claim_id"])
+        hit = known.join(new_reverts, "claim_id", "left_semi").unionByName(arrived.join(waiting, "claim_id", "left_semi")).distinct().persist()
         store.add("reverted", hit, "ndc", batch_id)
 
         affected = new_claims.select(*keys).unionByName(hit.select(*keys)).distinct().persist()
         changed = store.buckets_of(affected, "ndc")
         if changed:
-            touched = store.read("claims", changed, batch_id, new_claims).join(affected, keys, "left_semi")
-            fresh = build_report(reconcile.flag_reverted(touched, store.read("reverted", changed, batch_id, hit)))
-            previous = store.report(report_name, before=batch_id, buckets=changed)
-            report = fresh if previous is None else previous.join(affected, keys, "left_anti").unionByName(fresh)
-            store.publish(report_name, batch_id, changed, report)
+            # A group that passes by chance comes with all its claims, so its rows are right too.
+            touched = possible_matches(store.read("claims", changed, batch_id, new_claims), affected, keys)
+            fresh = build_report(_flag_few(touched, store.read("reverted", changed, batch_id, hit)))
+            store.publish(report_name, batch_id, fresh, hit.select(*keys).distinct())
         for stored in (batch, new_claims, new_reverts, hit, affected):
             stored.unpersist()
 
@@ -321,7 +328,7 @@ def pharmacy_drug_metrics_stream(
 ) -> StreamingQuery:
     """Keep the pharmacy and drug metrics current; a revert counts whenever its claim arrives."""
     return _affected_report_stream(
-        claims, reverts, pharmacies, state_dir, checkpoint_dir, "metrics", ["npi", "ndc"], reports.pharmacy_drug_metrics, available_now, buckets
+        claims, reverts, pharmacies, state_dir, checkpoint_dir, "metrics", reports.pharmacy_drug_metrics, available_now, buckets
     )
 
 
@@ -340,7 +347,7 @@ def cheapest_chains_stream(
         return reports.cheapest_chains(reconcile.active_claims(flagged))
 
     return _affected_report_stream(
-        claims, reverts, pharmacies, state_dir, checkpoint_dir, "cheapest_chains", ["ndc"], build, available_now, buckets
+        claims, reverts, pharmacies, state_dir, checkpoint_dir, "cheapest_chains", build, available_now, buckets
     )
 
 

@@ -97,3 +97,19 @@ def test_running_metrics_follow_reverts_in_any_order(spark, tmp_path, pharmacies
     flagged = reconcile.flagged_claims(cleaning.clean_claims(raw[0]), pharmacies, cleaning.clean_reverts(raw[1]))
     want = sorted(tuple(r) for r in reports.pharmacy_drug_metrics(flagged).collect())
     assert sorted(tuple(r) for r in jobs.latest_report(spark, state, "metrics").collect()) == want
+
+
+def test_a_batch_writes_only_the_groups_it_changed(spark, tmp_path, pharmacies):
+    landing, reverted, state = (str(tmp_path / n) for n in ("claims", "reverts", "state"))
+    spark.createDataFrame([], schemas.RAW_REVERTS).write.parquet(reverted)
+    for rows in ([(f"c{i}", f"d{i}", "5", "2024-01-01", 1) for i in range(200)], [("x", "d3", "7", "2024-01-01", 2)]):
+        land(spark, landing, rows)
+        jobs.await_all([
+            jobs.pharmacy_drug_metrics_stream(
+                sources.claim_stream(spark, landing), sources.revert_stream(spark, reverted), pharmacies, state, str(tmp_path / "ckpt"), buckets=1
+            )
+        ])
+    newest = max((d for d in os.listdir(f"{state}/metrics") if d.startswith("v=")), key=lambda d: int(d[2:]))
+    assert spark.read.parquet(f"{state}/metrics/{newest}").count() < 50  # one, and a few that the filter lets pass
+    report = {r.ndc: (r.fills, r.total_price) for r in jobs.latest_report(spark, state, "metrics").collect()}
+    assert report == {f"d{i}": (2, 12.0) if i == 3 else (1, 5.0) for i in range(200)}
