@@ -71,8 +71,7 @@ def chain_drug_prices(active: DataFrame) -> DataFrame:
     )
 
 
-def _ranked_chains(active: DataFrame, n: int) -> DataFrame:
-    prices = chain_drug_prices(active)
+def _ranked_chains(prices: DataFrame, n: int) -> DataFrame:
     order = Window.partitionBy("ndc").orderBy(F.col("avg_price").asc(), F.col("chain").asc())
     return (
         prices.withColumn("_rank", F.row_number().over(order))
@@ -88,7 +87,7 @@ def _ranked_chains(active: DataFrame, n: int) -> DataFrame:
 
 def cheapest_chains_flat(active: DataFrame, n: int = 2) -> DataFrame:
     """One row per drug and rank of the cheapest chains: ndc, position (0 = cheapest), name, avg_price."""
-    return _ranked_chains(active, n)
+    return _ranked_chains(chain_drug_prices(active), n)
 
 
 def cheapest_chains(active: DataFrame, n: int = 2) -> DataFrame:
@@ -98,7 +97,12 @@ def cheapest_chains(active: DataFrame, n: int = 2) -> DataFrame:
     shown price is rounded to two decimals from its exact binary value. Null chains are left
     out; drugs without a chain-bearing active claim are absent.
     """
-    ranked = _ranked_chains(active, n)
+    return cheapest_of_prices(chain_drug_prices(active), n)
+
+
+def cheapest_of_prices(prices: DataFrame, n: int = 2) -> DataFrame:
+    """The same report from each drug's and chain's mean unit price (ndc, chain, avg_price)."""
+    ranked = _ranked_chains(prices, n)
     entries = F.sort_array(F.collect_list(F.struct("position", "name", "avg_price")))
     return ranked.groupBy("ndc").agg(
         F.transform(entries, lambda e: F.struct(e["name"].alias("name"), e["avg_price"].alias("avg_price"))).alias("chain")

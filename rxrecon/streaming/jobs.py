@@ -16,13 +16,13 @@ buckets by drug, and a batch reads and writes only those of its own drugs.
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from collections.abc import Callable
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
 from rxrecon.operators import cleaning, reconcile, reports
 from rxrecon.operators.key_filters import mark_possible, possible_matches
@@ -34,18 +34,6 @@ def _start(df: DataFrame, path: str, checkpoint: str, available_now: bool, mode:
     return writer.start()
 
 
-@contextmanager
-def _state_on_disk(spark: SparkSession) -> Iterator[None]:
-    """Streams started in this context keep their state in RocksDB, so it may outgrow the executors' memory."""
-    key = "spark.sql.streaming.stateStore.providerClass"
-    before = spark.conf.get(key)
-    spark.conf.set(key, "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider")
-    try:
-        yield
-    finally:
-        spark.conf.set(key, before)
-
-
 def _start_batches(rows: DataFrame, store: Callable[[DataFrame, int], None], checkpoint: str, available_now: bool) -> StreamingQuery:
     writer = rows.writeStream.foreachBatch(store).option("checkpointLocation", checkpoint)
     return (writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")).start()
@@ -64,6 +52,14 @@ def _read_table(spark: SparkSession, path: str) -> DataFrame | None:
         return None
 
 
+def _before_and_now(spark: SparkSession, path: str, batch_id: int, schema: StructType) -> tuple[DataFrame, DataFrame]:
+    """What earlier batches stored in a table, and what this one did."""
+    found = _read_table(spark, path)
+    if found is None:
+        return (spark.createDataFrame([], schema),) * 2
+    return tuple(found.where(when).select(*schema.names) for when in (F.col("batch_id") < batch_id, F.col("batch_id") == batch_id))
+
+
 def await_all(queries: list[StreamingQuery]) -> None:
     """Wait until every query has stopped (available-now queries stop when the input is drained)."""
     for query in queries:
@@ -170,21 +166,39 @@ def daily_fills(spark: SparkSession, path: str) -> DataFrame:
 def revert_matching_stream(
     claims: DataFrame, reverts: DataFrame, pharmacies: DataFrame, out_path: str, checkpoint_dir: str, available_now: bool = True
 ) -> StreamingQuery:
-    """Matched reverts with their claim's npi and chain, whichever side arrives first, each row once.
+    """Matched reverts with their claim's npi and chain, whichever side arrives first, each row once; ``revert_matches`` reads them.
 
-    A stream-stream inner join with no watermark: both sides stay in state, so a revert
-    waits for its claim and a claim for its reverts, and each pair is emitted exactly once.
-    Claims are reduced to distinct (claim_id, npi, chain) triples by streaming deduplication. The state is kept on disk.
+    Both inputs are stored beside the checkpoint as they arrive. A batch matches its reverts with all claims so far, and earlier
+    reverts with those (claim_id, npi, chain) that it brings for the first time. Only claims that may match are shuffled.
     """
-    triples = (
-        reconcile.attach_chain(cleaning.clean_claims(claims), pharmacies)
-        .select("claim_id", "npi", "chain")
-        .dropDuplicates(["claim_id", "npi", "chain"])
-    )
-    valid = cleaning.clean_reverts(reverts)
-    matched = valid.join(triples, "claim_id", "inner").select("id", "claim_id", "timestamp", "npi", "chain")
-    with _state_on_disk(claims.sparkSession):
-        return _start(matched, out_path, checkpoint_dir, available_now)
+    spark, path = claims.sparkSession, f"{checkpoint_dir.rstrip('/')}/arrived"
+
+    def process(batch: DataFrame, batch_id: int) -> None:
+        new_claims, new_reverts = _kinds(batch, claims, reverts)
+        kept = reconcile.attach_chain(cleaning.clean_claims(new_claims), pharmacies).select("claim_id", "npi", "chain")
+        valid = cleaning.clean_reverts(new_reverts)
+        _write_batch(kept, f"{path}/claims", batch_id)
+        _write_batch(valid, f"{path}/reverts", batch_id)
+        known, arrived = _before_and_now(spark, f"{path}/claims", batch_id, kept.schema)
+        waiting, cancelling = _before_and_now(spark, f"{path}/reverts", batch_id, valid.schema)
+
+        matched = reconcile.match_reverts(cancelling, possible_matches(known.unionByName(arrived), cancelling, ["claim_id"]))
+        awaited = possible_matches(arrived, waiting, ["claim_id"]).join(waiting, "claim_id", "left_semi").distinct().persist()
+        seen = possible_matches(known, awaited, ["claim_id"]).withColumn("_seen", F.lit(True))
+        first = awaited.unionByName(seen, allowMissingColumns=True).groupBy("claim_id", "npi", "chain").agg(F.max("_seen").alias("_seen"))
+        late = reconcile.match_reverts(possible_matches(waiting, awaited, ["claim_id"]), first.where("_seen is null"))
+        _write_batch(matched.unionByName(late), out_path, batch_id)
+        awaited.unpersist()
+
+    return _start_batches(_tagged_union(claims, reverts), process, f"{checkpoint_dir.rstrip('/')}/stream", available_now)
+
+
+def revert_matches(spark: SparkSession, path: str) -> DataFrame:
+    """(id, claim_id, timestamp, npi, chain) of the reverts matched so far."""
+    found = _read_table(spark, path)
+    if found is None:
+        return spark.createDataFrame([], "id string, claim_id string, timestamp string, npi string, chain string")
+    return found.drop("batch_id")
 
 
 STORED_CLAIM_COLUMNS = ["claim_id", "ndc", "npi", "chain", "price", "unit_price"]
@@ -262,6 +276,11 @@ def _tagged_union(claims: DataFrame, reverts: DataFrame) -> DataFrame:
     return c.withColumn("claim_id", F.lit(None).cast("string")).unionByName(r)
 
 
+def _kinds(batch: DataFrame, claims: DataFrame, reverts: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The claims and the reverts of a batch of ``_tagged_union``."""
+    return tuple(batch.where(F.col("_kind") == kind).select(*rows.columns) for kind, rows in (("claim", claims), ("revert", reverts)))
+
+
 def _flag_few(claims: DataFrame, reverted: DataFrame) -> DataFrame:
     """``reconcile.flag_reverted`` where few claims are reverted: only claims that may be are shuffled to find out."""
     marked = mark_possible(claims, reverted, ["claim_id"])
@@ -341,14 +360,44 @@ def cheapest_chains_stream(
     available_now: bool = True,
     buckets: int = BUCKETS,
 ) -> StreamingQuery:
-    """Keep the two cheapest chains per drug current; a later revert removes its claim from the means."""
+    """Keep the two cheapest chains per drug current; a later revert removes its claim from the means.
+
+    Each batch's claims are summed per drug and chain. The sums of an earlier batch are made again, from its stored claims, only
+    for those drugs and chains of which a claim was cancelled since. A mean is taken over the sums of all batches.
+    """
+    spark = claims.sparkSession
+    store, path = _BucketStore(spark, state_dir, buckets), state_dir.rstrip("/")
+    group = ["ndc", "chain", "part"]
 
-    def build(flagged: DataFrame) -> DataFrame:
-        return reports.cheapest_chains(reconcile.active_claims(flagged))
+    def process(batch: DataFrame, batch_id: int) -> None:
+        new_claims, new_reverts = _kinds(batch, claims, reverts)
+        kept = reconcile.attach_chain(cleaning.clean_claims(new_claims), pharmacies).where("chain is not null")
+        kept = kept.select("claim_id", "ndc", "chain", "unit_price", F.lit(batch_id).cast("long").alias("part"))
+        _write_batch(kept, f"{path}/claims", batch_id)
+        _write_batch(cleaning.clean_reverts(new_reverts).select("claim_id"), f"{path}/reverts", batch_id)
+        known, arrived = _before_and_now(spark, f"{path}/claims", batch_id, kept.schema)
+        waiting, cancelling = _before_and_now(spark, f"{path}/reverts", batch_id, new_reverts.select("claim_id").schema)
+
+        hit = possible_matches(known, cancelling, ["claim_id"]).join(cancelling, "claim_id", "left_semi").select(*group).distinct().persist()
+        touched = arrived.unionByName(possible_matches(known, hit, group))
+        flagged = _flag_few(touched, waiting.unionByName(cancelling))
+        active = F.when(~F.col("is_reverted"), F.col("unit_price"))
+        _write_batch(flagged.groupBy(*group).agg(F.count(active).alias("claims"), F.sum(active).alias("total")), f"{path}/sums", batch_id)
+        hit.unpersist()
+
+        sums = _read_table(spark, f"{path}/sums")
+        if sums is None:
+            return
+        drugs = sums.where(F.col("batch_id") == batch_id).select("ndc").distinct().persist()
+        if not drugs.isEmpty():
+            latest = possible_matches(sums.where(F.col("batch_id") <= batch_id), drugs, ["ndc"]).groupBy(*group).agg(
+                F.max_by(F.struct("claims", "total"), "batch_id").alias("_last")
+            )
+            means = latest.groupBy("ndc", "chain").agg((F.sum("_last.total") / F.sum("_last.claims")).alias("avg_price"))
+            store.publish("cheapest_chains", batch_id, reports.cheapest_of_prices(means.where("avg_price is not null")), drugs)
+        drugs.unpersist()
 
-    return _affected_report_stream(
-        claims, reverts, pharmacies, state_dir, checkpoint_dir, "cheapest_chains", build, available_now, buckets
-    )
+    return _start_batches(_tagged_union(claims, reverts), process, checkpoint_dir, available_now)
 
 
 def latest_report(spark: SparkSession, state_dir: str, name: str) -> DataFrame | None:
