@@ -67,13 +67,13 @@ def build(raw_claims: DataFrame, raw_reverts: DataFrame, raw_pharmacies: DataFra
 
 
 def write_reports(
-    frames: JobFrames, outdir: str, names: tuple[str, ...] = REPORT_NAMES, report_layout: str = "lines"
+    frames: JobFrames, outdir: str, names: tuple[str, ...] = REPORT_NAMES, report_layout: str = "lines", compression: str = "none"
 ) -> dict[str, str]:
     """Write the named reports below ``outdir`` (each replaces its folder); returns their paths."""
     paths = {}
     for name in names:
         path = f"{outdir.rstrip('/')}/{name}"
-        sinks.write_json_report(frames.reports[name], path, REPORT_ORDER[name], layout=report_layout)
+        sinks.write_json_report(frames.reports[name], path, REPORT_ORDER[name], layout=report_layout, compression=compression)
         paths[name] = path
     return paths
 
@@ -145,12 +145,12 @@ def run(
 
 
 def run_on_tables(
-    raw_claims: DataFrame, raw_reverts: DataFrame, raw_pharmacies: DataFrame, outdir: str, k: int = 5
+    raw_claims: DataFrame, raw_reverts: DataFrame, raw_pharmacies: DataFrame, outdir: str, k: int = 5, compression: str = "none"
 ) -> JobFrames:
     """The batch run on decoded tables: clean, reconcile and write all three reports once."""
     frames = build(raw_claims, raw_reverts, raw_pharmacies, k=k)
     try:
-        write_reports(frames, outdir)
+        write_reports(frames, outdir, compression=compression)
     finally:
         frames.flagged.unpersist()
     return frames

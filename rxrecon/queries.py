@@ -479,7 +479,11 @@ def report_file_diff(spark: SparkSession, base_dir: str, outdir: str | None = No
     }
     for name, delivered in runs.items():
         report_job.run_on_tables(
-            inputs.raw_claims().where(delivered), inputs.raw_reverts().where(delivered), inputs.raw_pharmacies(), f"{outdir}/{name}"
+            inputs.raw_claims().where(delivered),
+            inputs.raw_reverts().where(delivered),
+            inputs.raw_pharmacies(),
+            f"{outdir}/{name}",
+            compression="gzip",
         )
     return report_diff.diff_reports(spark, f"{outdir}/earlier", f"{outdir}/later")
 

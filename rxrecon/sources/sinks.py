@@ -20,7 +20,12 @@ LAYOUTS = ("lines", "array")
 
 
 def write_json_report(
-    df: DataFrame, path: str, order_by: list[str] | None = None, layout: str = "lines", shard_rows: int = 100_000
+    df: DataFrame,
+    path: str,
+    order_by: list[str] | None = None,
+    compression: str = "none",
+    layout: str = "lines",
+    shard_rows: int = 100_000,
 ) -> None:
     """Write ``df`` as JSON with explicit nulls, as the new version of the report ``path``; rows sorted by ``order_by``.
 
@@ -28,13 +33,14 @@ def write_json_report(
     ``layout="array"``: JSON arrays of at most about ``shard_rows`` records, each array sorted,
     one per ``_shard=N`` folder; the shards are ranges of the sort columns, so their arrays in the order
     of N are in sort order too, and no task gathers more than about a shard.
+    ``compression``, such as "gzip", is Spark's name of a codec for the files; they are read back the same way.
     """
     if layout not in LAYOUTS:
         raise ValueError(f"layout must be one of {LAYOUTS}, not {layout!r}")
     path, version = path.rstrip("/"), f"version-{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
     if layout == "lines":
         out = df.orderBy(*order_by) if order_by else df
-        out.write.option("ignoreNullFields", False).json(f"{path}/{version}")
+        out.write.option("ignoreNullFields", False).json(f"{path}/{version}", compression=compression)
         _commit(df.sparkSession, path, version)
         return
     columns = df.columns
@@ -44,7 +50,7 @@ def write_json_report(
     ordered = F.sort_array(F.collect_list(F.struct(*[F.col(k).alias(f"_k{i}") for i, k in enumerate(keys)], F.struct(*columns).alias("_row"))))
     arrays = ranges.groupBy("_shard").agg(F.transform(ordered, lambda e: e["_row"]).alias("_rows"))
     text = arrays.select("_shard", F.to_json("_rows", {"ignoreNullFields": "false"}).alias("value"))
-    text.repartition("_shard").write.partitionBy("_shard").text(f"{path}/{version}")
+    text.repartition("_shard").write.partitionBy("_shard").text(f"{path}/{version}", compression=compression)
     _commit(df.sparkSession, path, version)
 
 

@@ -160,6 +160,16 @@ def test_quiet_months_repeat_the_figures_before_them(spark, dimensions):
     assert monthly.fill_month_development(claims.where("false"), reverts, pharmacies, []).collect() == []
 
 
+def test_compressed_reports_read_back_the_same(spark, tmp_path):
+    pharmacies = spark.createDataFrame([("1", "a"), ("2", None)], "id string, chain string")
+    reverts = spark.createDataFrame([], schemas.RAW_REVERTS)
+    for name, compression in (("plain", "none"), ("small", "gzip")):
+        report_job.run_on_tables(claims_of(spark, DELIVERIES), reverts, pharmacies, str(tmp_path / name), compression=compression)
+        parts = [p.name for p in (tmp_path / name).glob("*/version-*/part-*")]
+        assert parts and all(p.endswith(".json.gz") == (compression == "gzip") for p in parts)
+    assert diff_reports(spark, str(tmp_path / "plain"), str(tmp_path / "small")).collect() == []
+
+
 def test_swapping_the_folders_swaps_added_and_removed(spark, tmp_path, dimensions):
     pharmacies = spark.createDataFrame([("1", "a"), ("2", None)], "id string, chain string")
     reverts = spark.createDataFrame([], schemas.RAW_REVERTS)
