@@ -128,53 +128,55 @@ def daily_fills_on_time_stream(
     Call ``close_open_days`` at the end of the stream; ``daily_fills`` reads what was emitted.
     """
     spark, path = claims.sparkSession, out_path.rstrip("/")
-    kept = reconcile.attach_chain(cleaning.valid_claims_with(claims, "file_time"), pharmacies)
-    day = F.to_date(F.substring("timestamp", 1, 10))
-    rows = kept.select(day.alias("day"), "ndc", "price", "file_time", F.date_add(day, close_after_days + 1).alias("closes"))
+    # A valid timestamp begins with its date, so the canonical text is not needed.
+    dated = claims.withColumn("day", F.substring("timestamp", 1, 10))
+    kept = reconcile.attach_chain(cleaning.valid_claims_with(dated, "file_time", "day"), pharmacies)
+    rows = kept.select(F.to_date("day").alias("day"), "ndc", "price", "file_time")
+    closes = F.date_add("day", close_after_days + 1)
 
     def store(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
-        on_time = batch.where(F.col("file_time") < F.col("closes").cast("timestamp_ntz"))
-        sums = on_time.groupBy("day", "ndc", "closes").agg(F.count(F.lit(1)).alias("fills"), F.sum("price").alias("revenue"))
-        _write_batch(sums, f"{path}/sums", batch_id)
-        before = _read_table(spark, f"{path}/clock")
-        then = None if before is None else before.where(F.col("batch_id") < batch_id).agg(F.max("time")).first()[0]
-        now = max((t for t in (then, batch.agg(F.max("file_time")).first()[0]) if t), default=None)
-        _write_batch(spark.createDataFrame([(now,)], "time timestamp_ntz"), f"{path}/clock", batch_id)
-        if now:
-            closed = F.col("closes").cast("timestamp_ntz") <= F.lit(now).cast("timestamp_ntz")
-            newly = closed if then is None else closed & (F.col("closes").cast("timestamp_ntz") > F.lit(then).cast("timestamp_ntz"))
-            touched = on_time.where(closed).select("day", "ndc").distinct().withColumn("_touched", F.lit(True))
-            stored = _read_table(spark, f"{path}/sums")
-            if stored is not None:
-                due = stored.where(F.col("batch_id") <= batch_id).join(touched, ["day", "ndc"], "left").where(newly | F.col("_touched"))
-                _write_batch(_day_totals(due), f"{path}/emitted", 2 * batch_id)
-        batch.unpersist()
+        on_time = F.col("file_time") < closes.cast("timestamp_ntz")
+        sums = batch.groupBy("day", "ndc").agg(
+            F.count(F.when(on_time, F.lit(1))).alias("fills"), F.sum(F.when(on_time, F.col("price"))).alias("revenue"), F.max("file_time").alias("landed")
+        )
+        _write_batch(sums.withColumn("closes", closes.cast("timestamp_ntz")), f"{path}/sums", batch_id)
+        stored = spark.read.parquet(f"{path}/sums").where(F.col("batch_id") <= batch_id)
+        then, now = stored.agg(F.max(F.when(F.col("batch_id") < batch_id, F.col("landed"))), F.max("landed")).first()
+        if now is None:
+            return
+        due = stored.where(F.col("closes") <= _moment(now))
+        if then is not None:
+            was_closed = F.col("closes") <= _moment(then)
+            again = due.where(was_closed & (F.col("batch_id") == batch_id) & (F.col("fills") > 0)).select("day").distinct()
+            due = due.where(~was_closed).unionByName(due.where(was_closed).join(F.broadcast(again), "day", "left_semi"))
+        _write_batch(_day_totals(due), f"{path}/emitted", 2 * batch_id)
 
     return _start_batches(rows, store, checkpoint_dir, available_now)
 
 
+def _moment(time: dt.datetime) -> Column:
+    return F.lit(time.isoformat(" ")).cast("timestamp_ntz")
+
+
 def _day_totals(sums: DataFrame) -> DataFrame:
-    return sums.groupBy("day", "ndc").agg(F.sum("fills").alias("fills"), F.sum("revenue").alias("revenue"))
+    return sums.where("fills > 0").groupBy("day", "ndc").agg(F.sum("fills").alias("fills"), F.sum("revenue").alias("revenue"))
 
 
 def close_open_days(spark: SparkSession, path: str) -> None:
     """Emit the days that are still open once the stream has ended. If it goes on later, they are emitted again when they close."""
-    sums, clock = (_read_table(spark, f"{path.rstrip('/')}/{name}") for name in ("sums", "clock"))
-    if sums is None:
-        return
-    now, last = clock.agg(F.max("time"), F.max("batch_id")).first()
-    still_open = sums.where(F.col("closes").cast("timestamp_ntz") > F.lit(now).cast("timestamp_ntz"))
-    _write_batch(_day_totals(still_open), f"{path.rstrip('/')}/emitted", 2 * last + 1)
+    sums = _read_table(spark, f"{path.rstrip('/')}/sums")
+    now, last = (None, None) if sums is None else sums.agg(F.max("landed"), F.max("batch_id")).first()
+    if now is not None:
+        _write_batch(_day_totals(sums.where(F.col("closes") > _moment(now))), f"{path.rstrip('/')}/emitted", 2 * last + 1)
 
 
 def daily_fills(spark: SparkSession, path: str) -> DataFrame:
-    """(day, ndc, fills, revenue) of the days emitted so far, as last emitted."""
+    """(day, ndc, fills, revenue) of the days emitted so far, as last emitted. A day is always emitted with all its drugs."""
     emitted = _read_table(spark, f"{path.rstrip('/')}/emitted")
     if emitted is None:
         return spark.createDataFrame([], "day date, ndc string, fills long, revenue double")
-    latest = emitted.groupBy("day", "ndc").agg(F.max_by(F.struct("fills", "revenue"), "batch_id").alias("_last"))
-    return latest.select("day", "ndc", "_last.*")
+    last = emitted.groupBy("day").agg(F.max("batch_id").alias("batch_id"))
+    return emitted.join(F.broadcast(last), ["day", "batch_id"], "left_semi").select("day", "ndc", "fills", "revenue")
 
 
 def revert_matching_stream(

@@ -179,3 +179,13 @@ def rows_read(spark, tmp_path, start):
 def test_cheapest_chains_read_each_delivery_once(spark, tmp_path, pharmacies):
     state, checkpoint = str(tmp_path / "state"), str(tmp_path / "ckpt")
     assert rows_read(spark, tmp_path, lambda *streams: jobs.cheapest_chains_stream(*streams, pharmacies, state, checkpoint)) == 3
+
+
+def test_daily_fills_are_read_without_moving_or_sorting_them(spark, tmp_path, pharmacies):
+    landing, out = str(tmp_path / "claims"), str(tmp_path / "fills")
+    land(spark, landing, [("c1", "d", "1", "2024-01-01", 2), ("c2", "d", "2", "2024-01-09", 9)])
+    jobs.await_all([jobs.daily_fills_on_time_stream(sources.claim_stream(spark, landing), pharmacies, out, str(tmp_path / "ckpt"))])
+    fills = jobs.daily_fills(spark, out)
+    assert [(r.day.day, r.fills) for r in fills.collect()] == [(1, 1)]
+    plan = fills._jdf.queryExecution().sparkPlan().toString()
+    assert "Aggregate" not in plan.split("BroadcastHashJoin")[0] and "SortMergeJoin" not in plan and "SortAggregate" not in plan
